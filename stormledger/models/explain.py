@@ -1,0 +1,84 @@
+"""Why a forest gave a row its score.
+
+On the way from a tree's root to a leaf, each split moves the estimate, and that move is credited to the
+input that was asked about (Palczewska et al., "Interpreting random forest classification models using a
+feature contribution method", 2014). Averaged over the trees, the baseline and the contributions add up to
+the forest's probability.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stormledger.models.forest import Forest
+from stormledger.models.inputs import FEATURES, feature_vector
+from stormledger.session import new_scratch_folder
+
+
+def push_column(feature: str) -> str:
+    """The name of the column with a feature's contribution."""
+    return f"push_{feature}"
+
+
+def contributions(forest: Forest, df: DataFrame, key: str) -> DataFrame:
+    """Per unique `key`: the forest's `probability`, its `baseline`, and one `push_column` per input.
+
+    What a path contributes depends only on its leaf. So it is worked out once per leaf, in a table that grows
+    with the model and not with the data. A row adds up the leaves that it lands in, before the shuffle.
+    """
+    leaves = _leaf_paths(df.sparkSession, forest)
+    finder = forest.model.copy({forest.model.leafCol: "_leaves"})
+    landings = finder.transform(df.select(key, feature_vector(forest.inputs).alias(FEATURES))).select(
+        key, F.posexplode(vector_to_array(F.col("_leaves")).cast("array<int>")).alias("tree", "leaf")
+    )
+    figures = [F.avg(column).alias(column) for column in leaves.columns if column not in ("tree", "leaf")]
+    return landings.join(F.broadcast(leaves), ["tree", "leaf"]).groupBy(key).agg(*figures)
+
+
+def _leaf_paths(spark: SparkSession, forest: Forest) -> DataFrame:
+    """One row per `tree` and `leaf`. MLlib numbers both nodes and leaves depth first, from the left."""
+    nodes = _nodes(spark, forest)
+    chance, asked = nodes["chance"], nodes["feature"]
+    root = np.arange(len(chance)) - nodes["id"]
+    is_leaf = nodes["left"] < 0
+
+    pushes = np.zeros((len(chance), len(forest.inputs)))
+    level = np.unique(root)
+    while level.size:
+        parents = np.tile(level[~is_leaf[level]], 2)
+        half = len(parents) // 2
+        level = root[parents] + np.concatenate([nodes["left"][parents[:half]], nodes["right"][parents[half:]]])
+        pushes[level] = pushes[parents]
+        pushes[level, asked[parents]] += chance[level] - chance[parents]
+
+    leaves_before = np.cumsum(is_leaf) - is_leaf
+    columns = {
+        "tree": nodes["tree"],
+        "leaf": (leaves_before - leaves_before[root]).astype(np.int32),
+        "probability": chance,
+        "baseline": chance[root],
+        **dict(zip(map(push_column, forest.inputs), pushes.T)),
+    }
+    return spark.createDataFrame(pa.table({name: values[is_leaf] for name, values in columns.items()}))
+
+
+def _nodes(spark: SparkSession, forest: Forest) -> dict[str, np.ndarray]:
+    """The forest's nodes by tree and id. Python can see them only in the table that a saved model holds."""
+    path = new_scratch_folder(spark)
+    forest.save(path)
+    node = F.col("nodeData")
+    weights = node["impurityStats"]
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"),
+        node["id"].alias("id"),
+        node["leftChild"].alias("left"),
+        node["rightChild"].alias("right"),
+        node["split"]["featureIndex"].alias("feature"),
+        F.coalesce(F.try_divide(weights[1], weights[0] + weights[1]), F.lit(0.0)).alias("chance"),
+    )
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: table[name].to_numpy() for name in table.column_names}
