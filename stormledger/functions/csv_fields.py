@@ -1,27 +1,71 @@
 """Strict reading of one CSV line and of the values in it.
 
-Spark's own CSV modes cannot tell a short line from a bad one, pass over an unclosed quote, and cast
-leniently (" 7" and "7f" are numbers). These expressions draw those lines exactly.
+Spark's CSV parser is fast but lenient. It cannot tell a short line from a bad one, passes over an unclosed
+quote, and takes " 7" and "7f" for numbers. So a line is judged here first, and parsed only if it passes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stormledger.functions.text import matches_whole
 
-# How a value of each column type must be written.
+# How a value of each column type must be written. Text may be anything.
 VALUE_PATTERNS = {
     "bigint": r"-?[0-9]+",
     "double": r"-?[0-9]+(?:\.[0-9]+)?",
     "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)",
 }
 
+# The values that fit at a glance, with no need to try for an overflow or an impossible date.
+_PLAIN_PATTERNS = {
+    "string": r'[^,"]*+',
+    "bigint": r"\d{0,18}+",
+    "double": r"(?:\d++(?:\.\d++)?+)?+",
+    "timestamp": "",
+}
+
 # A quote opens a field only as its first character. Inside, a doubled quote stands for one.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+
+
+def rejection_reason(line: Column, schema: StructType) -> Column:
+    """Why the line is no record of `schema`; null if it is one. Missing trailing fields are no fault.
+
+    The reason is the first that applies of 'empty', 'unclosed_quote', 'too_many_fields' and 'bad_value'.
+    Nearly all lines pass a single pattern; only the others are taken apart.
+    """
+    return (
+        F.when(line == "", "empty")
+        .when(_is_plain_record(line, schema), None)
+        .when(ends_inside_quotes(line), "unclosed_quote")
+        .when(F.size(split_fields(line)) > len(schema), "too_many_fields")
+        .when(first_misfit(line, schema).isNotNull(), "bad_value")
+    )
+
+
+def first_misfit(line: Column, schema: StructType) -> Column:
+    """The name of the leftmost column whose text doesn't fit its type; null if all do."""
+
+    def is_misfit(text: Column, type_name: Column) -> Column:
+        return (text != "") & ~F.coalesce(*(F.when(type_name == name, fits(text, name)) for name in VALUE_PATTERNS))
+
+    misfits = F.zip_with(split_fields(line), F.lit(_type_names(schema)), is_misfit)
+    return F.get(F.lit(schema.names), F.array_position(misfits, True).cast("int") - 1)
+
+
+def parse_record(line: Column, schema: StructType) -> Column:
+    """A line without a `rejection_reason` as a struct. Empty and missing fields are null."""
+    return F.from_csv(line, schema.toDDL(), {"escape": '"'})
+
+
+def fits(text: Column, type_name: str) -> Column:
+    """Whether the text is a value of the named type: well written, in range and, for a timestamp, real."""
+    is_well_written = matches_whole(text, VALUE_PATTERNS[type_name])
+    return F.when(is_well_written, text.try_cast(type_name).isNotNull()).otherwise(False)
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -35,16 +79,19 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
-def parse_value(text: Column, type_name: str) -> Column:
-    """A field's text as a value of the named type; null if it is empty or doesn't fit."""
-    if type_name == "string":
-        return F.when(text != "", text)
-    if type_name not in VALUE_PATTERNS:
-        raise ValueError(f"CSV columns must be string, {', '.join(VALUE_PATTERNS)}; got {type_name}.")
-    return F.when(matches_whole(text, VALUE_PATTERNS[type_name]), text.try_cast(type_name))
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(matches_whole(field, _QUOTED), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _is_plain_record(line: Column, schema: StructType) -> Column:
+    bare = [_PLAIN_PATTERNS[name] for name in _type_names(schema)]
+    bare_or_quoted = [f'(?>"{pattern}"|{pattern})' for pattern in bare]
+    return matches_whole(line, f"{','.join(bare)}|{','.join(bare_or_quoted)}")
+
+
+def _type_names(schema: StructType) -> list[str]:
+    names = [field.dataType.simpleString() for field in schema]
+    if unknown := set(names) - set(_PLAIN_PATTERNS):
+        raise ValueError(f"CSV columns must be {', '.join(_PLAIN_PATTERNS)}; got {', '.join(sorted(unknown))}.")
+    return names

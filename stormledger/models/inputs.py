@@ -33,7 +33,9 @@ def lay_out(examples: DataFrame, rows: int, least_rows_per_task: int) -> DataFra
 
     Learners make hundreds of passes, so each task should have enough rows to be worth starting. They also
     draw their row samples by position, which must come out the same when a lost executor's share is redone.
+    Sorting by flags and counts before amounts makes neighbouring rows take the same branches, which is faster.
     """
+    order = [name for name, kind in sorted(examples.dtypes, key=lambda column: column[1] == "double")]
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, rows // least_rows_per_task), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
-    return materialize(examples.repartition(tasks).sortWithinPartitions(*examples.columns))
+    return materialize(examples.repartition(tasks).sortWithinPartitions(*order))

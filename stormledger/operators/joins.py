@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.reshape import union_all
+from stormledger.operators.reshape import named, union_all
 from stormledger.operators.sizing import Measured, measure
 from stormledger.session import hot_key_rows
 
@@ -31,15 +31,18 @@ class Side:
 def aggregate_join(sides: Sequence[Side], key: str, count_as: str = "n") -> DataFrame:
     """Count and sum over the inner join of the tables without ever forming its rows.
 
-    Each table is first reduced to counts and sums per key, which are then multiplied (Yan and Larson's
-    eager aggregation). A key with a million rows in two tables thus costs one joined row, not 10^12.
+    Every table but the first is reduced to counts and sums per key, which are then multiplied (Yan and Larson's
+    eager aggregation). A key with a million rows in two tables thus costs a million joined rows, not 10^12, and
+    those are spread over all tasks. Put the table with the grouping columns first.
     """
     counts = [f"_rows_{position}" for position in range(len(sides))]
+    keyed = [side.table.where(F.isnotnull(key)) for side in sides]
+    first = keyed[0].select(key, *sides[0].by, F.lit(1).cast("long").alias(counts[0]), *named(sides[0].sums))
     reduced = [
-        side.table.where(F.col(key).isNotNull())
-        .groupBy(key, *side.by)
-        .agg(F.count("*").alias(count), *(F.sum(amount).alias(name) for name, amount in side.sums.items()))
-        for side, count in zip(sides, counts)
+        table.groupBy(key, *side.by).agg(
+            F.count("*").alias(count), *(F.sum(amount).alias(name) for name, amount in side.sums.items())
+        )
+        for table, side, count in zip(keyed[1:], sides[1:], counts[1:])
     ]
     sums = [
         F.sum(math.prod((F.col(other) for other in counts if other != own), start=F.col(name))).alias(name)
@@ -47,7 +50,7 @@ def aggregate_join(sides: Sequence[Side], key: str, count_as: str = "n") -> Data
         for name in side.sums
     ]
     return (
-        reduce(lambda left, right: left.join(right, key), reduced)
+        _join_salted([first, *reduced], key, _hot_keys([first], [key]))
         .groupBy(*(column for side in sides for column in side.by))
         .agg(F.sum(math.prod(map(F.col, counts))).alias(count_as), *sums)
     )
@@ -59,12 +62,8 @@ def join_on_key(tables: Sequence[DataFrame], key: str) -> DataFrame:
     The rows of a hot key are spread over all tasks in the table that has most of them, and that key's rows
     in the other tables are copied to each of those tasks.
     """
-    keyed = [table.where(F.col(key).isNotNull()) for table in tables]
-    hot = _hot_keys(keyed, [key])
-    if not hot:
-        return reduce(lambda left, right: left.join(right, key), keyed)
-    salted = [_salt(table, [key], hot, position) for position, table in enumerate(keyed)]
-    return reduce(lambda left, right: left.join(right, [key, _SALT]), salted).drop(_SALT)
+    keyed = [table.where(F.isnotnull(key)) for table in tables]
+    return _join_salted(keyed, key, _hot_keys(keyed, [key]))
 
 
 def join_lookup(
@@ -80,8 +79,8 @@ def join_lookup(
     with the hot keys of `rows` salted.
     """
     measured = measure(lookup)
-    right = F.broadcast(measured.table) if measured.is_small else measured.table
-    if not measured.is_small and not rows.isStreaming and (hot := _hot_keys([rows], keys)):
+    right = F.broadcast(measured.table) if measured.can_broadcast else measured.table
+    if not measured.can_broadcast and not rows.isStreaming and (hot := _hot_keys([rows], keys)):
         rows, right, keys = _salt(rows, keys, hot, 0), _salt(right, keys, hot, 1), [*keys, _SALT]
     return _join(rows, right, keys, how, match_nulls).drop(_SALT)
 
@@ -98,6 +97,13 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _join_salted(tables: Sequence[DataFrame], key: str, hot: Mapping[int, int]) -> DataFrame:
+    if not hot:
+        return reduce(lambda left, right: left.join(right, key), tables)
+    salted = [_salt(table, [key], hot, position) for position, table in enumerate(tables)]
+    return reduce(lambda left, right: left.join(right, [key, _SALT]), salted).drop(_SALT)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """A hash of the key's text, so that an int and a bigint that would join also hash alike."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def update_matching(table: DataFrame, changes: Measured, key: str) -> DataFrame:
     """Write each changed key's values, nulls included, onto all its stored rows. No row is added."""
     columns = [column for column in changes.table.columns if column != key]
     packed = changes.table.select(key, F.struct(*columns).alias("_new"))
-    matched = join_lookup(table, Measured(packed, changes.rows, changes.is_small), [key])
+    matched = join_lookup(table, replace(changes, table=packed), [key])
     new = F.col("_new")
     return matched.withColumns(
         {column: F.when(new.isNotNull(), new[column]).otherwise(F.col(column)) for column in columns}

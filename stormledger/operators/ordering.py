@@ -25,7 +25,7 @@ _SLICE = "_slice"
 def number_rows(df: DataFrame | Measured, group_by: Sequence[str], order_by: SortKeys, name: str) -> DataFrame:
     """Add `name`, which numbers each group's rows 1, 2, 3... by `order_by`. The order should have no ties."""
     measured = measure(df)
-    if measured.is_small:
+    if measured.fits_one_task:
         position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
         return measured.table.coalesce(1).withColumn(name, position.cast("long"))
 
@@ -55,7 +55,7 @@ def running_totals(
     running_sums, total_sums = _sums(running), _sums(totals or {})
     whole_group = Window.partitionBy(*group_by)
     measured = measure(df)
-    if measured.is_small:
+    if measured.fits_one_task:
         return measured.table.coalesce(1).withColumns(
             {name: total.over(_up_to_row(group_by, order_by)) for name, total in running_sums.items()}
             | {name: total.over(whole_group) for name, total in total_sums.items()}
@@ -82,7 +82,7 @@ def with_totals(df: DataFrame, group_by: Sequence[str], totals: Mapping[str, Ope
     sums = _sums(totals)
     measured = measure(df)
     table = measured.table
-    if measured.is_small:
+    if measured.fits_one_task:
         whole_group = Window.partitionBy(*group_by)
         return table.coalesce(1).withColumns({name: total.over(whole_group) for name, total in sums.items()})
     if not group_by:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField, TimestampType
+from pyspark.sql.types import NumericType
 
 from stormledger.functions.numeric import is_finite, percent, ratio
 from stormledger.operators.ordering import SortKeys, sort_report, top_k, with_totals
-from stormledger.operators.reshape import as_rows, as_segments, constant_table
+from stormledger.operators.reshape import as_segments, constant_table, union_all
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -46,28 +47,16 @@ def null_audit(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column, its type and exact counts of nulls and distinct values; for numbers also zeros and range.
 
-    All cells are counted by column and value in one shuffle, and every figure follows from those counts.
+    The columns of each type are counted by value in one shuffle, and every figure follows from those counts.
     """
-    cells = df.select(as_rows(_typed_cell(at, field) for at, field in enumerate(df.schema, 1)))
-    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
-
-    n = F.col("n")
-    missing = F.isnull("whole") & F.isnull("real") & F.isnull("text")
-    number = F.coalesce("real", F.col("whole").cast("double"))
-    finite = F.when(is_finite(number), number)
-    figures = counts.groupBy("ordinal").agg(
-        F.sum(n).alias("row_count"),
-        F.sum(F.when(missing, n)).alias("null_count"),
-        F.count_if(~missing).alias("distinct_count"),
-        F.sum(F.when(number == 0, n)).alias("zero_count"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        ratio(F.sum(finite * n), F.sum(F.when(is_finite(number), n))).alias("mean_value"),
-    )
+    by_type = defaultdict(list)
+    for field in df.schema:
+        by_type[field.dataType].append(field.name)
+    figures = union_all(_value_figures(df.select(*columns)) for columns in by_type.values())
     is_numeric = F.col("column_name").isin(_numeric_columns(df))
     return (
         describe_schema(df)
-        .join(F.broadcast(figures), "ordinal", "left")
+        .join(figures, "column_name", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "zero_count"])
         .select(
             "column_name",
@@ -132,16 +121,23 @@ def _per_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.withColumn("null_count", F.col("row_count") - F.get("filled", "position"))
 
 
-def _typed_cell(ordinal: int, field: StructField) -> dict[str, Column]:
-    """Put a value into the slots that keep it exact. Only a number fills `whole` or `real`."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        slots = {"whole": value}
-    elif isinstance(field.dataType, (FloatType, DoubleType)):
-        slots = {"real": value}
-    elif isinstance(field.dataType, NumericType):
-        slots = {"real": value, "text": value}
-    else:
-        slots = {"text": F.unix_micros(value) if field.dataType == TimestampType() else value}
-    types = {"whole": "long", "real": "double", "text": "string"}
-    return {"ordinal": F.lit(ordinal)} | {slot: F.lit(slots.get(slot)).cast(to) for slot, to in types.items()}
+def _value_figures(alike: DataFrame) -> DataFrame:
+    """The figures of `column_profile` for a table whose columns all have one type."""
+    cells = alike.select(F.posexplode(F.array(*alike.columns)).alias("position", "value"))
+    number = F.col("value").cast("double") if _numeric_columns(alike) else F.lit(None).cast("double")
+    n, finite = F.col("count"), F.when(is_finite(number), number)
+    return (
+        cells.groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.get(F.lit(alike.columns), "position").alias("column_name"),
+            F.sum(n).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), n)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(number == 0, n)).alias("zero_count"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            ratio(F.sum(finite * n), F.sum(F.when(is_finite(number), n))).alias("mean_value"),
+        )
+    )

@@ -8,18 +8,26 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from stormledger.session import shared_folder, small_table_bytes
+from stormledger.session import broadcast_bytes, shared_folder, single_task_rows
 
 _FIXED_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its true size. `is_small` allows a broadcast or a single task."""
+    """A checkpointed table with its true size, which decides how it may be joined and ranked."""
 
     table: DataFrame
     rows: int
-    is_small: bool
+    size_bytes: int
+
+    @property
+    def can_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_bytes(self.table.sparkSession)
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self.can_broadcast and self.rows <= single_task_rows(self.table.sparkSession)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def measure(df: DataFrame | Measured) -> Measured:
     table = materialize(df)
     row_bytes = sum(_variable_bytes(df.schema), F.lit(_FIXED_FIELD_BYTES * len(df.columns)).cast("long"))
     ((rows, size),) = table.agg(F.count("*"), F.sum(row_bytes)).collect()
-    return Measured(table, rows, (size or 0) <= small_table_bytes(df.sparkSession))
+    return Measured(table, rows, size or 0)
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.csv_fields import rejection_reason
 from stormledger.operators import profile
 from stormledger.operators.reshape import union_all
-from stormledger.operators.sizing import materialize
 from stormledger.plans.quality.profiling import KEY_COLUMNS
 from stormledger.plans.tables import SCHEMAS, read_table
 from stormledger.session import new_scratch_folder, run_together
 from stormledger.sources.csv_export import read_csv
-from stormledger.sources.csv_ingest import judge_lines, profile_types, read_tolerant
+from stormledger.sources.csv_ingest import profile_types, read_tolerant, rejected_lines
 from stormledger.sources.csv_lines import restore_files
 from stormledger.sources.warehouse import Warehouse
 
@@ -66,18 +66,15 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Fails unless the headers, the accepted lines and the stored rejects add up to the input.
     """
-    is_record = F.col("line_no") > 1
-    is_rejected = is_record & F.isnotnull("reason")
+    schema, is_record = SCHEMAS["registrations"], F.col("line_no") > 1
     place = [column for column in lines.columns if column != "line"]
-    verdicts = materialize(
-        judge_lines(lines, SCHEMAS["registrations"]).select(
-            *place, "reason", "bad_column", F.when(is_rejected, F.col("line")).alias("line")
-        )
+    rejects = rejected_lines(lines.where(is_record), schema).select(*place, "reason", "bad_column", "line")
+    is_accepted = is_record & rejection_reason(F.col("line"), schema).isNull()
+    tally = lines.agg(F.count("*"), F.count_if(~is_record), F.count(F.when(is_accepted, 1)))
+    stored, (total, headers, accepted) = run_together(
+        warehouse.spark, [lambda: warehouse.replace("rejected_lines", rejects), tally.first]
     )
-    stored = warehouse.replace("rejected_lines", verdicts.where(is_rejected))
-
-    headers, accepted = verdicts.agg(F.count_if(~is_record), F.count_if(is_record & ~is_rejected)).first()
-    total, rejected = lines.count(), stored.count()
+    rejected = stored.count()
     log.info("%d CSV lines: %d headers, %d accepted, %d rejected", total, headers, accepted, rejected)
     if headers + accepted + rejected != total:
         raise RuntimeError(f"Of {total} lines, {headers + accepted + rejected} are accounted for.")

@@ -26,7 +26,7 @@ def reported_incomes(registrants: DataFrame) -> DataFrame:
 def income_counts(registrants: DataFrame, damage_assessment: DataFrame) -> DataFrame:
     """The number `n` of homes per reported income and verdict, `repairs_required`."""
     verdicts = Side(damage_assessment.withColumnRenamed(LABEL, "repairs_required"), by=["repairs_required"])
-    return aggregate_join([verdicts, Side(reported_incomes(registrants), by=[INCOME])], "id")
+    return aggregate_join([Side(reported_incomes(registrants), by=[INCOME]), verdicts], "id")
 
 
 def income_medians(counts: DataFrame) -> DataFrame:

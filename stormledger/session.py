@@ -1,4 +1,4 @@
-"""Session set-up, the library's two tuning settings, and the folder that the whole cluster shares."""
+"""Session set-up, the library's three tuning settings, and the folder that the whole cluster shares."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SMALL_TABLE_BYTES = "spark.stormledger.smallTableBytes"
+BROADCAST_BYTES = "spark.stormledger.broadcastBytes"
+SINGLE_TASK_ROWS = "spark.stormledger.singleTaskRows"
 HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
 
 _SESSION_DEFAULTS = {
@@ -32,9 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def small_table_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a table may be broadcast or handled by a single task."""
-    return int(spark.conf.get(SMALL_TABLE_BYTES, str(8 * 2**20)))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
+def single_task_rows(spark: SparkSession) -> int:
+    """The measured number of rows up to which one task may rank or total a table."""
+    return int(spark.conf.get(SINGLE_TASK_ROWS, "100000"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

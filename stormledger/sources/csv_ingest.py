@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from stormledger.functions.csv_fields import VALUE_PATTERNS, ends_inside_quotes, parse_value, split_fields
+from stormledger.functions import csv_fields
 from stormledger.functions.text import matches_whole
-from stormledger.operators.reshape import union_all
+from stormledger.operators.reshape import constant_table, union_all
 from stormledger.operators.sizing import collect_at_most, materialize
 from stormledger.sources.csv_lines import first_lines, read_record_lines, scan_lines
 from stormledger.sources.files import require_path
@@ -22,51 +22,27 @@ def read_tolerant(spark: SparkSession, path: str, schema: StructType | None = No
 
     Fields are matched to `schema` by position. Without one, the types are inferred from all values.
     """
-    schema = schema or infer_schema(spark, path)
-    return accepted_records(judge_lines(read_record_lines(spark, path), schema))
+    return accepted_records(read_record_lines(spark, path), schema or infer_schema(spark, path))
 
 
-def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each `line` its typed `record`, and the `reason` and `bad_column` if it must be rejected.
-
-    The reason is the first that applies of 'empty', 'unclosed_quote', 'too_many_fields' and 'bad_value'.
-    Only the last names a column: the leftmost whose text doesn't fit its type.
-    """
+def accepted_records(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+    """The typed columns of each `line` that is a record of `schema`, after the columns named in `keep`."""
     line = F.col("line")
-    texts = [F.get("_fields", position) for position in range(len(schema))]
-    values = {
-        f"_value_{position}": parse_value(text, field.dataType.simpleString())
-        for position, (field, text) in enumerate(zip(schema, texts))
-    }
-    misfits = [
-        F.when(F.isnull(value) & (text != ""), field.name)
-        for field, text, value in zip(schema, texts, values)
-        if field.dataType != StringType()
-    ]
-    broken = (
-        F.when(line == "", "empty")
-        .when(ends_inside_quotes(line), "unclosed_quote")
-        .when(F.size("_fields") > len(schema), "too_many_fields")
-    )
     return (
-        lines.withColumn("_fields", split_fields(line))
-        .withColumns(values)
-        .withColumns({"_broken": broken, "_misfit": F.coalesce(*misfits, F.lit(None).cast("string"))})
-        .select(
-            *lines.columns,
-            F.struct(*(F.col(value).alias(name) for value, name in zip(values, schema.names))).alias("record"),
-            F.coalesce("_broken", F.when(F.isnotnull("_misfit"), "bad_value")).alias("reason"),
-            F.when(F.isnull("_broken"), F.col("_misfit")).alias("bad_column"),
-        )
+        lines.where(csv_fields.rejection_reason(line, schema).isNull())
+        .select(*keep, csv_fields.parse_record(line, schema).alias("_record"))
+        .select(*keep, "_record.*")
     )
 
 
-def accepted_records(judged: DataFrame, *keep: str) -> DataFrame:
-    """The typed columns of the lines that `judge_lines` accepted, after the columns named in `keep`.
-
-    A generator drops the others. A filter would be pushed below the parsing and repeat it for every column.
-    """
-    return judged.select(*keep, F.inline(F.when(F.isnull("reason"), F.array("record"))))
+def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that `accepted_records` skips, with the `reason` and, for a bad value, the `bad_column`."""
+    line = F.col("line")
+    return (
+        lines.withColumn("reason", csv_fields.rejection_reason(line, schema))
+        .where(F.isnotnull("reason"))
+        .withColumn("bad_column", F.when(F.col("reason") == "bad_value", csv_fields.first_misfit(line, schema)))
+    )
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
@@ -85,40 +61,55 @@ def profile_types(spark: SparkSession, path: str) -> DataFrame:
     that of the first file by name. Line 1 of every file is counted and then taken off again, which spares
     numbering all lines.
     """
+    line, text = F.col("line"), F.col("text")
     scanned = scan_lines(spark.read, require_path(spark, path))
     firsts = materialize(first_lines(scanned))
-    header = F.lit(firsts.agg(F.min_by("line", "file_name")).first()[0]).cast("string")
-    names = spark.range(1).select(F.posexplode(split_fields(header)).alias("position", "column_name"))
+    first_header = firsts.agg(F.min_by(line, "file_name").alias("line"))
+    header, names = first_header.select(line, F.coalesce(csv_fields.split_fields(line), F.array())).first()
 
-    line, text = F.col("line"), F.col("text")
     weighted = union_all(
         [scanned.select(line, F.lit(1).alias("weight")), firsts.select(line, F.lit(-1).alias("weight"))]
     )
-    fields = F.when(F.size("fields") <= names.count(), F.col("fields"))
-    values = (
-        weighted.where((line != header) & ~ends_inside_quotes(line))
-        .select("weight", split_fields(line).alias("fields"))
+    fields = F.when(F.size("fields") <= len(names), F.col("fields"))
+    kinds = (
+        weighted.where((line != F.lit(header)) & ~csv_fields.ends_inside_quotes(line))
+        .select("weight", csv_fields.split_fields(line).alias("fields"))
         .select("weight", F.posexplode(fields).alias("position", "text"))
         .where(text != "")
+        .select("weight", "position", _value_type(text).alias("type"), _has_leading_zero(text).alias("padded"))
     )
-    kinds = {
+    tallies = {
         "filled_values": F.lit(True),
-        "integer_values": parse_value(text, "bigint").isNotNull(),
-        "number_values": matches_whole(text, VALUE_PATTERNS["double"]),
-        "timestamp_values": matches_whole(text, _EXPORTED_INSTANT) & text.try_cast("timestamp").isNotNull(),
-        "leading_zero_values": text.rlike(r"\A0[0-9]"),
+        "integer_values": F.col("type") == "bigint",
+        "number_values": F.col("type").isin("bigint", "double"),
+        "timestamp_values": F.col("type") == "timestamp",
+        "leading_zero_values": F.col("padded"),
     }
-    counts = values.groupBy("position").agg(
-        *(F.sum(F.when(fits, F.col("weight"))).alias(kind) for kind, fits in kinds.items())
+    counts = kinds.groupBy((F.col("position") + 1).alias("ordinal")).agg(
+        *(F.sum(F.when(applies, F.col("weight"))).alias(name) for name, applies in tallies.items())
     )
-    ordinal = (F.col("position") + 1).cast("long")
     return (
-        names.join(counts, "position", "left")
+        constant_table(spark, enumerate(names, 1), "ordinal bigint, column_name string")
+        .join(counts, "ordinal", "left")
         .fillna(0)
-        .select(ordinal.alias("ordinal"), "column_name", _narrowest_type().alias("column_type"), *kinds)
+        .select("ordinal", "column_name", _narrowest_type().alias("column_type"), *tallies)
+    )
+
+
+def _value_type(text: Column) -> Column:
+    """The narrowest type of one value, or null for mere text. Flags, the commonest values, skip the patterns."""
+    return (
+        F.when(text.isin("0", "1") | csv_fields.fits(text, "bigint"), "bigint")
+        .when(matches_whole(text, csv_fields.VALUE_PATTERNS["double"]), "double")
+        .when(matches_whole(text, _EXPORTED_INSTANT) & csv_fields.fits(text, "timestamp"), "timestamp")
     )
 
 
+def _has_leading_zero(text: Column) -> Column:
+    """In code-point order, the texts that start with 0 and another digit lie from '00' up to '0:'."""
+    return (text >= "00") & (text < "0:")
+
+
 def _narrowest_type() -> Column:
     filled = F.col("filled_values")
     return (

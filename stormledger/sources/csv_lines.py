@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.numeric import quotient
 from stormledger.operators.joins import join_lookup
-from stormledger.operators.sizing import materialize
 from stormledger.sources.files import require_path
 
 LINES_PER_FILE = 1_000_000
@@ -46,9 +45,10 @@ def first_lines(scanned: DataFrame) -> DataFrame:
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Turn `scan_lines` into `file_name`, `line_no` (from 1 in each file) and `line`, without a shuffle.
 
-    Lines are counted within each split, and the lines of the file's earlier splits are added.
+    Lines are counted within each split, and the lines of the file's earlier splits are added. A split is always
+    read in the same order, so a line has the same place in both passes and in a retried task.
     """
-    placed = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
+    placed = scanned.withColumn("place", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
     spans = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stormledger.functions.numeric import flag
 from stormledger.operators.reshape import union_all
 from stormledger.plans.tables import RAW_COLUMNS, SCHEMAS, read_table, schema_of
-from stormledger.sources.csv_ingest import accepted_records, judge_lines
+from stormledger.sources.csv_ingest import accepted_records
 from stormledger.sources.csv_lines import number_lines, restored_name, scan_lines
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.replay import replay_files
@@ -32,20 +31,21 @@ def ingest_exports(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Load each file that appears under `inbox` exactly once, as tolerantly as the load stage does."""
 
     def load(scanned: DataFrame, batch_id: int) -> None:
-        lines, is_record = number_lines(scanned), F.col("line_no") > 1
-        judged = judge_lines(lines.where(is_record), SCHEMAS["registrations"])
-        stored = ingested_records(warehouse).add(accepted_records(judged, "file_name"), batch_id)
+        lines = number_lines(scanned).where(F.col("line_no") > 1)
+        records = accepted_records(lines, SCHEMAS["registrations"], "file_name")
+        stored = ingested_records(warehouse).add(records, batch_id)
         sightings = union_all(
             [
-                lines.select("file_name", is_record.alias("is_record")),
-                stored.select("file_name", flag(F.isnull("id")).alias("lacks_id")),
+                scanned.select("file_name", F.lit(True).alias("is_line")),
+                stored.select("file_name", F.isnull("id").alias("lacks_id")),
             ]
         )
+        data_lines, loaded_rows = F.count("is_line") - 1, F.count("lacks_id")
         ledger = sightings.groupBy("file_name").agg(
-            F.count_if("is_record").alias("data_lines"),
-            F.count("lacks_id").alias("loaded_rows"),
-            (F.count_if("is_record") - F.count("lacks_id")).alias("skipped_lines"),
-            F.count_if(F.col("lacks_id") == 1).alias("rows_without_id"),
+            data_lines.alias("data_lines"),
+            loaded_rows.alias("loaded_rows"),
+            (data_lines - loaded_rows).alias("skipped_lines"),
+            F.count_if("lacks_id").alias("rows_without_id"),
         )
         ingest_ledger(warehouse).add(ledger.coalesce(1), batch_id)
 
