@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from stormledger import catalog
+from stormledger.models.boosting import BoostingSettings
+from stormledger.models.forest import ForestSettings
+from stormledger.plans.cleaning.stage import CleaningSettings
 from stormledger.plans.ingest import updates
 from stormledger.plans.ingest.load import RAW_TABLE, quarantine_lines
 from stormledger.plans.stages import STAGES, run_stages
@@ -62,8 +65,9 @@ def _run(options: argparse.Namespace) -> None:
     """Take CSV exports through loading, cleaning, analysis and training, or through some of these stages."""
     if "load" in options.stages and options.input is None:
         raise FileNotFoundError("The load stage needs --input.")
-    settings = TrainingSettings(loss_row_cap=options.loss_row_cap)
-    run_stages(_warehouse(options), options.stages, options.input, options.sample_rows, settings)
+    cleaning = CleaningSettings(options.buckets, options.median_rank_error)
+    training = _training(options, options.loss_row_cap)
+    run_stages(_warehouse(options), options.stages, options.input, cleaning, options.sample_rows, training)
 
 
 def _quarantine(options: argparse.Namespace) -> None:
@@ -87,7 +91,7 @@ def _triage(options: argparse.Namespace) -> None:
     """Train and publish the application scorer from the stored raw table, and queue the uninspected households."""
     warehouse = _warehouse(options)
     raw = warehouse.read(RAW_TABLE)
-    scoring.train_scorer(raw, warehouse)
+    scoring.train_scorer(raw, warehouse, _training(options))
     scoring.queue_uninspected(raw, warehouse)
 
 
@@ -106,7 +110,9 @@ def _stream(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     spark = warehouse.spark
     inboxes = [require_path(spark, inbox) for inbox in options.inbox]
-    sources = [spark.readStream.schema(SCHEMAS[feed]).parquet(box) if feed else box for feed, box in zip(feeds, inboxes)]
+    sources = [
+        spark.readStream.schema(SCHEMAS[feed]).parquet(inbox) if feed else inbox for feed, inbox in zip(feeds, inboxes)
+    ]
     writer = job(*sources, warehouse)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -142,6 +148,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, getattr(options, "run_id", None))
 
 
+def _training(options: argparse.Namespace, loss_row_cap: int | None = None) -> TrainingSettings:
+    return TrainingSettings(ForestSettings(trees=options.trees), BoostingSettings(trees=options.trees), loss_row_cap)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stormledger")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -159,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", help="a CSV export or a folder of them")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--run-id", help="give the id of a run that stopped to keep the tables that it completed")
+    run.add_argument("--buckets", type=int, help="store the clean tables in this many buckets by id, for faster joins")
+    run.add_argument("--median-rank-error", type=float, help="estimate the income medians to this share of the ranks")
     run.add_argument("--sample-rows", type=int, help="build the feature matrix from a sample of this many homes")
     run.add_argument("--loss-row-cap", type=int, help="train and test the loss model on at most this many homes")
 
@@ -166,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     merge = add(_merge)
     merge.add_argument("feed", choices=MERGES)
     merge.add_argument("--input", required=True, help="the feed's messages, in Parquet")
-    add(_triage)
+    for training in (run, add(_triage)):
+        training.add_argument("--trees", type=int, default=ForestSettings.trees, help="the trees in each model")
     add(_score).add_argument("--input", required=True, help="intake messages, in Parquet")
 
     stream = add(_stream)

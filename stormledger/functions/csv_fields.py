@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from stormledger.functions.text import matches_whole
 
+# RFC 4180 quoting as options for Spark, which would otherwise treat backslashes and NUL characters as escapes.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # How a value of each column type must be written. Text may be anything.
 VALUE_PATTERNS = {
     "bigint": r"-?[0-9]+",
@@ -59,7 +62,7 @@ def first_misfit(line: Column, schema: StructType) -> Column:
 
 def parse_record(line: Column, schema: StructType) -> Column:
     """A line without a `rejection_reason` as a struct. Empty and missing fields are null."""
-    return F.from_csv(line, schema.toDDL(), {"escape": '"'})
+    return F.from_csv(line, schema.toDDL(), QUOTING)
 
 
 def fits(text: Column, type_name: str) -> Column:

@@ -8,15 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import flag
 from stormledger.models.inputs import FEATURES, feature_vector, lay_out
-from stormledger.operators.encoding import class_balance
+from stormledger.operators.encoding import class_balance, per_value
 from stormledger.operators.ordering import sort_report
 from stormledger.operators.reshape import constant_table
-from stormledger.operators.sampling import per_value
 from stormledger.operators.sizing import collect_at_most
 
 _MOST_CLASSES = 100
@@ -24,6 +23,11 @@ _LEAST_ROWS_PER_TASK = 400
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def predicted_class(probability: str) -> Column:
+    """1 where the chance of class 1 is above one half, else 0."""
+    return flag(F.col(probability) > 0.5)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     trees: int = 100
@@ -76,10 +80,10 @@ class Forest:
         self.model.save(path)
 
     def score(self, df: DataFrame, probability: str = "probability", predicted: str = "predicted") -> DataFrame:
-        """Add the chance of class 1, and a prediction that is 1 above one half. Works on streams too."""
+        """Add the chance of class 1 and the `predicted_class`. Works on streams too."""
         scored = self.model.transform(df.withColumn(FEATURES, feature_vector(self.inputs)))
         chances = scored.select(*df.columns, vector_to_array(F.col("_chances"))[1].alias(probability))
-        return chances.withColumn(predicted, flag(F.col(probability) > 0.5))
+        return chances.withColumn(predicted, predicted_class(probability))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the decrease in impurity and its rank. It `is_major` from half the greatest."""

@@ -118,15 +118,19 @@ def threshold_curve(df: DataFrame, actual: str, score: str) -> DataFrame:
     return curve.withColumn("is_best", F.col("threshold") == best)
 
 
+def probability_bin(probability: str, bins: int = 10) -> Column:
+    """Which of `bins` equal parts of the scale, from 0, holds the probability; null if it is none."""
+    chance = F.col(probability)
+    return F.when(chance.between(0, 1), F.least(F.floor(chance * bins), F.lit(bins - 1)))
+
+
 def calibration(df: DataFrame, actual: str, probability: str, bins: int = 10) -> DataFrame:
     """Per equal bin of the probability, empty ones included: its mean, the rate found, and the Brier score."""
     chance = F.col(probability)
-    binned = df.where(chance.between(0, 1) & is_binary(actual)).select(
-        F.least(F.floor(chance * bins), F.lit(bins - 1)).alias("bin"), probability, actual
-    )
+    binned = df.select(probability_bin(probability, bins).alias("bin"), probability, actual)
     every_bin = df.sparkSession.range(bins, numPartitions=1).toDF("bin")
     return (
-        union_all([binned, every_bin])
+        union_all([binned.where(F.isnotnull("bin") & is_binary(actual)), every_bin])
         .groupBy("bin")
         .agg(
             F.count(probability).alias("n"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def encode_one_hot(column: str, levels: Mapping[str, str]) -> dict[str, Column]:
     return {name: flag(F.col(column) == level) for name, level in levels.items()}
 
 
+def per_value(column: Column, results: Mapping[Hashable, object]) -> Column:
+    """The constant that `results` lists for the column's value, which may be null; null if there is none."""
+    cases = [F.when(column.eqNullSafe(F.lit(value)), F.lit(result)) for value, result in results.items()]
+    return F.coalesce(*cases, F.lit(None))
+
+
 def fit_codes(df: DataFrame, column: str) -> Measured:
     """Give each distinct non-null value a `code`: its position from 0 in code-point order."""
     numbered = number_rows(df.select(column).dropna().distinct(), [], [column], "code")

@@ -90,6 +90,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return _join(left, right, keys, how, match_nulls=True)
 
 
+def has_hot_key(table: DataFrame, key: str) -> bool:
+    """Whether some non-null key has so many rows that a join would spread it over several tasks."""
+    return bool(_hot_keys([table.where(F.isnotnull(key))], [key]))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]

@@ -20,6 +20,7 @@ from stormledger.operators.sizing import Measured, materialize, measure
 SortKeys = Sequence[Column | str]
 
 _SLICE = "_slice"
+_SLICE_OFFSET = "_slice_offset"
 
 
 def number_rows(df: DataFrame | Measured, group_by: Sequence[str], order_by: SortKeys, name: str) -> DataFrame:
@@ -35,10 +36,10 @@ def number_rows(df: DataFrame | Measured, group_by: Sequence[str], order_by: Sor
         in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     runs = slices.groupBy(_SLICE, *group_by).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    shift = _sum_of_earlier_slices("_rows", group_by) + 1 - F.col("_first")
-    shifts = runs.select(_SLICE, *group_by, shift.alias("_shift"))
-    shifted = join_lookup(slices, shifts, [_SLICE, *group_by], match_nulls=True)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+    offset = _sum_of_earlier_slices("_rows", group_by) + 1 - F.col("_first")
+    offsets = runs.select(_SLICE, *group_by, offset.alias(_SLICE_OFFSET))
+    placed = join_lookup(slices, offsets, [_SLICE, *group_by], match_nulls=True)
+    return placed.withColumn(name, F.col(name) + F.col(_SLICE_OFFSET)).drop(_SLICE, _SLICE_OFFSET)
 
 
 def running_totals(
@@ -72,9 +73,8 @@ def running_totals(
             | {name: F.sum(name).over(whole_group) for name in total_sums}
         )
     )
-    return join_lookup(slices, offsets, run, match_nulls=True).withColumns(
-        {name: F.col(name) + total.over(_up_to_row(run, order_by)) for name, total in running_sums.items()}
-    )
+    continued = {name: F.col(name) + total.over(_up_to_row(run, order_by)) for name, total in running_sums.items()}
+    return join_lookup(slices, offsets, run, match_nulls=True).withColumns(continued).drop(_SLICE)
 
 
 def with_totals(df: DataFrame, group_by: Sequence[str], totals: Mapping[str, Operand]) -> DataFrame:

@@ -5,11 +5,15 @@ Only rows with a finite, positive amount and a finite estimate are used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import is_finite, ratio
 from stormledger.operators.medians import group_medians
+from stormledger.operators.ordering import running_totals
 from stormledger.operators.reshape import as_rows, side_by_side
 
 
@@ -41,6 +45,21 @@ def predicted_vs_actual(df: DataFrame, actual: str, predicted_log: str, name: st
     return shown.withColumn("diagonal_end", shown.agg(F.max(larger)).scalar())
 
 
+def error_margins(
+    df: DataFrame, actual: str, predicted_log: str, group_by: Sequence[str], coverage: Fraction
+) -> DataFrame:
+    """Per group, the `margin` on the log scale within which a new amount falls with a chance of `coverage`.
+
+    Of a group's n errors this is the one at rank `coverage` * (n + 1), rounded up (split conformal prediction).
+    A group with too few errors for that has no row.
+    """
+    error = F.abs(F.log1p(actual) - F.col(predicted_log)).alias("margin")
+    counts = _with_prediction(df, actual, predicted_log, "_predicted").groupBy(*group_by, error).count()
+    placed = running_totals(counts, group_by, ["margin"], running={"_up_to": "count"}, totals={"_all": "count"})
+    reaches = F.col("_up_to") * coverage.denominator >= (F.col("_all") + 1) * coverage.numerator
+    return placed.where(reaches).groupBy(*group_by).agg(F.min("margin").alias("margin"))
+
+
 def _with_prediction(df: DataFrame, actual: str, predicted_log: str, name: str) -> DataFrame:
     usable = (F.col(actual) > 0) & is_finite(actual) & is_finite(predicted_log)
     return df.where(usable).withColumn(name, F.expm1(predicted_log))

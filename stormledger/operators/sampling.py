@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.operators.encoding import per_value
 from stormledger.operators.sizing import collect_at_most, materialize
 
 Sizes = Mapping[Hashable, int]
@@ -86,12 +87,6 @@ def apportion(places: int, sizes: Sizes) -> Sizes:
     return {key: shares[key][0] + (position < left_over) for position, key in enumerate(by_claim)}
 
 
-def per_value(column: Column, results: Mapping[Hashable, object]) -> Column:
-    """The constant that `results` lists for the column's value, which may be null; null if there is none."""
-    cases = [F.when(column.eqNullSafe(F.lit(value)), F.lit(result)) for value, result in results.items()]
-    return F.coalesce(*cases, F.lit(None))
-
-
 def _ticket(key: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), key)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.dates import MICROS_PER_DAY, micros_between, utc_date
+from stormledger.functions.numeric import quotient, ratio
 from stormledger.operators.joins import join_groups, join_on_key
 from stormledger.operators.medians import group_medians
 from stormledger.operators.reshape import as_rows
@@ -50,6 +51,26 @@ def wait_times(spans: DataFrame, group: str) -> DataFrame:
     )
 
 
+def waiting_curve(spans: DataFrame, group: str) -> DataFrame:
+    """Per group and `wait_day` from 0: the cases `waiting` as it begins, those `closed`, and the share left after it.
+
+    This is the Kaplan-Meier estimate. A case that is still open counts for as long as it has been watched, which
+    is until the last opening or closing of any case. Days on which no watch ends have no row.
+    """
+    spans = materialize(spans.select(group, "opened_at", "closed_at"))
+    now = spans.agg(F.max(F.coalesce("closed_at", "opened_at"))).scalar()
+    days = (
+        spans.withColumn("watched", micros_between("opened_at", F.coalesce("closed_at", now)))
+        .groupBy(group, quotient("watched", MICROS_PER_DAY).alias("wait_day"))
+        .agg(F.count("*").alias("ended"), F.count("closed_at").alias("closed"))
+    )
+    by_day = Window.partitionBy(group)
+    share_left = F.product(1 - ratio("closed", "waiting")).over(by_day.orderBy("wait_day"))
+    return days.withColumn("waiting", F.sum("ended").over(by_day.orderBy(F.desc("wait_day")))).select(
+        group, "wait_day", "waiting", "closed", share_left.alias("share_left_waiting")
+    )
+
+
 def daily_backlog(spans: DataFrame, group: str) -> DataFrame:
     """Per group and UTC day, quiet days included: the cases `opened`, `closed` and still open at its end.
 

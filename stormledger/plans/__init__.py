@@ -2,6 +2,7 @@
 
 A function of `(spark, data_dir)` runs a job on a folder of Parquet tables and returns its result. Where SQL
 can state that result, a `.sql` file of the same name lies beside it, and the tests hold the two together.
+Those statements avoid `isnan` on stored columns: DuckDB answers it from Parquet statistics, which leave NaN out.
 """
 
 from __future__ import annotations

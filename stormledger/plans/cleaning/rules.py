@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators.clean import fill_zeros, impute_by_group, keep_eligible
 from stormledger.operators.medians import group_medians
+from stormledger.operators.sketches import approx_quantiles
 from stormledger.plans.tables import AID, AID_AMOUNTS, DAMAGE_AMOUNTS, ENTITY_COLUMNS, INCOME, LABEL, STATE
 
 # Columns that are empty in nearly every row, and that say nothing about a household's need.
@@ -45,11 +46,17 @@ def trim(raw: DataFrame) -> DataFrame:
     return keep_eligible(raw, requirements()).drop(*SPARSE_COLUMNS)
 
 
-def income_medians(raw: DataFrame) -> DataFrame:
-    """Each state's median positive income. Every applicant counts, inspected or not."""
-    return group_medians(raw.where(F.col(INCOME) > 0), [STATE], INCOME).select(
-        STATE, F.col("median").alias("median_income"), F.col("n").alias("income_rows")
-    )
+def income_medians(raw: DataFrame, rank_error: float | None = None) -> DataFrame:
+    """Each state's median positive income. Every applicant counts, inspected or not.
+
+    The medians are exact unless a `rank_error` is allowed, as a share of a state's incomes.
+    """
+    reported = raw.where(F.col(INCOME) > 0)
+    if rank_error is None:
+        medians = group_medians(reported, [STATE], INCOME)
+    else:
+        medians = approx_quantiles(reported, [STATE], INCOME, [0.5], rank_error).withColumnRenamed("estimate", "median")
+    return medians.select(STATE, F.col("median").alias("median_income"), F.col("n").alias("income_rows"))
 
 
 def clean(raw: DataFrame, medians: DataFrame) -> DataFrame:

@@ -2,30 +2,50 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.operators.clean import split_columns
-from stormledger.operators.joins import Side, aggregate_join
+from stormledger.operators.joins import Side, aggregate_join, has_hot_key
 from stormledger.operators.profile import column_summary
 from stormledger.operators.reshape import union_all
 from stormledger.plans.cleaning import rules
 from stormledger.plans.quality.checks import check_entity_tables
 from stormledger.plans.tables import ENTITY_COLUMNS, INCOME_IMPUTED, LABEL, STATE, read_table
 from stormledger.session import run_together
+from stormledger.sources.parquet import Buckets
 from stormledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MEDIANS_TABLE = "state_income_medians"
 BASE_TABLE = "clean_base"
 
 
-def clean_stage(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class CleaningSettings:
+    """Options for very large tables.
+
+    With `buckets`, the base is shuffled by id once, and the four tables then join without any shuffle.
+    With `median_rank_error`, the income medians are estimated in a single pass.
+    """
+
+    buckets: int | None = None
+    median_rank_error: float | None = None
+
+
+def clean_stage(
+    raw: DataFrame, warehouse: Warehouse, settings: CleaningSettings = CleaningSettings()
+) -> dict[str, DataFrame]:
     """Store, export and check the four related tables, and return them. Failed checks are only reported."""
-    base = store_base(raw, warehouse)
-    tables = store_entities(base, warehouse)
+    buckets = _id_buckets(raw, settings.buckets)
+    base = store_base(raw, warehouse, settings.median_rank_error, buckets)
+    tables = store_entities(base, warehouse, buckets=buckets)
     run_together(
         warehouse.spark,
         [
@@ -37,18 +57,20 @@ def clean_stage(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
-def store_base(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_base(
+    raw: DataFrame, warehouse: Warehouse, median_rank_error: float | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Store the income medians and the clean base, and return the base."""
-    medians = warehouse.build(MEDIANS_TABLE, lambda: rules.income_medians(raw))
-    return warehouse.build(BASE_TABLE, lambda: rules.clean(raw, medians))
+    medians = warehouse.build(MEDIANS_TABLE, lambda: rules.income_medians(raw, median_rank_error))
+    return warehouse.build(BASE_TABLE, lambda: rules.clean(raw, medians), buckets)
 
 
 def store_entities(
-    base: DataFrame, warehouse: Warehouse, names: Sequence[str] = tuple(ENTITY_COLUMNS)
+    base: DataFrame, warehouse: Warehouse, names: Sequence[str] = tuple(ENTITY_COLUMNS), buckets: Buckets | None = None
 ) -> dict[str, DataFrame]:
     """Store the named column groups of the clean base, and return them."""
     groups = split_columns(base, "id", ENTITY_COLUMNS)
-    writes = [partial(warehouse.build, name, partial(groups.get, name)) for name in names]
+    writes = [partial(warehouse.build, name, partial(groups.get, name), buckets) for name in names]
     return dict(zip(names, run_together(warehouse.spark, writes)))
 
 
@@ -116,3 +138,12 @@ def reconcile(base: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     sums = [F.sum(column).alias(column) for column in tallies.columns if column != STATE]
     return tallies.groupBy(F.col(STATE).alias("state")).agg(*sums)
+
+
+def _id_buckets(raw: DataFrame, count: int | None) -> Buckets | None:
+    if count is None:
+        return None
+    if has_hot_key(rules.trim(raw), "id"):
+        log.warning("the tables are not bucketed, because one id has too many rows for a bucket")
+        return None
+    return Buckets("id", count)

@@ -13,4 +13,4 @@ SELECT
         ppfvl, destroyed, state_encoded
     ]::DOUBLE[] AS inputs
 FROM coded
-WHERE COLUMNS(* EXCLUDE (state)) IS NOT NULL AND NOT isnan(COLUMNS(* EXCLUDE (state)))
+WHERE (isfinite(COLUMNS(* EXCLUDE (state))) OR isinf(COLUMNS(* EXCLUDE (state))))

@@ -1,7 +1,7 @@
 WITH complete AS (
     SELECT COLUMNS(* EXCLUDE (row_id, state))::DOUBLE
     FROM ml_features
-    WHERE COLUMNS(* EXCLUDE (state)) IS NOT NULL AND NOT isnan(COLUMNS(* EXCLUDE (state)))
+    WHERE (isfinite(COLUMNS(* EXCLUDE (state))) OR isinf(COLUMNS(* EXCLUDE (state))))
 )
 SELECT
     feature,

@@ -32,6 +32,9 @@ from stormledger.sources.warehouse import Warehouse
 MATRIX_TABLE = "ml_features"
 SEED = 42
 
+# The number of homes in a sampled matrix, beyond which the models gain little.
+TRAINING_SAMPLE_ROWS = 500_000
+
 # Neither label is ever an input: target is the need for repairs, rpfvl the loss to the building.
 NUMERIC_INPUTS = (*HOUSEHOLD_FEATURES, *(column for column in DAMAGE_FEATURES if column != "rpfvl"))
 MODEL_INPUTS = (*NUMERIC_INPUTS, "state_encoded")
@@ -109,6 +112,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_matrix(build_matrix(**tables), Warehouse.scratch(spark))
 
 
+def sampled_feature_matrix(spark: SparkSession, data_dir: str, sample_rows: int = TRAINING_SAMPLE_ROWS) -> DataFrame:
+    """The training matrix of a uniform sample of the joined homes, which bounds the cost of training."""
+    tables = read_tables(spark, data_dir, "registrants", "damage_assessment", "locations")
+    return build_matrix(**tables, sample_rows=sample_rows)
+
+
 def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the features over as a CSV export, and read them back as the trainers need them."""
     warehouse = Warehouse.scratch(spark)

@@ -13,7 +13,7 @@ from stormledger.operators import sampling
 from stormledger.operators.clean import drop_incomplete
 from stormledger.operators.encoding import with_log_target
 from stormledger.operators.reshape import union_all
-from stormledger.plans.features.matrix import SEED
+from stormledger.plans.features.matrix import SEED, TRAINING_SAMPLE_ROWS
 from stormledger.plans.tables import read_table
 from stormledger.session import run_together
 
@@ -21,7 +21,7 @@ TEST_SHARE = Fraction(1, 5)
 STRATIFIED_SHARE = Fraction(22, 100)
 
 # Rows for the classifier and for the loss regressor: in a full training run, and in a quick trial.
-SAMPLE_SIZES = (500_000, 2_000)
+SAMPLE_SIZES = (TRAINING_SAMPLE_ROWS, 2_000)
 LOSS_ROW_CAPS = (100_000, 1_000)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import is_finite
 from stormledger.operators import profile, sketches
-from stormledger.plans.tables import INCOME, LABEL, RAW_COLUMNS, STATE, read_table
+from stormledger.plans.cleaning.rules import income_medians
+from stormledger.plans.tables import LABEL, RAW_COLUMNS, STATE, read_table
 
 # The columns whose mix is worth a look after every load: three that describe applicants, and both labels.
 KEY_COLUMNS = ("own_rent", "residence_type", STATE, "rental_assistance_eligible", LABEL)
@@ -44,10 +45,8 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_state_income_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's median positive income to within a thousandth of its ranks, from a single pass."""
-    reported = _by_state(spark, data_dir).where(F.col(INCOME) > 0)
-    return sketches.approx_quantiles(reported, ["state"], INCOME, [0.5], RANK_ERROR).select(
-        "state", F.col("n").alias("income_rows"), F.col("estimate").alias("approx_median")
-    )
+    medians = income_medians(read_table(spark, data_dir, "registrations"), RANK_ERROR)
+    return medians.select(F.col(STATE).alias("state"), "income_rows", F.col("median_income").alias("approx_median"))
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many households and census blocks were reached per disaster, per state and overall."""
     return sketches.approx_distinct_rollup(
-        _by_state(spark, data_dir),
+        read_table(spark, data_dir, "registrations").withColumnRenamed(STATE, "state"),
         levels={"state": "state", "disaster": "disaster_number"},
         distinct={"approx_households": "id", "approx_blocks": "census_block_id"},
     )
@@ -76,7 +75,3 @@ def approx_frequent_places(spark: SparkSession, data_dir: str) -> DataFrame:
     places = ["damaged_city", "damaged_zip_code", "census_block_id"]
     raw = read_table(spark, data_dir, "registrations")
     return sketches.approx_frequent_values(raw, places, share=0.005, error=0.001)
-
-
-def _by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "registrations").withColumnRenamed(STATE, "state")

@@ -24,6 +24,7 @@ SELECT
     count(*) FILTER (inspected = 1 AND amount IS NULL AND flag = 0) AS structural_nulls,
     count(*) FILTER (inspected = 1 AND amount IS NULL AND flag = 1) AS suspect_nulls,
     null_amounts - structural_nulls - suspect_nulls AS undecided_nulls,
-    count(*) FILTER (inspected = 1 AND flag = 0 AND amount > 0 AND NOT isnan(amount)) AS unflagged_amounts
+    count(*) FILTER (inspected = 1 AND flag = 0 AND amount > 0 AND (isfinite(amount) OR isinf(amount)))
+        AS unflagged_amounts
 FROM pairs
 GROUP BY flag_column, amount_column

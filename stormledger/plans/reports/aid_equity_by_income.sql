@@ -6,7 +6,7 @@ WITH in_need AS (
         rpfvl + ppfvl AS loss
     FROM registrants JOIN damage_assessment USING (id) JOIN assistance_outcomes USING (id)
     WHERE habitability_repairs_required = 1 AND own_rent IN ('Owner', 'Renter')
-      AND gross_income_imputed = 0 AND gross_income > 0 AND NOT isnan(gross_income)
+      AND gross_income_imputed = 0 AND gross_income > 0 AND (isfinite(gross_income) OR isinf(gross_income))
 )
 SELECT
     own_rent,

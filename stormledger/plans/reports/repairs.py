@@ -109,6 +109,24 @@ def damage_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return damage_chart(read_table(spark, data_dir, "damage_assessment"))
 
 
+def flood_depth_damage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type of home and measured water level, the share that need repairs and the mean losses."""
+    homes = Side(read_table(spark, data_dir, "registrants"), by=["residence_type"])
+    findings = Side(
+        read_table(spark, data_dir, "damage_assessment").where(F.col("water_level") >= 0),
+        by=["water_level"],
+        sums={"repairs": flag(F.col(LABEL) == 1), "building": F.col("rpfvl"), "belongings": F.col("ppfvl")},
+    )
+    return aggregate_join([homes, findings], "id", count_as="households").select(
+        "residence_type",
+        "water_level",
+        "households",
+        ratio("repairs", "households").alias("repair_rate"),
+        ratio("building", "households").alias("mean_building_loss"),
+        ratio("belongings", "households").alias("mean_belongings_loss"),
+    )
+
+
 def census_tract_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All census tracts of each disaster, ranked by homes that need repairs: where crews and supplies belong."""
     tracts = (

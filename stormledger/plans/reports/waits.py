@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators.waiting import case_spans, daily_backlog, wait_times
+from stormledger.operators.waiting import case_spans, daily_backlog, wait_times, waiting_curve
 from stormledger.plans.tables import STATE, read_table
 
 
@@ -15,6 +15,15 @@ def inspection_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.withColumnsRenamed({"cases": "households", "closed": "visited"})
 
 
+def inspection_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per disaster, the share of households left without a visit after each day of waiting.
+
+    Unlike the mean and median wait, this also counts the households that have had no visit yet.
+    """
+    spans = _application_spans(spark, data_dir, "disaster_number")
+    return waiting_curve(spans, "disaster_number").withColumnRenamed("closed", "visited")
+
+
 def inspection_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and day, the households that applied, that were visited, and that are still waiting."""
     return daily_backlog(_application_spans(spark, data_dir, STATE), STATE).withColumnRenamed(STATE, "state")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.operators.reshape import side_by_side
-from stormledger.plans.cleaning.stage import BASE_TABLE, clean_stage
+from stormledger.plans.cleaning.stage import BASE_TABLE, CleaningSettings, clean_stage
 from stormledger.plans.features.matrix import MATRIX_TABLE, read_exported_matrix
 from stormledger.plans.ingest.load import RAW_TABLE, load_stage, restored_exports
 from stormledger.plans.reports.stage import ANALYSED_TABLES, analysis_stage
@@ -25,8 +25,9 @@ def run_stages(
     warehouse: Warehouse,
     stages: Sequence[str] = STAGES,
     csv_path: str | None = None,
+    cleaning: CleaningSettings = CleaningSettings(),
     sample_rows: int | None = None,
-    settings: TrainingSettings = TrainingSettings(),
+    training: TrainingSettings = TrainingSettings(),
 ) -> None:
     """Run the named stages in their proper order, replacing what earlier runs stored.
 
@@ -38,11 +39,11 @@ def run_stages(
         raise ValueError("The load stage needs the path of the CSV exports.")
     work = {
         "load": lambda: load_stage(csv_path, warehouse),
-        "clean": lambda: clean_stage(warehouse.read(RAW_TABLE), warehouse),
+        "clean": lambda: clean_stage(warehouse.read(RAW_TABLE), warehouse, cleaning),
         "analyze": lambda: analysis_stage(
             {name: warehouse.read(name) for name in ANALYSED_TABLES}, warehouse, sample_rows
         ),
-        "train": lambda: model_stage(read_exported_matrix(warehouse), warehouse, settings),
+        "train": lambda: model_stage(read_exported_matrix(warehouse), warehouse, training),
     }
     for stage in STAGES:
         if stage in stages:
@@ -64,5 +65,5 @@ def run_summary(warehouse: Warehouse) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Take the archived CSV exports through all four stages, and return the run's summary."""
     warehouse = Warehouse.scratch(spark)
-    run_stages(warehouse, csv_path=restored_exports(spark, data_dir), settings=settings)
+    run_stages(warehouse, csv_path=restored_exports(spark, data_dir), training=settings)
     return run_summary(warehouse)

@@ -11,7 +11,7 @@ from stormledger.models.boosting import BoostedTrees, BoostingSettings
 from stormledger.models.forest import Forest, ForestSettings
 from stormledger.operators import classification
 from stormledger.operators.reshape import side_by_side
-from stormledger.operators.sizing import materialize
+from stormledger.operators.sizing import materialize, spread
 from stormledger.plans.features.matrix import MODEL_INPUTS, report_incomplete_rows, trainable_rows
 from stormledger.plans.features.samples import split_by_label, split_losses
 from stormledger.plans.tables import read_table
@@ -31,6 +31,11 @@ class TrainingSettings:
     loss_row_cap: int | None = None
 
 
+def prepare_rows(features: DataFrame) -> DataFrame:
+    """The `trainable_rows`, spread over the cluster once, since they are split, learnt from and scored."""
+    return materialize(spread(trainable_rows(features), "row_id"))
+
+
 def subset(split: DataFrame, name: str) -> DataFrame:
     """The 'train' or the 'test' rows of a split."""
     return split.where(F.col("subset") == name)
@@ -53,7 +58,7 @@ def model_stage(
 ) -> DataFrame:
     """Train both models side by side, write their reports, and return one row with their held-out scores."""
     spark = warehouse.spark
-    rows = trainable_rows(features)
+    rows = prepare_rows(features)
 
     def classifier() -> DataFrame:
         counts = report_incomplete_rows(features, warehouse)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stormledger.functions.csv_fields import QUOTING
 from stormledger.sources.files import require_path
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim spaces.
 _DIALECT = {
+    **QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,6 +30,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. Empty strings come back as null, and a damaged record is an error."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(
-        require_path(spark, path)
-    )
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(require_path(spark, path))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,17 +20,21 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a glob pattern, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
     def data_bytes(self) -> int:
         """The size of the data files that Spark wrote here, without checksums and markers."""
-        return sum(entry.getLen() for entry in self._system.globStatus((self / "part-*")._location))
+        return sum(entry.getLen() for entry in self._entries("part-*"))
 
     def create(self) -> None:
         self._system.mkdirs(self._location)
@@ -46,6 +53,10 @@ class Folder:
             raise FileExistsError(f"{self.path} exists already.")
         return OwnFolder(self._spark, self.path)
 
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._system.listStatus(self._location, matches) if self.exists() else []
+
 
 class OwnFolder(Folder):
     """A folder that this run created, and may therefore remove."""

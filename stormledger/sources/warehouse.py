@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.session import new_scratch_folder
 from stormledger.sources.csv_export import write_csv
 from stormledger.sources.files import Folder, OwnFolder
+from stormledger.sources.parquet import Buckets, read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ class Warehouse:
         return f"{self.root.path}/{name}/{version.string}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name))
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, make that the current version of `name`, and return its path."""
@@ -79,17 +80,18 @@ class Warehouse:
             replaced.remove()
         return folder.path
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Store `df` as the table `name`, rows and schema, and return it as stored."""
-        return self.spark.read.schema(df.schema).parquet(self.publish(name, df.write.parquet))
+        path = self.publish(name, lambda folder: write_parquet(df, folder, buckets))
+        return read_parquet(self.spark, path, df.schema)
 
-    def build(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def build(self, name: str, compute: Callable[[], DataFrame], buckets: Buckets | None = None) -> DataFrame:
         """As `replace`, but keep the table if an earlier attempt at this same run completed it."""
         version = self._current(name)
         if version is not None and version["run_id"] == self.run_id and name not in self._written:
             log.info("%s was completed before the restart and is kept", name)
             return self.read(name)
-        return self.replace(name, compute())
+        return self.replace(name, compute(), buckets)
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Store `df` as the table `reports/<name>` and show its first lines in the log."""

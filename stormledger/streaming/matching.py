@@ -42,8 +42,9 @@ def match_visits(applications: DataFrame, visits: DataFrame, warehouse: Warehous
         columns = [F.lit(is_visit).alias("is_visit"), "event_id", "id", F.unix_micros(time).alias("micros"), *more]
         return feed.dropna(subset=["id", time]).select(*columns)
 
-    both = union_all([as_messages(applications, "submitted_at", False), as_messages(visits, "inspected_at", True, LABEL)])
-    return for_each_batch(both.dropDuplicates(["is_visit", "event_id"]), warehouse, "visit_matches", match, "append")
+    feeds = [as_messages(applications, "submitted_at", False), as_messages(visits, "inspected_at", True, LABEL)]
+    distinct = union_all(feeds).dropDuplicates(["is_visit", "event_id"])
+    return for_each_batch(distinct, warehouse, "visit_matches", match, "append")
 
 
 def current_matches(warehouse: Warehouse) -> DataFrame:

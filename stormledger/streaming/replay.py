@@ -23,7 +23,9 @@ from stormledger.streaming.sinks import drain
 DELIVERIES = 3
 
 
-def replay(job: Callable[..., DataStreamWriter], feeds: Sequence[DataFrame], arrival: str, warehouse: Warehouse) -> None:
+def replay(
+    job: Callable[..., DataStreamWriter], feeds: Sequence[DataFrame], arrival: str, warehouse: Warehouse
+) -> None:
     """Run `job(*streams, warehouse)` over the feeds, in the order of their non-null time or number `arrival`."""
     spark = warehouse.spark
     inboxes = [new_scratch_folder(spark) for _ in feeds]
@@ -53,4 +55,5 @@ def _periods(feeds: Sequence[DataFrame], arrival: str) -> list[Column]:
     arrivals = union_all(feed.select(moment.cast("long").alias(arrival)) for feed in feeds)
     first, last = (bound or 0 for bound in arrivals.agg(F.min(arrival), F.max(arrival)).first())
     cuts = [F.lit(first + (last - first) * delivery // DELIVERIES).cast(kind) for delivery in range(1, DELIVERIES)]
-    return [moment < cuts[0], *((moment >= start) & (moment < end) for start, end in pairwise(cuts)), moment >= cuts[-1]]
+    between_cuts = [(moment >= start) & (moment < end) for start, end in pairwise(cuts)]
+    return [moment < cuts[0], *between_cuts, moment >= cuts[-1]]

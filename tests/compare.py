@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,12 +39,24 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
         assert _same(row, other), f"found {row}, expected {other}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    found = actual.toArrow()
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     assert [_kind(field) for field in found.schema] == [_kind(field) for field in expected.schema]
     assert_rows(found, rows_of(expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def roc_area_by_pairs(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of all pairs of a 1 and a 0 that the scores put in the right order, ties counting half."""
+    is_one, values = np.asarray(labels) == 1, np.asarray(scores)
+    return float((np.sign(values[is_one, None] - values[~is_one]) + 1).mean() / 2)
+
+
 def _kind(field: pa.Field) -> tuple[str, str]:
     return field.name, str(field.type).replace("large_", "").partition("[")[0].partition("<")[0]
 

@@ -11,6 +11,7 @@ from stormledger.operators.reshape import constant_table
 from stormledger.session import BROADCAST_BYTES, CHECKPOINT_DIR, HOT_KEY_ROWS, build_session
 from stormledger.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.invented import FEATURE_ROWS, write_tables
 
 # With these settings a handful of rows takes the paths meant for huge tables, in several partitions.
 AS_IF_HUGE = {
@@ -40,7 +41,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -54,6 +56,17 @@ def table(spark):
     return lambda schema, *rows: constant_table(spark, rows, schema)
 
 
+@pytest.fixture
+def folder_of(tmp_path_factory):
+    """Writes tables, given as lists of dicts, to a new data folder."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), tables)
+
+
+@pytest.fixture(scope="session")
+def features_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("features"), {"ml_features": FEATURE_ROWS})
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     with configured(spark, AS_IF_HUGE):

@@ -1,30 +1,52 @@
 """Every job that has a SQL statement beside it must return what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from stormledger import catalog
 from stormledger.plans import sql_of
-from tests.compare import assert_same_table, run_sql
-from tests.conftest import configured
+from stormledger.plans.tables import SCHEMAS
+from tests.compare import assert_same_table, physical_plan, run_sql
+from tests.conftest import AS_IF_HUGE, configured
+from tests.invented import write_tables
 
 JOBS = {
     name: job for name, job in catalog.jobs().items() if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()
 }
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in Path(catalog.__file__).parent.rglob("*.sql")} == set(JOBS)
+@pytest.fixture(scope="module", params=["sample", "damaged", "empty"])
+def outcomes(request, spark, data_dir, awkward_dir, tmp_path_factory):
+    """A data folder, and the result and plan of each selected job on it. The jobs run side by side to save time."""
+    folder, settings = {
+        "sample": (data_dir, {}),
+        "damaged": (awkward_dir, AS_IF_HUGE | FAR_FROM_UTC),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, [])), {}),
+    }[request.param]
 
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(sql_of(JOBS[name]), data_dir))
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [params["name"] for params in selected if params["outcomes"] == request.param]
+    with configured(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        return folder, {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
+def test_every_statement_belongs_to_a_job():
+    assert {path.stem for path in Path(catalog.__file__).parent.rglob("*.sql")} == set(JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_damaged_tables_with_hot_keys_far_from_utc(spark, awkward_dir, as_if_huge, name):
-    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_same_table(JOBS[name](spark, awkward_dir), run_sql(sql_of(JOBS[name]), awkward_dir))
+def test_job_matches_its_statement(outcomes, name):
+    folder, results = outcomes
+    rows, plan = results[name].result()
+    assert_same_table(rows, run_sql(sql_of(JOBS[name]), folder))
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
