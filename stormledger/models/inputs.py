@@ -24,8 +24,12 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 def feature_vector(inputs: Sequence[str]) -> Column:
     """The inputs as a dense vector of finite numbers. Trees look values up faster in it than in a sparse one."""
-    values = [F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(_MISSING)) for name in inputs]
-    return array_to_vector(F.array(*(F.least(F.greatest(v, F.lit(-_FAR_END)), F.lit(_FAR_END)) for v in values)))
+
+    def finite(value: Column) -> Column:
+        known = F.coalesce(nan_to_null(value), F.lit(_MISSING))
+        return F.least(F.greatest(known, F.lit(-_FAR_END)), F.lit(_FAR_END))
+
+    return array_to_vector(F.transform(F.array(*inputs).cast("array<double>"), finite))
 
 
 def lay_out(examples: DataFrame, rows: int, least_rows_per_task: int) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.reshape import named, union_all
-from stormledger.operators.sizing import Measured, measure
-from stormledger.session import hot_key_rows
+from stormledger.operators.sizing import Measured, measure, spread
+from stormledger.session import hot_key_rows, shuffle_partitions
 
 _SALT = "_salt"
 _SIGHTINGS_OF_A_HOT_KEY = 100
@@ -103,9 +103,10 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
 
 
 def _join_salted(tables: Sequence[DataFrame], key: str, hot: Mapping[int, int]) -> DataFrame:
+    """Hot keys can multiply into far more rows than go in, so their tasks are not left to Spark to size."""
     if not hot:
         return reduce(lambda left, right: left.join(right, key), tables)
-    salted = [_salt(table, [key], hot, position) for position, table in enumerate(tables)]
+    salted = [spread(_salt(table, [key], hot, position), key, _SALT) for position, table in enumerate(tables)]
     return reduce(lambda left, right: left.join(right, [key, _SALT]), salted).drop(_SALT)
 
 
@@ -138,13 +139,15 @@ def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> dict[int, int
 def _salt(table: DataFrame, keys: Sequence[str], hot: Mapping[int, int], position: int) -> DataFrame:
     """Give one salt to each row of the hot keys this table leads in, and every salt to those it doesn't.
 
-    A salt depends on the row's content and input partition, never on row order, so a retried task sends
-    each row to the same place, and exact copies from different partitions still part ways.
+    Salts are dealt in turn, so that even exact copies part ways. Each partition is sorted first, so that a retried
+    task deals them out just as before.
     """
-    pieces = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_partitions(table.sparkSession)
     key_hash = _key_hash(keys)
     led_here = [key for key, leader in hot.items() if leader == position]
-    one_piece = F.pmod(F.hash(F.spark_partition_id(), *table.columns), F.lit(pieces))
+    if led_here:
+        table = table.sortWithinPartitions(*table.columns)
+    one_piece = ((F.monotonically_increasing_id() + F.spark_partition_id()) % pieces).cast("int")
     salts = (
         F.when(key_hash.isin(led_here), F.array(one_piece))
         .when(key_hash.isin(list(hot)), F.sequence(F.lit(0), F.lit(pieces - 1)))

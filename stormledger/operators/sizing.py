@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from stormledger.session import broadcast_bytes, shared_folder, single_task_rows
+from stormledger.session import broadcast_bytes, shared_folder, shuffle_partitions, single_task_bytes
 
 _FIXED_FIELD_BYTES = 8
 
@@ -27,7 +27,7 @@ class Measured:
 
     @property
     def fits_one_task(self) -> bool:
-        return self.can_broadcast and self.rows <= single_task_rows(self.table.sparkSession)
+        return self.size_bytes <= single_task_bytes(self.table.sparkSession)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
 
     Spark sizes partitions by bytes, which leaves cores idle when narrow rows go through a hundred trees.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

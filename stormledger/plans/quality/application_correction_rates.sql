@@ -1,10 +1,11 @@
+-- The row of nulls counts for nothing, but keeps every answer in the result of an empty table.
 WITH messages AS (
     SELECT
         id,
         row_number() OVER (PARTITION BY id ORDER BY submitted_at NULLS FIRST, event_id) AS version_no,
         count(*) OVER (PARTITION BY id) AS versions,
         COLUMNS(* EXCLUDE (event_id, id, submitted_at, received_at))::VARCHAR
-    FROM (SELECT DISTINCT * FROM intake_events WHERE id IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM intake_events WHERE id IS NOT NULL UNION ALL BY NAME SELECT NULL AS id)
 ),
 answers AS (
     SELECT

@@ -1,3 +1,4 @@
+-- The row of nulls counts for nothing, but keeps every feature in the result of an empty table.
 WITH both_sides AS (
     SELECT false AS is_new, *
     FROM registrations
@@ -5,6 +6,8 @@ WITH both_sides AS (
       AND damaged_state_abbreviation IS NOT NULL AND primary_residence IS NOT NULL
     UNION ALL BY NAME
     SELECT DISTINCT true AS is_new, * FROM intake_events
+    UNION ALL BY NAME
+    SELECT NULL AS is_new
 ),
 banded AS (
     SELECT * REPLACE (
@@ -40,7 +43,7 @@ shares AS (
 )
 SELECT
     feature,
-    count(*) AS bucket_count,
+    count(*) FILTER (known_rows + new_rows > 0) AS bucket_count,
     sum(abs(known_share - new_share)) / 2 AS distance,
     coalesce(sum(new_rows) FILTER (known_rows = 0), 0)::BIGINT AS unseen_rows
 FROM shares

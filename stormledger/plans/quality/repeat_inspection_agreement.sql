@@ -1,9 +1,10 @@
+-- The row of nulls counts for nothing, but keeps every finding in the result of an empty table.
 WITH visits AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY id ORDER BY inspected_at NULLS FIRST, event_id) AS visit_no,
         count(*) OVER (PARTITION BY id) AS visit_count
-    FROM (SELECT DISTINCT * FROM inspection_events WHERE id IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM inspection_events WHERE id IS NOT NULL UNION ALL BY NAME SELECT NULL AS id)
 ),
 findings AS (
     SELECT

@@ -1,21 +1,23 @@
-WITH pairs (flag_column, amount_column, inspected, flag, amount) AS (
+-- The row of nulls counts for nothing, but keeps every pair in the result of an empty table.
+WITH homes AS (FROM registrations UNION ALL BY NAME SELECT NULL AS id),
+pairs (flag_column, amount_column, inspected, flag, amount) AS (
     SELECT 'flood_damage', 'water_level',
-        inspected, flood_damage, water_level FROM registrations
+        inspected, flood_damage, water_level FROM homes
     UNION ALL
     SELECT 'foundation_damage', 'foundation_damage_amount',
-        inspected, foundation_damage, foundation_damage_amount FROM registrations
+        inspected, foundation_damage, foundation_damage_amount FROM homes
     UNION ALL
     SELECT 'roof_damage', 'roof_damage_amount',
-        inspected, roof_damage, roof_damage_amount FROM registrations
+        inspected, roof_damage, roof_damage_amount FROM homes
     UNION ALL
     SELECT 'rental_assistance_eligible', 'rental_assistance_amount',
-        inspected, rental_assistance_eligible, rental_assistance_amount FROM registrations
+        inspected, rental_assistance_eligible, rental_assistance_amount FROM homes
     UNION ALL
     SELECT 'repair_assistance_eligible', 'repair_amount',
-        inspected, repair_assistance_eligible, repair_amount FROM registrations
+        inspected, repair_assistance_eligible, repair_amount FROM homes
     UNION ALL
     SELECT 'replacement_assistance_eligible', 'replacement_amount',
-        inspected, replacement_assistance_eligible, replacement_amount FROM registrations
+        inspected, replacement_assistance_eligible, replacement_amount FROM homes
 )
 SELECT
     flag_column,

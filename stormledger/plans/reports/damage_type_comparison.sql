@@ -1,9 +1,10 @@
+-- The row of nulls counts for nothing, but keeps every damage type in the result of an empty table.
 WITH flags AS (
     SELECT
         habitability_repairs_required AS label,
         unnest(['Flood', 'Foundation', 'Roof', 'Destroyed']) AS damage_type,
         unnest([flood_damage, foundation_damage, roof_damage, destroyed]) AS flag
-    FROM damage_assessment
+    FROM (FROM damage_assessment UNION ALL BY NAME SELECT NULL AS id)
 )
 SELECT
     damage_type,

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.stormledger.broadcastBytes"
-SINGLE_TASK_ROWS = "spark.stormledger.singleTaskRows"
+SINGLE_TASK_BYTES = "spark.stormledger.singleTaskBytes"
 HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
 
 _SESSION_DEFAULTS = {
@@ -46,9 +46,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
-def single_task_rows(spark: SparkSession) -> int:
-    """The measured number of rows up to which one task may rank or total a table."""
-    return int(spark.conf.get(SINGLE_TASK_ROWS, "100000"))
+def single_task_bytes(spark: SparkSession) -> int:
+    """The measured size up to which one task may rank or total a table: an eighth of a usual input split."""
+    return int(spark.conf.get(SINGLE_TASK_BYTES, str(16 * 2**20)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -56,6 +56,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a shuffle to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, made ready for `DataFrame.checkpoint`.
 

@@ -10,7 +10,7 @@ from stormledger.functions.numeric import quotient
 from stormledger.operators.joins import join_lookup
 from stormledger.sources.files import require_path
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 200_000
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,8 +15,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
@@ -53,9 +52,19 @@ class Folder:
             raise FileExistsError(f"{self.path} exists already.")
         return OwnFolder(self._spark, self.path)
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._hadoop("Path", self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def _entries(self, pattern: str) -> Sequence[JavaObject]:
-        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return self._system.listStatus(self._location, matches) if self.exists() else []
+        return self._system.listStatus(self._location, self._hadoop("GlobFilter", pattern)) if self.exists() else []
+
+    def _hadoop(self, class_name: str, text: str) -> JavaObject:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")(text)
 
 
 class OwnFolder(Folder):

@@ -14,6 +14,7 @@ from stormledger.plans.cleaning.rules import MEASURED_FINDINGS, requirements
 from stormledger.plans.reports.repairs import with_repair_rate
 from stormledger.plans.tables import LABEL, SCHEMAS, STATE, read_table, schema_of
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.deliveries import drop_redeliveries
 from stormledger.streaming.replay import replay
 from stormledger.streaming.sinks import KeyedTable, append_to, for_each_batch, read_appended
 
@@ -26,9 +27,7 @@ def clean_inspections(reports: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     The two are partitions of one sink, so a batch reaches both or neither.
     """
-    judged = fill_zeros(reports.dropDuplicates(["event_id"]), MEASURED_FINDINGS).withColumn(
-        "reason", first_fault(_usable())
-    )
+    judged = fill_zeros(drop_redeliveries(reports), MEASURED_FINDINGS).withColumn("reason", first_fault(_usable()))
     status = F.when(F.isnull("reason"), "clean").otherwise("quarantined")
     return append_to(judged.withColumn("status", status), warehouse, _REPORTS).partitionBy("status")
 

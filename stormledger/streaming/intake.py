@@ -14,6 +14,7 @@ from stormledger.plans.tables import HOUSEHOLD, INCOME, PLACE, STATE, read_table
 from stormledger.plans.training.stage import TrainingSettings
 from stormledger.plans.triage.scoring import ApplicationScorer, train_scorer
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.deliveries import drop_redeliveries
 from stormledger.streaming.replay import replay
 from stormledger.streaming.sinks import KeyedTable, append_to, for_each_batch, read_appended
 
@@ -26,10 +27,9 @@ _SCORE_COLUMNS = ("event_id", "id", "state", "repair_probability", "predicted_re
 def count_daily_intake(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the messages per state and UTC day of submission, and how many lack an income or came a day late."""
     is_late = micros_between("submitted_at", "received_at") > MICROS_PER_DAY
+    dated = messages.where(F.isnotnull("submitted_at")).select("event_id", "submitted_at", "received_at", STATE, INCOME)
     counts = (
-        messages.where(F.isnotnull("submitted_at"))
-        .select("event_id", "submitted_at", "received_at", STATE, INCOME)
-        .dropDuplicates(["event_id"])
+        drop_redeliveries(dated)
         .groupBy(utc_date("submitted_at").alias("submitted_date"), F.col(STATE).alias("state"))
         .agg(
             F.count("*").alias("messages"),
@@ -52,7 +52,7 @@ def current_applications(warehouse: Warehouse) -> KeyedTable:
 
 def track_applications(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `current_applications` up to date. An older message that arrives later never replaces a newer one."""
-    distinct = messages.where(F.isnotnull("id")).drop("received_at").dropDuplicates(["event_id"])
+    distinct = drop_redeliveries(messages.where(F.isnotnull("id")).drop("received_at"))
     history = {"first_submitted_at": F.min("submitted_at"), "versions": F.count("*")}
     current = latest_per_key(distinct, ["id"], ["submitted_at", "event_id"], history)
     return for_each_batch(current, warehouse, "current_applications", current_applications(warehouse).add, "update")
@@ -63,7 +63,7 @@ def score_applications(
 ) -> DataStreamWriter:
     """Append each message's repair score, from the given scorer or else the one published in the warehouse."""
     scorer = scorer or ApplicationScorer.load(warehouse)
-    distinct = messages.select("event_id", "id", STATE, *HOUSEHOLD).dropDuplicates(["event_id"])
+    distinct = drop_redeliveries(messages.select("event_id", "id", STATE, *HOUSEHOLD))
     return append_to(scorer.score(distinct).select(*_SCORE_COLUMNS), warehouse, INTAKE_SCORES)
 
 

@@ -7,7 +7,7 @@ the log which its ids and times can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +17,7 @@ from stormledger.operators.reshape import union_all
 from stormledger.operators.sizing import materialize
 from stormledger.plans.tables import LABEL, read_tables, schema_of
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.deliveries import drop_redeliveries
 from stormledger.streaming.replay import replay
 from stormledger.streaming.sinks import BatchLog, for_each_batch
 
@@ -43,7 +44,7 @@ def match_visits(applications: DataFrame, visits: DataFrame, warehouse: Warehous
         return feed.dropna(subset=["id", time]).select(*columns)
 
     feeds = [as_messages(applications, "submitted_at", False), as_messages(visits, "inspected_at", True, LABEL)]
-    distinct = union_all(feeds).dropDuplicates(["is_visit", "event_id"])
+    distinct = drop_redeliveries(union_all(feeds), ["is_visit", "event_id"])
     return for_each_batch(distinct, warehouse, "visit_matches", match, "append")
 
 
@@ -64,20 +65,30 @@ def stream_application_inspection_match(spark: SparkSession, data_dir: str) -> D
 
 
 def _new_pairs(messages: DataFrame) -> DataFrame:
-    """The matches with at least one new side. The others were stored when their later side arrived."""
+    """The matches with at least one new side. The others were stored when their later side arrived.
+
+    A visit meets only the applications of its own and the previous thirty-day period, and an old visit only new
+    applications. So even a household with very many messages is not paired with its whole history.
+    """
+
+    def meeting(periods_back: int, application_is_new: Column) -> Column:
+        period = F.floor(F.col("micros") / _MATCH_MICROS) - periods_back
+        return F.struct("id", period.alias("period"), application_is_new.alias("application_is_new"))
+
+    with_new, with_old = ([meeting(back, F.lit(is_new)) for back in (0, 1)] for is_new in (True, False))
+    meetings = F.when(F.col("is_new"), F.array(*with_new, *with_old)).otherwise(F.array(*with_new))
     visits = messages.where("is_visit").select(
-        "id",
+        F.explode(meetings).alias("meeting"),
         F.col("event_id").alias("inspection_event_id"),
         F.timestamp_micros("micros").alias("inspected_at"),
         LABEL,
-        F.col("is_new").alias("visit_is_new"),
     )
+    applications = _applications(messages, meeting(0, F.col("is_new")).alias("meeting"))
     wait = micros_between("submitted_at", "inspected_at")
-    joined = join_on_key([_applications(messages, "is_new"), visits], "id")
-    return joined.where((F.col("is_new") | F.col("visit_is_new")) & wait.between(0, _MATCH_MICROS))
+    return join_on_key([applications, visits], "meeting").where(wait.between(0, _MATCH_MICROS))
 
 
-def _applications(messages: DataFrame, *more: str) -> DataFrame:
+def _applications(messages: DataFrame, *more: Column) -> DataFrame:
     return messages.where(~F.col("is_visit")).select(
         "id", F.col("event_id").alias("intake_event_id"), F.timestamp_micros("micros").alias("submitted_at"), *more
     )

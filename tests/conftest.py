@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stormledger.operators.reshape import constant_table
-from stormledger.session import BROADCAST_BYTES, CHECKPOINT_DIR, HOT_KEY_ROWS, build_session
+from stormledger.session import BROADCAST_BYTES, CHECKPOINT_DIR, HOT_KEY_ROWS, SINGLE_TASK_BYTES, build_session
 from stormledger.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.invented import FEATURE_ROWS, write_tables
@@ -16,6 +16,7 @@ from tests.invented import FEATURE_ROWS, write_tables
 # With these settings a handful of rows takes the paths meant for huge tables, in several partitions.
 AS_IF_HUGE = {
     BROADCAST_BYTES: "0",
+    SINGLE_TASK_BYTES: "0",
     HOT_KEY_ROWS: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -47,8 +47,8 @@ def test_a_hot_null_key_can_be_matched(table, any_size):
     assert_rows(join_lookup(rows, lookup, ["id"], match_nulls=True), [(None, 1)] * 50 + [("a", None)])
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
-    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+def test_exact_copies_from_one_partition_are_spread_over_the_tasks(spark, as_if_huge):
+    rows = spark.range(9000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(9000).toDF("key")
     for joined in (join_on_key([lookup, rows], "key"), join_lookup(rows, lookup, ["key"])):
         per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
@@ -56,6 +56,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
         assert max(per_task.values()) < 9000 / 4
 
 
+def test_a_hot_row_goes_to_the_same_task_in_whatever_order_it_is_read(table, as_if_huge):
+    rows, lookup = [("hot", number) for number in range(100)], table("id string", ("hot",))
+    forwards, backwards = (
+        join_on_key([table("id string, n long", *order).coalesce(1), lookup], "id").select("n", F.spark_partition_id())
+        for order in (rows, reversed(rows))
+    )
+    assert_rows(forwards, rows_of(backwards))
+
+
 def test_a_lookup_is_broadcast_only_while_its_bytes_allow(spark, table):
     rows = table("id long", (1,))
     with configured(spark, {BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

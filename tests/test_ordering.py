@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stormledger.operators.histogram import density_histogram
 from stormledger.operators.medians import group_medians
 from stormledger.operators.ordering import latest_per_key, number_rows, running_totals, top_k, with_totals
-from stormledger.session import SINGLE_TASK_ROWS
+from stormledger.session import SINGLE_TASK_BYTES
 from tests.compare import assert_rows, physical_plan
 from tests.conftest import configured
 
@@ -42,7 +42,7 @@ def test_rows_are_numbered_within_groups(scores, any_size):
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(scores, spark):
-    limits = {SINGLE_TASK_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    limits = {SINGLE_TASK_BYTES: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, limits):
         tasks = number_rows(scores, ["area"], best_first(), "place").select(F.spark_partition_id(), "place").collect()
     assert max(Counter(task for task, _ in tasks).values()) < len(ROWS) / 4

@@ -73,6 +73,15 @@ def test_late_messages_count_towards_their_own_day(deliver, warehouse):
     )
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "inbox" / "storm.parquet", "inspection_events", [visit(1, "a", 1)] * 30_000)
+    reports = spark.readStream.schema(SCHEMAS["inspection_events"]).parquet(str(tmp_path / "inbox"))
+    query = inspections.clean_inspections(reports, warehouse).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert inspections.clean_reports(warehouse).count() == 1
+
+
 def test_unusable_reports_go_to_the_quarantine_once(deliver, warehouse):
     reports = [visit(1, "a", 1), visit(2, None, 1), visit(3, "c", 1, label=None), visit(4, "d", 1, state=None)]
     deliver(inspections.clean_inspections, inspection_events=reports[:3])
