@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import nan_to_null
+from stormledger.operators.encoding import assemble
 from stormledger.operators.sizing import materialize
 
 FEATURES = "_features"
@@ -22,14 +23,19 @@ _FAR_END = 1e300
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def feature_vector(inputs: Sequence[str]) -> Column:
-    """The inputs as a dense vector of finite numbers. Trees look values up faster in it than in a sparse one."""
+def finite_inputs(inputs: Sequence[str]) -> Column:
+    """The inputs as an array of finite doubles."""
 
     def finite(value: Column) -> Column:
         known = F.coalesce(nan_to_null(value), F.lit(_MISSING))
         return F.least(F.greatest(known, F.lit(-_FAR_END)), F.lit(_FAR_END))
 
-    return array_to_vector(F.transform(F.array(*inputs).cast("array<double>"), finite))
+    return F.transform(assemble(inputs), finite)
+
+
+def feature_vector(inputs: Sequence[str]) -> Column:
+    """The `finite_inputs` as a dense vector. Trees look values up faster in it than in a sparse one."""
+    return array_to_vector(finite_inputs(inputs))
 
 
 def lay_out(examples: DataFrame, rows: int, least_rows_per_task: int) -> DataFrame:

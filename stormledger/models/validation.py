@@ -106,7 +106,7 @@ def cross_validate_depths(
 
     def test(fold: int) -> DataFrame:
         forest = Forest.fit(folded.where(F.col("fold") != fold), inputs, label, deepest)
-        return scores_at_depths(forest, folded.where(F.col("fold") == fold), [key, "fold", "actual"], depths)
+        return scores_at_depths(forest, folded.where(F.col("fold") == fold).select("fold", "actual", *inputs), depths)
 
     tested = run_together(df.sparkSession, [partial(test, fold) for fold in range(folds)], _FITS_AT_ONCE)
     scored = union_all(tested).withColumn("predicted", predicted_class("probability"))

@@ -66,7 +66,7 @@ def is_complete(df: DataFrame) -> Column:
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """The rows without a null or NaN in any numeric column."""
-    return df.where(is_complete(df))
+    return df.dropna(subset=[field.name for field in df.schema if isinstance(field.dataType, NumericType)])
 
 
 def split_columns(df: DataFrame, key: str, groups: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:

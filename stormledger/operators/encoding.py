@@ -43,7 +43,7 @@ def apply_codes(df: DataFrame, column: str, codes: Measured, name: str) -> DataF
 
 def assemble(inputs: Sequence[str]) -> Column:
     """The inputs as one array of doubles, in the given order."""
-    return F.array(*(F.col(name).cast("double") for name in inputs))
+    return F.array(*inputs).cast("array<double>")
 
 
 def with_log_target(df: DataFrame, amount: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 
 from stormledger.functions.numeric import is_finite, percent, ratio
 from stormledger.operators.ordering import SortKeys, sort_report, top_k, with_totals
-from stormledger.operators.reshape import as_segments, constant_table, union_all
+from stormledger.operators.reshape import constant_table, segment_counts, union_all
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -100,12 +100,8 @@ def value_distribution(df: DataFrame, columns: Sequence[str], top: int = 10) ->
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of rows `n` per `column_name` and non-null `value_text`."""
-    return (
-        df.select(as_segments({column: F.col(column) for column in columns}, "column_name", "value_text"))
-        .where(F.isnotnull("value_text"))
-        .groupBy("column_name", "value_text")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = segment_counts(df, {column: F.col(column) for column in columns}, {"n": F.lit(True)})
+    return counts.toDF("column_name", "value_text", "n").where(F.isnotnull("value_text"))
 
 
 def _numeric_columns(df: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from stormledger.functions.numeric import percent, quotient, ratio, rounded_ratio
 from stormledger.operators.ordering import running_totals
-from stormledger.operators.reshape import as_rows, as_segments, named
+from stormledger.operators.reshape import as_rows, named, segment_counts
 
 
 def indicator_breakdown(
@@ -50,12 +50,8 @@ def indicator_comparison(df: DataFrame, label: str, indicators: Mapping[str, str
 
 def concentration(df: DataFrame, grains: Mapping[str, str]) -> DataFrame:
     """Rank the areas of each grain by their rows, with each one's share and the share up to it."""
-    counts = (
-        df.select(as_segments({grain: F.col(column) for grain, column in grains.items()}, "grain", "area"))
-        .where(F.isnotnull("area"))
-        .groupBy("grain", "area")
-        .agg(F.count("*").alias("n"))
-    )
+    areas = segment_counts(df, {grain: F.col(column) for grain, column in grains.items()}, {"n": F.lit(True)})
+    counts = areas.toDF("grain", "area", "n").where(F.isnotnull("area"))
     ranked = running_totals(
         counts, ["grain"], [F.desc("n"), "area"], running={"area_rank": 1, "_up_to": "n"}, totals={"_all": "n"}
     )

@@ -28,6 +28,20 @@ def as_segments(dimensions: Mapping[str, Column], name: str = "dimension", value
     return as_rows({name: dimension, value: column.cast("string")} for dimension, column in dimensions.items())
 
 
+def segment_counts(df: DataFrame, dimensions: Mapping[str, Column], counts: Mapping[str, Column]) -> DataFrame:
+    """Per `dimension` and `segment`, the number of rows that meet each condition in `counts`.
+
+    Rows are counted per combination of all dimensions first, so that only those counts are turned into segments.
+    """
+    keys = {f"_dimension_{position}": column for position, column in enumerate(dimensions.values())}
+    combinations = df.groupBy(*named(keys)).agg(*(F.count_if(met).alias(name) for name, met in counts.items()))
+    return (
+        combinations.select(as_segments(dict(zip(dimensions, map(F.col, keys)))), *counts)
+        .groupBy("dimension", "segment")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import ratio
 from stormledger.operators.ordering import with_totals
-from stormledger.operators.reshape import as_segments, constant_table, named, union_all
+from stormledger.operators.reshape import constant_table, named, segment_counts, union_all
 
 
 def feature_links(
@@ -46,12 +46,12 @@ def distribution_drift(known: DataFrame, new: DataFrame, buckets: Mapping[str, C
 
     Null is a bucket. `unseen_rows` counts the new rows in buckets that `known` lacks.
     """
-    sides = union_all(
-        table.select(as_segments(buckets, "feature", "bucket"), F.lit(is_new).alias("is_new"))
-        for table, is_new in ((known, False), (new, True))
-    )
-    counts = sides.groupBy("feature", "bucket").agg(
-        F.count_if(~F.col("is_new")).alias("known"), F.count_if("is_new").alias("new")
+    sides = [segment_counts(table, buckets, {side: F.lit(True)}) for side, table in (("known", known), ("new", new))]
+    counts = (
+        union_all(sides)
+        .fillna(0)
+        .groupBy(F.col("dimension").alias("feature"), "segment")
+        .agg(F.sum("known").alias("known"), F.sum("new").alias("new"))
     )
     sized = with_totals(counts, ["feature"], {"all_known": "known", "all_new": "new"})
     every_feature = constant_table(known.sparkSession, zip(buckets), "feature string")

@@ -90,11 +90,16 @@ def read_exported_matrix(warehouse: Warehouse) -> DataFrame:
     return with_row_ids(read_csv(warehouse.spark, path, schema_of(("id", *FEATURE_COLUMNS))).drop("id"))
 
 
-def trainable_rows(features: DataFrame) -> DataFrame:
-    """The complete rows, with the number `state_encoded`. The codes are fixed before any row is dropped."""
+def with_state_codes(features: DataFrame) -> DataFrame:
+    """Add `state_encoded`, the state's position among all of the table's states."""
     named = features.withColumn("category", F.when(F.col("state") != "", F.col("state")).otherwise(MISSING_STATE))
     codes = encoding.fit_codes(named, "category")
-    return encoding.apply_codes(drop_incomplete(named), "category", codes, "state_encoded").drop("category")
+    return encoding.apply_codes(named, "category", codes, "state_encoded").drop("category")
+
+
+def trainable_rows(features: DataFrame) -> DataFrame:
+    """The complete rows with their state codes, which are fixed before any row is dropped."""
+    return drop_incomplete(with_state_codes(features))
 
 
 def report_incomplete_rows(features: DataFrame, warehouse: Warehouse) -> DataFrame:

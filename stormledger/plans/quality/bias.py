@@ -12,7 +12,7 @@ from stormledger.operators.medians import medians_of_counts
 from stormledger.operators.ordering import with_totals
 from stormledger.operators.raking import rake
 from stormledger.operators.rates import concentration
-from stormledger.operators.reshape import as_segments
+from stormledger.operators.reshape import segment_counts
 from stormledger.operators.screening import distribution_drift
 from stormledger.operators.sizing import materialize
 from stormledger.plans.cleaning.rules import requirements
@@ -29,17 +29,15 @@ def inspection_coverage_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A `representation` below 1 means that the group is scarcer in the training rows than among applicants.
     """
-    segments = as_segments({column: F.col(column) for column in COVERAGE_DIMENSIONS})
-    counts = (
-        read_table(spark, data_dir, "registrations")
-        .select(segments, "inspected", LABEL, INCOME)
-        .groupBy("dimension", "segment")
-        .agg(
-            F.count("*").alias("applications"),
-            F.count_if(F.col("inspected") == 1).alias("inspected"),
-            F.count_if(_is_labelled()).alias("labelled"),
-            F.count_if(F.isnull(INCOME)).alias("income_missing"),
-        )
+    counts = segment_counts(
+        read_table(spark, data_dir, "registrations"),
+        {column: F.col(column) for column in COVERAGE_DIMENSIONS},
+        {
+            "applications": F.lit(True),
+            "inspected": F.col("inspected") == 1,
+            "labelled": _is_labelled(),
+            "income_missing": F.isnull(INCOME),
+        },
     )
     return with_totals(counts, ["dimension"], {"all_labelled": "labelled", "everyone": "applications"}).select(
         "dimension",

@@ -13,6 +13,7 @@ from stormledger.plans.tables import LABEL, RAW_COLUMNS, STATE, read_table
 # The columns whose mix is worth a look after every load: three that describe applicants, and both labels.
 KEY_COLUMNS = ("own_rent", "residence_type", STATE, "rental_assistance_eligible", LABEL)
 
+PREVIEW_ROWS = 3
 RANK_ERROR = 0.001
 LOSS_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -24,8 +25,9 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three registrations with the lowest ids, one line per column."""
-    order = [F.asc_nulls_last(column) for column in ("id", *RAW_COLUMNS)]
-    return profile.preview_rows(read_table(spark, data_dir, "registrations"), order_by=order)
+    raw = read_table(spark, data_dir, "registrations")
+    last_id = raw.select("id").dropna().orderBy("id").limit(PREVIEW_ROWS).agg(F.max("id")).scalar()
+    return profile.preview_rows(raw.where(F.col("id") <= last_id), PREVIEW_ROWS, order_by=["id", *RAW_COLUMNS])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,9 @@ def test_importance_goes_to_the_inputs_that_cause_the_need(spark, features_dir):
 
 
 def test_explanations_add_up_to_the_score_and_name_the_flood(spark, features_dir, classified):
-    explained = studies.household_score_explanations(spark, features_dir, SMALL_MODELS).collect()
+    everyone = studies.household_score_explanations(spark, features_dir, SMALL_MODELS).collect()
+    assert sorted(row.row_id for row in everyone) == [row["row_id"] for row in FEATURE_ROWS]
+    explained = [row for row in everyone if row.subset != "incomplete"]
     sums = {row.row_id: row.baseline + sum(row[push_column(name)] for name in MODEL_INPUTS) for row in explained}
     assert sums == pytest.approx(by_row_id(classified, "repair_probability"))
     flooded = {row["row_id"] for row in COMPLETE_ROWS if row["flood_damage"]}
@@ -158,7 +160,7 @@ def test_a_forest_cut_short_scores_like_one_grown_that_far(table):
     rows = table("key long, x long, y long, label long", *((key, *cell) for key, cell in enumerate(cells)))
     forests = {depth: Forest.fit(rows, ["x", "y"], "label", ForestSettings(trees=5, depth=depth)) for depth in (1, 2)}
     grown = [(row.key, depth, row.probability) for depth in forests for row in forests[depth].score(rows).collect()]
-    assert_rows(scores_at_depths(forests[2], rows, ["key"], [1, 2]), grown)
+    assert_rows(scores_at_depths(forests[2], rows, [1, 2]).select("key", "max_depth", "probability"), grown)
 
 
 def test_the_error_curve_ends_at_the_full_model(spark, features_dir, estimated):
