@@ -20,7 +20,7 @@ from stormledger.plans.tables import SCHEMAS
 from stormledger.plans.training.stage import TrainingSettings
 from stormledger.plans.triage import scoring
 from stormledger.session import build_session
-from stormledger.sources.csv_lines import number_lines, scan_lines
+from stormledger.sources.csv_lines import read_numbered_lines
 from stormledger.sources.files import require_path
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming import cases, exports, inspections, intake, matching
@@ -41,6 +41,18 @@ STREAMS = {
     "monitor": (cases.monitor_model, ["scored_cases"]),
 }
 
+# The results that streaming jobs store batch by batch, and how each is put together.
+STREAMED_TABLES = {
+    "ingested_registrations": lambda warehouse: exports.ingested_records(warehouse).read(),
+    "ingest_ledger": lambda warehouse: exports.ingest_ledger(warehouse).read(),
+    "current_applications": lambda warehouse: intake.current_applications(warehouse).read(),
+    "intake_scores": intake.stored_scores,
+    "clean_inspections": inspections.clean_reports,
+    "quarantined_inspections": inspections.quarantined_reports,
+    "repair_rates": inspections.current_repair_rates,
+    "visit_matches": matching.current_matches,
+}
+
 # Per feed: the stored table that it updates, how that table is first made, and how the feed is applied.
 MERGES = {
     "intake_events": (updates.APPLICATIONS, updates.store_applications, updates.apply_intake),
@@ -50,11 +62,14 @@ MERGES = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A missing input ends it with a message and status 1."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.command(options)
+    except argparse.ArgumentError as misuse:
+        parser.error(str(misuse))
     except FileNotFoundError as missing:
         log.error("%s", missing)
         return 1
@@ -64,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace) -> None:
     """Take CSV exports through loading, cleaning, analysis and training, or through some of these stages."""
     if "load" in options.stages and options.input is None:
-        raise FileNotFoundError("The load stage needs --input.")
+        raise argparse.ArgumentError(None, "The load stage needs --input.")
     cleaning = CleaningSettings(options.buckets, options.median_rank_error)
     training = _training(options, options.loss_row_cap)
     run_stages(_warehouse(options), options.stages, options.input, cleaning, options.sample_rows, training)
@@ -73,8 +88,7 @@ def _run(options: argparse.Namespace) -> None:
 def _quarantine(options: argparse.Namespace) -> None:
     """Store the CSV lines that the load skips, with file, line number and reason."""
     warehouse = _warehouse(options)
-    scanned = scan_lines(warehouse.spark.read, require_path(warehouse.spark, options.input))
-    quarantine_lines(number_lines(scanned), warehouse)
+    quarantine_lines(read_numbered_lines(warehouse.spark, options.input), warehouse)
 
 
 def _merge(options: argparse.Namespace) -> None:
@@ -106,7 +120,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on what has arrived in its inboxes, once or at an interval."""
     job, feeds = STREAMS[options.name]
     if len(options.inbox) != len(feeds):
-        raise FileNotFoundError(f"{options.name} reads {len(feeds)} inbox(es); got {len(options.inbox)}.")
+        raise argparse.ArgumentError(None, f"{options.name} reads {len(feeds)} inbox(es); got {len(options.inbox)}.")
     warehouse = _warehouse(options)
     spark = warehouse.spark
     inboxes = [require_path(spark, inbox) for inbox in options.inbox]
@@ -122,7 +136,9 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     """Print the first rows of a stored table or report."""
-    _warehouse(options).read(options.table).show(options.rows, truncate=False)
+    warehouse, name = _warehouse(options), options.table
+    table = STREAMED_TABLES[name](warehouse) if name in STREAMED_TABLES else warehouse.read(name)
+    table.show(options.rows, truncate=False)
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -188,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
 
     show = add(_show)
-    show.add_argument("table", help="such as clean_base or reports/repair_rate_by_state")
+    show.add_argument("table", help=f"such as clean_base or reports/validation; also {', '.join(STREAMED_TABLES)}")
     job = add(_job, stores=False)
     job.add_argument("name", choices=catalog.jobs(), metavar="name")
     job.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")

@@ -29,7 +29,7 @@ class Side:
 
 
 def aggregate_join(sides: Sequence[Side], key: str, count_as: str = "n") -> DataFrame:
-    """Count and sum over the inner join of the tables without ever forming its rows.
+    """Count and sum over the inner join of the tables without multiplying out repeated keys.
 
     Every table but the first is reduced to counts and sums per key, which are then multiplied (Yan and Larson's
     eager aggregation). A key with a million rows in two tables thus costs a million joined rows, not 10^12, and

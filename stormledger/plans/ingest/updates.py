@@ -1,4 +1,8 @@
-"""Bringing stored tables up to date from the intake and inspection feeds. A feed can safely be applied again."""
+"""Bringing stored tables up to date from the intake and inspection feeds.
+
+A feed can safely be applied again, and should be given whole: stored rows carry no event time, so a late message
+given alone would replace a newer one. `streaming.intake.track_applications` takes messages piece by piece.
+"""
 
 from __future__ import annotations
 

@@ -16,15 +16,17 @@ BROADCAST_BYTES = "spark.stormledger.broadcastBytes"
 SINGLE_TASK_BYTES = "spark.stormledger.singleTaskBytes"
 HOT_KEY_ROWS = "spark.stormledger.hotKeyRows"
 
-_SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A join whose partitions all prove this small is done by hashing, which spares sorting long ids.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the messages seen, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,9 +36,15 @@ _SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults. Leave `master` out under `spark-submit`."""
-    builder = SparkSession.builder.appName("stormledger").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session that suits the jobs. Leave `master` out under `spark-submit`.
+
+    The SQL defaults give way to `settings` and to the cluster's own configuration.
+    """
+    builder = SparkSession.builder.appName("stormledger").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _SQL_DEFAULTS[name])
+    return spark
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

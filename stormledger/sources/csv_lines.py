@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.numeric import quotient
 from stormledger.operators.joins import join_lookup
+from stormledger.operators.sizing import materialize
 from stormledger.sources.files import require_path
 
 LINES_PER_FILE = 200_000
@@ -23,6 +24,11 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").options(**options).csv(require_path(spark, path))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under `path` with its place. The checkpoint keeps the splits as they are if the cluster shrinks."""
+    return number_lines(materialize(scan_lines(spark.read, require_path(spark, path))))
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every `line` under `path`, with its `file_name` and the `split_start` of the piece it was read in."""
     return (
@@ -45,8 +51,8 @@ def first_lines(scanned: DataFrame) -> DataFrame:
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Turn `scan_lines` into `file_name`, `line_no` (from 1 in each file) and `line`, without a shuffle.
 
-    Lines are counted within each split, and the lines of the file's earlier splits are added. A split is always
-    read in the same order, so a line has the same place in both passes and in a retried task.
+    Lines are counted within each split, and the lines of the file's earlier splits are added. This takes two
+    passes over the same partitions, so `scanned` must be a batch of a stream or a checkpoint.
     """
     placed = scanned.withColumn("place", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]

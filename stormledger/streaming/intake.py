@@ -67,6 +67,11 @@ def score_applications(
     return append_to(scorer.score(distinct).select(*_SCORE_COLUMNS), warehouse, INTAKE_SCORES)
 
 
+def stored_scores(warehouse: Warehouse) -> DataFrame:
+    """The scores that `score_applications` has appended."""
+    return read_appended(warehouse, INTAKE_SCORES, schema_of(_SCORE_COLUMNS))
+
+
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the intake feed through `count_daily_intake`, and return the stored counts."""
     warehouse = Warehouse.scratch(spark)
@@ -89,4 +94,4 @@ def stream_score_intake(
     train_scorer(read_table(spark, data_dir, "registrations"), warehouse, settings, with_loss=False)
     job = partial(score_applications, scorer=ApplicationScorer.load(warehouse))
     replay(job, [read_table(spark, data_dir, "intake_events")], "received_at", warehouse)
-    return read_appended(warehouse, INTAKE_SCORES, schema_of(_SCORE_COLUMNS))
+    return stored_scores(warehouse)

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from stormledger.plans.ingest.load import csv_scan_infer
+from stormledger.sources import csv_lines
 from stormledger.sources.csv_export import read_csv, write_csv
 from stormledger.sources.csv_ingest import accepted_records, read_tolerant, rejected_lines
-from stormledger.sources.csv_lines import number_lines, read_record_lines, restore_files, restored_name, scan_lines
 from tests.compare import assert_rows
 from tests.conftest import configured
 from tests.invented import archived_lines, csv_line
@@ -102,22 +102,23 @@ def test_types_are_inferred_from_all_values(spark, folder_of):
     )
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path, any_size):
+def test_lines_are_numbered_across_splits_even_if_the_split_size_changes(spark, tmp_path, any_size):
     files = {name: [f"{name}{number}" if number % 7 else "" for number in range(1, 400)] for name in "ab"}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
-        numbered = number_lines(scan_lines(spark.read, str(tmp_path))).collect()
+        numbered = csv_lines.read_numbered_lines(spark, str(tmp_path))
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
-    assert sorted((path[-1], number, line) for path, number, line in numbered) == expected
+    assert sorted((path[-1], number, line) for path, number, line in numbered.collect()) == expected
 
 
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, table, tmp_path):
     lines = [("odd/name=é.csv", number, "head" if number == 1 else str(number)) for number in range(1, 27)]
-    folder = restore_files(table("file_name string, line_no long, line string", *lines), str(tmp_path / "out"), 10)
-    headers = scan_lines(spark.read, folder).where("line = 'head'").select(restored_name("file_name"))
-    assert_rows(headers, [("odd/name=é.csv",)] * 3)
-    assert_rows(read_record_lines(spark, folder), [(line,) for _, _, line in lines[1:]])
+    archive = table("file_name string, line_no long, line string", *lines)
+    folder = csv_lines.restore_files(archive, str(tmp_path / "out"), 10)
+    headers = csv_lines.scan_lines(spark.read, folder).where("line = 'head'")
+    assert_rows(headers.select(csv_lines.restored_name("file_name")), [("odd/name=é.csv",)] * 3)
+    assert_rows(csv_lines.read_record_lines(spark, folder), [(line,) for _, _, line in lines[1:]])
 
 
 def test_exports_read_back_intact_here_and_in_other_tools(spark, table, tmp_path):

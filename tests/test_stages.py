@@ -12,6 +12,7 @@ from stormledger.plans.reports.repairs import state_totals
 from stormledger.plans.stages import run_all_stages, run_stages
 from stormledger.plans.tables import ENTITY_COLUMNS, LABEL, read_table
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.intake import stored_scores
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.conftest import AS_IF_HUGE, configured
 from tests.invented import SMALL_MODELS, archived_lines, export_lines, intake_messages, registrations, write_rows
@@ -140,13 +141,15 @@ def test_merges_set_aside_what_they_cannot_place(finished, tmp_path):
     assert_rows(finished.read("visits_without_registration").select("event_id"), [(1,), (2,)])
 
 
-def test_a_published_scorer_serves_the_queue_the_batch_and_the_stream(finished, tmp_path):
+def test_a_published_scorer_serves_the_queue_the_batch_and_the_stream(finished, tmp_path, capsys):
     write_rows(tmp_path / "first.parquet", "intake_events", intake_messages(registrations(20, seed=3)))
     command(finished, "triage", "--trees", "3")
     command(finished, "score", "--input", str(tmp_path))
     command(finished, "stream", "scores", "--inbox", str(tmp_path))
     assert finished.read("inspection_queue").count() == len(HOMES) - len(INSPECTED)
-    streamed = finished.spark.read.parquet(f"{finished.root.path}/intake_scores")
+    command(finished, "show", "intake_scores")
+    assert "home-3-00019" in capsys.readouterr().out
+    streamed = stored_scores(finished)
     assert_rows(streamed, rows_of(finished.read("application_scores").select(streamed.columns)))
 
 
@@ -162,3 +165,9 @@ def test_showing_listing_and_running_single_jobs(spark, finished, features_dir,
 def test_a_missing_input_ends_the_command_with_a_message(warehouse, tmp_path, caplog):
     assert main(["--quiet", "run", "--input", str(tmp_path / "nowhere"), "--warehouse", warehouse.root.path]) == 1
     assert "nowhere does not exist" in caplog.text
+
+
+@pytest.mark.parametrize("arguments", [["run"], ["stream", "matches", "--inbox", "only-one"]])
+def test_incomplete_arguments_are_a_usage_error(warehouse, arguments):
+    with pytest.raises(SystemExit, match="2"):
+        command(warehouse, *arguments)

@@ -4,11 +4,12 @@ from unittest.mock import Mock
 import pytest
 
 from stormledger.operators.joins import join_on_key
-from stormledger.session import CHECKPOINT_DIR, run_together, shared_folder
+from stormledger.session import CHECKPOINT_DIR, build_session, run_together, shared_folder
 from stormledger.sources.files import Folder
 from stormledger.sources.parquet import Buckets
 from stormledger.sources.warehouse import Warehouse
 from tests.compare import assert_rows, physical_plan
+from tests.conftest import configured
 
 
 def versions(warehouse, name):
@@ -84,6 +85,13 @@ def test_scratch_results_go_to_the_folder_that_the_session_names(spark):
     assert Warehouse.scratch(spark).root.path.startswith(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_session_defaults_give_way_to_what_is_configured(spark):
+    zone = "spark.sql.session.timeZone"
+    assert spark.conf.get(zone) == "UTC" and "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    with configured(spark, {zone: "America/Chicago"}):
+        assert build_session().conf.get(zone) == "America/Chicago"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
