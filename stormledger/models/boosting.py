@@ -18,6 +18,8 @@ _LEAST_ROWS_PER_TASK = 4_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """Each tree sees `row_share` of the rows. All but the first correct `learning_rate` of the error that is left."""
+
     trees: int = 100
     depth: int = 4
     learning_rate: float = 0.1
@@ -57,9 +59,11 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, path: str, inputs: Sequence[str]) -> BoostedTrees:
+        """Read what `save` wrote. The inputs must be those that it was fitted on."""
         return cls(GBTRegressionModel.load(path), tuple(inputs))
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         self.model.save(path)
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:

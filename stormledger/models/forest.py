@@ -30,6 +30,8 @@ def predicted_class(probability: str) -> Column:
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """How many trees to grow and how deep. Each split chooses among the square root of the number of inputs."""
+
     trees: int = 100
     depth: int = 10
     seed: int = 42
@@ -74,9 +76,11 @@ class Forest:
 
     @classmethod
     def load(cls, path: str, inputs: Sequence[str]) -> Forest:
+        """Read what `save` wrote. The inputs must be those that it was fitted on."""
         return cls(RandomForestClassificationModel.load(path), tuple(inputs))
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         self.model.save(path)
 
     def score(self, df: DataFrame, probability: str = "probability", predicted: str = "predicted") -> DataFrame:

@@ -15,6 +15,8 @@ from stormledger.operators.sizing import Measured, measure, spread
 from stormledger.session import hot_key_rows, shuffle_partitions
 
 _SALT = "_salt"
+
+# Keys are sampled at a rate at which a hot one is seen about this often, and this many of the hottest are salted.
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _MOST_SALTED_KEYS = 1000
 

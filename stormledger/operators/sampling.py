@@ -24,6 +24,8 @@ from stormledger.operators.sizing import collect_at_most, materialize
 Sizes = Mapping[Hashable, int]
 
 MOST_STRATA = 100
+
+# Each pass reads this many more of a ticket's 64 bits, and so leaves these unread.
 _BITS_PER_PASS = 12
 _UNREAD_BITS = (52, 40, 28, 16, 4, 0)
 

@@ -16,7 +16,7 @@ from stormledger.operators.profile import column_summary
 from stormledger.operators.reshape import union_all
 from stormledger.plans.cleaning import rules
 from stormledger.plans.quality.checks import check_entity_tables
-from stormledger.plans.tables import ENTITY_COLUMNS, INCOME_IMPUTED, LABEL, STATE, read_table
+from stormledger.plans.tables import ENTITY_COLUMNS, INCOME_IMPUTED, LABEL, STATE, read_in_parallel, read_table
 from stormledger.session import run_together
 from stormledger.sources.parquet import Buckets
 from stormledger.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ def state_income_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the inspected, labelled households with their missing values filled."""
     warehouse = Warehouse.scratch(spark)
-    raw = read_table(spark, data_dir, "registrations")
+    raw = read_in_parallel(spark, data_dir, "registrations")
     base = store_base(raw, warehouse)
     report_kept_rows(raw, base, warehouse)
     return base

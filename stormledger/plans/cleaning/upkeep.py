@@ -8,7 +8,7 @@ from stormledger.operators.clean import funnel
 from stormledger.operators.joins import join_on_key
 from stormledger.operators.spelling import spelling_groups
 from stormledger.plans.cleaning import rules
-from stormledger.plans.tables import STATE, read_table, read_tables
+from stormledger.plans.tables import STATE, read_in_parallel, read_table, read_tables
 from stormledger.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def trim_in_place(warehouse: Warehouse, name: str) -> DataFrame:
 def replace_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table, trim it in place, do so again as a rerun would, and read it by its name."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace("registrations", read_table(spark, data_dir, "registrations"))
+    warehouse.replace("registrations", read_in_parallel(spark, data_dir, "registrations"))
     trim_in_place(warehouse, "registrations")
     trim_in_place(warehouse, "registrations")
     return warehouse.read("registrations")

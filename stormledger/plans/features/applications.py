@@ -26,17 +26,21 @@ class ApplicationEncoder:
 
     @classmethod
     def fit(cls, raw: DataFrame) -> ApplicationEncoder:
+        """Learn from all registrations, inspected or not."""
         fits = [lambda: measure(income_medians(raw).select(STATE, "median_income")), lambda: fit_codes(raw, STATE)]
         return cls(*run_together(raw.sparkSession, fits))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ApplicationEncoder:
+        """Read what `save` wrote."""
+
         def read(part: str) -> Measured:
             return measure(spark.read.parquet(f"{path}/{part}"))
 
         return cls(*run_together(spark, [partial(read, "medians"), partial(read, "codes")]))
 
     def save(self, path: str) -> None:
+        """Write the medians and the codes to a new folder."""
         self.medians.table.write.parquet(f"{path}/medians")
         self.codes.table.write.parquet(f"{path}/codes")
 

@@ -21,6 +21,7 @@ from stormledger.plans.tables import (
     RENTER,
     RESIDENCE_TYPES,
     STATE,
+    read_in_parallel,
     read_table,
     read_tables,
     schema_of,
@@ -30,6 +31,8 @@ from stormledger.sources.csv_export import read_csv
 from stormledger.sources.warehouse import Warehouse
 
 MATRIX_TABLE = "ml_features"
+
+# The seed of every sample and split.
 SEED = 42
 
 # The number of homes in a sampled matrix, beyond which the models gain little.
@@ -126,7 +129,7 @@ def sampled_feature_matrix(spark: SparkSession, data_dir: str, sample_rows: int
 def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the features over as a CSV export, and read them back as the trainers need them."""
     warehouse = Warehouse.scratch(spark)
-    features = read_table(spark, data_dir, "ml_features")
+    features = read_in_parallel(spark, data_dir, "ml_features")
     loaded = read_csv(spark, warehouse.export_csv(MATRIX_TABLE, features).path, features.schema)
     steps = [lambda: trainable_rows(loaded).drop("state"), lambda: report_incomplete_rows(loaded, warehouse)]
     return run_together(spark, steps)[0]
@@ -149,7 +152,7 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric input, its means without and with repair need, and its correlation with need and with loss."""
     target = F.col("target")
     return feature_links(
-        drop_incomplete(read_table(spark, data_dir, "ml_features")),
+        drop_incomplete(read_in_parallel(spark, data_dir, "ml_features")),
         NUMERIC_INPUTS,
         means={"mean_no_repairs": target == 0, "mean_repairs": target == 1},
         targets={"corr_target": target, "corr_log_loss": F.when(F.col("rpfvl") > 0, F.log1p("rpfvl"))},

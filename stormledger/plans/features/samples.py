@@ -17,6 +17,7 @@ from stormledger.plans.features.matrix import SEED, TRAINING_SAMPLE_ROWS
 from stormledger.plans.tables import read_table
 from stormledger.session import run_together
 
+# The share of rows that is held out for testing, and the share that a stratified training sample takes.
 TEST_SHARE = Fraction(1, 5)
 STRATIFIED_SHARE = Fraction(22, 100)
 

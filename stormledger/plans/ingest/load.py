@@ -14,7 +14,7 @@ from stormledger.functions.csv_fields import rejection_reason
 from stormledger.operators import profile
 from stormledger.operators.reshape import union_all
 from stormledger.plans.quality.profiling import KEY_COLUMNS
-from stormledger.plans.tables import SCHEMAS, read_table
+from stormledger.plans.tables import SCHEMAS, read_in_parallel, read_table
 from stormledger.session import new_scratch_folder, run_together
 from stormledger.sources.csv_export import read_csv
 from stormledger.sources.csv_ingest import profile_types, read_tolerant, rejected_lines
@@ -108,5 +108,5 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the locations, whose town names are the hardest text to carry, and read the files back."""
-    locations = read_table(spark, data_dir, "locations")
+    locations = read_in_parallel(spark, data_dir, "locations")
     return read_csv(spark, Warehouse.scratch(spark).export_csv("locations", locations).path, locations.schema)

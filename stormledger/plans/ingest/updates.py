@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stormledger.operators import merge
 from stormledger.operators.ordering import latest_per_key
 from stormledger.operators.sizing import measure
-from stormledger.plans.tables import FINDINGS, HOUSEHOLD, PLACE, read_table
+from stormledger.plans.tables import FINDINGS, HOUSEHOLD, PLACE, read_in_parallel, read_table
 from stormledger.session import run_together
 from stormledger.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ def merge_intake_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications after the intake feed has been merged in and then delivered and merged once more."""
     warehouse = Warehouse.scratch(spark)
     messages = read_table(spark, data_dir, "intake_events")
-    store_applications(read_table(spark, data_dir, "registrations"), warehouse)
+    store_applications(read_in_parallel(spark, data_dir, "registrations"), warehouse)
     apply_intake(messages, warehouse)
     return apply_intake(messages, warehouse)
 
@@ -73,6 +73,6 @@ def merge_inspection_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings after the inspection feed has been merged in and then delivered and merged once more."""
     warehouse = Warehouse.scratch(spark)
     visits = read_table(spark, data_dir, "inspection_events")
-    store_inspection_status(read_table(spark, data_dir, "registrations"), warehouse)
+    store_inspection_status(read_in_parallel(spark, data_dir, "registrations"), warehouse)
     apply_inspections(visits, warehouse)
     return apply_inspections(visits, warehouse)

@@ -20,6 +20,8 @@ from stormledger.plans.tables import HOUSEHOLD, INCOME, LABEL, OWNER, STATE, rea
 
 COVERAGE_DIMENSIONS = (STATE, "own_rent", "residence_type", "special_needs", "home_owners_insurance")
 RAKING_PASSES = 20
+
+# Drift in incomes is measured in bands of this width, the top one being open-ended.
 INCOME_BAND_DOLLARS = 10_000
 TOP_INCOME_BAND = 20
 

@@ -14,6 +14,8 @@ from stormledger.plans.tables import LABEL, RAW_COLUMNS, STATE, read_table
 KEY_COLUMNS = ("own_rent", "residence_type", STATE, "rental_assistance_eligible", LABEL)
 
 PREVIEW_ROWS = 3
+
+# Estimated quantiles are off by at most this share of a group's rows.
 RANK_ERROR = 0.001
 LOSS_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from stormledger.sources.files import require_path
+from stormledger.sources.files import Folder, require_path
 
 STATE = "damaged_state_abbreviation"
 LABEL = "habitability_repairs_required"
@@ -170,6 +170,8 @@ _INSTANTS = (
     "registered_at",
 )
 
+_ROW_GROUP_MIB = 128
+
 
 def schema_of(columns: Sequence[str]) -> StructType:
     """The schema of a table with these columns. Income is in whole dollars until medians have filled it."""
@@ -205,6 +207,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(require_path(spark, f"{data_dir}/{name}.parquet"))
 
 
+def read_in_parallel(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_table`, for a job that rewrites the table or works hard on each row.
+
+    A table that is one modest file may be a single row group. One task would do all the work on it, and leave
+    a single file to the next step too. Such a table is dealt out to the cores; any other is left as it is.
+    """
+    table = read_table(spark, data_dir, name)
+    mib = Folder(spark, f"{data_dir}/{name}.parquet").file_bytes() // 2**20
+    return table.repartition(min(mib, spark.sparkContext.defaultParallelism)) if 1 < mib < _ROW_GROUP_MIB else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Open several tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}

@@ -19,6 +19,7 @@ from stormledger.plans.training.evaluation import CLASS_NAMES, loss_chart, loss_
 from stormledger.session import run_together
 from stormledger.sources.warehouse import Warehouse
 
+# The number of inputs in the chart of importances.
 TOP_FEATURES = 15
 
 

@@ -9,7 +9,10 @@ from stormledger.functions.numeric import is_binary, is_finite, nan_to_null, rat
 from stormledger.operators import queues
 from stormledger.plans.tables import read_table
 
+# The length of each ZIP code's short list.
 VISITS_PER_AREA = 10
+
+# The capacity that a schedule assumes unless it is told otherwise.
 CREWS = 20
 VISITS_PER_CREW_DAY = 8
 

@@ -35,6 +35,11 @@ class Folder:
         """The size of the data files that Spark wrote here, without checksums and markers."""
         return sum(entry.getLen() for entry in self._entries("part-*"))
 
+    def file_bytes(self) -> int:
+        """The size of the file at this path, or 0 if it is a folder."""
+        status = self._system.getFileStatus(self._location)
+        return status.getLen() if status.isFile() else 0
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -57,6 +57,7 @@ class Warehouse:
         return cls(spark, new_scratch_folder(spark))
 
     def has(self, name: str) -> bool:
+        """Whether a complete version of `name` exists."""
         return self._current(name) is not None
 
     def path(self, name: str) -> str:
@@ -67,6 +68,7 @@ class Warehouse:
         return f"{self.root.path}/{name}/{version.string}"
 
     def read(self, name: str) -> DataFrame:
+        """The current version of the table `name`."""
         return read_parquet(self.spark, self.path(name))
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:

@@ -1,11 +1,14 @@
-"""What only matters on a cluster: reading no more than is needed, and outliving executors."""
+"""What only matters on a cluster: reading no more than is needed, using all cores, outliving executors."""
 
+import random
 import re
 
 import pytest
 
 from stormledger import catalog
+from stormledger.plans.tables import read_in_parallel
 from tests.compare import assert_rows, physical_plan, rows_of
+from tests.invented import write_rows
 
 
 @pytest.mark.parametrize(
@@ -24,6 +27,15 @@ def test_columns_and_filters_reach_the_scan(spark, tiny_dir, name, columns, push
     assert pushed_filter in plan
 
 
+def test_only_a_lone_file_is_dealt_out_to_the_cores(spark, tmp_path):
+    rows = [{"id": random.Random(number).randbytes(500).hex()} for number in range(4000)]
+    write_rows(tmp_path / "lone" / "locations.parquet", "locations", rows)
+    write_rows(tmp_path / "parts" / "locations.parquet" / "0.parquet", "locations", rows)
+    lone, parts = (read_in_parallel(spark, str(tmp_path / layout), "locations") for layout in ("lone", "parts"))
+    assert "Exchange" in physical_plan(lone) and "Exchange" not in physical_plan(parts)
+    assert_rows(lone, rows_of(parts))
+
+
 @pytest.mark.parametrize("name", ["geographic_concentration", "inspection_schedule", "threshold_curve"])
 def test_results_are_the_same_after_all_that_executors_hold_is_lost(spark, awkward_dir, as_if_huge, name):
     result = catalog.jobs()[name](spark, awkward_dir)
