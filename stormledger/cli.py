@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -152,8 +153,8 @@ def _job(options: argparse.Namespace) -> None:
 
 def _list(_options: argparse.Namespace) -> None:
     """List the jobs that the job command can run."""
-    for name, job in catalog.jobs().items():
-        print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in catalog.jobs().items()}
+    sys.stdout.write("".join(f"{name:38}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

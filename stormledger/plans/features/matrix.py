@@ -70,8 +70,12 @@ def build_matrix(
 
 
 def with_row_ids(matrix: DataFrame) -> DataFrame:
-    """Give every row a unique `row_id`, which a household's `id` is not. The checkpoint pins the numbers."""
-    return materialize(matrix.withColumn("row_id", F.monotonically_increasing_id()))
+    """Give every row a unique `row_id`, which a household's `id` is not.
+
+    The checkpoint pins the numbers, and the sort makes a rerun with the same partitioning arrive at the same ones.
+    """
+    in_order = matrix.sortWithinPartitions(*matrix.columns)
+    return materialize(in_order.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def store_matrix(matrix: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -90,7 +94,7 @@ def store_matrix(matrix: DataFrame, warehouse: Warehouse) -> DataFrame:
 def read_exported_matrix(warehouse: Warehouse) -> DataFrame:
     """The matrix that `store_matrix` exported, with row numbers in place of household ids."""
     path = warehouse.path(f"exports/{MATRIX_TABLE}")
-    return with_row_ids(read_csv(warehouse.spark, path, schema_of(("id", *FEATURE_COLUMNS))).drop("id"))
+    return with_row_ids(read_csv(warehouse.spark, path, schema_of(("id", *FEATURE_COLUMNS)))).drop("id")
 
 
 def with_state_codes(features: DataFrame) -> DataFrame:

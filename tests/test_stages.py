@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from stormledger import catalog
-from stormledger.cli import main
+from stormledger.cli import STREAMS, main
 from stormledger.plans.cleaning.stage import BASE_TABLE, MEDIANS_TABLE, CleaningSettings, clean_stage
 from stormledger.plans.reports.repairs import state_totals
 from stormledger.plans.stages import run_all_stages, run_stages
@@ -153,6 +153,28 @@ def test_a_published_scorer_serves_the_queue_the_batch_and_the_stream(finished,
     assert_rows(streamed, rows_of(finished.read("application_scores").select(streamed.columns)))
 
 
+@pytest.mark.parametrize(
+    "stream, tables",
+    [
+        ("exports", ["ingested_registrations", "ingest_ledger"]),
+        ("daily-intake", ["daily_intake"]),
+        ("applications", ["current_applications"]),
+        ("inspections", ["clean_inspections", "quarantined_inspections"]),
+        ("repair-rates", ["repair_rates"]),
+        ("matches", ["visit_matches"]),
+        ("triage-queue", ["triage_queue"]),
+        ("monitor", ["model_monitor"]),
+    ],
+)
+def test_what_a_stream_stores_can_be_shown(warehouse, exports_dir, awkward_dir, capsys, stream, tables):
+    _, feeds = STREAMS[stream]
+    inboxes = [f"{awkward_dir}/{feed}.parquet" if feed else exports_dir for feed in feeds]
+    command(warehouse, "stream", stream, "--inbox", *inboxes)
+    for name in tables:
+        command(warehouse, "show", name, "--rows", "1")
+        assert "only showing top 1 row" in capsys.readouterr().out
+
+
 def test_showing_listing_and_running_single_jobs(spark, finished, features_dir, tmp_path, capsys):
     command(finished, "show", "reports/repair_rate_by_tenure")
     assert main(["list"]) == 0
