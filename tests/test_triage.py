@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from stormledger.plans.tables import LABEL, STATE
+from stormledger.plans.training.stage import TrainingSettings
 from stormledger.plans.triage.scoring import score_new_registrations, triage_uninspected_households
 from stormledger.plans.triage.visits import inspection_schedule
 from stormledger.streaming.intake import stream_score_intake
@@ -75,8 +76,8 @@ def test_the_stream_scores_each_message_once_and_as_the_batch_job_does(spark, se
 
 
 def test_each_waiting_household_has_one_place_in_its_states_queue(spark, season_dir, as_if_huge):
-    queues = defaultdict(list)
-    for row in triage_uninspected_households(spark, season_dir, SMALL_MODELS).orderBy("priority").collect():
+    queues, full_forest = defaultdict(list), TrainingSettings(boosting=SMALL_MODELS.boosting)
+    for row in triage_uninspected_households(spark, season_dir, full_forest).orderBy("priority").collect():
         queues[row.state].append(row)
     waiting = {(home[STATE], home["id"]) for home in PAST if not home["inspected"] and home["id"] and home[STATE]}
     assert sorted(row[:2] for queue in queues.values() for row in queue) == sorted(waiting)
@@ -86,6 +87,7 @@ def test_each_waiting_household_has_one_place_in_its_states_queue(spark, season_
 
     need = {state: {row.id: row.repair_probability for row in queue} for state, queue in queues.items()}
     assert need["AA"]["waiting twice"] == need["AA"]["waiting once"]
+    assert statistics.mean(need["BB"].values()) > statistics.mean(need["AA"].values()) + 0.1
     for tenure in ("Owner", "Renter"):
         alike = {home["id"] for home in PAST if home["own_rent"] == tenure}
         aa, bb, cc = (statistics.mean(map(need[state].get, alike & set(need[state]))) for state in ("AA", "BB", "CC"))
