@@ -2,41 +2,81 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.mixing import mix_sources
 from stormledger.llm.packing import pack_sequences, pieces_of
+from stormledger.llm.pii import PATTERN_KINDS, find_pii, fit_pii_model
 from stormledger.llm.quality import judge_quality
+from stormledger.llm.repeats import remove_repeats
 from stormledger.llm.simhash import near_duplicate_groups
-from stormledger.llm.tables import read_corpus_table
+from stormledger.llm.suffix_tree import SuffixTree
+from stormledger.llm.tables import LABEL_FOLDS, default_tokenizer_file, is_held_out, read_corpus_table, training_labels
+from stormledger.llm.toxicity import THRESHOLD, ToxicityModel
 from stormledger.llm.vector_search import nearest_neighbours, quantize
 
+TEXT_FOLDS = 5
 MIN_WORDS = 50
 QUERY_EVERY = 100
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json.")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hex, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, with counts and a digest of what the patterns alone found."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(docs, fit_pii_model(docs)).select(
+        "doc_id",
+        *map(number_of, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    scored = docs.select("doc_id", is_held_out(LABEL_FOLDS).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every use of a document in a mix as large as the corpus, with the sources' shares flattened."""
     mix = mix_sources(read_corpus_table(spark, data_dir, "documents"))
     return mix.select("document.doc_id", *(column for column in mix.columns if column != "document"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log probability under a suffix tree learned from four fifths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tree = SuffixTree.fit(docs.where(~is_held_out(TEXT_FOLDS)))
+    return tree.score(docs).select(
+        "doc_id",
+        is_held_out(TEXT_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that the weighted rules favour, unless they are very short or mostly repetition."""
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -61,3 +101,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "size_class"
     )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes that occurs twice, and report per document what went and what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

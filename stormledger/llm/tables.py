@@ -1,12 +1,16 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, their folds, and the vocabulary file."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.sources.files import Folder, require_path
 
+LABEL_FOLDS = 3
+
 _ROW_GROUP_MIB = 128
 
 
@@ -23,3 +27,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def is_held_out(folds: int) -> Column:
     """Whether the row lies in fold 1 of the folds that the CRC-32 of `doc_id` gives. A null id doesn't."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thirds of `labels` that models may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(LABEL_FOLDS))
+
+
+def default_tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
