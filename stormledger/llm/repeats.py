@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     anchor_lengths = sorted({max(1, min_bytes // 3), max(1, 4 * min_bytes // 5), min_bytes})
     once_each = texts.select("key", "text", F.lit(1).cast("long").alias("copies"))
     spans = _merged_spans(_repeated_windows(once_each, min_bytes, anchor_lengths, shard_bytes), min_bytes)
-    return join_lookup(texts, spans, ["key"]).select(
+    return join_lookup(texts, spans, ["key"], salted=False).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -129,7 +129,7 @@ def _places_of_shared_anchors(texts: DataFrame, width: int, anchor_length: int)
     counted = texts.select("text", "copies").mapInArrow(anchors, "anchor long, sightings long")
     shared = counted.groupBy("anchor").agg(F.sum("sightings").alias("n")).where(F.col("n") > 1).drop("n")
     located = texts.mapInArrow(places, "key binary, copies long, first int, windows int, anchor long, segment binary")
-    return join_lookup(located, shared, ["anchor"], "left_semi")
+    return join_lookup(located, shared, ["anchor"], "left_semi", salted=False)
 
 
 def _distinct_segments(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, width: int) -> DataF
             text = pa.array([content[start:end] for start, end in spans], pa.binary())
             yield pa.record_batch({"key": segment, "anchor": anchor, "copies": copies, "text": text})
 
-    holders = join_lookup(texts.select("key", "text"), wanted, ["key"], "inner")
+    holders = join_lookup(texts.select("key", "text"), wanted, ["key"], "inner", salted=False)
     return holders.mapInArrow(read, "key binary, anchor long, copies long, text binary").distinct()
 
 
