@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import ratio
-from stormledger.operators.joins import join_groups, join_lookup
-from stormledger.operators.sizing import materialize, measure
+from stormledger.operators.ordering import with_aggregates
 
 
 def density_histogram(counts: DataFrame, group: str, value: str, bins: int) -> DataFrame:
@@ -16,27 +15,29 @@ def density_histogram(counts: DataFrame, group: str, value: str, bins: int) -> D
     A bin holds its start and not its end, but the last one holds both. A group with a single value gets
     the range from 0.5 below it to 0.5 above. Each group's densities integrate to 1.
     """
-    counts = materialize(counts)
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = measure(
-        counts.groupBy(group)
-        .agg((F.min(value) - margin).alias("_lo"), (F.max(value) + margin).alias("_hi"), F.sum("n").alias("_all"))
+    margin = F.when(F.col("_least") == F.col("_greatest"), 0.5).otherwise(0.0)
+    ranged = (
+        with_aggregates(counts, [group], {"_least": F.min(value), "_greatest": F.max(value), "_all": F.sum("n")})
+        .withColumns({"_lo": F.col("_least") - margin, "_hi": F.col("_greatest") + margin})
         .withColumn("_width", (F.col("_hi") - F.col("_lo")) / bins)
+        .withColumn("_own_bin", _bin_of(F.col(value), bins))
     )
-    filled = (
-        join_lookup(counts, ranges, [group], match_nulls=True)
-        .groupBy(group, _bin_of(F.col(value), bins).alias("bin"))
-        .agg(F.sum("n").alias("n"))
-    )
-    grid = ranges.table.withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bins - 1))))
-    number, n = F.col("bin"), F.coalesce("n", F.lit(0))
-    return join_groups(grid, filled, [group, "bin"]).select(
-        group,
-        "bin",
-        _edge(number).alias("bin_start"),
-        F.when(number == bins - 1, F.col("_hi")).otherwise(_edge(number + 1)).alias("bin_end"),
-        n.alias("n"),
-        ratio(n, F.col("_all") * F.col("_width")).alias("density"),
+    # A group's least value visits every bin, so that the empty ones appear too.
+    every_bin = F.sequence(F.lit(0).cast("long"), F.lit(bins - 1))
+    visited = F.when(F.col(value).eqNullSafe(F.col("_least")), every_bin).otherwise(F.array("_own_bin"))
+    number = F.col("bin")
+    return (
+        ranged.withColumn("bin", F.explode(visited))
+        .groupBy(group, "bin", "_lo", "_hi", "_width", "_all")
+        .agg(F.sum(F.when(number == F.col("_own_bin"), F.col("n")).otherwise(0)).alias("n"))
+        .select(
+            group,
+            "bin",
+            _edge(number).alias("bin_start"),
+            F.when(number == bins - 1, F.col("_hi")).otherwise(_edge(number + 1)).alias("bin_end"),
+            "n",
+            ratio("n", F.col("_all") * F.col("_width")).alias("density"),
+        )
     )
 
 

@@ -1,24 +1,30 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows, or multiplies into them.
+
+Hot keys are found first and kept in a table, however many there are. Each is cut into as many pieces as its share of
+the result calls for: its rows are dealt out in the table that has most of them, and copied in the others.
+"""
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.operators.reshape import named, union_all
 from stormledger.operators.sizing import Measured, measure, spread
 from stormledger.session import hot_key_rows, shuffle_partitions
 
-_SALT = "_salt"
+_SALT, _HASH, _LEADER, _PIECES = "_salt", "_key_hash", "_leader", "_pieces"
 
-# Keys are sampled at a rate at which a hot one is seen about this often, and this many of the hottest are salted.
+# A lone table's keys are sampled at a rate at which a hot one is seen about this often.
 _SIGHTINGS_OF_A_HOT_KEY = 100
-_MOST_SALTED_KEYS = 1000
+# Pieces are hashed to tasks, and it takes this many for each task to even them out.
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -59,30 +65,48 @@ def aggregate_join(sides: Sequence[Side], key: str, count_as: str = "n") -> Data
 
 
 def join_on_key(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """Inner-join the tables on `key` with one shuffle each. Null keys never match; repeated keys multiply.
-
-    The rows of a hot key are spread over all tasks in the table that has most of them, and that key's rows
-    in the other tables are copied to each of those tasks.
-    """
+    """Inner-join the tables on `key` with one shuffle each. Null keys never match; repeated keys multiply."""
     keyed = [table.where(F.isnotnull(key)) for table in tables]
     return _join_salted(keyed, key, _hot_keys(keyed, [key]))
 
 
+def join_around(center: DataFrame, others: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Left-join tables without hot keys to `center`, with one shuffle each, so that all their joins can be read off.
+
+    Under each other table's name is the number of its row among those of the key, or null without a match.
+    `joined_with` picks the rows of any inner join out of the result.
+    """
+    same_key = Window.partitionBy(key).orderBy(key)
+    joined = center.where(F.isnotnull(key))
+    for name, table in others.items():
+        numbered = table.where(F.isnotnull(key)).withColumn(name, F.row_number().over(same_key))
+        joined = joined.join(numbered.hint("merge"), key, "left")
+    return joined
+
+
+def joined_with(names: Sequence[str], ignoring: Sequence[str] = ()) -> Column:
+    """Whether a row of `join_around` belongs to the center's inner join with the named tables alone."""
+    once = [F.coalesce(name, F.lit(1)) == 1 for name in ignoring]
+    return reduce(operator.and_, [*map(F.isnotnull, names), *once])
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    salted: bool = True,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key. `how` is left, inner, left_semi or left_anti.
 
-    The lookup is measured first and broadcast only if it proves small. Otherwise both sides are shuffled,
-    with the hot keys of `rows` salted.
+    The lookup is measured first and broadcast only if it proves small. Otherwise both sides are shuffled, with the
+    hot keys of `rows` salted. That reads `rows` several times. If they are costly to compute, turn `salted` off, and
+    Spark's adaptive execution splits the large partitions instead.
     """
     measured = measure(lookup)
-    right = F.broadcast(measured.table) if measured.can_broadcast else measured.table
-    if not measured.can_broadcast and not rows.isStreaming and (hot := _hot_keys([rows], keys)):
+    right = _broadcast_if_small(measured)
+    if salted and not measured.can_broadcast and not rows.isStreaming and (hot := _hot_keys([rows], keys)).rows:
         rows, right, keys = _salt(rows, keys, hot, 0), _salt(right, keys, hot, 1), [*keys, _SALT]
     return _join(rows, right, keys, how, match_nulls).drop(_SALT)
 
@@ -92,9 +116,17 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return _join(left, right, keys, how, match_nulls=True)
 
 
-def has_hot_key(table: DataFrame, key: str) -> bool:
-    """Whether some non-null key has so many rows that a join would spread it over several tasks."""
-    return bool(_hot_keys([table.where(F.isnotnull(key))], [key]))
+def split_off_hot_keys(tables: Sequence[DataFrame], key: str) -> list[list[DataFrame]]:
+    """The tables without the keys that are hot in their join and then, if there are any, those keys' rows."""
+    hot = _hot_keys([table.where(F.isnotnull(key)) for table in tables], [key], exact=True)
+    if not hot.rows:
+        return [list(tables)]
+    is_hot = _key_hash([key]) == F.col(_HASH)
+    return [[table.join(_broadcast_if_small(hot), is_hot, how) for table in tables] for how in ("anti", "semi")]
+
+
+def _broadcast_if_small(measured: Measured) -> DataFrame:
+    return F.broadcast(measured.table) if measured.can_broadcast else measured.table
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
@@ -104,9 +136,9 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _join_salted(tables: Sequence[DataFrame], key: str, hot: Mapping[int, int]) -> DataFrame:
+def _join_salted(tables: Sequence[DataFrame], key: str, hot: Measured) -> DataFrame:
     """Hot keys can multiply into far more rows than go in, so their tasks are not left to Spark to size."""
-    if not hot:
+    if not hot.rows:
         return reduce(lambda left, right: left.join(right, key), tables)
     salted = [spread(_salt(table, [key], hot, position), key, _SALT) for position, table in enumerate(tables)]
     return reduce(lambda left, right: left.join(right, [key, _SALT]), salted).drop(_SALT)
@@ -117,42 +149,39 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the position of the table that has most of its rows.
+def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], exact: bool = False) -> Measured:
+    """Per hot key: its hash, the position of the table that has most of its rows, and its number of pieces.
 
-    Only the choice of plan rests on the estimate: a key that it misses is joined in the ordinary way.
+    A key is hot by the product of its rows in the tables. A few dozen in each can be enough, which a sample would
+    miss, so several tables are counted in full. Only the plan rests on these counts, never the result.
     """
-    threshold = hot_key_rows(tables[0].sparkSession)
-    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
+    spark = tables[0].sparkSession
+    threshold = hot_key_rows(spark)
+    share = 1.0 if exact or len(tables) > 1 else min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
     sightings = union_all(
-        table.select(*keys).sample(share, seed=0).select(_key_hash(keys).alias("key"), F.lit(at).alias("table"))
+        table.select(*keys).sample(share, seed=0).select(_key_hash(keys).alias(_HASH), F.lit(at).alias("table"))
         for at, table in enumerate(tables)
     )
-    hottest = (
-        sightings.groupBy("key", "table")
-        .count()
-        .where(F.col("count") >= threshold * share)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_SALTED_KEYS)
+    rows = [F.count_if(F.col("table") == at) / share for at in range(len(tables))]
+    most_rows = F.array_max(F.array(*rows))
+    load = math.prod(F.greatest(count, F.lit(1.0)) for count in rows) / threshold
+    pieces = F.ceil(F.least(load, most_rows, F.lit(_PIECES_PER_TASK * shuffle_partitions(spark))))
+    loads = sightings.groupBy(_HASH).agg(
+        (F.array_position(F.array(*rows), most_rows) - 1).alias(_LEADER), pieces.alias(_PIECES), load.alias("load")
     )
-    return {row["key"]: row["table"] for row in reversed(hottest.collect())}
+    return measure(loads.where(F.col("load") >= 1).drop("load"))
 
 
-def _salt(table: DataFrame, keys: Sequence[str], hot: Mapping[int, int], position: int) -> DataFrame:
+def _salt(table: DataFrame, keys: Sequence[str], hot: Measured, position: int) -> DataFrame:
     """Give one salt to each row of the hot keys this table leads in, and every salt to those it doesn't.
 
-    Salts are dealt in turn, so that even exact copies part ways. Each partition is sorted first, so that a retried
-    task deals them out just as before.
+    Salts are dealt in turn, so that even exact copies part ways. Those rows are sorted first, so that a retried task
+    deals them out just as before.
     """
-    pieces = shuffle_partitions(table.sparkSession)
-    key_hash = _key_hash(keys)
-    led_here = [key for key, leader in hot.items() if leader == position]
-    if led_here:
-        table = table.sortWithinPartitions(*table.columns)
-    one_piece = ((F.monotonically_increasing_id() + F.spark_partition_id()) % pieces).cast("int")
-    salts = (
-        F.when(key_hash.isin(led_here), F.array(one_piece))
-        .when(key_hash.isin(list(hot)), F.sequence(F.lit(0), F.lit(pieces - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return table.withColumn(_SALT, salts).withColumn(_SALT, F.explode(_SALT))
+    marked = table.join(_broadcast_if_small(hot), _key_hash(keys) == F.col(_HASH), "left")
+    leads = F.col(_LEADER).eqNullSafe(position)
+    order = [F.to_json(name) if "map<" in kind else F.col(name) for name, kind in table.dtypes]
+    in_turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % F.col(_PIECES)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_PIECES, F.lit(1)) - 1))
+    dealt = marked.where(leads).sortWithinPartitions(*order).select(*table.columns, in_turn.alias(_SALT))
+    return dealt.unionByName(marked.where(~leads).select(*table.columns, every_salt.alias(_SALT)))

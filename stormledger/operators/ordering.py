@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from stormledger.functions.numeric import Operand, as_column
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import named
-from stormledger.operators.sizing import Measured, materialize, measure
+from stormledger.operators.sizing import Measured, materialize, measure, spread
 
 SortKeys = Sequence[Column | str]
 
 _SLICE = "_slice"
 _SLICE_OFFSET = "_slice_offset"
+_COPIES_PER_RUN = 10_000
 
 
 def number_rows(df: DataFrame | Measured, group_by: Sequence[str], order_by: SortKeys, name: str) -> DataFrame:
@@ -79,15 +80,33 @@ def running_totals(
 
 def with_totals(df: DataFrame, group_by: Sequence[str], totals: Mapping[str, Operand]) -> DataFrame:
     """Add to every row the sums over its group, or over the whole table if `group_by` is empty."""
-    sums = _sums(totals)
+    return with_aggregates(df, group_by, _sums(totals))
+
+
+def with_aggregates(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """As `with_totals`, for any aggregate functions."""
     measured = measure(df)
     table = measured.table
     if measured.fits_one_task:
         whole_group = Window.partitionBy(*group_by)
-        return table.coalesce(1).withColumns({name: total.over(whole_group) for name, total in sums.items()})
+        return table.coalesce(1).withColumns({name: each.over(whole_group) for name, each in aggregates.items()})
     if not group_by:
-        return table.withColumns({name: table.agg(total).scalar() for name, total in sums.items()})
-    return join_lookup(table, table.groupBy(*group_by).agg(*named(sums)), group_by, match_nulls=True)
+        return table.withColumns({name: table.agg(each).scalar() for name, each in aggregates.items()})
+    return join_lookup(table, table.groupBy(*group_by).agg(*named(aggregates)), group_by, match_nulls=True)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Add a key that tells even equal rows apart, and that neither order nor partitioning can change.
+
+    It is a hash of the row's content and of its number among equal rows. Equal rows are counted and then made anew,
+    and many copies are made by many tasks.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    runs = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    runs = runs.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
+    runs = runs.where(copies <= _COPIES_PER_RUN).unionByName(spread(runs.where(copies > _COPIES_PER_RUN)))
+    rows = runs.withColumn("_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1)))
+    return rows.select(*df.columns, F.xxhash64(*df.columns, *map(F.isnull, df.columns), "_copy").alias(name))
 
 
 def top_k(df: DataFrame, group_by: Sequence[str], order_by: SortKeys, k: int, name: str) -> DataFrame:

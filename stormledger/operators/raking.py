@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from stormledger.functions.numeric import ratio
+from stormledger.operators.ordering import with_totals
 from stormledger.operators.reshape import constant_table
-from stormledger.operators.sizing import collect_at_most
-
-MOST_CELLS = 200_000
+from stormledger.operators.sizing import measure, store_columns
 
 
 def rake(cells: DataFrame, traits: Sequence[str], population: str, subset: str, passes: int) -> DataFrame:
@@ -20,8 +21,22 @@ def rake(cells: DataFrame, traits: Sequence[str], population: str, subset: str,
     `cells` has one row per combination of traits, with its number of `population` and of `subset` rows. Rows
     of one cell always share a weight, so the passes run on this table, whose size depends on the traits'
     vocabularies and not on the number of rows. A trait value without subset rows is passed over.
+
+    Each step is a Spark job, unless the cells prove few enough to be fitted in memory.
     """
-    table = collect_at_most(cells, MOST_CELLS, "combinations of traits")
+    measured = measure(cells)
+    if measured.fits_one_task:
+        return _rake_in_memory(measured.table, traits, population, subset, passes)
+    weighted, weight = measured.table.withColumn("weight", F.lit(1.0)), F.col("weight")
+    for trait in list(traits) * passes:
+        margins = with_totals(weighted, [trait], {"_wanted": population, "_reached": weight * F.col(subset)})
+        scaled = weight * F.coalesce(ratio("_wanted", "_reached"), F.lit(1.0))
+        weighted = store_columns(margins.select(*cells.columns, scaled.alias("weight")))
+    return weighted.where(F.col(subset) > 0)
+
+
+def _rake_in_memory(cells: DataFrame, traits: Sequence[str], population: str, subset: str, passes: int) -> DataFrame:
+    table = cells.collect()
     everyone = np.array([cell[population] for cell in table], dtype=float)
     members = np.array([cell[subset] for cell in table], dtype=float)
     margins = [_number_values([cell[trait] for cell in table]) for trait in traits]

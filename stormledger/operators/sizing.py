@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from stormledger.session import broadcast_bytes, shared_folder, shuffle_partitions, single_task_bytes
+from stormledger.session import (
+    broadcast_bytes,
+    new_scratch_folder,
+    shared_folder,
+    shuffle_partitions,
+    single_task_bytes,
+)
 
 _FIXED_FIELD_BYTES = 8
 
@@ -37,13 +43,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measure(df: DataFrame | Measured) -> Measured:
-    """Materialize `df` and count its rows and bytes, unless that has been done."""
+    """Materialize `df` and count its rows and bytes while they are written, unless that has been done."""
     if isinstance(df, Measured):
         return df
-    table = materialize(df)
     row_bytes = sum(_variable_bytes(df.schema), F.lit(_FIXED_FIELD_BYTES * len(df.columns)).cast("long"))
-    ((rows, size),) = table.agg(F.count("*"), F.sum(row_bytes)).collect()
-    return Measured(table, rows, size or 0)
+    observed = df.observe("size", F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0)))
+    table = materialize(observed)
+    # An `Observation` would wait for a listener event, which a busy cluster may drop.
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return Measured(table, size.getLong(0), size.getLong(1))
+
+
+def store_columns(df: DataFrame) -> DataFrame:
+    """As `materialize`, but in Parquet, for a wide table of which each later pass needs only some columns."""
+    path = new_scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import is_binary, is_positive
@@ -22,26 +22,34 @@ class Rule:
     is_valid: Callable[[Column], Column]
 
 
-def check_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's number of rows. The check passes if they are all the same."""
-    counts = union_all(_finding("row_count", name, None, table, F.count("*")) for name, table in tables.items())
-    every_table = Window.partitionBy("check_name")
-    return counts.withColumn("passed", F.min("observed").over(every_table) == F.max("observed").over(every_table))
+def check_tables(tables: Mapping[str, DataFrame], key: str, required: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Three kinds of check from one scan of each table, each with what was `observed` and whether it `passed`.
 
+    `row_count` is a table's rows, and passes if all tables have as many. `unique_key` is the number of key values that
+    occur more than once, null being one value. `not_null` is the nulls in each `required` pair of table and column.
+    """
+    nulls = [f"_nulls_{number}" for number in range(len(required))]
 
-def check_unique_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Each table's number of key values that occur more than once. Null counts as one value."""
-    repeats = F.count_if(F.col("count") > 1)
-    findings = [_finding("unique_key", name, key, df.groupBy(key).count(), repeats) for name, df in tables.items()]
-    return union_all(findings).withColumn("passed", F.col("observed") == 0)
-
+    def sightings(at: int, name: str) -> DataFrame:
+        lacks = [F.isnull(column) if table == name else F.lit(False) for table, column in required]
+        return tables[name].select(F.lit(at), key, *lacks).toDF("_table", "_key", *nulls)
 
-def check_not_null(tables: Mapping[str, DataFrame], required: Sequence[tuple[str, str]]) -> DataFrame:
-    """The number of nulls in each `required` pair of table name and column."""
+    per_key = (
+        union_all(sightings(at, name) for at, name in enumerate(tables))
+        .groupBy("_table", "_key")
+        .agg(F.count("*").alias("_rows"), *(F.count_if(column).alias(column) for column in nulls))
+    )
+    is_in = {name: F.col("_table") == at for at, name in enumerate(tables)}
+    rows = {name: _total(F.when(own, F.col("_rows"))) for name, own in is_in.items()}
+    repeats = {name: F.count_if(own & (F.col("_rows") > 1)) for name, own in is_in.items()}
+    equally_many = F.size(F.array_distinct(F.array(*rows.values()))) == 1
     findings = [
-        _finding("not_null", name, column, tables[name], F.count_if(F.isnull(column))) for name, column in required
+        *(("row_count", name, None, count, equally_many) for name, count in rows.items()),
+        *(("unique_key", name, key, count, count == 0) for name, count in repeats.items()),
+        *(("not_null", *pair, _total(column), _total(column) == 0) for pair, column in zip(required, nulls)),
     ]
-    return union_all(findings).withColumn("passed", F.col("observed") == 0)
+    fields = ("check_name", "table_name", "column_name", "observed", "passed")
+    return per_key.agg(as_rows(dict(zip(fields, finding)) for finding in findings))
 
 
 def key_gaps(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -110,10 +118,5 @@ def audit_missing_amounts(df: DataFrame, flag_of_amount: Mapping[str, str]) -> D
     return df.agg(as_rows(tally(amount, flag) for amount, flag in flag_of_amount.items()))
 
 
-def _finding(check: str, table_name: str, column: str | None, table: DataFrame, observed: Column) -> DataFrame:
-    return table.agg(
-        F.lit(check).alias("check_name"),
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        observed.alias("observed"),
-    )
+def _total(amount: Column | str) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0))

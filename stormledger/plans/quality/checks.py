@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stormledger.functions.numeric import is_binary, is_positive
 from stormledger.functions.text import matches_whole
 from stormledger.operators import validate
-from stormledger.operators.reshape import union_all
 from stormledger.operators.validate import Rule
 from stormledger.plans.tables import (
     AID,
@@ -74,13 +73,7 @@ FLAG_OF_AMOUNT = {
 
 def check_entity_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Check the four related tables for equal row counts, repeated ids and missing labels or incomes."""
-    return union_all(
-        [
-            validate.check_row_counts(tables),
-            validate.check_unique_key(tables, "id"),
-            validate.check_not_null(tables, NEVER_NULL),
-        ]
-    )
+    return validate.check_tables(tables, "id", NEVER_NULL)
 
 
 def validate_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def single_task_bytes(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one join key is spread over several tasks."""
+    """The number of rows, going into a join or coming out, from which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 

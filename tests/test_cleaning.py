@@ -2,11 +2,13 @@
 
 import logging
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from stormledger.operators.clean import split_columns
 from stormledger.operators.joins import join_on_key
+from stormledger.operators.raking import rake
 from stormledger.plans.cleaning import rules
 from stormledger.plans.cleaning.upkeep import cleaning_funnel
 from stormledger.plans.features.matrix import build_matrix
@@ -17,6 +19,7 @@ from stormledger.plans.quality.profiling import preview_rows
 from stormledger.plans.reports import incomes, repairs
 from stormledger.plans.tables import ENTITY_COLUMNS, LABEL, RAW_COLUMNS, RESIDENCE_TYPES, STATE, read_table
 from tests.compare import assert_rows, rows_of
+from tests.conftest import AS_IF_HUGE, configured
 from tests.invented import registrations, write_tables
 
 COLUMNS = ("id", STATE, "inspected", LABEL, "primary_residence", "gross_income", "own_rent", "residence_type")
@@ -147,3 +150,11 @@ def test_raking_equals_reweighting_row_by_row(spark, folder_of):
         if members
     ]
     assert_rows(inspection_bias_raking(spark, folder_of(registrations=rows)), expected)
+
+
+def test_cells_too_many_for_one_task_get_the_same_weights(spark, table):
+    cells = [("a", 0, 9, 2), ("a", 1, 4, 1), (None, 0, 3, 3), (None, 1, 8, 1), ("b", 1, 5, 0)]
+    raked = partial(rake, table("x string, y long, n long, seen long", *cells), ["x", "y"], "n", "seen", passes=2)
+    in_memory = rows_of(raked())
+    with configured(spark, AS_IF_HUGE):
+        assert_rows(raked(), in_memory)

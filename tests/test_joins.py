@@ -4,8 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import Side, aggregate_join, join_lookup, join_on_key
-from stormledger.session import BROADCAST_BYTES
+from stormledger.operators.joins import Side, aggregate_join, join_around, join_lookup, join_on_key, joined_with
+from stormledger.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.conftest import configured
 
@@ -56,6 +56,28 @@ def test_exact_copies_from_one_partition_are_spread_over_the_tasks(spark, as_if_
         assert max(per_task.values()) < 9000 / 4
 
 
+@pytest.mark.parametrize("ids, rows_each", [(1, 200), (2000, 22)])
+def test_ids_that_multiply_are_spread_however_many_they_are(spark, as_if_huge, ids, rows_each):
+    hot_rows = ids * rows_each
+    table = spark.range(hot_rows + 6000).selectExpr(f"if(id < {hot_rows}, id % {ids}, id) AS key")
+    with configured(spark, {HOT_KEY_ROWS: "10000"}):
+        joined = join_on_key([table] * 3, "key").groupBy("key", F.spark_partition_id()).count().collect()
+    per_task = Counter()
+    for _, task, rows in joined:
+        per_task[task] += rows
+    assert per_task.total() == ids * rows_each**3 + 6000
+    assert max(per_task.values()) < 2 * per_task.total() / 8
+    assert sum(tasks > 1 for tasks in Counter(key for key, _, _ in joined).values()) > 0.8 * ids
+
+
+def test_every_inner_join_can_be_read_off_one_pass(table):
+    a, b, c = (table(f"id string, {name} long", *keyed_rows(seed, "7", 60)) for seed, name in enumerate("abc"))
+    joined = join_around(a, {"in_b": b, "in_c": c}, "id")
+    assert_rows(joined.where(joined_with(["in_b"], ["in_c"])).select("id", "a", "b"), rows_of(a.join(b, "id")))
+    in_all = joined.where(joined_with(["in_b", "in_c"]))
+    assert_rows(in_all.drop("in_b", "in_c"), rows_of(a.join(b, "id").join(c, "id")))
+
+
 def test_a_hot_row_goes_to_the_same_task_in_whatever_order_it_is_read(table, as_if_huge):
     rows, lookup = [("hot", number) for number in range(100)], table("id string", ("hot",))
     forwards, backwards = (
