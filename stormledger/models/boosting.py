@@ -36,11 +36,17 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, inputs: Sequence[str], target: str, settings: BoostingSettings = BoostingSettings()
+        cls,
+        train: DataFrame,
+        inputs: Sequence[str],
+        target: str,
+        settings: BoostingSettings = BoostingSettings(),
+        rows: int | None = None,
     ) -> BoostedTrees:
-        """Minimise the squared error over the rows with a finite `target`."""
-        usable = train.where(is_finite(target)).select(*inputs, target)
-        rows = usable.count()
+        """Minimise the squared error over the rows with a finite `target`. Pass their number if it is known."""
+        usable = train.where(is_finite(target))
+        if rows is None:
+            rows = usable.count()
         if not rows:
             raise ValueError(f"There are no rows with a {target} to learn from.")
         learner = GBTRegressor(
@@ -54,7 +60,7 @@ class BoostedTrees:
             subsamplingRate=settings.row_share,
             seed=settings.seed,
         )
-        examples = _examples(lay_out(usable, rows, _LEAST_ROWS_PER_TASK), inputs, target)
+        examples = _examples(lay_out(usable, [*inputs, target], rows, _LEAST_ROWS_PER_TASK), inputs, target)
         return cls(learner.fit(examples), tuple(inputs))
 
     @classmethod

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import flag
 from stormledger.models.inputs import FEATURES, feature_vector, lay_out
-from stormledger.operators.encoding import class_balance, per_value
+from stormledger.operators.encoding import per_value
 from stormledger.operators.ordering import sort_report
 from stormledger.operators.reshape import constant_table
 from stormledger.operators.sizing import collect_at_most
@@ -46,17 +46,28 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, inputs: Sequence[str], label: str, settings: ForestSettings = ForestSettings()
+        cls,
+        train: DataFrame,
+        inputs: Sequence[str],
+        label: str,
+        settings: ForestSettings = ForestSettings(),
+        class_sizes: Mapping[Hashable, int] | None = None,
     ) -> Forest:
-        """Learn the chance that `label` is 1, giving each of its values the same total weight."""
-        classes = collect_at_most(class_balance(train, label), _MOST_CLASSES, f"values of {label}")
-        if not classes:
+        """Learn the chance that `label` is 1, giving each of its values the same total weight.
+
+        Pass the rows per label as `class_sizes` if they are known, which saves counting them.
+        """
+        labelled = train.where(F.isnotnull(label))
+        if class_sizes is None:
+            class_sizes = dict(collect_at_most(labelled.groupBy(label).count(), _MOST_CLASSES, f"values of {label}"))
+        sizes = {value: size for value, size in class_sizes.items() if size and value is not None}
+        if not (rows := sum(sizes.values())):
             raise ValueError(f"There are no rows with a {label} to learn from.")
-        labelled = train.where(F.isnotnull(label)).select(*inputs, label)
-        examples = lay_out(labelled, sum(size.n for size in classes), _LEAST_ROWS_PER_TASK).select(
+        weights = {value: rows / (len(sizes) * size) for value, size in sizes.items()}
+        examples = lay_out(labelled, [*inputs, label], rows, _LEAST_ROWS_PER_TASK).select(
             feature_vector(inputs).alias(FEATURES),
             flag(F.col(label) == 1).cast("double").alias("label", metadata=_TWO_CLASSES),
-            per_value(F.col(label), {size[label]: size.balanced_weight for size in classes}).alias("weight"),
+            per_value(F.col(label), weights).alias("weight"),
         )
         learner = RandomForestClassifier(
             featuresCol=FEATURES,

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import nan_to_null
 from stormledger.operators.encoding import assemble
+from stormledger.operators.ordering import with_row_keys
 from stormledger.operators.sizing import materialize
 
 FEATURES = "_features"
+ROW_KEY = "row_id"
 
 # Trees only compare inputs with thresholds, so a missing value can stand below the ordinary ones and an
 # infinite one at the far end. MLlib accepts neither as it is.
 _MISSING = -1.0
 _FAR_END = 1e300
 
+_TASKS_FOR_FEW_ROWS = 8
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -38,14 +41,18 @@ def feature_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(finite_inputs(inputs))
 
 
-def lay_out(examples: DataFrame, rows: int, least_rows_per_task: int) -> DataFrame:
-    """Checkpoint training rows in even partitions and in a fixed order.
+def lay_out(train: DataFrame, columns: Sequence[str], rows: int, least_rows_per_task: int) -> DataFrame:
+    """Checkpoint the columns of training rows in even partitions and in a fixed order.
 
-    Learners make hundreds of passes, so each task should have enough rows to be worth starting. They also
-    draw their row samples by position, which must come out the same when a lost executor's share is redone.
-    Sorting by flags and counts before amounts makes neighbouring rows take the same branches, which is faster.
+    Learners draw their row samples by partition and position. Both depend on the rows alone here, so the same data
+    and seed give the same model on any cluster, also after an executor is lost. Rows are dealt by their `ROW_KEY`,
+    and a table without one gets one first.
+
+    Learners also make hundreds of passes, so each task should have enough rows to be worth starting. Sorting by
+    flags and counts before amounts makes neighbouring rows take the same branches, which is faster.
     """
+    keyed = train if ROW_KEY in train.columns else with_row_keys(train.select(*columns), ROW_KEY)
+    tasks = max(min(_TASKS_FOR_FEW_ROWS, rows // least_rows_per_task), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+    examples = keyed.repartition(tasks, ROW_KEY).select(*columns)
     order = [name for name, kind in sorted(examples.dtypes, key=lambda column: column[1] == "double")]
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // least_rows_per_task), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
-    return materialize(examples.repartition(tasks).sortWithinPartitions(*order))
+    return materialize(examples.sortWithinPartitions(*order))

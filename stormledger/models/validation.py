@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import flag, ratio
 from stormledger.models.boosting import BoostedTrees, BoostingSettings
-from stormledger.models.forest import Forest, ForestSettings, predicted_class
-from stormledger.models.paths import scores_at_depths
+from stormledger.models.forest import Forest, ForestSettings
 from stormledger.operators.classification import prediction_metrics, score_metrics
 from stormledger.operators.ordering import sort_report
 from stormledger.operators.reshape import constant_table, named, union_all
@@ -32,13 +31,14 @@ class Trial:
     tags: Mapping[str, object]
     is_held_out: Column
     inputs: Sequence[str]
+    settings: ForestSettings
 
 
-def run_trials(df: DataFrame, label: str, trials: Sequence[Trial], settings: ForestSettings) -> DataFrame:
+def run_trials(df: DataFrame, label: str, trials: Sequence[Trial]) -> DataFrame:
     """Each trial's held-out rows, as its tags with `actual`, `probability` and `predicted`."""
 
     def run(trial: Trial) -> DataFrame:
-        forest = Forest.fit(df.where(~trial.is_held_out), trial.inputs, label, settings)
+        forest = Forest.fit(df.where(~trial.is_held_out), trial.inputs, label, trial.settings)
         tags = named({name: F.lit(value) for name, value in trial.tags.items()})
         actual = flag(F.col(label) == 1).alias("actual")
         scored = forest.score(df.where(trial.is_held_out))
@@ -52,10 +52,10 @@ def compare_input_sets(
 ) -> DataFrame:
     """The `score_metrics` of one forest per `input_set`, all on the same 'train' and 'test' `subset`."""
     trials = [
-        Trial({"input_set": name, "input_count": len(inputs)}, F.col("subset") == "test", inputs)
+        Trial({"input_set": name, "input_count": len(inputs)}, F.col("subset") == "test", inputs, settings)
         for name, inputs in input_sets.items()
     ]
-    scored = run_trials(split, label, trials, settings).withColumn("input_count", F.col("input_count").cast("long"))
+    scored = run_trials(split, label, trials).withColumn("input_count", F.col("input_count").cast("long"))
     return score_metrics(scored, "actual", "predicted", "probability", ["input_set", "input_count"])
 
 
@@ -80,11 +80,11 @@ def leave_one_group_out(
     large = collect_at_most(sizes, math.floor(1 / min_share), "groups above the least share")
     tested = constant_table(df.sparkSession, large, sizes.schema)
     testable = [size[group] for size in large if size.train_rows]
-    trials = [Trial({group: value}, F.col(group).eqNullSafe(value), inputs) for value in testable]
+    trials = [Trial({group: value}, F.col(group).eqNullSafe(value), inputs, settings) for value in testable]
     measures = ["accuracy", "f1", "roc_area"]
     if not trials:
         return tested.withColumns(dict.fromkeys(measures, F.lit(None).cast("double")))
-    scores = score_metrics(run_trials(df, label, trials, settings), "actual", "predicted", "probability", [group])
+    scores = score_metrics(run_trials(df, label, trials), "actual", "predicted", "probability", [group])
     return tested.join(scores.select(group, *measures), group, "left")
 
 
@@ -97,19 +97,13 @@ def cross_validate_depths(
     folds: int,
     settings: ForestSettings,
 ) -> DataFrame:
-    """Per `max_depth`, accuracy and F1 over the same random folds. The best mean F1 is marked.
-
-    Trees grow from the top, so a shallow forest is the upper part of a deep one, and one fit per fold does for all.
-    """
-    folded = assign_folds(df, key, folds, settings.seed).withColumn("actual", flag(F.col(label) == 1))
-    deepest = replace(settings, depth=max(depths))
-
-    def test(fold: int) -> DataFrame:
-        forest = Forest.fit(folded.where(F.col("fold") != fold), inputs, label, deepest)
-        return scores_at_depths(forest, folded.where(F.col("fold") == fold).select("fold", "actual", *inputs), depths)
-
-    tested = run_together(df.sparkSession, [partial(test, fold) for fold in range(folds)], _FITS_AT_ONCE)
-    scored = union_all(tested).withColumn("predicted", predicted_class("probability"))
+    """Per `max_depth`, accuracy and F1 over the same random folds, with a forest for each. The best F1 is marked."""
+    trials = [
+        Trial({"max_depth": depth, "fold": fold}, F.col("fold") == fold, inputs, replace(settings, depth=depth))
+        for depth in depths
+        for fold in range(folds)
+    ]
+    scored = run_trials(assign_folds(df, key, folds, settings.seed), label, trials)
     summary = (
         prediction_metrics(scored, "actual", "predicted", ["max_depth", "fold"])
         .groupBy(F.col("max_depth").cast("long").alias("max_depth"))

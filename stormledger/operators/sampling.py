@@ -2,7 +2,8 @@
 
 Every row draws a 64-bit ticket, a seeded hash of its key, and the lowest tickets win. So the outcome doesn't
 depend on row order, partitioning or retries. The winning bound is found by counting tickets per leading
-bits; the rows themselves are never sorted or shuffled, and the sample is a plain filter.
+bits; the rows themselves are never sorted or shuffled, and the sample is a plain filter. With very many strata
+the same bounds come from ranking the tickets, and stay in a table.
 
 Rows that share a key share their fate, so sizes are exact when the key is unique.
 """
@@ -14,21 +15,36 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions.numeric import flag, quotient
 from stormledger.operators.encoding import per_value
-from stormledger.operators.sizing import collect_at_most, materialize
+from stormledger.operators.joins import join_lookup
+from stormledger.operators.ordering import number_rows
+from stormledger.operators.sizing import materialize
 
 Sizes = Mapping[Hashable, int]
 
-MOST_STRATA = 100
+# Up to this many strata have their counts collected and their bounds written into the filter.
+FEW_STRATA = 100
 
 # Each pass reads this many more of a ticket's 64 bits, and so leaves these unread.
 _BITS_PER_PASS = 12
 _UNREAD_BITS = (52, 40, 28, 16, 4, 0)
 
+_BOUND_COLUMNS = ("_size", "_quota", "_bound")
+
+
+@dataclass(frozen=True)
+class Split:
+    """The rows with their `subset`, and the number of 'train' rows per stratum if there are few strata."""
+
+    rows: DataFrame
+    train_sizes: Sizes | None
+
 
 @dataclass(frozen=True)
 class _Draw:
@@ -55,7 +71,12 @@ def sample_stratified(df: DataFrame, key: str, stratum: str, share: Fraction, se
     def quotas(sizes: Sizes) -> Sizes:
         return {value: math.ceil(share * rows) for value, rows in sizes.items()}
 
-    draw = _draw(df, _ticket(key, seed, "stratified sample"), stratum, quotas)
+    ticket = _ticket(key, seed, "stratified sample")
+    if (draw := _draw(df, ticket, stratum, quotas)) is None:
+        quota = quotient(F.col("_size") * share.numerator + share.denominator - 1, share.denominator)
+        drawn = _with_bounds(df, ticket, stratum, _stratum_sizes(df, stratum).withColumn("_quota", quota))
+        weight = F.col("_size") / F.col("_quota")
+        return drawn.where(ticket <= F.col("_bound")).select(*df.columns, weight.alias("weight"))
     weights = {value: draw.sizes[value] / quota for value, quota in draw.quotas.items() if quota}
     return df.where(draw.wins).withColumn("weight", per_value(F.col(stratum), weights).cast("double"))
 
@@ -67,12 +88,24 @@ def split_train_test(
 
     With a `stratum`, each of its values gets its proportional number of test rows.
     """
-    return df.withColumn("subset", _subset(df, key, test_share, seed, stratum))
+    return counted_split(df, key, test_share, seed, stratum).rows
+
+
+def counted_split(df: DataFrame, key: str, test_share: Fraction, seed: int, stratum: str | None = None) -> Split:
+    """As `split_train_test`, with the sizes that the draw has counted anyway."""
+    ticket = _ticket(key, seed, "split")
+    if (draw := _draw(df, ticket, stratum, partial(_test_quotas, test_share))) is None:
+        drawn = _with_bounds(df, ticket, stratum, _apportion_table(_stratum_sizes(df, stratum), stratum, test_share))
+        return Split(drawn.withColumn("subset", _subset(ticket <= F.col("_bound"))).drop(*_BOUND_COLUMNS), None)
+    train_sizes = {value: size - draw.quotas[value] for value, size in draw.sizes.items()}
+    return Split(df.withColumn("subset", _subset(draw.wins)), train_sizes)
 
 
 def split_by_group(df: DataFrame, group: str, test_share: Fraction, seed: int) -> DataFrame:
     """As `split_train_test`, but a share of the distinct `group` values is drawn, with all their rows."""
-    return df.withColumn("subset", _subset(materialize(df.select(group).distinct()), group, test_share, seed))
+    groups = materialize(df.select(group).distinct())
+    draw = _draw(groups, _ticket(group, seed, "split"), None, partial(_test_quotas, test_share))
+    return df.withColumn("subset", _subset(draw.wins))
 
 
 def assign_folds(df: DataFrame, key: str, folds: int, seed: int) -> DataFrame:
@@ -93,15 +126,38 @@ def _ticket(key: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), key)
 
 
-def _subset(df: DataFrame, key: str, test_share: Fraction, seed: int, stratum: str | None = None) -> Column:
-    def quotas(sizes: Sizes) -> Sizes:
-        return apportion(math.ceil(test_share * sum(sizes.values())), sizes)
+def _subset(is_drawn: Column) -> Column:
+    return F.when(is_drawn, "test").otherwise("train")
+
+
+def _test_quotas(test_share: Fraction, sizes: Sizes) -> Sizes:
+    return apportion(math.ceil(test_share * sum(sizes.values())), sizes)
+
+
+def _stratum_sizes(df: DataFrame, stratum: str) -> DataFrame:
+    return materialize(df.groupBy(stratum).agg(F.count("*").alias("_size")))
+
+
+def _apportion_table(sizes: DataFrame, stratum: str, share: Fraction) -> DataFrame:
+    """Add the `_quota` that `apportion` would give."""
+    total = sizes.agg(F.sum("_size")).first()[0]
+    places = math.ceil(share * total)
+    claim = F.col("_size").cast("decimal(19, 0)") * places
+    shares = sizes.withColumns({"_quota": quotient(claim, total), "_remainder": claim % total})
+    left_over = places - shares.agg(F.sum("_quota")).first()[0]
+    by_claim = number_rows(shares, [], [F.desc("_remainder"), stratum], "_place")
+    return by_claim.select(stratum, "_size", (F.col("_quota") + flag(F.col("_place") <= left_over)).alias("_quota"))
+
 
-    return F.when(_draw(df, _ticket(key, seed, "split"), stratum, quotas).wins, "test").otherwise("train")
+def _with_bounds(df: DataFrame, ticket: Column, stratum: str, quotas: DataFrame) -> DataFrame:
+    """Add the stratum's `_size` and `_quota`, and as `_bound` the ticket that fills it. All are null for no quota."""
+    ranked = number_rows(df.select(stratum, ticket.alias("_bound")), [stratum], ["_bound"], "_rank")
+    bounds = join_lookup(ranked, quotas, [stratum], match_nulls=True).where(F.col("_rank") == F.col("_quota"))
+    return join_lookup(df, bounds.select(stratum, *_BOUND_COLUMNS), [stratum], match_nulls=True)
 
 
-def _draw(df: DataFrame, ticket: Column, stratum: str | None, set_quotas: Callable[[Sizes], Sizes]) -> _Draw:
-    """Find, per stratum, the ticket at which its quota is full.
+def _draw(df: DataFrame, ticket: Column, stratum: str | None, set_quotas: Callable[[Sizes], Sizes]) -> _Draw | None:
+    """Find, per stratum, the ticket at which its quota is full. Gives up if there are more than `FEW_STRATA`.
 
     Each pass counts the tickets still in question by twelve more bits, takes whole cells while they fit,
     and leaves in question only the cell in which the quota runs out.
@@ -110,8 +166,8 @@ def _draw(df: DataFrame, ticket: Column, stratum: str | None, set_quotas: Callab
     tickets = df.select(stratum_of_row.alias("stratum"), ticket.alias("ticket"))
     cells = _count_cells(tickets, _UNREAD_BITS[0])
     sizes = {value: sum(counts.values()) for value, counts in cells.items()}
-    if len(sizes) > MOST_STRATA:
-        raise ValueError(f"Expected at most {MOST_STRATA} strata, but {stratum} has {len(sizes):,} values.")
+    if len(sizes) > FEW_STRATA:
+        return None
     quotas = set_quotas(sizes)
     if any(not 0 <= quota <= sizes[value] for value, quota in quotas.items()):
         raise ValueError("A sample takes between none and all of the rows.")
@@ -136,9 +192,10 @@ def _draw(df: DataFrame, ticket: Column, stratum: str | None, set_quotas: Callab
 
 
 def _count_cells(tickets: DataFrame, unread_bits: int) -> dict[Hashable, dict[int, int]]:
+    """All cells of few strata, or else enough cells to show that there are more."""
     counts = tickets.groupBy("stratum", F.shiftright("ticket", unread_bits)).count()
     cells = defaultdict(dict)
-    for value, cell, rows in collect_at_most(counts, MOST_STRATA << _BITS_PER_PASS, "cells in all strata"):
+    for value, cell, rows in counts.take((FEW_STRATA << _BITS_PER_PASS) + 1):
         cells[value][cell] = rows
     return cells
 

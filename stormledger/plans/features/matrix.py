@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stormledger.operators import encoding
 from stormledger.operators.clean import drop_incomplete, is_complete
 from stormledger.operators.joins import join_on_key
+from stormledger.operators.ordering import with_row_keys
 from stormledger.operators.sampling import sample_exact
 from stormledger.operators.screening import feature_links
-from stormledger.operators.sizing import materialize
+from stormledger.operators.sizing import store_columns
 from stormledger.plans.tables import (
     DAMAGE_FEATURES,
     FEATURE_COLUMNS,
@@ -53,29 +54,16 @@ def household_encodings() -> dict[str, Column]:
     return {"is_owner": encoding.encode_binary("own_rent", OWNER, RENTER), **residences}
 
 
-def build_matrix(
-    registrants: DataFrame, damage_assessment: DataFrame, locations: DataFrame, sample_rows: int | None = None
-) -> DataFrame:
-    """One row of numbers per labelled owner or renter with an income.
-
-    With `sample_rows`, that many joined rows are drawn first, so that somewhat fewer remain.
-    """
-    households = registrants.withColumns(household_encodings()).select("id", *HOUSEHOLD_FEATURES)
-    findings = damage_assessment.select("id", F.col(LABEL).alias("target"), *DAMAGE_FEATURES)
-    joined = join_on_key([findings, households, locations.select("id", F.col(STATE).alias("state"))], "id")
-    if sample_rows is not None:
-        joined = sample_exact(with_row_ids(joined), "row_id", sample_rows, SEED)
-    usable = F.isnotnull("target") & F.isnotnull(INCOME) & F.isnotnull("is_owner")
-    return joined.where(usable).select("id", *FEATURE_COLUMNS)
+def join_homes(registrants: DataFrame, damage_assessment: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each home's answers, findings and state, from the three tables that hold them."""
+    return join_on_key([damage_assessment.drop("inspected"), registrants, locations.select("id", STATE)], "id")
 
 
-def with_row_ids(matrix: DataFrame) -> DataFrame:
-    """Give every row a unique `row_id`, which a household's `id` is not.
-
-    The checkpoint pins the numbers, and the sort makes a rerun with the same partitioning arrive at the same ones.
-    """
-    in_order = matrix.sortWithinPartitions(*matrix.columns)
-    return materialize(in_order.withColumn("row_id", F.monotonically_increasing_id()))
+def build_matrix(homes: DataFrame) -> DataFrame:
+    """One row of numbers for each of the joined `homes` that has a label, an income and an owner or renter."""
+    encoded = homes.withColumns({**household_encodings(), "target": F.col(LABEL), "state": F.col(STATE)})
+    usable = F.isnotnull("target") & F.isnotnull(INCOME) & F.isnotnull("is_owner")
+    return encoded.where(usable).select("id", *FEATURE_COLUMNS)
 
 
 def store_matrix(matrix: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -92,9 +80,9 @@ def store_matrix(matrix: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def read_exported_matrix(warehouse: Warehouse) -> DataFrame:
-    """The matrix that `store_matrix` exported, with row numbers in place of household ids."""
-    path = warehouse.path(f"exports/{MATRIX_TABLE}")
-    return with_row_ids(read_csv(warehouse.spark, path, schema_of(("id", *FEATURE_COLUMNS)))).drop("id")
+    """The matrix that `store_matrix` exported, with a unique `row_id` in place of the household's id."""
+    exported = read_csv(warehouse.spark, warehouse.exported(MATRIX_TABLE), schema_of(("id", *FEATURE_COLUMNS)))
+    return store_columns(with_row_keys(exported, "row_id").drop("id"))
 
 
 def with_state_codes(features: DataFrame) -> DataFrame:
@@ -121,13 +109,14 @@ def report_incomplete_rows(features: DataFrame, warehouse: Warehouse) -> DataFra
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and export the training matrix from the archived tables, and return it."""
     tables = read_tables(spark, data_dir, "registrants", "damage_assessment", "locations")
-    return store_matrix(build_matrix(**tables), Warehouse.scratch(spark))
+    return store_matrix(build_matrix(join_homes(**tables)), Warehouse.scratch(spark))
 
 
 def sampled_feature_matrix(spark: SparkSession, data_dir: str, sample_rows: int = TRAINING_SAMPLE_ROWS) -> DataFrame:
-    """The training matrix of a uniform sample of the joined homes, which bounds the cost of training."""
+    """The training matrix of a uniform sample of the joined homes, drawn before the unusable ones are left out."""
     tables = read_tables(spark, data_dir, "registrants", "damage_assessment", "locations")
-    return build_matrix(**tables, sample_rows=sample_rows)
+    homes = store_columns(with_row_keys(join_homes(**tables), "row_id"))
+    return build_matrix(sample_exact(homes, "row_id", sample_rows, SEED))
 
 
 def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,22 +21,19 @@ from stormledger.session import run_together
 TEST_SHARE = Fraction(1, 5)
 STRATIFIED_SHARE = Fraction(22, 100)
 
-# Rows for the classifier and for the loss regressor: in a full training run, and in a quick trial.
+# The sizes of the samples on offer, of all rows and of those with a loss: a large one, and one for a quick trial.
 SAMPLE_SIZES = (TRAINING_SAMPLE_ROWS, 2_000)
 LOSS_ROW_CAPS = (100_000, 1_000)
 
 
-def split_by_label(rows: DataFrame) -> DataFrame:
+def split_by_label(rows: DataFrame) -> sampling.Split:
     """Mark a fifth of the rows as 'test', in the classes' proportions."""
-    return sampling.split_train_test(rows, "row_id", TEST_SHARE, SEED, stratum="target")
+    return sampling.counted_split(rows, "row_id", TEST_SHARE, SEED, stratum="target")
 
 
-def split_losses(rows: DataFrame, row_cap: int | None = None) -> DataFrame:
-    """The homes with a loss, at most `row_cap` of them, with the log target and a fifth marked as 'test'."""
-    losses = with_log_target(rows, "rpfvl")
-    if row_cap is not None:
-        losses = sampling.sample_exact(losses, "row_id", row_cap, SEED, purpose="row_cap")
-    return sampling.split_train_test(losses, "row_id", TEST_SHARE, SEED)
+def split_losses(rows: DataFrame) -> sampling.Split:
+    """All homes with a loss, with the log target and a fifth marked as 'test'."""
+    return sampling.counted_split(with_log_target(rows, "rpfvl"), "row_id", TEST_SHARE, SEED)
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +57,13 @@ def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's split of the complete rows."""
     rows = drop_incomplete(read_table(spark, data_dir, "ml_features"))
-    return split_by_label(rows).select("row_id", "target", "subset")
+    return split_by_label(rows).rows.select("row_id", "target", "subset")
 
 
 def split_random_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss regressor's split of the complete rows with a loss."""
     rows = drop_incomplete(read_table(spark, data_dir, "ml_features"))
-    return split_losses(rows).select("row_id", "rpfvl", "rpfvl_log", "subset")
+    return split_losses(rows).rows.select("row_id", "rpfvl", "rpfvl_log", "subset")
 
 
 def _one_sample_each(rows: DataFrame, name: str, sizes: Sequence[int]) -> DataFrame:

@@ -11,7 +11,7 @@ from stormledger.models.boosting import BoostedTrees, BoostingSettings
 from stormledger.models.forest import Forest, ForestSettings
 from stormledger.operators import classification
 from stormledger.operators.reshape import side_by_side
-from stormledger.operators.sizing import materialize, spread
+from stormledger.operators.sizing import materialize
 from stormledger.plans.features.matrix import MODEL_INPUTS, report_incomplete_rows, trainable_rows
 from stormledger.plans.features.samples import split_by_label, split_losses
 from stormledger.plans.tables import read_table
@@ -25,16 +25,10 @@ TOP_FEATURES = 15
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Both learners' settings. `loss_row_cap` limits the rows that the regressor is trained and tested on."""
+    """Both learners' settings."""
 
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
-    loss_row_cap: int | None = None
-
-
-def prepare_rows(features: DataFrame) -> DataFrame:
-    """The `trainable_rows`, spread over the cluster once, since they are split, learnt from and scored."""
-    return materialize(spread(trainable_rows(features), "row_id"))
 
 
 def subset(split: DataFrame, name: str) -> DataFrame:
@@ -45,21 +39,26 @@ def subset(split: DataFrame, name: str) -> DataFrame:
 def train_classifier(rows: DataFrame, settings: TrainingSettings) -> tuple[Forest, DataFrame]:
     """Split `trainable_rows` and fit the repair forest on the training part. Returns it with the split."""
     split = split_by_label(rows)
-    return Forest.fit(subset(split, "train"), MODEL_INPUTS, "target", settings.forest), split
+    train = subset(split.rows, "train")
+    return Forest.fit(train, MODEL_INPUTS, "target", settings.forest, split.train_sizes), split.rows
 
 
 def train_regressor(rows: DataFrame, settings: TrainingSettings) -> tuple[BoostedTrees, DataFrame]:
     """Split the `trainable_rows` with a loss and boost on the training part. Returns the model with the split."""
-    split = split_losses(rows, settings.loss_row_cap)
-    return BoostedTrees.fit(subset(split, "train"), MODEL_INPUTS, "rpfvl_log", settings.boosting), split
+    split = split_losses(rows)
+    train, size = subset(split.rows, "train"), sum(split.train_sizes.values())
+    return BoostedTrees.fit(train, MODEL_INPUTS, "rpfvl_log", settings.boosting, size), split.rows
 
 
 def model_stage(
     features: DataFrame, warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Train both models side by side, write their reports, and return one row with their held-out scores."""
+    """Train both models side by side, write their reports, and return one row with their held-out scores.
+
+    All rows take part. The splits are filters on `features`, and each model shuffles its training rows once.
+    """
     spark = warehouse.spark
-    rows = prepare_rows(features)
+    rows = trainable_rows(features)
 
     def classifier() -> DataFrame:
         counts = report_incomplete_rows(features, warehouse)

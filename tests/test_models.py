@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.models.boosting import BoostedTrees, BoostingSettings
-from stormledger.models.forest import Forest, ForestSettings
-from stormledger.models.paths import push_column, scores_at_depths
-from stormledger.models.validation import leave_one_group_out
-from stormledger.plans.features.matrix import MODEL_INPUTS, REGISTRATION_INPUTS
-from stormledger.plans.tables import AID, DAMAGE_FEATURES
+from stormledger.models.forest import Forest
+from stormledger.models.paths import push_column
+from stormledger.models.validation import cross_validate_depths, leave_one_group_out
+from stormledger.operators.classification import prediction_metrics
+from stormledger.operators.sampling import assign_folds
+from stormledger.plans.features.matrix import MODEL_INPUTS, REGISTRATION_INPUTS, trainable_rows
+from stormledger.plans.tables import AID, DAMAGE_FEATURES, read_table
 from stormledger.plans.training import studies
 from stormledger.plans.training.rental import RENTAL_INPUTS, rental_eligibility_classifier
 from stormledger.plans.training.stage import train_and_evaluate_models
@@ -155,12 +157,17 @@ def test_cross_validation_tests_every_row_once_per_depth(spark, features_dir):
     assert [row for row in found if row.is_best] == [max(found, key=lambda row: row.mean_f1)]
 
 
-def test_a_forest_cut_short_scores_like_one_grown_that_far(table):
-    cells = [(x, y, int(copy < (1, 6, 7, 9)[2 * x + y])) for x in (0, 1) for y in (0, 1) for copy in range(10)] * 8
-    rows = table("key long, x long, y long, label long", *((key, *cell) for key, cell in enumerate(cells)))
-    forests = {depth: Forest.fit(rows, ["x", "y"], "label", ForestSettings(trees=5, depth=depth)) for depth in (1, 2)}
-    grown = [(row.key, depth, row.probability) for depth in forests for row in forests[depth].score(rows).collect()]
-    assert_rows(scores_at_depths(forests[2], rows, [1, 2]).select("key", "max_depth", "probability"), grown)
+def test_each_depths_folds_score_like_forests_fitted_at_that_depth_on_other_partitions(spark, features_dir):
+    rows, settings = trainable_rows(read_table(spark, features_dir, "ml_features")), SMALL_MODELS.forest
+    folded = assign_folds(rows.repartition(5), "row_id", 2, settings.seed)
+
+    def f1(depth, fold):
+        forest = Forest.fit(folded.where(f"fold != {fold}"), MODEL_INPUTS, "target", replace(settings, depth=depth))
+        return prediction_metrics(forest.score(folded.where(f"fold = {fold}")), "target", "predicted").first().f1
+
+    found = cross_validate_depths(rows, "row_id", MODEL_INPUTS, "target", [2, 6], 2, settings)
+    expected = [(depth, *sorted(f1(depth, fold) for fold in (0, 1))) for depth in (2, 6)]
+    assert_rows(found.select("max_depth", "min_f1", "max_f1"), expected)
 
 
 def test_the_error_curve_ends_at_the_full_model(spark, features_dir, estimated):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.operators import sampling
+from stormledger.operators.ordering import with_row_keys
 from stormledger.plans.features import samples
-from stormledger.plans.features.matrix import feature_matrix, sampled_feature_matrix
+from stormledger.plans.features.matrix import MATRIX_TABLE, feature_matrix, read_exported_matrix, sampled_feature_matrix
 from tests.compare import assert_rows, physical_plan, rows_of
+from tests.conftest import AS_IF_HUGE, configured
 from tests.invented import COMPLETE_ROWS, FEATURE_ROWS, LOSS_ROWS, registrations
 
 BY_ID = {row["row_id"]: row for row in FEATURE_ROWS}
@@ -49,8 +51,18 @@ def test_places_left_over_go_to_the_largest_remainders():
 def test_impossible_requests_are_refused(spark):
     with pytest.raises(ValueError, match="between none and all"):
         sampling.sample_exact(spark.range(5), "id", -1, seed=1)
-    with pytest.raises(ValueError, match="strata"):
-        sampling.sample_stratified(spark.range(sampling.MOST_STRATA + 1), "id", "id", Fraction(1, 2), seed=1)
+
+
+def test_any_number_of_strata_is_drawn_like_a_few(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "nullif(id * id % 251, 0) AS area")
+
+    def draws():
+        sample = sampling.sample_stratified(rows, "id", "area", Fraction(1, 3), seed=1)
+        return rows_of(sample), rows_of(sampling.split_train_test(rows, "id", Fraction(1, 30), seed=1, stratum="area"))
+
+    from_a_table = draws()
+    monkeypatch.setattr(sampling, "FEW_STRATA", 200)
+    assert from_a_table == draws()
 
 
 def test_an_empty_table_has_an_empty_split(spark):
@@ -115,3 +127,22 @@ def test_the_matrix_is_sampled_before_unusable_homes_are_left_out(spark, folder_
     assert Counter(sample) <= Counter(whole)
     assert len(sample) / 400 == pytest.approx(len(whole) / len(homes), abs=0.08)
     assert_rows(sampled_feature_matrix(spark, folder), whole)
+
+
+def test_the_matrix_sample_and_the_stages_split_are_the_same_with_any_partitioning(spark, folder_of, warehouse):
+    homes = registrations(600)
+    folder = folder_of(registrants=homes, damage_assessment=homes, locations=[*homes, *homes[:50]])
+    draws = []
+    for partitions in ("5", "8"):
+        with configured(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": partitions}):
+            sample = sampled_feature_matrix(spark, folder, 400)
+            warehouse.export_csv(MATRIX_TABLE, sample)
+            draws.append((rows_of(sample), rows_of(samples.split_by_label(read_exported_matrix(warehouse)).rows)))
+    assert draws[0] == draws[1]
+
+
+def test_equal_rows_get_different_keys_from_several_tasks(spark):
+    rows = spark.range(45_000).selectExpr("if(id < 2, 1, NULL) AS a", "if(id < 2, NULL, 1) AS b")
+    figures = with_row_keys(rows, "key").withColumn("task", F.spark_partition_id())
+    keys, tasks = figures.agg(F.count_distinct("key"), F.count_distinct("task")).first()
+    assert keys == 45_000 and tasks > 4
