@@ -76,10 +76,18 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & ~matches_whole(line, rf"{_FIELD}(?:,{_FIELD})*+")
 
 
+def written_fields(line: Column) -> Column:
+    """The line's fields as an array of texts with their quotes. Lines without any quote take a plain split."""
+    return F.when(line.contains('"'), _match_fields(line)).otherwise(F.split(line, ","))
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array of unquoted texts. Lines without any quote take a plain split."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
+    """As `written_fields`, but unquoted."""
+    return F.when(line.contains('"'), F.transform(_match_fields(line), _unquote)).otherwise(F.split(line, ","))
+
+
+def _match_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
 
 
 def _unquote(field: Column) -> Column:

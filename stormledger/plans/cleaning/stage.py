@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.operators.clean import split_columns
-from stormledger.operators.joins import Side, aggregate_join, has_hot_key
+from stormledger.operators.joins import Side, aggregate_join
 from stormledger.operators.profile import column_summary
 from stormledger.operators.reshape import union_all
+from stormledger.operators.sizing import measure
 from stormledger.plans.cleaning import rules
+from stormledger.plans.ingest.publishing import publish_tables
 from stormledger.plans.quality.checks import check_entity_tables
 from stormledger.plans.tables import ENTITY_COLUMNS, INCOME_IMPUTED, LABEL, STATE, read_in_parallel, read_table
-from stormledger.session import run_together
+from stormledger.session import hot_key_rows, run_together
 from stormledger.sources.parquet import Buckets
 from stormledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 MEDIANS_TABLE = "state_income_medians"
 BASE_TABLE = "clean_base"
 
@@ -32,6 +31,7 @@ class CleaningSettings:
     """Options for very large tables.
 
     With `buckets`, the base is shuffled by id once, and the four tables then join without any shuffle.
+    Ids with too many rows for a bucket are stored beside the buckets.
     With `median_rank_error`, the income medians are estimated in a single pass.
     """
 
@@ -49,9 +49,9 @@ def clean_stage(
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.report("validation", check_entity_tables(tables).coalesce(1)),
+            lambda: warehouse.report("validation", check_entity_tables(tables)),
             lambda: report_kept_rows(raw, base, warehouse),
-            *(partial(warehouse.export_csv, name, table) for name, table in tables.items()),
+            lambda: publish_tables(warehouse.spark, tables, warehouse.root),
         ],
     )
     return tables
@@ -143,7 +143,5 @@ def reconcile(base: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 def _id_buckets(raw: DataFrame, count: int | None) -> Buckets | None:
     if count is None:
         return None
-    if has_hot_key(rules.trim(raw), "id"):
-        log.warning("the tables are not bucketed, because one id has too many rows for a bucket")
-        return None
-    return Buckets("id", count)
+    sizes = rules.trim(raw).groupBy("id").count()
+    return Buckets("id", count, measure(sizes.where(F.col("count") >= hot_key_rows(raw.sparkSession)).select("id")))

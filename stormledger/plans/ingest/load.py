@@ -4,47 +4,84 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stormledger.functions.csv_fields import rejection_reason
 from stormledger.operators import profile
-from stormledger.operators.reshape import union_all
+from stormledger.operators.reshape import constant_table, union_all
 from stormledger.plans.quality.profiling import KEY_COLUMNS
-from stormledger.plans.tables import SCHEMAS, read_in_parallel, read_table
+from stormledger.plans.tables import RAW_COLUMNS, SCHEMAS, read_in_parallel, read_table
 from stormledger.session import new_scratch_folder, run_together
 from stormledger.sources.csv_export import read_csv
-from stormledger.sources.csv_ingest import profile_types, read_tolerant, rejected_lines
-from stormledger.sources.csv_lines import restore_files
+from stormledger.sources.csv_headers import aligned_lines, all_names, header_faults, read_headers
+from stormledger.sources.csv_ingest import (
+    accepted_records,
+    as_schema,
+    profile_types,
+    read_tolerant,
+    rejected_lines,
+    usual_types,
+)
+from stormledger.sources.csv_lines import read_record_lines, restore_files, scan_lines
+from stormledger.sources.files import require_path
 from stormledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "registrations"
+BINDINGS = ("position", "name", "infer")
 
+_LOGGED_FILES = 100
 _SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
-def load_stage(csv_path: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw table with the readable lines under `csv_path`, report on it, and return it."""
+def load_stage(csv_path: str, warehouse: Warehouse, binding: str = "position") -> DataFrame:
+    """Replace the raw table with the readable lines under `csv_path`, report on it, and return it.
+
+    Fields fill the declared columns by 'position' or by the 'name' in their file's header, which also keeps each row's
+    `file_name`. With 'infer', the columns are all that the headers name, each with the type that its values usually
+    have. In any case, a header that isn't the declared one is reported.
+    """
+    if binding not in BINDINGS:
+        raise ValueError(f"Unknown binding {binding!r}; choose from {', '.join(BINDINGS)}.")
     spark = warehouse.spark
-    raw = warehouse.build(RAW_TABLE, lambda: read_tolerant(spark, csv_path, SCHEMAS["registrations"]))
-    run_together(
+    require_path(spark, csv_path)
+    if binding == "position":
+        load = partial(warehouse.build, RAW_TABLE, lambda: read_tolerant(spark, csv_path, SCHEMAS["registrations"]))
+        raw, headers = run_together(spark, [load, lambda: read_headers(spark, csv_path)])
+    else:
+        headers = read_headers(spark, csv_path)
+        raw = _load_by_name(csv_path, headers, SCHEMAS["registrations"] if binding == "name" else None, warehouse)
+    shape, *_ = run_together(
         spark,
         [
+            lambda: warehouse.report("raw_shape", profile.table_shape(raw)).first(),
             lambda: report_distributions(raw, KEY_COLUMNS, warehouse),
-            lambda: warehouse.report("raw_shape", profile.table_shape(raw)),
+            lambda: report_header_faults(headers, warehouse),
             lambda: warehouse.report("raw_columns", profile.describe_schema(raw).coalesce(1)),
             lambda: warehouse.report("raw_nulls", profile.null_audit(raw)),
             lambda: warehouse.report("raw_preview", profile.preview_rows(raw)),
         ],
     )
+    if not shape.row_count:
+        log.warning("no line under %s could be loaded", csv_path)
     return raw
 
 
+def report_header_faults(headers: DataFrame, warehouse: Warehouse) -> None:
+    """Store what is wrong with each header that isn't the declared one. The log names the first of these files."""
+    faults = warehouse.replace("reports/header_faults", header_faults(headers, RAW_COLUMNS))
+    for fault in faults.orderBy("file_name").take(_LOGGED_FILES):
+        found = [f"{kind}: {', '.join(fault[kind])}" for kind in faults.columns[1:] if fault[kind]]
+        log.warning("the header of %s doesn't fit (%s); see reports/header_faults", fault.file_name, "; ".join(found))
+
+
 def report_distributions(table: DataFrame, columns: Sequence[str], warehouse: Warehouse) -> None:
     """Report the columns' commonest values from one scan. A column that fails costs only a warning."""
 
@@ -110,3 +147,29 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the locations, whose town names are the hardest text to carry, and read the files back."""
     locations = read_in_parallel(spark, data_dir, "locations")
     return read_csv(spark, Warehouse.scratch(spark).export_csv("locations", locations).path, locations.schema)
+
+
+def _load_by_name(csv_path: str, headers: DataFrame, declared: StructType | None, warehouse: Warehouse) -> DataFrame:
+    """Fails unless the headers, the stored rows and the skipped lines add up to the input."""
+    spark, line = warehouse.spark, F.col("line")
+    names = declared.names if declared else all_names(headers)
+    if not names:
+        raise ValueError(f"{csv_path} holds no CSV header to take the columns from.")
+    lines = aligned_lines(read_record_lines(spark, csv_path), headers, names)
+    schema = declared or as_schema(usual_types(lines, names))
+    records = accepted_records(lines.where(line.isNotNull()), schema, *(["file_name"] if declared else []))
+
+    has_text = F.trim(line) != ""
+    tally = scan_lines(spark.read, csv_path).agg(
+        F.count("*"), F.count_if(~has_text), F.count_distinct(F.when(has_text, F.col("file_name")))
+    )
+    faulty = lines.where(line.isNull() | rejection_reason(line, schema).isNotNull())
+    raw, (total, blank, header_lines), unfit = run_together(
+        spark, [lambda: warehouse.build(RAW_TABLE, lambda: records), tally.first, faulty.count]
+    )
+    counts = (header_lines, raw.count(), blank + unfit)
+    columns = "header_lines bigint, loaded_lines bigint, skipped_lines bigint"
+    warehouse.report("raw_lines", constant_table(spark, [counts], columns))
+    if sum(counts) != total:
+        raise RuntimeError(f"Of {total} lines, {sum(counts)} are accounted for.")
+    return raw

@@ -1,11 +1,13 @@
 """Bringing stored tables up to date from the intake and inspection feeds.
 
-A feed can safely be applied again, and should be given whole: stored rows carry no event time, so a late message
-given alone would replace a newer one. `streaming.intake.track_applications` takes messages piece by piece.
+A feed may come in pieces, in any order and more than once. Each household's newest message so far is kept beside the
+table, so a late, older message never replaces a newer one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,23 @@ def latest_messages(feed: DataFrame, event_time: str) -> DataFrame:
     return latest_per_key(feed.where(F.isnotnull("id")), ["id"], [event_time, "event_id"])
 
 
+def record_latest(delivery: DataFrame, event_time: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """Bring the stored table of `latest_messages` up to date with a delivery, and return it."""
+    known = delivery.unionByName(warehouse.read(name)) if warehouse.has(name) else delivery
+    return warehouse.replace(name, latest_messages(known, event_time))
+
+
+def set_aside(messages: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Add messages to those that could not be used so far. Each is kept once."""
+    unused = messages.unionByName(warehouse.read(name)) if warehouse.has(name) else messages
+    return warehouse.replace(name, unused.distinct())
+
+
+def as_findings(visits: DataFrame) -> DataFrame:
+    """What each visit changes in its household's rows."""
+    return visits.select("id", F.lit(1).cast("long").alias("inspected"), *FINDINGS, "event_id")
+
+
 def store_applications(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Start the table of applications from the raw table."""
     untouched = {"event_id": F.lit(None).cast("long"), "origin": F.lit("kept")}
@@ -35,13 +54,12 @@ def apply_intake(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert new and corrected applications into the stored table. Messages without an id are set aside."""
 
     def upsert() -> DataFrame:
-        changes = measure(latest_messages(messages, "submitted_at").select("id", *PLACE, *HOUSEHOLD, "event_id"))
+        latest = _of_households(record_latest(messages, "submitted_at", warehouse, "latest_applications"), messages)
+        changes = measure(latest.select("id", *PLACE, *HOUSEHOLD, "event_id"))
         return warehouse.replace(APPLICATIONS, merge.upsert(warehouse.read(APPLICATIONS), changes, "id"))
 
-    def set_aside() -> DataFrame:
-        return warehouse.replace("applications_without_id", messages.where(F.isnull("id")).distinct())
-
-    return run_together(warehouse.spark, [upsert, set_aside])[0]
+    keep_nameless = partial(set_aside, messages.where(F.isnull("id")), warehouse, "applications_without_id")
+    return run_together(warehouse.spark, [upsert, keep_nameless])[0]
 
 
 def store_inspection_status(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -52,11 +70,11 @@ def store_inspection_status(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def apply_inspections(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each household's latest findings onto its stored rows. Visits to unknown ids are set aside."""
-    inspected = F.lit(1).cast("long").alias("inspected")
-    changes = measure(latest_messages(visits, "inspected_at").select("id", inspected, *FINDINGS, "event_id"))
+    latest = _of_households(record_latest(visits, "inspected_at", warehouse, "latest_visits"), visits)
+    changes = measure(as_findings(latest))
     merged = merge.update_matching(warehouse.read(INSPECTION_STATUS), changes, "id")
     stored = warehouse.replace(INSPECTION_STATUS, merged)
-    warehouse.replace("visits_without_registration", merge.unmatched(visits, stored, "id").distinct())
+    set_aside(merge.unmatched(visits, stored, "id"), warehouse, "visits_without_registration")
     return stored
 
 
@@ -76,3 +94,7 @@ def merge_inspection_results(spark: SparkSession, data_dir: str) -> DataFrame:
     store_inspection_status(read_in_parallel(spark, data_dir, "registrations"), warehouse)
     apply_inspections(visits, warehouse)
     return apply_inspections(visits, warehouse)
+
+
+def _of_households(latest: DataFrame, delivery: DataFrame) -> DataFrame:
+    return latest.join(delivery.select("id").distinct(), "id", "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import is_binary
@@ -16,11 +16,14 @@ INCOME_CEILING = 200_000
 INCOME_BINS = 60
 
 
+def is_reported() -> Column:
+    """Whether the household itself gave an income between zero and the ceiling, both excluded."""
+    return (F.col(INCOME) > 0) & (F.col(INCOME) < INCOME_CEILING) & (F.col(INCOME_IMPUTED) == 0)
+
+
 def reported_incomes(registrants: DataFrame) -> DataFrame:
-    """The `id` and income of the households that reported one between zero and the ceiling, both excluded."""
-    income = F.col(INCOME)
-    reported = (income > 0) & (income < INCOME_CEILING) & (F.col(INCOME_IMPUTED) == 0)
-    return registrants.where(reported).select("id", INCOME)
+    """The `id` and income of the households whose income `is_reported`."""
+    return registrants.where(is_reported()).select("id", INCOME)
 
 
 def income_counts(registrants: DataFrame, damage_assessment: DataFrame) -> DataFrame:

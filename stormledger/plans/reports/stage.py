@@ -2,68 +2,116 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.numeric import is_binary, ratio
+from stormledger.operators.joins import Side, aggregate_join, join_around, joined_with, split_off_hot_keys
 from stormledger.operators.ordering import with_totals
 from stormledger.operators.reshape import union_all
-from stormledger.operators.sizing import materialize
-from stormledger.plans.features.matrix import build_matrix, store_matrix
+from stormledger.operators.sizing import materialize, store_columns
+from stormledger.plans.features.matrix import build_matrix, join_homes, store_matrix
 from stormledger.plans.reports import incomes, repairs
-from stormledger.plans.tables import LABEL, read_tables
+from stormledger.plans.tables import INCOME, INCOME_IMPUTED, LABEL, OWNER, RENTER, STATE, read_tables
 from stormledger.session import run_together
 from stormledger.sources.warehouse import Warehouse
 
 ANALYSED_TABLES = ("registrants", "damage_assessment", "locations")
 
+_HOUSEHOLD_TRAITS = ("own_rent", INCOME, INCOME_IMPUTED)
 
-def analysis_stage(
-    tables: Mapping[str, DataFrame], warehouse: Warehouse, sample_rows: int | None = None
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Joins:
+    """The homes in all three tables, and the number `n` of verdicts per state and per kind of household."""
+
+    homes: DataFrame
+    by_state: DataFrame
+    by_household: DataFrame
+
+
+def analysis_stage(parts: Sequence[Mapping[str, DataFrame]], warehouse: Warehouse) -> DataFrame:
     """Write the reports and the feature matrix, and return a digest with one figure per report and segment.
 
+    The tables come in `parts` that share no id, as from `Warehouse.read_alike`. Each table is shuffled by id once.
     The figures are the repair rate per state, the mean loss and the median income per verdict, the mean
-    income per tenure, and each class's percentage of the matrix. `sample_rows` limits only the matrix.
+    income per tenure, and each class's percentage of the matrix.
     """
-    registrants, damage, locations = (tables[name] for name in ANALYSED_TABLES)
-
-    def by_state() -> DataFrame:
-        report = repairs.state_report(repairs.state_totals(damage, locations))
-        stored = warehouse.report("repair_rate_by_state", report)
-        return _digest(stored, "state", "state", "total", ratio(100 * F.col("repairs_needed"), "total"))
+    damage = union_all(part["damage_assessment"] for part in parts)
 
     def by_damage() -> DataFrame:
         warehouse.report("damage_type_breakdown", repairs.damage_report(damage))
         warehouse.report("damage_type_comparison", repairs.damage_chart(damage))
         losses = damage.groupBy(LABEL).agg(F.count("*").alias("n"), F.avg("rpfvl").alias("mean_loss"))
-        return _digest(losses, "damage", LABEL, "n", F.col("mean_loss"))
+        return materialize(_digest(losses, "damage", LABEL, "n", F.col("mean_loss")))
+
+    return union_all(run_together(warehouse.spark, [lambda: _joined_reports(_join_once(parts), warehouse), by_damage]))
+
+
+def analysis_reports_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis stage on the archived tables, and return its digest."""
+    return analysis_stage([read_tables(spark, data_dir, *ANALYSED_TABLES)], Warehouse.scratch(spark))
+
+
+def _join_once(parts: Sequence[Mapping[str, DataFrame]]) -> list[_Joins]:
+    """Ordinary ids take one join that serves all reports. Hot ones are counted without being multiplied out."""
+    first, *set_apart = ([part[name] for name in ANALYSED_TABLES] for part in parts)
+    (registrants, damage, locations), *hot = split_off_hot_keys(first, "id")
+    others = {"_household": registrants, "_place": locations.select("id", STATE)}
+    joined = store_columns(join_around(damage.drop("inspected"), others, "id"))
+    n = F.count("*").alias("n")
+    ordinary = _Joins(
+        joined.where(joined_with(list(others))),
+        joined.where(joined_with(["_place"], ignoring=["_household"])).groupBy(STATE, LABEL).agg(n),
+        joined.where(joined_with(["_household"], ignoring=["_place"])).groupBy(*_HOUSEHOLD_TRAITS, LABEL).agg(n),
+    )
+    return [ordinary, *(_join_hot_ids(*tables) for tables in (*hot, *set_apart))]
+
+
+def _join_hot_ids(registrants: DataFrame, damage: DataFrame, locations: DataFrame) -> _Joins:
+    verdicts = Side(damage, by=[LABEL])
+    return _Joins(
+        join_homes(registrants, damage, locations),
+        aggregate_join([Side(locations, by=[STATE]), verdicts], "id"),
+        aggregate_join([Side(registrants, by=_HOUSEHOLD_TRAITS), verdicts], "id"),
+    )
+
+
+def _joined_reports(joins: Sequence[_Joins], warehouse: Warehouse) -> DataFrame:
+    n, income = F.col("n"), F.col(INCOME)
+    totals = [F.sum(n).alias("total"), F.sum(n * F.col(LABEL)).alias("repairs_needed")]
+    households = union_all(each.by_household for each in joins)
+
+    def by_state() -> DataFrame:
+        states = union_all(each.by_state for each in joins).groupBy(F.col(STATE).alias("state")).agg(*totals)
+        report = repairs.state_report(states.where(F.col("total") >= repairs.MIN_HOMES))
+        stored = warehouse.report("repair_rate_by_state", report)
+        return _digest(stored, "state", "state", "total", ratio(100 * F.col("repairs_needed"), "total"))
 
     def by_income() -> DataFrame:
-        counts = materialize(incomes.income_counts(registrants, damage))
-        medians, has_verdict = incomes.income_medians(counts), is_binary("repairs_required")
+        reported = households.where(incomes.is_reported()).groupBy(INCOME, F.col(LABEL).alias("repairs_required"))
+        counts, has_verdict = materialize(reported.agg(F.sum(n).alias("n"))), is_binary("repairs_required")
+        medians = materialize(incomes.income_medians(counts))
         warehouse.report("income_median_by_label", medians.where(has_verdict))
         warehouse.report("income_density_histogram", incomes.income_densities(counts.where(has_verdict)))
         return _digest(medians, "income", "repairs_required", "n", F.col("median_income"))
 
     def by_tenure() -> DataFrame:
-        totals = materialize(repairs.tenure_totals(registrants, damage))
-        warehouse.report("repair_rate_by_tenure", repairs.tenure_report(totals))
-        return _digest(totals, "tenure", "own_rent", "total", F.col("avg_income"))
+        mean_income = ratio(F.sum(n * income), F.sum(F.when(income.isNotNull(), n))).alias("avg_income")
+        tenures = households.where(F.col("own_rent").isin(OWNER, RENTER)).groupBy("own_rent").agg(*totals, mean_income)
+        tenures = materialize(tenures)
+        warehouse.report("repair_rate_by_tenure", repairs.tenure_report(tenures))
+        return _digest(tenures, "tenure", "own_rent", "total", F.col("avg_income"))
 
     def features() -> DataFrame:
-        store_matrix(build_matrix(registrants, damage, locations, sample_rows), warehouse)
+        store_matrix(union_all(build_matrix(each.homes) for each in joins), warehouse)
         classes = with_totals(warehouse.read("reports/class_balance"), [], {"rows": "n"})
-        return _digest(classes, "features", "target", "n", ratio(100 * F.col("n"), "rows"))
-
-    return union_all(run_together(warehouse.spark, [by_state, by_damage, by_income, by_tenure, features]))
+        return _digest(classes, "features", "target", "n", ratio(100 * n, "rows"))
 
-
-def analysis_reports_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis stage on the archived tables, and return its digest."""
-    return analysis_stage(read_tables(spark, data_dir, *ANALYSED_TABLES), Warehouse.scratch(spark))
+    return union_all(run_together(warehouse.spark, [features, by_income, by_state, by_tenure]))
 
 
 def _digest(df: DataFrame, report: str, segment: str, rows: str, figure: Column) -> DataFrame:

@@ -26,23 +26,21 @@ def run_stages(
     stages: Sequence[str] = STAGES,
     csv_path: str | None = None,
     cleaning: CleaningSettings = CleaningSettings(),
-    sample_rows: int | None = None,
     training: TrainingSettings = TrainingSettings(),
+    binding: str = "position",
 ) -> None:
     """Run the named stages in their proper order, replacing what earlier runs stored.
 
-    Only loading needs `csv_path`. A later stage whose input is missing fails before it does any work.
+    Only loading uses `csv_path` and `binding`. A later stage whose input is missing fails before it does any work.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}.")
     if "load" in stages and csv_path is None:
         raise ValueError("The load stage needs the path of the CSV exports.")
     work = {
-        "load": lambda: load_stage(csv_path, warehouse),
+        "load": lambda: load_stage(csv_path, warehouse, binding),
         "clean": lambda: clean_stage(warehouse.read(RAW_TABLE), warehouse, cleaning),
-        "analyze": lambda: analysis_stage(
-            {name: warehouse.read(name) for name in ANALYSED_TABLES}, warehouse, sample_rows
-        ),
+        "analyze": lambda: analysis_stage(warehouse.read_alike(ANALYSED_TABLES), warehouse),
         "train": lambda: model_stage(read_exported_matrix(warehouse), warehouse, training),
     }
     for stage in STAGES:

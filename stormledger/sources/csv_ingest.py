@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -9,20 +12,28 @@ from pyspark.sql.types import DataType, StructField, StructType
 from stormledger.functions import csv_fields
 from stormledger.functions.text import matches_whole
 from stormledger.operators.reshape import constant_table, union_all
-from stormledger.operators.sizing import collect_at_most, materialize
-from stormledger.sources.csv_lines import first_lines, read_record_lines, scan_lines
-from stormledger.sources.files import require_path
+from stormledger.operators.sizing import collect_at_most
+from stormledger.sources.csv_headers import MOST_COLUMNS, read_headers
+from stormledger.sources.csv_lines import read_record_lines, scan_lines
+
+# A column takes the type that more than this share of its values fit.
+USUAL_SHARE = Fraction(9, 10)
 
-_MOST_COLUMNS = 20_000
 _EXPORTED_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"
 
 
 def read_tolerant(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read the CSV files under `path`, skipping bad lines and padding short ones with nulls.
 
-    Fields are matched to `schema` by position. Without one, the types are inferred from all values.
+    Fields are matched to `schema` by position. Without one, the types are inferred from all values, and lines that
+    repeat the header are skipped even if they would fit.
     """
-    return accepted_records(read_record_lines(spark, path), schema or infer_schema(spark, path))
+    lines = read_record_lines(spark, path)
+    if schema is None:
+        headers = read_headers(spark, path)
+        schema = as_schema(_profile_files(spark, path, headers))
+        lines = lines.where(F.col("line") != _first_header(headers)[0])
+    return accepted_records(lines, schema)
 
 
 def accepted_records(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
@@ -45,11 +56,11 @@ def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that `profile_types` arrives at."""
-    columns = collect_at_most(profile_types(spark, path), _MOST_COLUMNS, "CSV columns")
+def as_schema(profile: DataFrame) -> StructType:
+    """The schema that `profile_types` or `usual_types` arrives at."""
+    columns = collect_at_most(profile, MOST_COLUMNS, "CSV columns")
     if not columns:
-        raise ValueError(f"{path} holds no CSV header to take the columns from.")
+        raise ValueError("There is no CSV header to take the columns from.")
     in_order = sorted(columns, key=lambda column: column.ordinal)
     return StructType([StructField(c.column_name, DataType.fromDDL(c.column_type)) for c in in_order])
 
@@ -58,22 +69,36 @@ def profile_types(spark: SparkSession, path: str) -> DataFrame:
     """Per header field, count the values that fit each type, and choose the narrowest that all of them fit.
 
     A column without values, or with a leading zero anywhere (a ZIP code, say), stays text. The header is
-    that of the first file by name. Line 1 of every file is counted and then taken off again, which spares
-    numbering all lines.
+    that of the first file by name.
     """
-    line, text = F.col("line"), F.col("text")
-    scanned = scan_lines(spark.read, require_path(spark, path))
-    firsts = materialize(first_lines(scanned))
-    first_header = firsts.agg(F.min_by(line, "file_name").alias("line"))
-    header, names = first_header.select(line, F.coalesce(csv_fields.split_fields(line), F.array())).first()
-
-    weighted = union_all(
-        [scanned.select(line, F.lit(1).alias("weight")), firsts.select(line, F.lit(-1).alias("weight"))]
-    )
+    return _profile_files(spark, path, read_headers(spark, path))
+
+
+def usual_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """As `profile_types`, for each `line` of the named fields, but a few bad values don't make a column text."""
+    return _profile_lines(lines.withColumn("weight", F.lit(1)), names, _usual_type())
+
+
+def _first_header(headers: DataFrame) -> tuple[str | None, list[str]]:
+    header, names = headers.agg(F.min_by("header", "file_name"), F.min_by("names", "file_name")).first()
+    return header, names or []
+
+
+def _profile_files(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
+    """Line 1 of every file is counted and then taken off again, which spares numbering all lines."""
+    header, names = _first_header(headers)
+    every_line = scan_lines(spark.read, path).select("line", F.lit(1).alias("weight"))
+    weighted = union_all([every_line, headers.select(F.col("header").alias("line"), F.lit(-1).alias("weight"))])
+    line = F.col("line")
+    records = weighted.where((line != F.lit(header)) & ~csv_fields.ends_inside_quotes(line))
+    return _profile_lines(records, names, _narrowest_type())
+
+
+def _profile_lines(lines: DataFrame, names: Sequence[str], column_type: Column) -> DataFrame:
+    text = F.col("text")
     fields = F.when(F.size("fields") <= len(names), F.col("fields"))
     kinds = (
-        weighted.where((line != F.lit(header)) & ~csv_fields.ends_inside_quotes(line))
-        .select("weight", csv_fields.split_fields(line).alias("fields"))
+        lines.select("weight", csv_fields.split_fields(F.col("line")).alias("fields"))
         .select("weight", F.posexplode(fields).alias("position", "text"))
         .where(text != "")
         .select("weight", "position", _value_type(text).alias("type"), _has_leading_zero(text).alias("padded"))
@@ -89,10 +114,10 @@ def profile_types(spark: SparkSession, path: str) -> DataFrame:
         *(F.sum(F.when(applies, F.col("weight"))).alias(name) for name, applies in tallies.items())
     )
     return (
-        constant_table(spark, enumerate(names, 1), "ordinal bigint, column_name string")
+        constant_table(lines.sparkSession, enumerate(names, 1), "ordinal bigint, column_name string")
         .join(counts, "ordinal", "left")
         .fillna(0)
-        .select("ordinal", "column_name", _narrowest_type().alias("column_type"), *tallies)
+        .select("ordinal", "column_name", column_type.alias("column_type"), *tallies)
     )
 
 
@@ -119,3 +144,16 @@ def _narrowest_type() -> Column:
         .when(F.col("timestamp_values") == filled, "timestamp")
         .otherwise("string")
     )
+
+
+def _usual_type() -> Column:
+    def usually(values: str) -> Column:
+        return F.col(values) * USUAL_SHARE.denominator > F.col("filled_values") * USUAL_SHARE.numerator
+
+    is_numeric = usually("number_values") & (F.col("leading_zero_values") == 0)
+    return (
+        F.when(is_numeric & (F.col("integer_values") == F.col("number_values")), "bigint")
+        .when(is_numeric, "double")
+        .when(usually("timestamp_values"), "timestamp")
+        .otherwise("string")
+    )

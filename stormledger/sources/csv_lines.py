@@ -1,4 +1,7 @@
-"""CSV files as tables of lines, and back. A record never spans lines, so any file can be read in splits."""
+"""CSV files as tables of lines, and back. A record never spans lines, so any file can be read in splits.
+
+A line ends at a line feed, with or without a carriage return before it. A carriage return alone is ordinary text.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,24 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.numeric import quotient
 from stormledger.operators.joins import join_lookup
+from stormledger.operators.ordering import number_rows
 from stormledger.operators.sizing import materialize
 from stormledger.sources.files import require_path
 
 LINES_PER_FILE = 200_000
 
+_FOLDER = "x%012d"
+
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines after each file's header, as the column `line`, from a single pass.
+    """The non-blank lines after each file's header, as `file_name` and `line`, from a single pass.
 
     Spark's CSV reader knows where a file starts. Given a separator and a quote that no line can hold, it
     drops the header and hands every other line over whole.
     """
-    options = {"header": True, "sep": "\r\n\r", "quote": "\r", "recursiveFileLookup": True}
-    return spark.read.schema("line string").options(**options).csv(require_path(spark, path))
+    options = {"header": True, "lineSep": "\n", "sep": "\r\n\r", "quote": "\n", "recursiveFileLookup": True}
+    lines = spark.read.schema("line string").options(**options).csv(require_path(spark, path))
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), _without_return(F.col("line")))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,11 +40,11 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """Every `line` under `path`, with its `file_name` and the `split_start` of the piece it was read in."""
     return (
         reader.option("recursiveFileLookup", True)
-        .text(path)
+        .text(path, lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
+            _without_return(F.col("value")),
         )
     )
 
@@ -63,14 +70,20 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return join_lookup(placed, shifts, split).select("file_name", line_no.alias("line_no"), "line")
 
 
-def restore_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
+def restore_files(
+    lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE, exports: range | None = None
+) -> str:
     """Write an archive of `file_name`, `line_no` and `line` out as CSV files in a new folder, and return it.
 
-    Each archived file gets a folder of its own; `restored_name` gives its name back. A long one is cut into
-    parts that all start with its header, so that no task has to write a whole file.
+    Each archived file gets a folder of its own, numbered in the order of the names, which `with_archived_names` gives
+    back. A long file is cut into parts that all start with its header, so that no task has to write all of it.
+    `exports` picks files by those numbers, which start at 1.
     """
     part = quotient(F.greatest(F.col("line_no") - 2, F.lit(0)), lines_per_file)
-    placed = lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("export"), part.alias("part"), "*")
+    folders = _export_folders(lines)
+    if exports is not None:
+        folders = folders.where(F.col("export").between(_FOLDER % exports.start, _FOLDER % (exports.stop - 1)))
+    placed = join_lookup(lines, folders, ["file_name"], "inner").withColumn("part", part)
     header_of_file = F.max("line").over(Window.partitionBy("export"))
     headers = (
         placed.groupBy("export", "part")
@@ -83,11 +96,21 @@ def restore_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_F
         .sortWithinPartitions("export", "part", "line_no")
         .select("export", "part", "line")
         .write.partitionBy("export", "part")
-        .text(path)
+        .text(path, lineSep="\r\n")
     )
     return path
 
 
-def restored_name(file_path: Column | str) -> Column:
-    """The archived name of a file that `restore_files` wrote."""
-    return F.unhex(F.regexp_extract(file_path, r"/export=x([0-9A-F]*)/part=", 1)).cast("string")
+def with_archived_names(df: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace each `file_name` that is the path of a file restored from the archive `lines` by its archived name."""
+    by_folder = df.withColumn("export", F.regexp_extract("file_name", r"/export=(x\d+)/part=", 1)).drop("file_name")
+    return join_lookup(by_folder, _export_folders(lines), ["export"]).select(*df.columns)
+
+
+def _export_folders(lines: DataFrame) -> DataFrame:
+    numbered = number_rows(lines.select("file_name").distinct(), [], ["file_name"], "export")
+    return numbered.withColumn("export", F.format_string(_FOLDER, "export"))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line")

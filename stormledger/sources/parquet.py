@@ -14,17 +14,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stormledger.operators.joins import join_lookup
+from stormledger.operators.reshape import union_all
+from stormledger.operators.sizing import Measured
 from stormledger.sources.files import Folder
 
 _LAYOUT_MARKER = "_BUCKETS-"
+_PARTS = ("bucketed", "apart")
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Tables with the same layout hold each key in the same one of `count` buckets."""
+    """Tables with the same layout hold each key in the same one of `count` buckets.
+
+    The keys in the table `apart` would overfill a bucket. Their rows are stored beside the buckets.
+    """
 
     key: str
     count: int
+    apart: Measured | None = None
 
 
 def write_parquet(df: DataFrame, path: str, buckets: Buckets | None = None) -> None:
@@ -32,6 +40,11 @@ def write_parquet(df: DataFrame, path: str, buckets: Buckets | None = None) -> N
     if buckets is None:
         df.write.parquet(path)
         return
+    if buckets.apart and buckets.apart.rows:
+        ordinary, hot = (join_lookup(df, buckets.apart, [buckets.key], how) for how in ("left_anti", "left_semi"))
+        write_parquet(ordinary, f"{path}/{_PARTS[0]}", Buckets(buckets.key, buckets.count))
+        write_parquet(hot, f"{path}/{_PARTS[1]}")
+        return
     writer = df.repartition(buckets.count, buckets.key).write.bucketBy(buckets.count, buckets.key)
     with _catalog_entry(df.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=Folder(df.sparkSession, path).uri)
@@ -40,6 +53,17 @@ def write_parquet(df: DataFrame, path: str, buckets: Buckets | None = None) -> N
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Open a folder that `write_parquet` wrote. A known `schema` saves a look into the files."""
+    return union_all(read_parts(spark, path, schema))
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType | None = None) -> list[DataFrame]:
+    """As `read_parquet`, but keys that were stored apart come second, so that the first table keeps its buckets."""
+    is_parted = (Folder(spark, path) / _PARTS[1]).exists()
+    paths = [f"{path}/{part}" for part in _PARTS] if is_parted else [path]
+    return [_read_part(spark, each, schema) for each in paths]
+
+
+def _read_part(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     folder = Folder(spark, path)
     plain = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     markers = folder.names(f"{_LAYOUT_MARKER}*")

@@ -3,7 +3,7 @@
 A result is written to a new folder, `<root>/<name>/v<number>-<run id>`, and marked when it is complete.
 Readers take the newest marked version. So a table can be rebuilt from itself, and a job that dies leaves
 the previous version in force. A run removes the versions that it wrote and then replaced. Those of earlier
-runs are never touched; `superseded` lists them for a retention policy.
+runs are never touched; `superseded` lists them for a retention policy. CSV exports have fixed paths instead.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.session import new_scratch_folder
-from stormledger.sources.csv_export import write_csv
 from stormledger.sources.files import Folder, OwnFolder
-from stormledger.sources.parquet import Buckets, read_parquet, write_parquet
+from stormledger.sources.parquet import Buckets, read_parquet, read_parts, write_parquet
+from stormledger.sources.releases import Export, Release, export_path
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +28,6 @@ _VERSION = re.compile(rf"v(?P<number>\d{{8}})-(?P<run_id>{_RUN_ID})")
 _LOGGED_LINES = 60
 
 
-@dataclass(frozen=True)
-class Export:
-    """Where a CSV export lies and how large it is."""
-
-    path: str
-    size_mib: float
-
-
 class Warehouse:
     """One run's access to the results under `root`. One run at a time may write to a name.
 
@@ -60,17 +51,28 @@ class Warehouse:
         """Whether a complete version of `name` exists."""
         return self._current(name) is not None
 
-    def path(self, name: str) -> str:
-        """The folder with the current version of `name`."""
+    def find(self, name: str) -> str | None:
+        """The folder with the current version of `name`, if there is one."""
         version = self._current(name)
-        if version is None:
+        return version and f"{self.root.path}/{name}/{version.string}"
+
+    def path(self, name: str) -> str:
+        """As `find`, but there has to be one."""
+        if (path := self.find(name)) is None:
             raise FileNotFoundError(f"{self.root.path} holds no {name}; run the job that writes it first.")
-        return f"{self.root.path}/{name}/{version.string}"
+        return path
 
     def read(self, name: str) -> DataFrame:
         """The current version of the table `name`."""
         return read_parquet(self.spark, self.path(name))
 
+    def read_alike(self, names: Sequence[str]) -> list[dict[str, DataFrame]]:
+        """Related tables by name, in parts that share no key. There are two if one run stored hot keys apart in all."""
+        parts = [read_parts(self.spark, self.path(name)) for name in names]
+        if len({self._current(name)["run_id"] for name in names}) > 1 or len(set(map(len, parts))) > 1:
+            return [{name: self.read(name) for name in names}]
+        return [dict(zip(names, part)) for part in zip(*parts)]
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, make that the current version of `name`, and return its path."""
         number = max((int(version["number"]) for version in self._versions(name)), default=0) + 1
@@ -103,11 +105,14 @@ class Warehouse:
         return stored
 
     def export_csv(self, name: str, df: DataFrame) -> Export:
-        """Write `df` as the CSV folder `exports/<name>` and report its size."""
-        path = self.publish(f"exports/{name}", lambda folder: write_csv(df, folder))
-        export = Export(path, Folder(self.spark, path).data_bytes() / 2**20)
-        log.info("exported %s to %s (%.1f MiB)", name, path, export.size_mib)
-        return export
+        """Publish `df` as the CSV folder at `exported(name)`, in place of any earlier one, and report its size."""
+        release = Release(self.root)
+        release.stage(name, df)
+        return release.publish()[name]
+
+    def exported(self, name: str) -> str:
+        """The path of the CSV export of `name`, which is the same in every run."""
+        return (self.root / export_path(name)).path
 
     def superseded(self, name: str) -> list[str]:
         """The folders of `name` that are older than its current version and that no new reader will use."""

@@ -8,13 +8,13 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql.types import StructType
 
-from stormledger.plans.ingest.load import csv_scan_infer
+from stormledger.plans.ingest.load import csv_scan_infer, load_stage
 from stormledger.sources import csv_lines
 from stormledger.sources.csv_export import read_csv, write_csv
 from stormledger.sources.csv_ingest import accepted_records, read_tolerant, rejected_lines
 from tests.compare import assert_rows
 from tests.conftest import configured
-from tests.invented import archived_lines, csv_line
+from tests.invented import archived_lines, csv_line, export_lines
 
 SCHEMA = StructType().add("n", "long").add("amount", "double").add("zip", "string").add("at", "timestamp")
 
@@ -113,12 +113,59 @@ def test_lines_are_numbered_across_splits_even_if_the_split_size_changes(spark,
 
 
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, table, tmp_path):
-    lines = [("odd/name=é.csv", number, "head" if number == 1 else str(number)) for number in range(1, 27)]
+    name = f"odd/name=é{'g' * 200}.csv"
+    lines = [(name, number, "head" if number == 1 else str(number)) for number in range(1, 27)]
     archive = table("file_name string, line_no long, line string", *lines)
     folder = csv_lines.restore_files(archive, str(tmp_path / "out"), 10)
     headers = csv_lines.scan_lines(spark.read, folder).where("line = 'head'")
-    assert_rows(headers.select(csv_lines.restored_name("file_name")), [("odd/name=é.csv",)] * 3)
-    assert_rows(csv_lines.read_record_lines(spark, folder), [(line,) for _, _, line in lines[1:]])
+    assert_rows(csv_lines.with_archived_names(headers, archive).select("file_name"), [(name,)] * 3)
+    assert_rows(csv_lines.read_record_lines(spark, folder).select("line"), [(line,) for _, _, line in lines[1:]])
+
+
+def test_a_carriage_return_ends_no_line_for_the_load_or_the_quarantine(spark, table, tmp_path):
+    lines = list(enumerate(["header", '1,1,"A\rB"', "2,2,C\r3", "4\r5,5", "6,6,z\r", "7\r", "", "\r"], 1))
+    archive = table("line_no long, line string, file_name string", *((*line, "a.csv") for line in lines))
+    folder = csv_lines.restore_files(archive, str(tmp_path / "out"))
+    assert_rows(csv_lines.read_numbered_lines(spark, folder).drop("file_name"), lines)
+    assert_rows(read_tolerant(spark, folder, SCHEMA).select("n", "zip"), [(1, "A\rB"), (2, "C\r3"), (6, "z\r")])
+    assert_rows(rejected_lines(archive.where("line_no > 1"), SCHEMA).select("line_no"), [(4,), (6,), (7,), (8,)])
+
+
+def test_a_repeated_header_is_no_record_even_if_all_columns_are_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("zip,income\n00901,5\nzip,income\n00902,oops\n")
+    assert_rows(read_tolerant(spark, str(tmp_path)), [("00901", "5"), ("00902", "oops")])
+
+
+@pytest.mark.parametrize("binding", ["position", "name"])
+def test_a_header_that_does_not_fit_is_reported_and_can_bind_the_fields(warehouse, tmp_path_factory, caplog, binding):
+    inbox, header = tmp_path_factory.mktemp("inbox"), 'gross_income,"id",id,colour'
+    (inbox / "a.csv").write_text("\n".join([header, '5,"a,""1""",x,red', "6", "", header, "7,b,,,", '8,"cut', "$9,c"]))
+    (inbox / "b.csv").write_text("\n".join(export_lines([{"id": "d", "gross_income": 1}])))
+    raw = load_stage(str(inbox), warehouse, binding)
+
+    (fault,) = warehouse.read("reports/header_faults").collect()
+    assert (len(fault.missing), *fault[2:]) == (40, ["colour"], ["id"], ["gross_income", "id"])
+    assert "a.csv doesn't fit" in caplog.text and "b.csv" not in caplog.text
+    if binding == "name":
+        assert_rows(raw.select("id", "gross_income"), [('a,"1"', 5), (None, 6), ("d", 1)])
+        assert_rows(warehouse.read("reports/raw_lines"), [(2, 3, 5)])
+
+
+def test_an_undeclared_load_keeps_new_columns_and_skips_rare_misfits(warehouse, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    (inbox / "a.csv").write_text("\n".join(["n,zip", *["1,00901"] * 10, "oops,1", "n,zip"]))
+    (inbox / "b.csv").write_text("amount,n,note\n2.5,2,1\n3,3,x\n")
+    raw = load_stage(str(inbox), warehouse, "infer")
+    assert raw.dtypes == [("n", "bigint"), ("zip", "string"), ("amount", "double"), ("note", "string")]
+    assert_rows(raw, [(1, "00901", None, None)] * 10 + [(2, None, 2.5, "1"), (3, None, 3.0, "x")])
+    assert_rows(warehouse.read("reports/raw_lines"), [(2, 12, 2)])
+
+
+def test_a_load_without_any_record_warns(warehouse, tmp_path_factory, caplog):
+    inbox = tmp_path_factory.mktemp("inbox")
+    (inbox / "a.csv").write_text("\n".join(f"{line},extra" for line in export_lines([{"id": "a"}])))
+    assert load_stage(str(inbox), warehouse).isEmpty()
+    assert "no line under" in caplog.text
 
 
 def test_exports_read_back_intact_here_and_in_other_tools(spark, table, tmp_path):

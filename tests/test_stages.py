@@ -1,14 +1,17 @@
 """The four stages together, through the library and through the command line."""
 
-import logging
+import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from stormledger import catalog
 from stormledger.cli import STREAMS, main
 from stormledger.plans.cleaning.stage import BASE_TABLE, MEDIANS_TABLE, CleaningSettings, clean_stage
+from stormledger.plans.features.matrix import join_homes
 from stormledger.plans.reports.repairs import state_totals
+from stormledger.plans.reports.stage import ANALYSED_TABLES, analysis_stage
 from stormledger.plans.stages import run_all_stages, run_stages
 from stormledger.plans.tables import ENTITY_COLUMNS, LABEL, read_table
 from stormledger.sources.warehouse import Warehouse
@@ -46,7 +49,7 @@ def exports_dir(tmp_path_factory):
 def finished(spark, exports_dir, tmp_path_factory):
     """A warehouse that the command line has taken through all stages."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("finished")))
-    options = "--buckets 3 --median-rank-error 0.01 --sample-rows 800 --loss-row-cap 200 --trees 4".split()
+    options = "--buckets 3 --median-rank-error 0.01 --trees 4".split()
     command(warehouse, "run", "--input", exports_dir, *options)
     return warehouse
 
@@ -66,7 +69,7 @@ def test_all_stages_account_for_every_row_and_learn(spark, folder_of):
 
 
 @pytest.mark.parametrize(
-    "stage, missing", [("clean", "registrations"), ("analyze", "registrants"), ("train", "exports/ml_features")]
+    "stage, missing", [("clean", "registrations"), ("analyze", "registrants"), ("train", "ml_features.csv")]
 )
 def test_a_stage_names_the_input_that_it_lacks(warehouse, stage, missing):
     with pytest.raises(FileNotFoundError, match=missing):
@@ -88,19 +91,24 @@ def test_cleaning_resumes_wherever_it_stopped(spark, warehouse, folder_of, tmp_p
     assert warehouse.path(BASE_TABLE) == completed
 
 
-def test_a_hot_id_is_not_put_in_one_bucket(spark, warehouse, folder_of, as_if_huge, caplog):
-    raw = read_table(spark, folder_of(registrations=[INSPECTED[0]] * 30), "registrations")
-    with caplog.at_level(logging.WARNING):
-        assert clean_stage(raw, warehouse, CleaningSettings(buckets=2))["locations"].count() == 30
-    assert "not bucketed" in caplog.text
+def test_a_hot_id_is_stored_apart_and_the_others_keep_their_buckets(spark, warehouse, folder_of, as_if_huge):
+    raw = read_table(spark, folder_of(registrations=[INSPECTED[0]] * 30 + INSPECTED[1:41]), "registrations")
+    assert clean_stage(raw, warehouse, CleaningSettings(buckets=2))["locations"].count() == 70
+    ordinary, apart = parts = warehouse.read_alike(ANALYSED_TABLES)
+    assert apart["locations"].count() == 30
+    assert "Exchange" not in physical_plan(join_homes(**ordinary))
+    sizes = analysis_stage(parts, warehouse).where("report IN ('tenure', 'features')").groupBy("report").sum("n")
+    assert_rows(sizes, [("tenure", 30**2 + 40), ("features", 30**3 + 40)])
 
 
 def test_a_run_stores_its_tables_exports_and_reports(finished):
     assert_rows(finished.read("reports/raw_shape"), [(len(HOMES), 42)])
     assert_rows(finished.read("reports/cleaning"), [(len(INSPECTED), len(HOMES) - len(INSPECTED))])
     assert_rows(finished.read("reports/validation").select("passed"), [(True,)] * 11)
-    assert finished.read("reports/model_scores").first()[:4] == (800, 160, 200, 40)
-    assert all(finished.has(f"exports/{name}") for name in (*ENTITY_COLUMNS, "ml_features"))
+    homes, losses = len(INSPECTED), sum(bool(home["rpfvl"]) for home in INSPECTED)
+    scores = finished.read("reports/model_scores").first()
+    assert scores[:4] == (homes, math.ceil(homes / 5), losses, math.ceil(losses / 5))
+    assert all(Path(finished.exported(name)).exists() for name in (*ENTITY_COLUMNS, "ml_features"))
     lines = {
         "raw_columns": 42,
         "raw_preview": 42,
@@ -113,7 +121,8 @@ def test_a_run_stores_its_tables_exports_and_reports(finished):
         "classification_report": 5,
         "confusion_matrix": 4,
         "feature_importance": 15,
-        "predicted_vs_actual": 40,
+        "predicted_vs_actual": math.ceil(losses / 5),
+        "header_faults": 0,
     }
     assert {name: finished.read(f"reports/{name}").count() for name in lines} == lines
 

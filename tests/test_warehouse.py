@@ -4,9 +4,11 @@ from unittest.mock import Mock
 import pytest
 
 from stormledger.operators.joins import join_on_key
+from stormledger.plans.ingest.publishing import PUBLISHED_TABLES, publish_exports
 from stormledger.session import CHECKPOINT_DIR, build_session, run_together, shared_folder
 from stormledger.sources.files import Folder
 from stormledger.sources.parquet import Buckets
+from stormledger.sources.releases import RETIRED, Release
 from stormledger.sources.warehouse import Warehouse
 from tests.compare import assert_rows, physical_plan
 from tests.conftest import configured
@@ -23,12 +25,42 @@ def test_a_table_can_be_rebuilt_from_itself(warehouse, table):
     assert versions(warehouse, "homes") == [warehouse.path("homes")]
 
 
-def test_exporting_twice_leaves_one_copy(warehouse, table):
-    homes = table("id long", (1,), (2,)).coalesce(1)
-    warehouse.export_csv("homes", homes)
-    export = warehouse.export_csv("homes", homes)
-    assert versions(warehouse, "exports/homes") == [export.path]
-    assert export.size_mib * 2**20 == len("id\n1\n2\n")
+def test_each_run_replaces_the_export_at_the_same_path_and_spares_other_files(spark, warehouse, table):
+    export = warehouse.export_csv("homes", table("id long", (1,), (2,)).coalesce(1))
+    assert export.path == f"{warehouse.root.path}/data/homes.csv" and export.size_mib * 2**20 == len("id\n1\n2\n")
+    notes = [Path(warehouse.root.path, name) for name in ("data/homes.csv/_notes", "data/notes", "staging/notes")]
+    for note in notes:
+        note.write_text("kept")
+
+    Release(warehouse.root).stage("homes", table("id long", (3,)))
+    assert_rows(spark.read.csv(export.path, header=True), [("1",), ("2",)])
+    assert Warehouse(spark, warehouse.root.path).export_csv("homes", table("id long", (4,))).path == export.path
+    assert_rows(spark.read.csv(export.path, header=True), [("4",)])
+    assert versions(warehouse, "staging") == [str(notes[2])] and len(versions(warehouse, RETIRED)) == 2
+    assert all(note.read_text() == "kept" for note in notes)
+
+
+def test_a_file_that_no_run_wrote_is_not_replaced_by_an_export(warehouse, table):
+    foreign = Path(warehouse.exported("homes"))
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("kept")
+    with pytest.raises(FileExistsError):
+        warehouse.export_csv("homes", table("id long", (1,)))
+    assert foreign.read_text() == "kept"
+
+
+def test_a_stopped_release_leaves_the_earlier_one_in_force(spark, folder_of):
+    places = [{"id": "a", "damaged_city": 'é,"\n'}] * 3 + [{"id": "", "census_year": 2020}]
+    audit = publish_exports(spark, folder_of(**dict.fromkeys(PUBLISHED_TABLES, []) | {"locations": places}))
+    runs = {"first": (4, 21, 15), "stopped": (4, 21, 15), "second": (2, 11, 5)}
+    assert_rows(
+        audit,
+        [
+            (run, name, f"data/{name}.csv", *(figures if name == "locations" else (0, 0, 0)))
+            for run, figures in runs.items()
+            for name in PUBLISHED_TABLES
+        ],
+    )
 
 
 def test_a_write_that_dies_leaves_the_previous_version_in_force(warehouse, table):
