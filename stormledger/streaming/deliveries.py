@@ -1,23 +1,33 @@
-"""Feeds deliver some messages more than once. Jobs must count each of them once."""
+"""Taking in a feed: in batches of bounded size, and counting a message once however often it is delivered."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+BATCH_BYTES = 64 * 2**30
 
-def drop_redeliveries(messages: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
-    """Keep one message for each value of the non-null `keys`, however late its copies come.
 
-    On a stream, Spark shuffles every copy to the task that holds the key's state. So copies are first thinned
-    out where they are read, and a storm of redeliveries never meets in one task.
-    """
-    columns = list(keys)
+def in_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that works a backlog of files off about `batch_bytes` at a time."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def batch_stamp() -> Column:
+    """A number that is the same for all rows of a stream's batch, also when that batch is replayed."""
+    return F.unix_micros(F.current_timestamp())
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(columns).to_pandas().duplicated().to_numpy())
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(columns)
+def first_deliveries(messages: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
+    """One message for each value of the non-null `keys`, in the batch that first brings it. Needs the update mode.
+
+    This is an aggregation, because Spark combines those before the shuffle, whereas `dropDuplicates` would send
+    a whole storm of copies to one task.
+    """
+    message = F.first(F.struct(*(column for column in messages.columns if column not in keys))).alias("_message")
+    sightings = messages.withColumn("_stamp", batch_stamp()).groupBy(*keys)
+    seen = sightings.agg(message, (F.min("_stamp") == F.max("_stamp")).alias("_is_new"))
+    return seen.where("_is_new").select(*keys, "_message.*").select(*messages.columns)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from stormledger.operators.reshape import union_all
 from stormledger.plans.tables import RAW_COLUMNS, SCHEMAS, read_table, schema_of
 from stormledger.sources.csv_ingest import accepted_records
-from stormledger.sources.csv_lines import number_lines, restored_name, scan_lines
+from stormledger.sources.csv_lines import number_lines, scan_lines, with_archived_names
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.deliveries import BATCH_BYTES, in_batches
 from stormledger.streaming.replay import replay_files
 from stormledger.streaming.sinks import BatchLog, for_each_batch
 
@@ -27,7 +28,7 @@ def ingest_ledger(warehouse: Warehouse) -> BatchLog:
     return BatchLog(warehouse, "ingest_ledger", schema_of(("file_name", *_TALLIES)))
 
 
-def ingest_exports(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_exports(inbox: str, warehouse: Warehouse, batch_bytes: int = BATCH_BYTES) -> DataStreamWriter:
     """Load each file that appears under `inbox` exactly once, as tolerantly as the load stage does."""
 
     def load(scanned: DataFrame, batch_id: int) -> None:
@@ -49,12 +50,14 @@ def ingest_exports(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
         )
         ingest_ledger(warehouse).add(ledger.coalesce(1), batch_id)
 
-    return for_each_batch(scan_lines(warehouse.spark.readStream, inbox), warehouse, "ingest_exports", load, "append")
+    arriving = scan_lines(in_batches(warehouse.spark, batch_bytes), inbox)
+    return for_each_batch(arriving, warehouse, "ingest_exports", load, "append")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived exports through `ingest_exports`, and return the ledger by archived file name."""
     warehouse = Warehouse.scratch(spark)
-    replay_files(ingest_exports, read_table(spark, data_dir, "registration_lines"), warehouse)
-    by_export = ingest_ledger(warehouse).read().groupBy(restored_name("file_name").alias("file_name"))
+    lines = read_table(spark, data_dir, "registration_lines")
+    replay_files(ingest_exports, lines, warehouse)
+    by_export = with_archived_names(ingest_ledger(warehouse).read(), lines).groupBy("file_name")
     return by_export.agg(*(F.sum(tally).alias(tally) for tally in _TALLIES))

@@ -7,67 +7,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stormledger.operators.clean import Requirements, fill_zeros, first_fault, keep_eligible
-from stormledger.operators.ordering import latest_per_key
-from stormledger.operators.reshape import union_all
-from stormledger.operators.sizing import materialize
+from stormledger.operators.joins import join_lookup
+from stormledger.operators.sizing import measure
 from stormledger.plans.cleaning.rules import MEASURED_FINDINGS, requirements
 from stormledger.plans.reports.repairs import with_repair_rate
 from stormledger.plans.tables import LABEL, SCHEMAS, STATE, read_table, schema_of
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.deliveries import drop_redeliveries
+from stormledger.streaming.deliveries import batch_stamp, first_deliveries
 from stormledger.streaming.replay import replay
-from stormledger.streaming.sinks import KeyedTable, append_to, for_each_batch, read_appended
+from stormledger.streaming.sinks import FOLD_EVERY, BatchLog, RunningTotals, for_each_batch
+
+REPAIR_RATES = "repair_rates"
 
 _REPORTS = "inspection_reports"
-_VERDICT_COLUMNS = ("id", "inspected_at", "event_id", "state", LABEL)
+_VERDICT_COLUMNS = ("id", "state", LABEL, "stamp", "previous_stamp")
 
 
 def clean_inspections(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each report, with 0 for absent amounts, to the clean table or to the quarantine.
 
-    The two are partitions of one sink, so a batch reaches both or neither.
+    The two are one log, so a batch reaches both or neither.
     """
-    judged = fill_zeros(drop_redeliveries(reports), MEASURED_FINDINGS).withColumn("reason", first_fault(_usable()))
-    status = F.when(F.isnull("reason"), "clean").otherwise("quarantined")
-    return append_to(judged.withColumn("status", status), warehouse, _REPORTS).partitionBy("status")
+    judged = fill_zeros(first_deliveries(reports), MEASURED_FINDINGS).withColumn("reason", first_fault(_usable()))
+    return for_each_batch(judged, warehouse, _REPORTS, _report_log(warehouse).add, "update")
 
 
 def clean_reports(warehouse: Warehouse) -> DataFrame:
     """The usable reports that `clean_inspections` has stored."""
-    return _stored_reports(warehouse, "clean").drop("reason")
+    return _report_log(warehouse).read().where(F.isnull("reason")).drop("reason")
 
 
 def quarantined_reports(warehouse: Warehouse) -> DataFrame:
     """The reports that lack a verdict, an id or a state, each with that `reason`."""
-    return _stored_reports(warehouse, "quarantined")
+    return _report_log(warehouse).read().where(F.isnotnull("reason"))
 
 
 def track_repair_rates(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each state's repair rate current, counting every household by its latest usable visit.
 
-    A batch takes the earlier verdicts of its own households off the totals and puts their new ones on. Both
-    are worked out from the tables as they were before the batch, so a replay comes to the same figures.
+    The state store holds each household's latest visit and the stamps of the batches that mentioned it. A batch puts
+    its households' verdicts on the totals. For those seen before, it takes off what their previous batch put on, which
+    is all that it reads of the history. A replay comes to the same figures.
     """
-    verdicts = KeyedTable(warehouse, "latest_verdicts", schema_of(_VERDICT_COLUMNS), "id")
-    rates = _rates(warehouse)
+    verdicts = BatchLog(warehouse, "counted_verdicts", schema_of(_VERDICT_COLUMNS), FOLD_EVERY)
+    totals = RunningTotals(warehouse, "repair_totals", ("state",))
 
     def counted(households: DataFrame, sign: int) -> DataFrame:
-        return households.select("state", F.lit(sign).alias("total"), (sign * F.col(LABEL)).alias("repairs_needed"))
-
-    def update(visits: DataFrame, batch_id: int) -> None:
-        earlier = materialize(verdicts.look_up(visits.select("id").distinct(), before=batch_id))
-        newest = latest_per_key(earlier.unionByName(visits), ["id"], ["inspected_at", "event_id"])
-        moves = [rates.read(before=batch_id), counted(earlier, -1), counted(verdicts.add(newest, batch_id), 1)]
-        sums = [F.sum(column).alias(column) for column in ("total", "repairs_needed")]
-        rates.add(with_repair_rate(union_all(moves).groupBy("state").agg(*sums)), batch_id)
-
-    visits = keep_eligible(reports, _usable()).withColumnRenamed(STATE, "state").select(*_VERDICT_COLUMNS)
-    return for_each_batch(visits, warehouse, "repair_rates", update, "append")
+        homes = F.lit(sign).cast("long")
+        return households.select("state", homes.alias("total"), (homes * F.col(LABEL)).alias("repairs_needed"))
+
+    def update(households: DataFrame, batch_id: int) -> None:
+        new = verdicts.add(households, batch_id)
+        moves = counted(new, 1)
+        seen_before = measure(new.select("id", F.col("previous_stamp").alias("stamp")).dropna())
+        if seen_before.rows:
+            since, until = seen_before.table.agg(F.min("stamp"), F.max("stamp")).first()
+            in_reach = verdicts.read(before=batch_id).where(F.col("stamp").between(since, until))
+            moves = moves.union(counted(join_lookup(in_reach, seen_before, ["id", "stamp"], "left_semi"), -1))
+        warehouse.replace(REPAIR_RATES, with_repair_rate(totals.add(moves, batch_id).where(F.col("total") > 0)))
+
+    visits = keep_eligible(reports, _usable()).withColumns({"state": F.col(STATE), "stamp": batch_stamp()})
+    households = visits.groupBy("id").agg(
+        F.max(F.struct("inspected_at", "event_id", "state", LABEL)).alias("latest"),
+        F.array_max(F.array_remove(F.collect_set("stamp"), batch_stamp())).alias("previous_stamp"),
+    )
+    changes = households.select("id", "latest.*", batch_stamp().alias("stamp"), "previous_stamp")
+    return for_each_batch(changes, warehouse, REPAIR_RATES, update, "update")
 
 
 def current_repair_rates(warehouse: Warehouse) -> DataFrame:
     """The rates that `track_repair_rates` has stored, for the states that still have a household."""
-    return _rates(warehouse).read().where(F.col("total") > 0)
+    return warehouse.read(REPAIR_RATES)
 
 
 def stream_clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +98,5 @@ def _usable() -> Requirements:
     return {fault: met for fault, met in requirements().items() if fault in ("no_label", "no_id", "no_state")}
 
 
-def _stored_reports(warehouse: Warehouse, status: str) -> DataFrame:
-    schema = schema_of(SCHEMAS["inspection_events"].names).add("reason", "string").add("status", "string")
-    return read_appended(warehouse, _REPORTS, schema).where(F.col("status") == status).drop("status")
-
-
-def _rates(warehouse: Warehouse) -> KeyedTable:
-    schema = schema_of(("state", "total", "repairs_needed")).add("repair_rate_pct", "double").add("is_high", "boolean")
-    return KeyedTable(warehouse, "repair_rates", schema, "state")
+def _report_log(warehouse: Warehouse) -> BatchLog:
+    return BatchLog(warehouse, _REPORTS, schema_of(SCHEMAS["inspection_events"].names).add("reason", "string"))

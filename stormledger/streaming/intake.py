@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stormledger.functions.dates import MICROS_PER_DAY, micros_between, utc_date
+from stormledger.functions.numeric import flag
 from stormledger.operators.ordering import latest_per_key
 from stormledger.plans.tables import HOUSEHOLD, INCOME, PLACE, STATE, read_table, schema_of
 from stormledger.plans.training.stage import TrainingSettings
 from stormledger.plans.triage.scoring import ApplicationScorer, train_scorer
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.deliveries import drop_redeliveries
+from stormledger.streaming.deliveries import first_deliveries
 from stormledger.streaming.replay import replay
-from stormledger.streaming.sinks import KeyedTable, append_to, for_each_batch, read_appended
+from stormledger.streaming.sinks import FOLD_EVERY, BatchLog, RunningTotals, for_each_batch
 
 DAILY_INTAKE = "daily_intake"
 INTAKE_SCORES = "intake_scores"
@@ -27,35 +28,33 @@ _SCORE_COLUMNS = ("event_id", "id", "state", "repair_probability", "predicted_re
 def count_daily_intake(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the messages per state and UTC day of submission, and how many lack an income or came a day late."""
     is_late = micros_between("submitted_at", "received_at") > MICROS_PER_DAY
-    dated = messages.where(F.isnotnull("submitted_at")).select("event_id", "submitted_at", "received_at", STATE, INCOME)
-    counts = (
-        drop_redeliveries(dated)
-        .groupBy(utc_date("submitted_at").alias("submitted_date"), F.col(STATE).alias("state"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.isnull(INCOME)).alias("income_missing"),
-            F.count_if(is_late).alias("late_messages"),
-        )
+    tallies = messages.where(F.isnotnull("submitted_at")).select(
+        "event_id",
+        utc_date("submitted_at").alias("submitted_date"),
+        F.col(STATE).alias("state"),
+        F.lit(1).cast("long").alias("messages"),
+        flag(F.isnull(INCOME)).alias("income_missing"),
+        flag(is_late).alias("late_messages"),
     )
+    totals = RunningTotals(warehouse, "daily_intake_totals", ("submitted_date", "state"))
 
-    def store(current: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(DAILY_INTAKE, current)
+    def count(new: DataFrame, batch_id: int) -> None:
+        warehouse.replace(DAILY_INTAKE, totals.add(new.drop("event_id"), batch_id))
 
-    return for_each_batch(counts, warehouse, DAILY_INTAKE, store, "complete")
+    return for_each_batch(first_deliveries(tallies), warehouse, DAILY_INTAKE, count, "update")
 
 
-def current_applications(warehouse: Warehouse) -> KeyedTable:
+def current_applications(warehouse: Warehouse) -> BatchLog:
     """Each household's newest application, with how many versions it sent and when it first applied."""
     columns = ("id", "event_id", "submitted_at", "first_submitted_at", "versions", *PLACE, *HOUSEHOLD)
-    return KeyedTable(warehouse, "current_applications", schema_of(columns), "id")
+    return BatchLog(warehouse, "current_applications", schema_of(columns), FOLD_EVERY, _one_row_per_household)
 
 
 def track_applications(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `current_applications` up to date. An older message that arrives later never replaces a newer one."""
-    distinct = drop_redeliveries(messages.where(F.isnotnull("id")).drop("received_at"))
-    history = {"first_submitted_at": F.min("submitted_at"), "versions": F.count("*")}
-    current = latest_per_key(distinct, ["id"], ["submitted_at", "event_id"], history)
-    return for_each_batch(current, warehouse, "current_applications", current_applications(warehouse).add, "update")
+    new = first_deliveries(messages.where(F.isnotnull("id")).drop("received_at"))
+    versions = new.withColumns({"first_submitted_at": F.col("submitted_at"), "versions": F.lit(1).cast("long")})
+    return for_each_batch(versions, warehouse, "current_applications", current_applications(warehouse).add, "update")
 
 
 def score_applications(
@@ -63,13 +62,13 @@ def score_applications(
 ) -> DataStreamWriter:
     """Append each message's repair score, from the given scorer or else the one published in the warehouse."""
     scorer = scorer or ApplicationScorer.load(warehouse)
-    distinct = drop_redeliveries(messages.select("event_id", "id", STATE, *HOUSEHOLD))
-    return append_to(scorer.score(distinct).select(*_SCORE_COLUMNS), warehouse, INTAKE_SCORES)
+    scored = scorer.score(first_deliveries(messages.select("event_id", "id", STATE, *HOUSEHOLD)))
+    return for_each_batch(scored, warehouse, INTAKE_SCORES, _score_log(warehouse).add, "update")
 
 
 def stored_scores(warehouse: Warehouse) -> DataFrame:
     """The scores that `score_applications` has appended."""
-    return read_appended(warehouse, INTAKE_SCORES, schema_of(_SCORE_COLUMNS))
+    return _score_log(warehouse).read()
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +94,13 @@ def stream_score_intake(
     job = partial(score_applications, scorer=ApplicationScorer.load(warehouse))
     replay(job, [read_table(spark, data_dir, "intake_events")], "received_at", warehouse)
     return stored_scores(warehouse)
+
+
+def _one_row_per_household(versions: DataFrame) -> DataFrame:
+    history = {"_first": F.min("first_submitted_at"), "_versions": F.sum("versions")}
+    latest = latest_per_key(versions, ["id"], ["submitted_at", "event_id"], history)
+    return latest.withColumns({"first_submitted_at": F.col("_first"), "versions": F.col("_versions")}).drop(*history)
+
+
+def _score_log(warehouse: Warehouse) -> BatchLog:
+    return BatchLog(warehouse, INTAKE_SCORES, schema_of(_SCORE_COLUMNS))

@@ -17,9 +17,9 @@ from stormledger.operators.reshape import union_all
 from stormledger.operators.sizing import materialize
 from stormledger.plans.tables import LABEL, read_tables, schema_of
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.deliveries import drop_redeliveries
+from stormledger.streaming.deliveries import first_deliveries
 from stormledger.streaming.replay import replay
-from stormledger.streaming.sinks import BatchLog, for_each_batch
+from stormledger.streaming.sinks import FOLD_EVERY, BatchLog, for_each_batch
 
 MATCH_DAYS = 30
 
@@ -44,8 +44,8 @@ def match_visits(applications: DataFrame, visits: DataFrame, warehouse: Warehous
         return feed.dropna(subset=["id", time]).select(*columns)
 
     feeds = [as_messages(applications, "submitted_at", False), as_messages(visits, "inspected_at", True, LABEL)]
-    distinct = drop_redeliveries(union_all(feeds), ["is_visit", "event_id"])
-    return for_each_batch(distinct, warehouse, "visit_matches", match, "append")
+    distinct = first_deliveries(union_all(feeds), ["is_visit", "event_id"])
+    return for_each_batch(distinct, warehouse, "visit_matches", match, "update")
 
 
 def current_matches(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +96,7 @@ def _applications(messages: DataFrame, *more: Column) -> DataFrame:
 
 def _message_log(warehouse: Warehouse) -> BatchLog:
     schema = schema_of(("event_id", "id", "micros", LABEL)).add("is_visit", "boolean")
-    return BatchLog(warehouse, "match_messages", schema)
+    return BatchLog(warehouse, "match_messages", schema, FOLD_EVERY)
 
 
 def _pair_log(warehouse: Warehouse) -> BatchLog:

@@ -29,7 +29,7 @@ def replay(
     """Run `job(*streams, warehouse)` over the feeds, in the order of their non-null time or number `arrival`."""
     spark = warehouse.spark
     inboxes = [new_scratch_folder(spark) for _ in feeds]
-    for is_due in _periods(feeds, arrival):
+    for is_due in delivery_periods(feeds, arrival):
         for feed, inbox in zip(feeds, inboxes):
             feed.where(is_due).write.mode("append").parquet(inbox)
         streams = [spark.readStream.schema(feed.schema).parquet(inbox) for feed, inbox in zip(feeds, inboxes)]
@@ -39,17 +39,16 @@ def replay(
 def replay_files(job: Callable[[str, Warehouse], DataStreamWriter], lines: DataFrame, warehouse: Warehouse) -> None:
     """Run `job(inbox, warehouse)` over the CSV files in an archive of `lines`, in the order of their names."""
     spark = warehouse.spark
-    restored = Folder(spark, restore_files(lines, new_scratch_folder(spark)))
-    exports = [name for name in restored.names() if not name.startswith(("_", "."))]
     inbox = Folder(spark, new_scratch_folder(spark))
     inbox.create()
-    for start, end in pairwise(len(exports) * delivery // DELIVERIES for delivery in range(DELIVERIES + 1)):
-        for name in exports[start:end]:
-            (restored / name).move_to(inbox / name)
+    exports = lines.select("file_name").distinct().count()
+    for first, last in pairwise(exports * delivery // DELIVERIES for delivery in range(DELIVERIES + 1)):
+        if last > first:
+            restore_files(lines, (inbox / f"up-to-{last}").path, exports=range(first + 1, last + 1))
         drain(job(inbox.path, warehouse))
 
 
-def _periods(feeds: Sequence[DataFrame], arrival: str) -> list[Column]:
+def delivery_periods(feeds: Sequence[DataFrame], arrival: str) -> list[Column]:
     """Conditions that cut the whole span of arrivals into equal, consecutive periods."""
     moment, kind = F.col(arrival), feeds[0].schema[arrival].dataType
     arrivals = union_all(feed.select(moment.cast("long").alias(arrival)) for feed in feeds)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable
 
@@ -11,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stormledger.operators.joins import join_lookup
 from stormledger.operators.ordering import latest_per_key
-from stormledger.operators.sizing import Measured, materialize
 from stormledger.sources.warehouse import Warehouse
 
+FOLD_EVERY = 4
+
 _BATCH = "_batch"
-_PART = re.compile(r"(?P<batch_id>\d{12})-(?P<kind>changes|snapshot)")
+_CHANGES = re.compile(r"(?P<batch_id>\d{12})-changes")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -25,103 +24,97 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Append the stream to the Parquet table `name`, which `read_appended` reads."""
-    writer = _writer(stream, warehouse, name).outputMode("append")
-    return writer.format("parquet").option("path", (warehouse.root / name).path)
-
-
-def read_appended(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
-    """The batches that `append_to` has committed."""
-    return warehouse.spark.read.schema(schema).parquet((warehouse.root / name).path)
-
-
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object], mode: str
 ) -> DataStreamWriter:
     """Pass each batch and its id to `handle`, which may see the last one again after a failure."""
-    return _writer(stream, warehouse, name).outputMode(mode).foreachBatch(handle)
-
-
-def _writer(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", (warehouse.root / f"progress/{name}").path)
+    writer = stream.writeStream.option("checkpointLocation", (warehouse.root / f"progress/{name}").path)
+    return writer.outputMode(mode).foreachBatch(handle)
 
 
 class BatchLog:
-    """A table that grows by one part per batch. Adding a batch again replaces its part."""
+    """A table that grows by one part per batch. Adding a batch again replaces its part.
+
+    A log that is read often should be folded. With `fold_every` = 4, every four batches are copied into one snapshot,
+    every four such snapshots into a larger one, and so on. A reader then opens at most three parts of each size, and
+    finds them by number. `merge` reduces the rows of several parts, on reading and on folding alike.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        fold_every: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self._warehouse = warehouse
         self._name = name
         self._schema = schema
+        self._fold_every = fold_every
+        self._merge = merge
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        return self._store(rows, batch_id, "changes")
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        return self._open(self._paths("changes", -1, before)).drop(_BATCH)
-
-    def _store(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
+        """Store a batch's rows, and return them as stored. Only earlier batches, which are final, get folded."""
         stamped = rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias(_BATCH))
-        return self._warehouse.replace(self._part(batch_id, kind), stamped).drop(_BATCH)
-
-    def _part(self, batch_id: int, kind: str) -> str:
-        return f"{self._name}/{batch_id:012d}-{kind}"
-
-    def _batches(self, kind: str, after: int, before: float) -> list[int]:
-        parts = map(_PART.fullmatch, (self._warehouse.root / self._name).names())
-        begun = [int(part["batch_id"]) for part in parts if part and part["kind"] == kind]
-        return [batch for batch in begun if after < batch < before and self._warehouse.has(self._part(batch, kind))]
-
-    def _paths(self, kind: str, after: int, before: float) -> list[str]:
-        return [self._warehouse.path(self._part(batch, kind)) for batch in self._batches(kind, after, before)]
-
-    def _open(self, paths: list[str]) -> DataFrame:
+        stored = self._warehouse.replace(self._part(batch_id, "changes"), stamped)
+        snapshot = self._part(batch_id - 1, "snapshot")
+        if (span := self._snapshot_span(batch_id)) > 1 and not self._warehouse.has(snapshot):
+            # Ranges of batches make few files, and let Parquet's statistics rule out those of other times.
+            folded = self._open(batch_id - span, batch_id)
+            self._warehouse.replace(snapshot, folded if self._merge else folded.sort(_BATCH, *self._schema.names))
+        return stored.drop(_BATCH)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given batch."""
+        if before is None:
+            parts = map(_CHANGES.fullmatch, (self._warehouse.root / self._name).names())
+            before = max((int(part["batch_id"]) + 1 for part in parts if part), default=0)
+        return self._open(0, before).drop(_BATCH)
+
+    def _part(self, last_batch: int, kind: str) -> str:
+        return f"{self._name}/{last_batch:012d}-{kind}"
+
+    def _snapshot_span(self, end: int) -> int:
+        """How many batches the snapshot holds that ends before batch `end`; 1 where there is none."""
+        span = 1
+        while self._fold_every and end and end % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return span
+
+    def _open(self, start: int, end: int) -> DataFrame:
+        paths = []
+        while end > start:
+            span = self._snapshot_span(end)
+            snapshot = 1 < span <= end - start and self._warehouse.find(self._part(end - 1, "snapshot"))
+            if path := snapshot or self._warehouse.find(self._part(end - 1, "changes")):
+                paths.append(path)
+            end -= span if snapshot else 1
         stored = StructType([*self._schema, StructField(_BATCH, LongType())])
-        return self._warehouse.spark.read.schema(stored).parquet(*paths)
+        rows = self._warehouse.spark.read.schema(stored).parquet(*paths)
+        return self._merge(rows) if self._merge else rows
 
 
 class KeyedTable(BatchLog):
-    """A table with one row per non-null key, into which batches are upserted.
+    """A table with one row per non-null key. A batch writes the rows that it changes, and a key's newest counts."""
 
-    A batch writes only the rows that it changes, and a reader takes each key's newest. Now and then the
-    changes are folded into a snapshot, so that reading doesn't get slower with every batch.
-    """
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, key: str, fold_every: int = FOLD_EVERY
+    ) -> None:
+        super().__init__(warehouse, name, schema, fold_every, lambda rows: latest_per_key(rows, [key], [_BATCH]))
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str, fold_every: int = 50) -> None:
-        super().__init__(warehouse, name, schema)
-        self._key = key
-        self._fold_every = fold_every
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert a batch with one row per key. Only earlier batches, which cannot be replayed, are folded."""
-        stored = super().add(rows, batch_id)
-        if batch_id - self._folded_through(batch_id) > self._fold_every:
-            self._store(self.read(before=batch_id), batch_id - 1, "snapshot")
-        return stored
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        snapshot, changes = self._layers(before)
-        changed = self._newest(self._open(changes))
-        if not snapshot:
-            return changed
-        changed = materialize(changed)
-        folded = self._open(snapshot).drop(_BATCH)
-        return join_lookup(folded, changed.select(self._key), [self._key], "left_anti").unionByName(changed)
-
-    def look_up(self, keys: DataFrame | Measured, before: float = math.inf) -> DataFrame:
-        """The rows of the given distinct keys. Other rows are filtered out before anything is merged."""
-        snapshot, changes = self._layers(before)
-        return self._newest(join_lookup(self._open(snapshot + changes), keys, [self._key], "left_semi"))
-
-    def _folded_through(self, before: float) -> int:
-        return max(self._batches("snapshot", -1, before), default=-1)
-
-    def _layers(self, before: float) -> tuple[list[str], list[str]]:
-        folded = self._folded_through(before)
-        return self._paths("snapshot", folded - 1, before), self._paths("changes", folded, before)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, [self._key], [_BATCH]).drop(_BATCH)
+class RunningTotals:
+    """A small table of sums per group, to which each batch adds. A batch reads only the totals of the one before."""
+
+    def __init__(self, warehouse: Warehouse, name: str, group_by: tuple[str, ...]) -> None:
+        self._warehouse = warehouse
+        self._name = name
+        self._group_by = group_by
+
+    def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
+        """Add up all other columns of `amounts` by group, on top of the earlier batches, and return the totals."""
+        if earlier := self._warehouse.find(f"{self._name}/{batch_id - 1:012d}"):
+            amounts = amounts.unionByName(self._warehouse.spark.read.schema(amounts.schema).parquet(earlier))
+        sums = [F.sum(column).alias(column) for column in amounts.columns if column not in self._group_by]
+        return self._warehouse.replace(f"{self._name}/{batch_id:012d}", amounts.groupBy(*self._group_by).agg(*sums))

@@ -1,5 +1,8 @@
 """Streaming jobs across restarts, crashes, redeliveries and late messages."""
 
+import re
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from stormledger.plans.tables import LABEL, SCHEMAS, STATE, schema_of
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming import cases, exports, inspections, intake, matching
+from stormledger.streaming.deliveries import in_batches
 from stormledger.streaming.sinks import KeyedTable, drain
 from tests.compare import assert_rows
+from tests.conftest import configured
 from tests.invented import export_lines, moment, write_rows
 
 
@@ -78,7 +83,11 @@ def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, wareho
     reports = spark.readStream.schema(SCHEMAS["inspection_events"]).parquet(str(tmp_path / "inbox"))
     query = inspections.clean_inspections(reports, warehouse).trigger(availableNow=True).start()
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert not re.search("Python|Arrow|Pandas", plan.toString())
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert 0 < plan.metrics().apply("shuffleRecordsWritten").value() < 10
     assert inspections.clean_reports(warehouse).count() == 1
 
 
@@ -93,7 +102,7 @@ def test_unusable_reports_go_to_the_quarantine_once(deliver, warehouse):
     )
 
 
-@pytest.mark.parametrize("crash_after", [1, 2])
+@pytest.mark.parametrize("crash_after", [1, 2, 3])
 def test_a_repeat_visit_withdraws_the_earlier_verdict(deliver, warehouse, crash_after):
     deliver(inspections.track_repair_rates, inspection_events=[visit(1, "a", 5, 1, "AA"), visit(2, "b", 5, 1, "BB")])
     later = [visit(3, "a", 6, 0, "BB"), visit(4, "b", 4, 0, "CC"), visit(1, "a", 5, 1, "AA")]
@@ -140,4 +149,31 @@ def test_folding_a_keyed_table_changes_none_of_its_states(warehouse, table):
     assert len(list(Path(warehouse.root.path, "homes").glob("*-snapshot"))) == 2
     for before, state in enumerate(states):
         assert_rows(keyed.read(before), list(state.items()))
-    assert_rows(keyed.look_up(table("id string", ("b",), ("c",), ("z",))), [("b", 4), ("c", 1)])
+
+
+@pytest.mark.parametrize("job", [inspections.track_repair_rates, matching.match_visits])
+def test_a_backlog_is_taken_in_batches_that_open_no_more_parts_as_history_grows(spark, tmp_path, job):
+    opened = Counter()
+
+    class Watched(Warehouse):
+        def find(self, name):
+            opened[spark.sparkContext.getLocalProperty("streaming.sql.batchId")] += 1
+            return super().find(name)
+
+    batches, warehouse = 60, Watched(spark, str(tmp_path / "warehouse"))
+    messages = {
+        "intake_events": lambda day: [application(day, str(day), day)],
+        "inspection_events": lambda day: [visit(2 * day, str(day), day, 0), visit(2 * day + 1, str(day - 1), day, 1)],
+    }
+    feeds = list(messages) if job is matching.match_visits else ["inspection_events"]
+    for feed, day in product(feeds, range(batches)):
+        write_rows(tmp_path / feed / f"{day}.parquet", feed, messages[feed](day))
+    streams = [in_batches(spark, 1).schema(SCHEMAS[feed]).parquet(str(tmp_path / feed)) for feed in feeds]
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        drain(job(*streams, warehouse))
+
+    assert len(opened) == batches and max(opened.values()) <= 12
+    if job is matching.match_visits:
+        assert matching.current_matches(warehouse).count() == 2 * batches - 1
+    else:
+        assert inspections.current_repair_rates(warehouse).first()[:3] == ("AA", batches + 1, batches)
