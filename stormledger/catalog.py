@@ -13,11 +13,13 @@ from stormledger import plans, streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (plans, streaming)
+
 
 def jobs() -> dict[str, Job]:
     """Every public function that needs just `spark` and `data_dir` and returns a DataFrame, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in PACKAGES:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return dict(sorted(found.items()))

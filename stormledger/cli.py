@@ -8,23 +8,26 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import catalog
 from stormledger.models.boosting import BoostingSettings
 from stormledger.models.forest import ForestSettings
+from stormledger.plans.cleaning.refresh import apply_delivery
 from stormledger.plans.cleaning.stage import CleaningSettings
 from stormledger.plans.ingest import updates
-from stormledger.plans.ingest.load import RAW_TABLE, quarantine_lines
+from stormledger.plans.ingest.load import BINDINGS, RAW_TABLE, quarantine_lines
 from stormledger.plans.stages import STAGES, run_stages
 from stormledger.plans.tables import SCHEMAS
 from stormledger.plans.training.stage import TrainingSettings
 from stormledger.plans.triage import scoring
+from stormledger.plans.triage.retraining import promote_better_scorer
 from stormledger.session import build_session
 from stormledger.sources.csv_lines import read_numbered_lines
 from stormledger.sources.files import require_path
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming import cases, exports, inspections, intake, matching
+from stormledger.streaming import cases, exports, inspections, intake, matching, worklist
+from stormledger.streaming.deliveries import BATCH_BYTES, in_batches
 from stormledger.streaming.sinks import drain
 
 log = logging.getLogger("stormledger")
@@ -38,6 +41,7 @@ STREAMS = {
     "inspections": (inspections.clean_inspections, ["inspection_events"]),
     "repair-rates": (inspections.track_repair_rates, ["inspection_events"]),
     "matches": (matching.match_visits, ["intake_events", "inspection_events"]),
+    "worklist": (worklist.maintain_worklist, ["intake_events", "inspection_events"]),
     "triage-queue": (cases.maintain_triage_queue, ["scored_cases"]),
     "monitor": (cases.monitor_model, ["scored_cases"]),
 }
@@ -50,8 +54,8 @@ STREAMED_TABLES = {
     "intake_scores": intake.stored_scores,
     "clean_inspections": inspections.clean_reports,
     "quarantined_inspections": inspections.quarantined_reports,
-    "repair_rates": inspections.current_repair_rates,
     "visit_matches": matching.current_matches,
+    "worklist": worklist.current_worklist,
 }
 
 # Per feed: the stored table that it updates, how that table is first made, and how the feed is applied.
@@ -82,8 +86,7 @@ def _run(options: argparse.Namespace) -> None:
     if "load" in options.stages and options.input is None:
         raise argparse.ArgumentError(None, "The load stage needs --input.")
     cleaning = CleaningSettings(options.buckets, options.median_rank_error)
-    training = _training(options, options.loss_row_cap)
-    run_stages(_warehouse(options), options.stages, options.input, cleaning, options.sample_rows, training)
+    run_stages(_warehouse(options), options.stages, options.input, cleaning, _training(options), options.bind)
 
 
 def _quarantine(options: argparse.Namespace) -> None:
@@ -96,7 +99,7 @@ def _merge(options: argparse.Namespace) -> None:
     """Apply a Parquet feed to its stored table, which starts as a copy of the raw table's columns."""
     warehouse = _warehouse(options)
     table, start, apply = MERGES[options.feed]
-    messages = warehouse.spark.read.schema(SCHEMAS[options.feed]).parquet(require_path(warehouse.spark, options.input))
+    messages = _read_feed(warehouse, options.feed, options.input)
     if not warehouse.has(table):
         start(warehouse.read(RAW_TABLE), warehouse)
     apply(messages, warehouse)
@@ -113,8 +116,19 @@ def _triage(options: argparse.Namespace) -> None:
 def _score(options: argparse.Namespace) -> None:
     """Score a Parquet table of intake messages with the published scorer."""
     warehouse = _warehouse(options)
-    reader = warehouse.spark.read.schema(SCHEMAS["intake_events"])
-    scoring.score_intake(reader.parquet(require_path(warehouse.spark, options.input)), warehouse)
+    scoring.score_intake(_read_feed(warehouse, "intake_events", options.input), warehouse)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Apply a delivery of both feeds to the stored raw table, and bring the clean tables up to date."""
+    warehouse = _warehouse(options)
+    apply_delivery(*_both_feeds(warehouse, options), warehouse)
+
+
+def _retrain(options: argparse.Namespace) -> None:
+    """Retrain the repair scorer with the feeds' visits, and serve it if it beats one that knows the raw table only."""
+    warehouse = _warehouse(options)
+    promote_better_scorer(warehouse.read(RAW_TABLE), *_both_feeds(warehouse, options), warehouse, _training(options))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -125,10 +139,11 @@ def _stream(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     spark = warehouse.spark
     inboxes = [require_path(spark, inbox) for inbox in options.inbox]
-    sources = [
-        spark.readStream.schema(SCHEMAS[feed]).parquet(inbox) if feed else inbox for feed, inbox in zip(feeds, inboxes)
-    ]
-    writer = job(*sources, warehouse)
+    if feeds == [None]:
+        writer = job(*inboxes, warehouse, options.batch_bytes)
+    else:
+        readers = [in_batches(spark, options.batch_bytes).schema(SCHEMAS[feed]) for feed in feeds]
+        writer = job(*(reader.parquet(inbox) for reader, inbox in zip(readers, inboxes)), warehouse)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -165,8 +180,17 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, getattr(options, "run_id", None))
 
 
-def _training(options: argparse.Namespace, loss_row_cap: int | None = None) -> TrainingSettings:
-    return TrainingSettings(ForestSettings(trees=options.trees), BoostingSettings(trees=options.trees), loss_row_cap)
+def _read_feed(warehouse: Warehouse, feed: str, path: str) -> DataFrame:
+    return warehouse.spark.read.schema(SCHEMAS[feed]).parquet(require_path(warehouse.spark, path))
+
+
+def _both_feeds(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    paths = {"intake_events": options.applications, "inspection_events": options.visits}
+    return [_read_feed(warehouse, feed, path) for feed, path in paths.items()]
+
+
+def _training(options: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(ForestSettings(trees=options.trees), BoostingSettings(trees=options.trees))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,14 +212,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="give the id of a run that stopped to keep the tables that it completed")
     run.add_argument("--buckets", type=int, help="store the clean tables in this many buckets by id, for faster joins")
     run.add_argument("--median-rank-error", type=float, help="estimate the income medians to this share of the ranks")
-    run.add_argument("--sample-rows", type=int, help="build the feature matrix from a sample of this many homes")
-    run.add_argument("--loss-row-cap", type=int, help="train and test the loss model on at most this many homes")
+    run.add_argument("--bind", choices=BINDINGS, default=BINDINGS[0], help="how fields find their columns")
 
     add(_quarantine).add_argument("--input", required=True, help="a CSV export or a folder of them")
     merge = add(_merge)
     merge.add_argument("feed", choices=MERGES)
     merge.add_argument("--input", required=True, help="the feed's messages, in Parquet")
-    for training in (run, add(_triage)):
+    retrain = add(_retrain)
+    for fed in (add(_refresh), retrain):
+        fed.add_argument("--applications", required=True, help="intake messages, in Parquet")
+        fed.add_argument("--visits", required=True, help="inspection messages, in Parquet")
+    for training in (run, add(_triage), retrain):
         training.add_argument("--trees", type=int, default=ForestSettings.trees, help="the trees in each model")
     add(_score).add_argument("--input", required=True, help="intake messages, in Parquet")
 
@@ -203,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", nargs="+", required=True, help="one folder per feed, applications first")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="take a backlog in batches of this size")
 
     show = add(_show)
     show.add_argument("table", help=f"such as clean_base or reports/validation; also {', '.join(STREAMED_TABLES)}")

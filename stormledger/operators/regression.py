@@ -19,7 +19,7 @@ from stormledger.operators.reshape import as_rows, side_by_side
 
 def amount_metrics(df: DataFrame, actual: str, predicted_log: str) -> DataFrame:
     """One row: RMSE and R squared on the log scale, then RMSE and both exact medians on the original one."""
-    pairs = _with_prediction(df, actual, predicted_log, "_predicted")
+    pairs = with_prediction(df, actual, predicted_log, "_predicted")
     actual_log = F.log1p(actual)
     squared_error = F.avg((actual_log - F.col(predicted_log)) ** 2)
     varies = F.min(actual_log) < F.max(actual_log)
@@ -41,7 +41,7 @@ def predicted_vs_actual(df: DataFrame, actual: str, predicted_log: str, name: st
     `diagonal_end` is the greatest of those values: where a chart's line of perfect prediction ends.
     """
     larger = F.greatest(actual, name)
-    shown = _with_prediction(df, actual, predicted_log, name).where(larger < below)
+    shown = with_prediction(df, actual, predicted_log, name).where(larger < below)
     return shown.withColumn("diagonal_end", shown.agg(F.max(larger)).scalar())
 
 
@@ -54,12 +54,13 @@ def error_margins(
     A group with too few errors for that has no row.
     """
     error = F.abs(F.log1p(actual) - F.col(predicted_log)).alias("margin")
-    counts = _with_prediction(df, actual, predicted_log, "_predicted").groupBy(*group_by, error).count()
+    counts = with_prediction(df, actual, predicted_log, "_predicted").groupBy(*group_by, error).count()
     placed = running_totals(counts, group_by, ["margin"], running={"_up_to": "count"}, totals={"_all": "count"})
     reaches = F.col("_up_to") * coverage.denominator >= (F.col("_all") + 1) * coverage.numerator
     return placed.where(reaches).groupBy(*group_by).agg(F.min("margin").alias("margin"))
 
 
-def _with_prediction(df: DataFrame, actual: str, predicted_log: str, name: str) -> DataFrame:
+def with_prediction(df: DataFrame, actual: str, predicted_log: str, name: str) -> DataFrame:
+    """The rows that can be judged, with the estimate on the original scale as `name`."""
     usable = (F.col(actual) > 0) & is_finite(actual) & is_finite(predicted_log)
     return df.where(usable).withColumn(name, F.expm1(predicted_log))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators import classification, regression
+from stormledger.models.calibration import Calibration, is_fitted_on
+from stormledger.operators import classification, intervals, regression
 from stormledger.plans.tables import INCOME, read_table
+from stormledger.sources.warehouse import Warehouse
 
 # What reports call the classes 0 and 1.
 CLASS_NAMES = ("No repairs", "Repairs required")
@@ -85,5 +87,23 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_chart(_cases(spark, data_dir).select("case_id", "actual_loss", "predicted_loss_log"))
 
 
+def recalibrate_repair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every case's score into a probability that agrees with what visits found, keeping the cases' order."""
+    cases, name = _cases(spark, data_dir), "calibrated_probability"
+    marked = cases.select("case_id", _PROBABILITY, is_fitted_on(_PROBABILITY, _ACTUAL).alias("used_in_fit"))
+    if (fitted := Calibration.fit(cases, _PROBABILITY, _ACTUAL)) is None:
+        return marked.withColumn(name, F.lit(None).cast("double"))
+    saved = Warehouse.scratch(spark).publish("models/calibration", fitted.save)
+    return Calibration.load(saved).apply(marked, _PROBABILITY, name)
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' headline scores with 95 percent intervals, to tell a real change from sampling noise."""
+    cases = _cases(spark, data_dir)
+    amounts = intervals.amount_score_intervals(cases, "case_id", "actual_loss", "predicted_loss_log")
+    classes = intervals.class_score_intervals(cases, _ACTUAL, _PREDICTED)
+    return classes.union(amounts.replace("rmse", "rmse_usd", ["metric"]))
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_cases")

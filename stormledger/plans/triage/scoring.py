@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ class ApplicationScorer:
     loss: BoostedTrees | None
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> ApplicationScorer:
-        """The scorer that `train_scorer` last published."""
-        spark, path = warehouse.spark, warehouse.path(SCORER)
+    def load(cls, warehouse: Warehouse, name: str = SCORER) -> ApplicationScorer:
+        """The scorer last published under the name: by default, that of `train_scorer`."""
+        spark, path = warehouse.spark, warehouse.path(name)
         has_loss = Folder(spark, f"{path}/loss").exists()
         parts = [
             lambda: ApplicationEncoder.load(spark, f"{path}/encoder"),
@@ -45,6 +46,12 @@ class ApplicationScorer:
         ]
         return cls(*run_together(spark, parts))
 
+    def save(self, path: str) -> None:
+        """Write all parts to a new folder."""
+        parts = {"encoder": self.encoder, "need": self.need, "loss": self.loss}
+        spark = self.encoder.codes.table.sparkSession
+        run_together(spark, [partial(part.save, f"{path}/{name}") for name, part in parts.items() if part is not None])
+
     def score(self, applications: DataFrame) -> DataFrame:
         """Add `repair_probability`, `predicted_repairs` and, given a loss model, `predicted_loss` in dollars.
 
@@ -64,18 +71,12 @@ def train_scorer(
     encoder = ApplicationEncoder.fit(raw)
     inspected = encoder.encode(rules.trim(raw))
 
-    def fit_and_save(path: str) -> None:
-        def loss() -> None:
-            losses = with_log_target(inspected, "rpfvl")
-            BoostedTrees.fit(losses, REGISTRATION_INPUTS, "rpfvl_log", settings.boosting).save(f"{path}/loss")
-
-        def need() -> None:
-            Forest.fit(inspected, REGISTRATION_INPUTS, LABEL, settings.forest).save(f"{path}/need")
-
-        models = [loss, need] if with_loss else [need]
-        run_together(warehouse.spark, [*models, lambda: encoder.save(f"{path}/encoder")])
+    def loss() -> BoostedTrees | None:
+        losses = with_log_target(inspected, "rpfvl")
+        return BoostedTrees.fit(losses, REGISTRATION_INPUTS, "rpfvl_log", settings.boosting) if with_loss else None
 
-    warehouse.publish(SCORER, fit_and_save)
+    need = partial(Forest.fit, inspected, REGISTRATION_INPUTS, LABEL, settings.forest)
+    warehouse.publish(SCORER, ApplicationScorer(encoder, *run_together(warehouse.spark, [need, loss])).save)
 
 
 def score_intake(messages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -41,7 +41,8 @@ def outcomes(request, spark, data_dir, awkward_dir, tmp_path_factory):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in Path(catalog.__file__).parent.rglob("*.sql")} == set(JOBS)
+    folders = [Path(package.__file__).parent for package in catalog.PACKAGES]
+    assert {path.stem for folder in folders for path in folder.rglob("*.sql")} == set(JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
