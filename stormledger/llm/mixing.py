@@ -64,9 +64,8 @@ def mix_sources(
         "*", F.posexplode(F.array_repeat(F.lit(True), uses)).alias("epoch", "used")
     )
     position = (F.col("epoch") + _turn(F.col("epoch"), seed) / 2.0**64 + 0.5) / F.col("epochs")
-    return used.select(
-        "document", "source", "tokens", "epoch", _block().alias("block"), "weight", "exponent", position.alias("position")
-    )
+    placed = used.withColumns({"block": _block(), "position": position})
+    return placed.select("document", "source", "tokens", "epoch", "block", "weight", "exponent", "position")
 
 
 def choose_exponent(
@@ -141,11 +140,12 @@ def _last_epoch_cuts(sizes: DataFrame, budgets: Measured, seed: int) -> DataFram
     )
     # Only one block of each source reaches this window.
     spent = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw"))
+    is_out = spent - F.col("tokens") / 2 > F.col("left")
     return (
         join_lookup(in_turns, last_blocks, ["source", "turn"], "inner", match_nulls=True)
         .groupBy("source", "turn", "left", "draw")
         .agg(F.sum("tokens").alias("tokens"))
-        .withColumn("first_out", F.when(spent - F.col("tokens") / 2 > F.col("left"), F.col("draw")).otherwise(2**63 - 1))
+        .withColumn("first_out", F.when(is_out, F.col("draw")).otherwise(2**63 - 1))
         .groupBy("source")
         .agg(F.struct(F.min("turn").alias("turn"), F.min("first_out").alias("draw")).alias("cut"))
     )

@@ -79,11 +79,10 @@ def masked_text(text: Column | str, model: SemiCrf) -> Column:
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that don't overlap, less those that fail the kind's check."""
-    checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    return [
-        *_emails(text),
-        *(Span(kind, *match.span()) for kind, form, check in checked for match in form.finditer(text) if check(match[0])),
-    ]
+    spans = list(_emails(text))
+    for kind, pattern, check in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
+    return spans
 
 
 def _emails(text: str) -> Iterator[Span]:

@@ -47,8 +47,8 @@ def _share_rule(name: str, part: str, whole: str, good: str, bad: str, min_words
 
 RULES = (
     _share_rule("symbols", "n_symbols", "n_words", good="< 0.03", bad="> 0.1"),
-    _share_rule("letters", "n_letters", "word_chars", good="> 0.92", bad="< 0.88", min_words=10),
-    _share_rule("capitals", "n_capitals", "n_letters", good="< 0.15", bad="> 0.4"),
+    _share_rule("alphanumerics", "n_alphanumerics", "word_chars", good="> 0.92", bad="< 0.88", min_words=10),
+    _share_rule("capitals", "n_capitals", "n_alphanumerics", good="< 0.15", bad="> 0.4"),
     _share_rule("exclamations", "n_exclamations", "n_words", good="< 0.05", bad="> 0.2"),
     _share_rule("word_length", "word_chars", "n_words", good="BETWEEN 3.5 AND 9", bad="NOT BETWEEN 3 AND 10"),
     _share_rule("sentences", "n_sentence_ends", "n_words", good="> 0.04", bad="< 0.02", min_words=50),
@@ -148,7 +148,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(F.flatten(covered))),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_letters": _characters(r"[\p{L}\p{M}]"),
+        "n_alphanumerics": _characters(r"[\p{L}\p{M}\p{N}]"),
         "n_capitals": _characters(r"\p{Lu}"),
         "n_exclamations": F.octet_length("text") - F.octet_length(F.replace("text", F.lit("!"))),
         "n_sentence_ends": F.regexp_count("text", F.lit(r"[.?!。](?<![.?!].)(?![\p{Punct}&&[^\"')]])")),

@@ -98,9 +98,8 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece lies, with its ids' checksum."""
     sequences = pack_sequences(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_file())
-    return pieces_of(sequences).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "size_class"
-    )
+    pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

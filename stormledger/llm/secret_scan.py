@@ -57,8 +57,8 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             batch = batch.filter(pc.match_substring_regex(batch["text"], _MAY_HOLD_CANDIDATE))
-            found = [(row, *each) for row, text in enumerate(batch["text"].to_pylist()) for each in _candidates_in(text)]
-            if found:
+            texts = enumerate(batch["text"].to_pylist())
+            if found := [(row, *candidate) for row, text in texts for candidate in _candidates_in(text)]:
                 rows, *columns = map(list, zip(*found))
                 owners = batch.select(["doc_id", "path"]).take(rows)
                 names = ["doc_id", "path", "start", "end", "value", "before", "after"]

@@ -74,9 +74,10 @@ def drop_near_duplicates(
         .drop("count")
     )
     rows = docs.select(F.struct("*").alias("row"), *identity)
-    kept = join_lookup(rows, surplus, keys, "left_anti", match_nulls=True)
-    if not (repeated := surplus.table.where("one_stays")).isEmpty():
-        kept = kept.unionByName(join_lookup(rows, repeated, keys, "left_semi", match_nulls=True).dropDuplicates(keys))
+    marked = join_lookup(rows, surplus, keys, match_nulls=True, salted=False)
+    kept = marked.where(F.isnull("one_stays")).select("row")
+    if not surplus.table.where("one_stays").isEmpty():
+        kept = kept.union(marked.where("one_stays").groupBy(*keys).agg(F.first("row")).drop(*keys))
     return kept.select("row.*")
 
 
@@ -92,8 +93,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_size:
         "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     )
     sizes = keyed.groupBy("bucket").count().where(F.col("count") > 1)
+    shared_buckets = sizes.select("bucket", F.ceil(F.col("count") / tile_size).alias("parts"))
     parts = (
-        join_lookup(keyed, sizes.select("bucket", F.ceil(F.col("count") / tile_size).alias("parts")), ["bucket"], "inner")
+        join_lookup(keyed, shared_buckets, ["bucket"], "inner")
         .groupBy("bucket", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -192,10 +193,8 @@ def _candidate_phrases(
 
     totals = texts.mapInArrow(report, "phrase binary, count long").groupBy("phrase").agg(F.sum("count").alias("count"))
     found = totals.where(F.col("count") >= least).select("phrase").toArrow()["phrase"].combine_chunks().sort()
-    return [
-        unpack(found.filter(pc.equal(pc.binary_length(found), 4 * length)))[0].view("<i4").reshape(-1, length).astype(int)
-        for length in range(2, max_context + 2)
-    ]
+    by_length = {n: found.filter(pc.equal(pc.binary_length(found), 4 * n)) for n in range(2, max_context + 2)}
+    return [unpack(phrases)[0].view("<i4").reshape(-1, n).astype(np.int64) for n, phrases in by_length.items()]
 
 
 def _common_phrases(
@@ -240,9 +239,7 @@ def _grow_levels(
         suffix = pd.Index(upper_keys[-1]).get_indexer(_keys_of(phrases[:, 1:], n_words, upper_keys)) if levels else word
         inherited, occurrences = above[suffix], context_counts[context]
 
-        def per_context(values: np.ndarray, context: np.ndarray = context, size: int = len(context_counts)) -> np.ndarray:
-            return np.bincount(context, values, size)
-
+        per_context = partial(np.bincount, context, minlength=len(context_counts))
         followers, other_counts = per_context(np.ones(len(keys))), context_counts - per_context(counts)
         other_mass = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
         divergence = per_context(counts * np.log(counts / (occurrences * inherited)))

@@ -163,7 +163,8 @@ def _evidence(totals: Sequence[float]) -> Column:
         for count, total in zip(seen, totals)
     )
     rates = [count / total for count, total in zip(seen, totals)]
-    return F.when((F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates)) & (statistic > math.log(sum(totals))), statistic)
+    is_lopsided = F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates)
+    return F.when(is_lopsided & (statistic > math.log(sum(totals))), statistic)
 
 
 def _fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:

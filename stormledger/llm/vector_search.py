@@ -88,7 +88,8 @@ def _usable(table: DataFrame, max_squared_norm: float) -> DataFrame:
 def _in_tiles(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Blocks go by id, so that any number of equal vectors is dealt evenly."""
     own_block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-    return table.select("*", own_block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+    every_other_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+    return table.select("*", own_block.alias(own), every_other_block.alias(other))
 
 
 class _Block:
