@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count, islice
-from pathlib import Path
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormledger.llm.batches import text_slices, whole_text
-from stormledger.llm.tokens import Encoder
+from stormledger.llm.tokens import Encoder, Vocabulary
 
 ID_BYTES = 4
 
 _SEQUENCES = (
-    "sequence_id long, size_class int, tokens long, ids binary, "
+    "size_class int, tokens long, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
-_SEQUENCES_PER_BATCH = 1024
-_SEQUENCE_IDS_PER_TASK = 2**32
+_SLICE_BYTES = 2 * 2**20
+_SEQUENCES_PER_BATCH = 512
 
 
 class Piece(NamedTuple):
@@ -65,21 +64,17 @@ def pack_sequences(
     """
     if capacity < 1 or classes < 1 or max_slack < 0:
         raise ValueError("The capacity and the number of classes must be positive, and the slack not negative.")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    vocabulary = Vocabulary.read(tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
-        if (first := next(slices, None)) is None:
-            return
-        pieces = _cut_documents(chain([first], slices), Encoder(definition), end_id, capacity, max_slack)
-        sequence_ids = count(first["task"][0].as_py() * _SEQUENCE_IDS_PER_TASK)
-        sequences = map(_as_sequence, sequence_ids, harmonic_bins(pieces, capacity, classes))
+        pieces = _cut_documents(text_slices(batches, _SLICE_BYTES), vocabulary, end_id, capacity, max_slack)
+        sequences = (_as_sequence(*full_bin) for full_bin in harmonic_bins(pieces, capacity, classes))
         while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), F.spark_partition_id().alias("task"))
-    return texts.mapInArrow(pack_partition, _SEQUENCES)
+    sequences = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(pack_partition, _SEQUENCES)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -132,9 +127,11 @@ def _first_fit_decreasing(pieces: Iterable[Piece], capacity: int) -> list[list[P
 
 
 def _cut_documents(
-    slices: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int, max_slack: int
+    slices: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, capacity: int, max_slack: int
 ) -> Iterator[Piece]:
+    encoder = None
     for batch in slices:
+        encoder = encoder or Encoder(vocabulary)
         ids, offsets = encoder.encode(batch["text"])
         closed = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False).tobytes()
         at = 0
@@ -146,11 +143,9 @@ def _cut_documents(
                 at += length * ID_BYTES
 
 
-def _as_sequence(sequence_id: int, full_bin: tuple[int, list[Piece]]) -> dict[str, object]:
-    size_class, pieces = full_bin
+def _as_sequence(size_class: int, pieces: list[Piece]) -> dict[str, object]:
     offsets = list(accumulate((piece.length for piece in pieces), initial=0))
     return {
-        "sequence_id": sequence_id,
         "size_class": size_class,
         "tokens": offsets[-1],
         "ids": b"".join(piece.ids for piece in pieces),

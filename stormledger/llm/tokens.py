@@ -3,19 +3,41 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stormledger.llm.batches import even_slices, offsets_of, pack, unpack
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 250_000
+_WORDS_PER_STRING = 256
 _BYTES_PER_CALL = 2**16
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's definition. `token_bytes` has each id's length if texts can be tokenized word by word."""
+
+    definition: str
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, tokenizer_file: str) -> Vocabulary:
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        parts = json.loads(definition)
+        if not _is_plain_byte_level(parts):
+            return cls(definition, None)
+        lengths = {token_id: len(token) for token, token_id in parts["model"]["vocab"].items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+        return cls(definition, np.bincount(list(lengths), list(lengths.values())).astype(np.int32))
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
@@ -24,21 +46,25 @@ class Encoder:
     the texts whole.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ends_tokens_at_white_space(json.loads(definition))
+        self._token_bytes = vocabulary.token_bytes
+        if self._token_bytes is not None:
+            # The tokenizer's own cache would see no word twice, and its memory outlives the tokenizer.
+            self._tokenizer.model._resize_cache(0)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that part one text's from the next's."""
-        if not self._by_word:
-            ids = self._ask(texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+        if self._token_bytes is None:
+            return self._ask(texts)
         data, offsets = unpack(texts)
-        cuts = _word_cuts(data, offsets)
+        is_cut = _starts_white_space(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts, pa.string()).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -46,43 +72,51 @@ class Encoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         merged = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._ask(merged.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._learn(merged.dictionary[known:])])
         self._words, self._ids = merged.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return ids.take(merged.indices[known:])
 
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        answers = [self._ids[:0]]
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words are strung together where that is safe, and parted by length."""
+        data, offsets = unpack(words)
+        apart = ~_starts_white_space(data)[offsets]
+        apart[::_WORDS_PER_STRING] = True
+        ids, _ = self._ask(pack(data, offsets[apart], pa.string()))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.zeros(0, np.uint32)], []
         for part in even_slices(unpack(texts)[1], _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-            answers.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32)))
-        return pa.concat_arrays(answers)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
+            lengths += map(len, encodings)
+        return np.concatenate(ids), offsets_of(lengths)
 
 
-def _ends_tokens_at_white_space(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+            token["content"].split() == [token["content"]] and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' own offsets, and each space or line feed that surely starts a run of white space.
+def _starts_white_space(data: np.ndarray) -> np.ndarray:
+    """Per byte and for the end, whether it is a space or line feed that surely follows no white space.
 
     White space beyond ASCII is encoded as C2 and one more byte, or as E1, E2 or E3 and two more.
     """
     blanks = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
     lead = data[blanks - 3]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = (data[blanks - 1] > ord(" ")) & (data[blanks - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[blanks] = (data[blanks - 1] > ord(" ")) & (data[blanks - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    return starts
