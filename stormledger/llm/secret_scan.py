@@ -98,7 +98,7 @@ class SecretScanner:
         dictionary: Sequence[str],
         max_findings: int = 100_000,
         trees: int = 50,
-        max_depth: int = 12,
+        max_depth: int = 20,
         seed: int = 42,
     ) -> SecretScanner:
         """Learn from rows of `find_candidates` that someone has marked in a boolean `is_secret`.

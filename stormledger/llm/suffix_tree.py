@@ -83,7 +83,7 @@ class SuffixTree:
         These are `base_score` and `score`. A null or empty text is its end token. Repeated rows and rows without an
         id are each returned, other columns are ignored, and an empty table gives an empty result.
 
-        Only rare words are looked up in the root's table, so that join can have no hot key.
+        Only words that were rare in training are looked up in the root's table, which keeps that join even.
         """
         words, counts, levels = self.words, self.counts, self.levels
         walked = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
