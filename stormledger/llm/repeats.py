@@ -61,12 +61,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     anchor_lengths = sorted({max(1, min_bytes // 3), max(1, 4 * min_bytes // 5), min_bytes})
     once_each = texts.select("key", "text", F.lit(1).cast("long").alias("copies"))
     spans = _merged_spans(_repeated_windows(once_each, min_bytes, anchor_lengths, shard_bytes), min_bytes)
+    shortened = F.arrow_udf(_without_spans, "binary")(F.when(F.isnotnull("spans"), F.col("text")), "spans")
     return join_lookup(texts, spans, ["key"], salted=False).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(F.arrow_udf(_without_spans, "binary")(F.when(F.isnotnull("spans"), F.col("text")), "spans"), "text")
-        .alias("kept"),
+        F.coalesce(shortened, "text").alias("kept"),
     )
 
 
@@ -86,16 +86,20 @@ def repeated_in_shard(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
 def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
     """From rows of `key`, `text` and `copies`, the runs of repeated windows as `key`, `first` and `windows`."""
     places = materialize(_places_of_shared_anchors(texts, width, anchor_lengths[0]))
-    segments = measure(_distinct_segments(texts, places, width))
-    shards = max(math.ceil(segments.size_bytes / shard_bytes), shuffle_partitions(texts.sparkSession))
+    segments = materialize(_distinct_segments(places, width))
+    segment_bytes = segments.agg(F.sum("length")).first()[0] or 0
+    shards = max(math.ceil(segment_bytes / shard_bytes), shuffle_partitions(texts.sparkSession))
 
-    sizes = segments.table.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = segments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     if len(anchor_lengths) > 1 and (crowded := measure(sizes.where(F.col("bytes") > shard_bytes))).rows:
-        found = _search_shards(join_lookup(segments.table, crowded, ["anchor"], "left_anti"), width, shards)
-        rest = spread(join_lookup(segments.table, crowded, ["anchor"], "left_semi").drop("anchor"), "key")
-        found = found.unionByName(_repeated_windows(materialize(rest), width, anchor_lengths[1:], shard_bytes))
+        ordinary, rest = (
+            _read_segments(texts, join_lookup(segments, crowded, ["anchor"], how)) for how in ("left_anti", "left_semi")
+        )
+        rest = materialize(spread(rest.drop("anchor"), "key").distinct())
+        found = _search_shards(ordinary, width, shards)
+        found = found.unionByName(_repeated_windows(rest, width, anchor_lengths[1:], shard_bytes))
     else:
-        found = _search_shards(segments.table, width, shards)
+        found = _search_shards(_read_segments(texts, segments), width, shards)
 
     runs = F.collect_set(F.struct(F.col("first").alias("offset"), "windows")).alias("runs")
     by_segment = found.groupBy(F.col("key").alias("segment")).agg(runs)
@@ -119,12 +123,17 @@ def _places_of_shared_anchors(texts: DataFrame, width: int, anchor_length: int)
         for batch in text_slices(batches):
             data, offsets = unpack(batch["text"])
             found = _cut_segments(data, offsets, width, anchor_length)
-            starts, content = offsets[found.row] + found.first, data.tobytes()
-            spans = zip(starts.tolist(), (starts + found.windows + width - 1).tolist())
-            digests = pa.array([xxhash.xxh3_128_digest(content[start:end]) for start, end in spans], pa.binary())
-            owners = batch.select(["key", "copies"]).take(found.row)
-            columns = [found.first.astype(np.int32), found.windows.astype(np.int32), found.anchor, digests]
-            yield pa.record_batch([*owners.columns, *columns], ["key", "copies", "first", "windows", "anchor", "segment"])
+            excerpts = _excerpts(data, offsets[found.row] + found.first, found.windows + width - 1)
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(found.row),
+                    "copies": batch["copies"].take(found.row),
+                    "first": found.first.astype(np.int32),
+                    "windows": found.windows.astype(np.int32),
+                    "anchor": found.anchor,
+                    "segment": pa.array(map(xxhash.xxh3_128_digest, excerpts), pa.binary()),
+                }
+            )
 
     counted = texts.select("text", "copies").mapInArrow(anchors, "anchor long, sightings long")
     shared = counted.groupBy("anchor").agg(F.sum("sightings").alias("n")).where(F.col("n") > 1).drop("n")
@@ -132,46 +141,57 @@ def _places_of_shared_anchors(texts: DataFrame, width: int, anchor_length: int)
     return join_lookup(located, shared, ["anchor"], "left_semi", salted=False)
 
 
-def _distinct_segments(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """Each segment once, as `key`, `anchor`, `copies` and `text`. Its bytes are read at its first place only."""
-    firsts = places.groupBy("segment", "anchor", "windows").agg(
+def _distinct_segments(places: DataFrame, width: int) -> DataFrame:
+    """Each `segment` once, with its `anchor`, its `length` in bytes, its `copies`, and its first `place`."""
+    return places.groupBy("segment", "anchor", (F.col("windows") + width - 1).alias("length")).agg(
         F.min(F.struct("key", "first")).alias("place"), F.sum("copies").alias("copies")
     )
-    wanted = firsts.groupBy("place.key").agg(
-        F.collect_list(F.struct("segment", "anchor", "copies", "place.first", "windows")).alias("wanted")
-    )
+
+
+def _read_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """The segments as `key`, `anchor`, `copies` and `text`, once for every task that meets a copy of their text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[bytes] = set()
         for batch in text_slices(batches):
+            rows = {key: row for row, key in enumerate(batch["key"].to_pylist()) if key not in done}
+            done.update(rows)
+            batch = batch.take(pa.array(rows.values(), pa.int64()))
             data, offsets = unpack(batch["text"])
-            segment, anchor, copies, first, windows = batch["wanted"].flatten().flatten()
+            segment, anchor, copies, first, length = batch["wanted"].flatten().flatten()
             starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths().to_numpy()) + first.to_numpy()
-            spans, content = zip(starts.tolist(), (starts + windows.to_numpy() + width - 1).tolist()), data.tobytes()
-            text = pa.array([content[start:end] for start, end in spans], pa.binary())
+            text = pa.array(_excerpts(data, starts, length.to_numpy()), pa.binary())
             yield pa.record_batch({"key": segment, "anchor": anchor, "copies": copies, "text": text})
 
+    wanted = segments.groupBy("place.key").agg(
+        F.collect_list(F.struct("segment", "anchor", "copies", "place.first", "length")).alias("wanted")
+    )
     holders = join_lookup(texts.select("key", "text"), wanted, ["key"], "inner", salted=False)
-    return holders.mapInArrow(read, "key binary, anchor long, copies long, text binary").distinct()
+    return holders.mapInArrow(read, "key binary, anchor long, copies long, text binary")
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+    content = data.tobytes()
+    return (content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
 
 
 def _search_shards(segments: DataFrame, width: int, shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
+        shard = shard.group_by(["key", "copies", "text"], use_threads=False).aggregate([])
         data, offsets = unpack(shard["text"].combine_chunks())
         starts = np.flatnonzero(repeated_in_shard(data, offsets, shard["copies"].to_numpy(), width))
         rows = np.searchsorted(offsets, starts, side="right") - 1
         runs = run_starts(rows, starts - np.arange(len(starts)))
-        first, windows = starts[runs] - offsets[rows[runs]], np.diff(runs, append=len(starts))
-        return pa.table(
-            {"key": shard["key"].take(rows[runs]), "first": first.astype(np.int32), "windows": windows.astype(np.int32)}
-        )
+        first, windows = np.array([starts[runs] - offsets[rows[runs]], np.diff(runs, append=len(starts))], np.int32)
+        return pa.table({"key": shard["key"].take(rows[runs]), "first": first, "windows": windows})
 
-    sharded = spread(segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))), "shard")
-    return sharded.groupBy("shard").applyInArrow(search, "key binary, first int, windows int")
+    sharded = segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor")
+    return spread(sharded, "shard").groupBy("shard").applyInArrow(search, "key binary, first int, windows int")
 
 
 def _merged_spans(runs: DataFrame, width: int) -> DataFrame:
     """Per `key`, the sorted maximal `spans` that the windows cover. A text's length bounds its distinct runs."""
-    covered = runs.select("key", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end"))
+    covered = runs.select("key", "first", F.col("first") + F.col("windows") + width - 1).toDF("key", "start", "end")
     in_order = Window.partitionBy("key").orderBy("start", "end")
     after_gap = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
