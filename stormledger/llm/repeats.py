@@ -57,12 +57,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
     body = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select("doc_id", F.unhex(F.md5(body)).alias("key"), body.alias("text"))
+    # The texts are joined twice. With the same columns and a key that can't be null, both joins share one shuffle.
+    key = F.coalesce(F.unhex(F.md5(body)), F.lit(b""))
+    texts = docs.select("doc_id", key.alias("key"), body.alias("text"))
     anchor_lengths = sorted({max(1, min_bytes // 3), max(1, 4 * min_bytes // 5), min_bytes})
-    once_each = texts.select("key", "text", F.lit(1).cast("long").alias("copies"))
+    once_each = texts.withColumn("copies", F.lit(1).cast("long"))
     spans = _merged_spans(_repeated_windows(once_each, min_bytes, anchor_lengths, shard_bytes), min_bytes)
     shortened = F.arrow_udf(_without_spans, "binary")(F.when(F.isnotnull("spans"), F.col("text")), "spans")
-    return join_lookup(texts, spans, ["key"], salted=False).select(
+    return _attach(texts, spans, "key", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -104,12 +106,17 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
     runs = F.collect_set(F.struct(F.col("first").alias("offset"), "windows")).alias("runs")
     by_segment = found.groupBy(F.col("key").alias("segment")).agg(runs)
     return (
-        join_lookup(places.select("segment", "key", "first"), by_segment, ["segment"], "inner")
+        _attach(places.select("segment", "key", "first"), by_segment, "segment")
         .select("key", "first", F.inline("runs"))
         .select("key", (F.col("first") + F.col("offset")).alias("first"), "windows")
     )
 
 
+def _attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a lookup that grows with the corpus. Adaptive execution splits the partition of a much copied key."""
+    return rows.join(lookup.hint("shuffle_hash"), key, how)
+
+
 def _places_of_shared_anchors(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:
     """Where each segment lies whose anchor occurs more than once, and as `segment` the digest of its bytes."""
 
@@ -166,7 +173,7 @@ def _read_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
     wanted = segments.groupBy("place.key").agg(
         F.collect_list(F.struct("segment", "anchor", "copies", "place.first", "length")).alias("wanted")
     )
-    holders = join_lookup(texts.select("key", "text"), wanted, ["key"], "inner", salted=False)
+    holders = _attach(texts.drop("copies"), wanted, "key")
     return holders.mapInArrow(read, "key binary, anchor long, copies long, text binary")
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from stormledger.llm import repeats
 from stormledger.llm.queries import repeated_passage_removal
 from stormledger.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, prose
 
 
@@ -72,7 +72,9 @@ def test_the_report_equals_counting_every_window(spark, corpus_folder):
         (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in removal_by_hand(rows, 200)
     ]
-    assert_rows(repeated_passage_removal(spark, corpus_folder(documents=rows)), expected)
+    report = repeated_passage_removal(spark, corpus_folder(documents=rows))
+    assert_rows(report, expected)
+    assert "ReusedExchange" in physical_plan(report)
 
 
 def test_a_line_in_many_surroundings_is_split_over_shards_by_longer_anchors(corpus, monkeypatch):
