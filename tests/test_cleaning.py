@@ -11,7 +11,7 @@ from stormledger.operators.joins import join_on_key
 from stormledger.operators.raking import rake
 from stormledger.plans.cleaning import rules
 from stormledger.plans.cleaning.upkeep import cleaning_funnel
-from stormledger.plans.features.matrix import build_matrix
+from stormledger.plans.features.matrix import build_matrix, join_homes
 from stormledger.plans.ingest.load import report_distributions
 from stormledger.plans.quality.bias import RAKING_PASSES, inspection_bias_raking
 from stormledger.plans.quality.checks import check_entity_tables
@@ -93,7 +93,7 @@ def test_reports(entities):
 
 
 def test_the_matrix_encodes_tenure_and_residence(entities):
-    matrix = build_matrix(entities["registrants"], entities["damage_assessment"], entities["locations"])
+    matrix = build_matrix(join_homes(entities["registrants"], entities["damage_assessment"], entities["locations"]))
     assert_rows(
         matrix.select("id", "is_owner", *RESIDENCE_TYPES),
         [("a", 1, 1, 0, 0, 0), ("c", 0, 0, 0, 0, 0), ("e", 1, 0, 0, 0, 1), ("j", 1, 0, 0, 1, 0)],

@@ -1,18 +1,18 @@
 """Streaming jobs across restarts, crashes, redeliveries and late messages."""
 
 import re
-from collections import Counter
-from itertools import product
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stormledger.plans.tables import LABEL, SCHEMAS, STATE, schema_of
+from stormledger.session import run_together
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming import cases, exports, inspections, intake, matching
 from stormledger.streaming.deliveries import in_batches
-from stormledger.streaming.sinks import KeyedTable, drain
+from stormledger.streaming.sinks import FOLD_EVERY, BatchLog, KeyedTable, drain
 from tests.compare import assert_rows
 from tests.conftest import configured
 from tests.invented import export_lines, moment, write_rows
@@ -151,29 +151,34 @@ def test_folding_a_keyed_table_changes_none_of_its_states(warehouse, table):
         assert_rows(keyed.read(before), list(state.items()))
 
 
-@pytest.mark.parametrize("job", [inspections.track_repair_rates, matching.match_visits])
-def test_a_backlog_is_taken_in_batches_that_open_no_more_parts_as_history_grows(spark, tmp_path, job):
-    opened = Counter()
-
+def test_a_batch_looks_for_few_parts_however_long_the_history(spark, tmp_path):
     class Watched(Warehouse):
+        looked_for = 0
+
         def find(self, name):
-            opened[spark.sparkContext.getLocalProperty("streaming.sql.batchId")] += 1
+            self.looked_for += 1
             return super().find(name)
 
-    batches, warehouse = 60, Watched(spark, str(tmp_path / "warehouse"))
-    messages = {
-        "intake_events": lambda day: [application(day, str(day), day)],
-        "inspection_events": lambda day: [visit(2 * day, str(day), day, 0), visit(2 * day + 1, str(day - 1), day, 1)],
-    }
-    feeds = list(messages) if job is matching.match_visits else ["inspection_events"]
-    for feed, day in product(feeds, range(batches)):
-        write_rows(tmp_path / feed / f"{day}.parquet", feed, messages[feed](day))
-    streams = [in_batches(spark, 1).schema(SCHEMAS[feed]).parquet(str(tmp_path / feed)) for feed in feeds]
+    warehouse = Watched(spark, str(tmp_path))
+    log = BatchLog(warehouse, "messages", schema_of(("event_id",)), FOLD_EVERY)
+    for batch_id in range(60):
+        warehouse.looked_for = 0
+        log.add(spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("event_id"), batch_id)
+        assert len(log.read(before=batch_id).inputFiles()) <= 9 and warehouse.looked_for <= 12
+    assert_rows(log.read(), list(zip(range(60))))
+
+
+def test_a_backlog_is_taken_in_batches_that_reach_back_into_folded_history(spark, warehouse, tmp_path):
+    for day in range(6):
+        visits = [visit(2 * day, str(day), day, 0), visit(2 * day + 1, str(day - 5), day, 1)]
+        feeds = {"intake_events": [application(day, str(day), day)], "inspection_events": visits}
+        for feed, rows in feeds.items():
+            write_rows(tmp_path / feed / f"{day}.parquet", feed, rows)
+    applications, visits = (in_batches(spark, 1).schema(SCHEMAS[feed]).parquet(str(tmp_path / feed)) for feed in feeds)
+    jobs = [inspections.track_repair_rates(visits, warehouse), matching.match_visits(applications, visits, warehouse)]
     with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
-        drain(job(*streams, warehouse))
+        run_together(spark, [partial(drain, job) for job in jobs])
 
-    assert len(opened) == batches and max(opened.values()) <= 12
-    if job is matching.match_visits:
-        assert matching.current_matches(warehouse).count() == 2 * batches - 1
-    else:
-        assert inspections.current_repair_rates(warehouse).first()[:3] == ("AA", batches + 1, batches)
+    assert len(list(Path(warehouse.root.path).glob("*/*-snapshot"))) == len(jobs)
+    assert matching.current_matches(warehouse).count() == 7
+    assert inspections.current_repair_rates(warehouse).first()[:3] == ("AA", 11, 6)
