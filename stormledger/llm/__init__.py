@@ -1,6 +1,7 @@
 """Preparing text for language-model training: filters, deduplication, scoring, search, mixing and packing.
 
 A corpus is a DataFrame with an integer `doc_id` and a `text`. It may have further columns of any name.
+Every operator reads a text whole, however long it is, and tasks work on a few megabytes of text at a time.
 Nothing else in the library depends on this subpackage.
 """
 

@@ -42,7 +42,8 @@ def mix_sources(
     so that every stretch of the mix has the sources near their weights.
 
     Null is a source like any other. Rows that agree in `doc_id` and `text`, nulls included, count separately but are
-    drawn together. An empty table gives an empty mix.
+    drawn together. A null or empty text is one token, and a very long one is used whole or not at all. Rows of one
+    block tie in position. Other columns pass through inside `document`, and an empty table gives an empty mix.
     """
     if not (0 <= target_entropy <= 1 and 0 < budget_share <= max_epochs):
         raise ValueError("The entropy must lie between 0 and 1, and the budget between 0 and `max_epochs`.")

@@ -58,7 +58,8 @@ def pack_sequences(
     A document is cut where it would leave more than `max_slack` ids of its slot empty. A larger value means fewer
     cuts and more padding; at `capacity`, only documents longer than a sequence are cut.
 
-    A null or empty text is just `end_id`. Every row is packed, also a repeated one or one without an id. Other
+    A null or empty text is just `end_id`, and a very long one fills as many sequences as it needs. Every row is packed,
+    also a repeated one or one without an id, and pieces of one class are taken in the order in which they come. Other
     columns are ignored, and an empty table gives no sequences. Sequence ids are unique but not consecutive. They
     follow the input's partitions and order, so a retried task that reads files gives the same sequences again.
     """

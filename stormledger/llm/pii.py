@@ -52,7 +52,7 @@ def find_pii(docs: DataFrame, model: SemiCrf) -> DataFrame:
 
     Spans are sorted by kind, the patterns' kinds first, and then by start. Those of different patterns may overlap.
     A null or empty text has none. Rows are searched one by one, so repeated rows and null ids are returned as they
-    come. Other columns are ignored, and an empty table gives an empty result.
+    come. Other columns are ignored, and an empty table gives an empty result. Very long lines are searched whole.
     """
 
     def search(texts: pa.Array) -> pa.Array:

@@ -112,7 +112,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
     The accuracies are fitted on all rows, and a repeated row counts and is returned each time. Every rule abstains
     on a null or empty text, whose quality is therefore the corpus's share of good documents. A null id is passed
-    on, other columns are ignored, and an empty table gives an empty result.
+    on, other columns are ignored, and an empty table gives an empty result. Very long texts are measured whole.
     """
     if not 0 < len(rules) <= _MOST_RULES:
         raise ValueError(f"Give between 1 and {_MOST_RULES} rules.")

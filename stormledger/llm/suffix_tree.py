@@ -80,8 +80,9 @@ class SuffixTree:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, and log10 probabilities by the root and the tree.
 
-        These are `base_score` and `score`. A null or empty text is its end token. Repeated rows and rows without an
-        id are each returned, other columns are ignored, and an empty table gives an empty result.
+        These are `base_score` and `score`. A null or empty text is its end token, and a very long one is scored whole.
+        Repeated rows and rows without an id are each returned, other columns are ignored, and an empty table gives an
+        empty result.
 
         Only words that were rare in training are looked up in the root's table, which keeps that join even.
         """

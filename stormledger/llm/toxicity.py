@@ -107,12 +107,16 @@ class ToxicityModel:
         return cls(models, *_calibrate(margins["margin"].to_numpy(), margins["label"].to_numpy(), sizes))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance that the whole text is toxic. A null or empty one is scored as a lone end token."""
+        """The chance that the text, of any length, is toxic. A null or empty one is scored as a lone end token."""
         return 1 / (1 + F.exp(-self.intercept - self.slope * _margin(self.models.log_likelihoods(text))))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below `threshold`, unchanged. Each is judged by its `text` alone, however often it occurs."""
+    """The rows that score below `threshold`, with all their columns as they were. A score equal to it is toxic.
+
+    Each row is judged by its whole `text` alone, so repeated rows share their fate and nulls elsewhere don't matter.
+    An empty table gives an empty result.
+    """
     return docs.where(model.score() < threshold)
 
 
