@@ -150,6 +150,18 @@ def test_merges_set_aside_what_they_cannot_place(finished, tmp_path):
     assert_rows(finished.read("visits_without_registration").select("event_id"), [(1,), (2,)])
 
 
+def test_a_delivery_refreshes_the_clean_tables_and_feeds_a_retraining(finished, warehouse, tmp_path):
+    warehouse.replace("registrations", finished.read("registrations"))
+    newcomers = intake_messages([{**home, "id": f"new-{home['id']}"} for home in INSPECTED[:20]])
+    for feed in ("intake_events", "inspection_events"):
+        write_rows(tmp_path / feed, feed, newcomers)
+    feeds = ["--applications", str(tmp_path / "intake_events"), "--visits", str(tmp_path / "inspection_events")]
+    command(warehouse, "retrain", *feeds, "--trees", "2")
+    command(warehouse, "refresh", *feeds)
+    assert_rows(warehouse.read("reports/scorer_comparison").select("test_rows"), [(4,), (4,)])
+    assert warehouse.read("locations").count() == len(INSPECTED) + 20
+
+
 def test_a_published_scorer_serves_the_queue_the_batch_and_the_stream(finished, tmp_path, capsys):
     write_rows(tmp_path / "first.parquet", "intake_events", intake_messages(registrations(20, seed=3)))
     command(finished, "triage", "--trees", "3")
