@@ -113,8 +113,12 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
 
 
 def _attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a lookup that grows with the corpus. Adaptive execution splits the partition of a much copied key."""
-    return rows.join(lookup.hint("shuffle_hash"), key, how)
+    """Join a lookup that grows with the corpus. Adaptive execution splits the partition of a much copied key.
+
+    It does so only if both sides come straight from a shuffle. Copying the key makes Spark forget that the lookup's
+    aggregation has partitioned it already.
+    """
+    return rows.join(lookup.withColumn(key, F.concat(key, F.lit(b""))).hint("shuffle_hash"), key, how)
 
 
 def _places_of_shared_anchors(texts: DataFrame, width: int, anchor_length: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import os.path
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from stormledger.llm import repeats
 from stormledger.llm.queries import repeated_passage_removal
 from stormledger.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.compare import assert_rows, physical_plan
+from tests.conftest import configured
 from tests.llm.corpora import ODD_TEXTS, prose
 
 
@@ -94,5 +96,18 @@ def test_short_repeats_with_repeated_rows_and_null_ids(corpus, as_if_huge, width
     assert_removed_as_by_hand(corpus, [*rows, *[rows[1]] * 40, (99, "Z")], width)
 
 
+def test_the_copies_of_one_text_are_split_over_tasks_in_every_join(spark, corpus, as_if_huge):
+    rows = [(at, prose(at if at % 3 else "copied", 150)) for at in range(900)]
+    eager_to_split = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with configured(spark, eager_to_split):
+        left = repeats.remove_repeats(corpus(*rows)).selectExpr("doc_id", "length(kept) = 0")
+        assert_rows(left, [(at, at % 3 == 0) for at, _ in rows])
+        assert len(re.findall(r"^\(\d+\) ShuffledHashJoin\(skew=true\)", physical_plan(left), re.MULTILINE)) == 3
+
+
 def test_an_empty_corpus_has_no_repeats(corpus):
     assert repeats.remove_repeats(corpus()).isEmpty()
