@@ -6,6 +6,7 @@ are therefore joined on every choice of b - d blocks, and only those that meet h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,6 +25,8 @@ from stormledger.operators.sizing import materialize, measure, spread
 BITS = 64
 
 _SLICE_BYTES = 2**20
+_SIGHTINGS_OF_A_FULL_TILE = 32
+_PAIRS_OF_A_SMALL_TILE = 2**13
 _PAIRS_AT_ONCE = 2**20
 _LINKS_HELD = 2**20
 
@@ -84,20 +87,20 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = 1024) -> DataFrame:
     """Links `one` to `other` that connect exactly the values of `fingerprint` that chains of close pairs connect.
 
-    Equal fingerprints are merged first. A bucket with more than `tile_size` members is hashed into parts, and each
-    two parts meet in a task of their own. Tasks return a spanning forest of the close pairs, not the pairs.
+    Equal fingerprints are merged first. A bucket with more than about `tile_size` members is hashed into parts, and
+    each two parts meet in a task of their own. Tasks return a spanning forest of the close pairs, not the pairs.
     """
-    distinct = measure(fingerprints.select("fingerprint").distinct())
+    distinct = measure(spread(fingerprints.select("fingerprint").distinct(), "fingerprint"))
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(max_distance, distinct.rows)))
     keyed = distinct.table.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     )
-    sizes = keyed.groupBy("bucket").count().where(F.col("count") > 1)
-    shared_buckets = sizes.select("bucket", F.ceil(F.col("count") / tile_size).alias("parts"))
+    placed = join_lookup(keyed, _crowded_buckets(keyed, tile_size), ["bucket"]).fillna({"parts": 1})
     parts = (
-        join_lookup(keyed, shared_buckets, ["bucket"], "inner")
-        .groupBy("bucket", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
+        spread(placed.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts")), "bucket", "part")
+        .groupBy("bucket", "part", "parts")
         .agg(F.collect_list("fingerprint").alias("members"))
+        .where((F.size("members") > 1) | (F.col("parts") > 1))
     )
     tile = ["bucket", "low", "high"]
     lows = parts.select("bucket", "part", F.explode(F.sequence("part", F.col("parts") - 1)), "members")
@@ -124,6 +127,14 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _crowded_buckets(keyed: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that need several `parts`. Sizes are estimated, since they decide only where a pair is compared."""
+    one_in = math.ceil(tile_size / _SIGHTINGS_OF_A_FULL_TILE)
+    sighted = keyed.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
+    parts = sighted.groupBy("bucket").agg(F.ceil(F.count("*") * one_in / tile_size).alias("parts"))
+    return parts.where(F.col("parts") > 1)
+
+
 def _with_groups(
     docs: DataFrame, identity: list[Column], shingle_words: int, max_distance: int, tile_size: int
 ) -> DataFrame:
@@ -178,15 +189,24 @@ def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     for batch in batches:
-        heights, widths = (column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns)
-        for tiles in even_slices(offsets_of(heights * widths), _PAIRS_AT_ONCE):
-            ones, others = (column[tiles].flatten().to_numpy() for column in batch.columns)
-            partners = np.repeat(widths[tiles], heights[tiles])
-            one = np.repeat(ones, partners)
-            other = others[ranges(np.repeat(offsets_of(widths[tiles])[:-1], heights[tiles]), partners)]
+        for one, other in _pairings(batch):
             distance = np.bitwise_count((one ^ other).view(np.uint64))
-            close = (distance > 0) & (distance <= max_distance)
-            yield np.stack([one[close], other[close]])
+            close = np.nonzero((distance > 0) & (distance <= max_distance))
+            yield np.stack([side[close] for side in np.broadcast_arrays(one, other)])
+
+
+def _pairings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays that broadcast to the tiles' pairs: a column and a row per large tile, and flat lists for small ones."""
+    heights, widths = (column.value_lengths().to_numpy().astype(np.int64) for column in tiles.columns)
+    small = heights * widths <= _PAIRS_OF_A_SMALL_TILE
+    for ones, others in zip(*tiles.filter(~small).columns):
+        yield ones.values.to_numpy()[:, None], others.values.to_numpy()
+    tiles, heights, widths = tiles.filter(small), heights[small], widths[small]
+    for some in even_slices(offsets_of(heights * widths), _PAIRS_AT_ONCE):
+        ones, others = (column[some].flatten().to_numpy() for column in tiles.columns)
+        partners = np.repeat(widths[some], heights[some])
+        first_partners = np.repeat(offsets_of(widths[some])[:-1], heights[some])
+        yield np.repeat(ones, partners), others[ranges(first_partners, partners)]
 
 
 def _spanning_forest(pairs: np.ndarray) -> np.ndarray:

@@ -56,7 +56,8 @@ def test_some_mask_misses_any_four_bits(fingerprints):
         assert any(not mask & flipped for mask in masks)
 
 
-def test_a_crowded_bucket_is_split_without_losing_a_link_or_listing_all_pairs(table, as_if_huge):
+def test_a_crowded_bucket_is_split_without_losing_a_link_or_listing_all_pairs(table, as_if_huge, monkeypatch):
+    monkeypatch.setattr("stormledger.llm.simhash._PAIRS_OF_A_SMALL_TILE", 500)
     chance = random.Random(2)
     values = {-(2**62) ^ sum(1 << bit for bit in chance.sample(range(24), chance.randint(0, 9))) for _ in range(900)}
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4]
