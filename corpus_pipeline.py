@@ -14,7 +14,7 @@ from stormledger.llm.mixing import mix_sources
 from stormledger.llm.packing import pack_sequences, pieces_of
 from stormledger.llm.pii import fit_pii_model, masked_text
 from stormledger.llm.simhash import drop_near_duplicates
-from stormledger.llm.tables import default_tokenizer_file, training_labels
+from stormledger.llm.tables import default_tokenizer_file, read_corpus_table, training_labels
 from stormledger.llm.toxicity import ToxicityModel, drop_toxic
 from stormledger.session import new_scratch_folder
 
@@ -39,8 +39,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out dominant sources and repeat scarce ones. A document that is used twice has two equal rows."""
-    return mix_sources(docs).select("document.*")
+    """Thin out dominant sources, repeat scarce ones, and put the rows in the order in which they are to be read.
+
+    A document that is used twice has two equal rows, an epoch apart.
+    """
+    return mix_sources(docs).orderBy("position").select("document.*")
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages. Each result is written as Parquet to the shared folder and read again."""
     folder = new_scratch_folder(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
