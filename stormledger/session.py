@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -71,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, made ready for `DataFrame.checkpoint`.
 
     Only a local session may leave the setting out. It then gets a temporary folder, which the executors
-    of a cluster could not share.
+    of a cluster could not share. That folder, and never a configured one, is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -79,6 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="stormledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

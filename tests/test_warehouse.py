@@ -1,4 +1,7 @@
+import subprocess
+import sys
 from pathlib import Path
+from textwrap import dedent
 from unittest.mock import Mock
 
 import pytest
@@ -131,6 +134,23 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_only_a_temporary_shared_folder_ends_with_its_process(tmp_path):
+    program = """
+        import pathlib, sys, unittest.mock
+        from stormledger.session import shared_folder
+
+        for setting in (None, sys.argv[1]):
+            context = unittest.mock.Mock(master="local", getCheckpointDir=lambda: None)
+            folder = shared_folder(unittest.mock.Mock(sparkContext=context, **{"conf.get.return_value": setting}))
+            pathlib.Path(folder, "checkpoint").touch()
+            print(folder)
+    """
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", dedent(program), tmp_path], cwd=root)
+    assert [Path(folder).exists() for folder in printed.decode().splitlines()] == [False, True]
+    assert (tmp_path / "checkpoint").exists()
+
+
 def test_one_failing_action_does_not_cut_the_others_short(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
