@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,12 @@ from stormledger.operators.sizing import materialize, spread
 
 METRICS = ("inner_product", "euclidean")
 
-_PAIRS_PER_STRIP = 2**16
+_COMPONENTS_PER_BLOCK = 2**21
+_QUERIES_AT_ONCE = 512
+_ROWS_PER_STRIP = 128
+_BYTES_PICKED_AT_ONCE = 2**17
+# Picking out one pair costs about as much as this many pairs of a matrix product.
+_COST_OF_PICKING = 32
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # Bounds are floating-point numbers. They are loosened by this share of the squared norms, far more than they can err.
 _ROUNDING = 1e-9
@@ -42,14 +49,15 @@ def nearest_neighbours(
     k: int = 10,
     metric: str = "inner_product",
     exclude_own_id: bool = True,
-    segment_lengths: Sequence[int] = (16, 8, 4),
-    block_rows: int = 8192,
+    segment_lengths: Sequence[int] = (16, 8, 4, 2),
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's `k` best rows as `query_id`, `rank`, `vec_id` and `score`. Ties go to the smaller id.
 
     Both tables have a `vec_id` and an integer `vector`. The score is the exact inner product, or for `euclidean`
-    the negated squared distance. Both are dealt into blocks of about `block_rows`, and a task holds one block of
-    each at a time, so neither table need fit anywhere.
+    the negated squared distance. Both are dealt into blocks of about `block_rows` at most, and a task holds one block
+    of each at a time, so neither table need fit anywhere. By default a block's vectors take 16 MiB, whatever their
+    length.
 
     A row takes no part if its id, its vector or a component is null, or if its norm is so large that scores could
     overflow 64 bits. Rows that share an id count once, with the least of their vectors. A shorter vector is padded
@@ -59,7 +67,7 @@ def nearest_neighbours(
         raise ValueError(f"Give a metric out of {METRICS}, a positive k and at least one segment length.")
     euclidean = metric == "euclidean"
     asked, searched = (materialize(_usable(table, 2.0**60 if euclidean else 9.2e18)) for table in (queries, rows))
-    query_blocks, row_blocks = (max(1, math.ceil(table.count() / block_rows)) for table in (asked, searched))
+    query_blocks, row_blocks = _block_counts(asked, searched, block_rows)
 
     def search_tile(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
         return _search_tile(query_block, row_block, k, euclidean, exclude_own_id, segment_lengths)
@@ -85,6 +93,14 @@ def _usable(table: DataFrame, max_squared_norm: float) -> DataFrame:
     return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _block_counts(queries: DataFrame, rows: DataFrame, block_rows: int | None) -> tuple[int, int]:
+    """Each table is shuffled once per block of the other, so there are as few as fit a task and occupy all cores."""
+    counts, widths = zip(*(table.agg(F.count("*"), F.max(F.size("vector"))).first() for table in (queries, rows)))
+    block_rows = block_rows or math.ceil(_COMPONENTS_PER_BLOCK / max(width or 1 for width in widths))
+    query_blocks, row_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
+    return query_blocks, max(row_blocks, rows.sparkSession.sparkContext.defaultParallelism // query_blocks)
+
+
 def _in_tiles(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Blocks go by id, so that any number of equal vectors is dealt evenly."""
     own_block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
@@ -92,61 +108,101 @@ def _in_tiles(table: DataFrame, own: str, own_blocks: int, other: str, other_blo
     return table.select("*", own_block.alias(own), every_other_block.alias(other))
 
 
+@dataclass(frozen=True)
 class _Block:
     """Vectors in the order of their ids, with their squared norms and their statistics at each resolution."""
 
-    def __init__(self, table: pa.Table, width: int, segment_lengths: Sequence[int]) -> None:
+    ids: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    levels: list[np.ndarray]
+
+    @classmethod
+    def of(cls, table: pa.Table, width: int, segment_lengths: Sequence[int]) -> _Block:
         table = table.sort_by("vec_id")
         lists = table["vector"].combine_chunks()
-        self.ids = table["vec_id"].to_numpy()
-        self.vectors = np.zeros((len(lists), width), np.int64)
-        self.vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-        self.norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        self.levels = [segment_statistics(self.vectors, length) for length in segment_lengths]
+        vectors = np.zeros((len(lists), width), np.int64)
+        vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+        levels = [segment_statistics(vectors, length) for length in segment_lengths]
+        norms = np.einsum("ij,ij->i", vectors, vectors)
+        # No partial sum of an inner product exceeds the larger squared norm, so small vectors are exact in 32 bits.
+        kind = np.int32 if norms.max(initial=0) < 2**31 else np.int64
+        return cls(table["vec_id"].to_numpy(), vectors.astype(kind, copy=False), norms, levels)
+
+    def __getitem__(self, at: slice | np.ndarray) -> _Block:
+        return _Block(self.ids[at], self.vectors[at], self.norms[at], [level[at] for level in self.levels])
+
+    def parts(self, size: int) -> list[_Block]:
+        return [self[start : start + size] for start in range(0, len(self.ids), size)]
+
+    def first_copies(self, copies: int) -> _Block:
+        """Of equal vectors, only that many with the smallest ids."""
+        contents = pd.Series([vector.tobytes() for vector in self.vectors], dtype=object)
+        return self[contents.groupby(contents, sort=False).cumcount().to_numpy() < copies]
 
 
 def _search_tile(
     query_block: pa.Table, row_block: pa.Table, k: int, euclidean: bool, exclude_own_id: bool, lengths: Sequence[int]
 ) -> pa.Table:
-    """Rows come in strips by rising id, so a row has to beat a query's k-th score so far, not just equal it."""
     vectors = pa.chunked_array(query_block["vector"].chunks + row_block["vector"].chunks, pa.list_(pa.int64()))
     longest = vectors.combine_chunks().value_lengths().to_numpy().max(initial=1)
     width = math.ceil(longest / math.lcm(*lengths)) * math.lcm(*lengths)
-    queries, rows = _Block(query_block, width, lengths), _Block(row_block, width, lengths)
+    queries, rows = _Block.of(query_block, width, lengths), _Block.of(row_block, width, lengths)
+    # Equal vectors tie, and ties go to the smaller id. So no copy after the first k and the query itself can rank.
+    strips = rows.first_copies(k + 1).parts(_ROWS_PER_STRIP)
+    found = [_best_rows(some, strips, k, euclidean, exclude_own_id) for some in queries.parts(_QUERIES_AT_ONCE)]
+    return pa.table(list(np.hstack([np.zeros((3, 0), np.int64), *found])), ["query_id", "vec_id", "score"])
 
+
+def _best_rows(queries: _Block, strips: Sequence[_Block], k: int, euclidean: bool, exclude_own_id: bool) -> np.ndarray:
+    """Three rows: query ids, row ids and scores. Ids rise, so a row has to beat a k-th score, not just equal it."""
     scores = np.full((len(queries.ids), k), _NO_SCORE)
     ids = np.zeros_like(scores)
-    step = max(k, min(_PAIRS_PER_STRIP // max(1, len(queries.ids)), 256))
-    for start in range(0, len(rows.ids), step):
-        strip = np.arange(start, min(start + step, len(rows.ids)))
-        query, row = _survivors(queries, rows, strip, scores[:, -1], euclidean)
+    for strip in strips:
+        query, row = _survivors(queries, strip, scores[:, -1], euclidean)
+        exact = _picked_products(queries.vectors, query, strip.vectors, row).astype(np.int64)
+        if euclidean:
+            exact = 2 * exact - queries.norms[query] - strip.norms[row]
+        better = exact > scores[query, -1]
         if exclude_own_id:
-            others = queries.ids[query] != rows.ids[row]
-            query, row = query[others], row[others]
-        exact = np.einsum("ij,ij->i", queries.vectors[query], rows.vectors[row])
-        found = np.full((len(scores), len(strip)), _NO_SCORE)
-        found[query, row - start] = 2 * exact - queries.norms[query] - rows.norms[row] if euclidean else exact
-
-        improved = np.flatnonzero(found.max(axis=1) > scores[:, -1])
-        all_scores = np.hstack([scores[improved], found[improved]])
-        all_ids = np.hstack([ids[improved], np.tile(rows.ids[strip], (len(improved), 1))])
-        best = np.argsort(-all_scores, axis=1, kind="stable")[:, :k]
-        scores[improved], ids[improved] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
+            better &= queries.ids[query] != strip.ids[row]
+
+        improved = np.unique(query[better])
+        owners = np.append(np.repeat(improved, k), query[better])
+        all_scores = np.append(scores[improved], exact[better])
+        all_ids = np.append(ids[improved], strip.ids[row[better]])
+        order = np.lexsort((-all_scores, owners))
+        best = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(k)]
+        scores[improved], ids[improved] = all_scores[best], all_ids[best]
 
     query, place = np.nonzero(scores > _NO_SCORE)
-    return pa.table({"query_id": queries.ids[query], "vec_id": ids[query, place], "score": scores[query, place]})
-
-
-def _survivors(
-    queries: _Block, rows: _Block, strip: np.ndarray, to_beat: np.ndarray, euclidean: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a query and a row of the strip that no resolution proves too far apart."""
-    norms = np.add.outer(queries.norms, rows.norms[strip], dtype=float)
-    reach = _ROUNDING * norms + (-1.0 * to_beat[:, None] if euclidean else norms - 2.0 * to_beat[:, None])
-    # The statistics have the same norm as their vector, so their squared distance follows from their product.
-    query, column = np.nonzero(norms - 2 * queries.levels[0] @ rows.levels[0][strip].T <= reach)
-    for query_level, row_level in zip(queries.levels[1:], rows.levels[1:]):
-        products = np.einsum("ij,ij->i", query_level[query], row_level[strip[column]])
-        close = norms[query, column] - 2 * products <= reach[query, column]
-        query, column = query[close], column[close]
-    return query, strip[column]
+    return np.stack([queries.ids[query], ids[query, place], scores[query, place]])
+
+
+def _survivors(queries: _Block, rows: _Block, to_beat: np.ndarray, euclidean: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a query and a row that no resolution proves too far apart.
+
+    The statistics have the same norm as their vector, so they lie close enough if their product is large enough.
+    """
+    score_share, norm_share = (0.5, 0.5 - _ROUNDING) if euclidean else (1.0, -_ROUNDING)
+    needed = np.add.outer(score_share * to_beat + norm_share * queries.norms, norm_share * rows.norms)
+    levels = list(zip(queries.levels, rows.levels))
+    close = np.ones(needed.shape, bool)
+    while levels and np.count_nonzero(close) * _COST_OF_PICKING > close.size:
+        query_level, row_level = levels.pop(0)
+        close &= query_level @ row_level.T >= needed
+    query, row = np.divmod(np.flatnonzero(close), len(rows.ids))
+    for query_level, row_level in levels:
+        stays = _picked_products(query_level, query, row_level, row) >= needed[query, row]
+        query, row = query[stays], row[stays]
+    return query, row
+
+
+def _picked_products(ones: np.ndarray, one: np.ndarray, others: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The inner products of `ones[one]` and `others[other]`, so few at a time that they stay in the CPU's cache."""
+    products = np.empty(len(one), np.result_type(ones, others))
+    step = math.ceil(_BYTES_PICKED_AT_ONCE / (ones.shape[1] * products.itemsize))
+    for start in range(0, len(one), step):
+        some = slice(start, start + step)
+        np.einsum("ij,ij->i", ones.take(one[some], 0), others.take(other[some], 0), out=products[some])
+    return products

@@ -42,6 +42,13 @@ def test_blocks_give_what_scoring_all_pairs_gives(vectors, metric):
     assert "Cartesian" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
 
 
+def test_many_copies_of_a_vector_leave_the_smallest_ids_but_the_querys_own(vectors):
+    rows = vectors(*((at, [7, -2, 5]) for at in range(400)), (400, [1, 1, 1]))
+    found = nearest_neighbours(rows.where("vec_id IN (1, 399)"), rows, 3)
+    winners = {1: (0, 2, 3), 399: (0, 1, 2)}
+    assert_rows(found, [(query, rank, at, 78) for query in winners for rank, at in enumerate(winners[query], 1)])
+
+
 def test_finer_segments_give_tighter_lower_bounds():
     ones, others = np.random.default_rng(3).normal(size=(2, 200, 32))
     bounds = [
