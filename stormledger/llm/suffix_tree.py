@@ -4,78 +4,98 @@ The root holds every training word, smoothed by adding one half. Below it, a con
 distribution of its own only if that diverges enough from the distribution of its shorter suffix. Each word is then
 predicted by the longest suffix of its history that has one.
 
-As in the published algorithm, only phrases with a least share of all tokens are considered. That bounds the levels
-below the root, so they are sent to every task. The root grows with the corpus and stays a table.
+Every level grows with the corpus and stays a table, keyed by 64-bit hashes. All phrases that end in the same two words
+lie in one shard, so a token is sent to one place with its history, be it to be counted or to be scored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.batches import closed_words, codes_in, offsets_of, pack, text_slices, unpack, whole_text
-from stormledger.operators.sizing import materialize
+from stormledger.llm.batches import closed_words, codes_in, offsets_of, run_starts, text_slices, whole_text
+from stormledger.operators.reshape import union_all
+from stormledger.operators.sizing import materialize, spread, store_columns
+from stormledger.session import shuffle_partitions
 
 _SLICE_BYTES = 8 * 2**20
 _WORDS_HELD = 2_000_000
+_TOKENS_PER_SHARD = 1_000_000
+# So many words are sent to every task, and the others are joined. Only the cost depends on it.
+_HOT_WORDS = 2**19
+# The size of a Bloom filter that spares lookups of phrases not in the tree. A full one spares none, and loses none.
+_FILTER_BYTES = 2**24
+_NO_WORD = 0
 _DISCOUNT = 0.75
-
-
-class Level(NamedTuple):
-    """The phrases of one length. Their contexts are the phrases of the level above, or the common words.
-
-    A phrase's key is its context's position there, times the number of common words, plus its last word's position.
-    `lifts` are the phrases' log10 probabilities less the root's. After any other word, a context adds its entry of
-    `backoffs` to the lift that its suffix gives.
-    """
-
-    keys: np.ndarray
-    lifts: np.ndarray
-    backoffs: np.ndarray
-    retained: np.ndarray
+_TEXT_SUMS = "doc_id long, n_tokens long, log_counts double, lift double, rare array<string>"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`root` has each `word` and its `count`. The `words` common enough to enter the levels come with their counts."""
+    """`root` has each `word` with its `count` and `weight`, and `hot` its commonest rows.
+
+    `phrases` has per `shard` the `entries`, each a phrase's `key` and `weight`. The weights of all words and phrases
+    in a text add up to its lift: its log10 probability by the tree less that by the root. `filters` has a row of bits
+    per shard, in which those of its keys are set.
+    """
 
     root: DataFrame
     tokens: int
     distinct_words: int
-    words: pa.Array
-    counts: np.ndarray
-    levels: tuple[Level, ...]
+    hot: pa.Table
+    phrases: DataFrame
+    filters: np.ndarray
+    max_context: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_context: int = 3, min_share: float = 4e-6, min_count: int = 3) -> SuffixTree:
+    def fit(cls, docs: DataFrame, max_context: int = 3, min_count: int = 3) -> SuffixTree:
         """Count over all rows' `text`, with A to Z lower-cased and an end token after each, so null is one token.
 
-        A phrase is considered if it has `min_count` occurrences and `min_share` of the tokens, which allows at most
-        `1 / min_share` of each length. The counts are exact, and a repeated row counts each time. Without rows, the
-        tree gives every text the probability 1.
+        Every phrase with `min_count` occurrences is considered, however large the corpus. A repeated row counts each
+        time. Without rows, the tree gives every text the probability 1.
         """
         texts = docs.select(whole_text())
         counted = texts.mapInArrow(_count_words, "word string, count long")
-        root = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        tokens, distinct_words = root.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-        least = max(min_count, math.ceil(min_share * tokens))
-        common = root.where(F.col("count") >= least).toArrow().sort_by("word")
-        words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
-        candidates = _candidate_phrases(texts, words, max_context, least - min_share / 2 * tokens, min_share / 2)
-        phrases = _common_phrases(texts, words, candidates, least)
-        at_root = (counts + 0.5) / _root_mass(tokens, distinct_words)
-        return cls(root, tokens, distinct_words, words, counts, _grow_levels(phrases, counts, at_root, tokens))
+        words = store_columns(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        tokens, distinct_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+        hot_words = _hot_rows(words)["word"].combine_chunks()
+        shards = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / _TOKENS_PER_SHARD))
+        common = store_columns(_common_phrases(texts, hot_words, max_context, min_count, shards))
+
+        def ids_of(spelt: pa.Array) -> pa.Array:
+            return pa.array(_word_ids(spelt, codes_in(spelt, hot_words)))
+
+        at_root = (F.col("count") + 0.5) / _root_mass(tokens, distinct_words)
+        keyed = words.where(F.col("count") >= min_count).withColumn("key", F.arrow_udf(ids_of, "long")("word"))
+        level = store_columns(keyed.withColumn("chance", at_root))
+        root, weights = words.withColumn("weight", F.lit(0.0)), [common.limit(0).withColumn("weight", F.lit(0.0))]
+        for length in range(2, max_context + 2):
+            retained, level = _grow_level(common.where(F.col("length") == length), level, tokens)
+            backoffs = retained.withColumnRenamed("backoff", "weight")
+            if length == 2:
+                root = store_columns(words.join(backoffs.select("word", "weight"), "word", "left").fillna(0.0))
+            else:
+                weights.append(backoffs)
+            weights.append(level.where(F.isnotnull("gain")).withColumnRenamed("gain", "weight"))
+
+        entries = union_all(part.select("shard", "key", "weight") for part in weights)
+        by_shard = spread(entries, "shard").groupBy("shard")
+        phrases = materialize(by_shard.agg(F.collect_list(F.struct("key", "weight")).alias("entries")))
+        filters = _filters(phrases, shards, max(min(_FILTER_BYTES, tokens) // shards, 1))
+        return cls(root, tokens, distinct_words, _hot_rows(root), phrases, filters, max_context)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, and log10 probabilities by the root and the tree.
@@ -86,17 +106,29 @@ class SuffixTree:
 
         Only words that were rare in training are looked up in the root's table, which keeps that join even.
         """
-        words, counts, levels = self.words, self.counts, self.levels
-        walked = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-            lambda batches: _walk_texts(batches, words, counts, levels),
-            "doc_id long, n_tokens long, log_counts double, lift double, rare array<string>",
+        hot, filters, max_context = self.hot, self.filters, self.max_context
+        # Sorted, so that a retried task cuts and numbers its slices just as before.
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
+        asked = texts.mapInArrow(
+            lambda batches: _walk_texts(batches, hot, max_context, filters),
+            "shard long, slice long, block binary, sums binary",
+        )
+        answered = (
+            spread(asked.unionByName(self.phrases, allowMissingColumns=True), "shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("slice"))
+            .mapInArrow(_look_up, "slice long, block binary, sums binary")
         )
+        walked = spread(answered, "slice").sortWithinPartitions("slice").mapInArrow(_add_lifts, _TEXT_SUMS)
         rows = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
         known_rare = (
             rows.select("row", F.explode("rare").alias("word"))
             .join(self.root.hint("shuffle_hash"), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("known_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
+            .agg(
+                F.count("*").alias("known_rare"),
+                F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"),
+                F.sum("weight").alias("rare_lift"),
+            )
         )
         root_mass = math.log10(_root_mass(self.tokens, self.distinct_words))
         base_score = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0)) - F.col("n_tokens") * root_mass
@@ -108,7 +140,7 @@ class SuffixTree:
                 "n_tokens",
                 (F.col("n_tokens") - F.col("rare") + F.coalesce("known_rare", F.lit(0))).alias("n_known"),
                 base_score.alias("base_score"),
-                (base_score + F.col("lift")).alias("score"),
+                (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
             )
         )
 
@@ -136,139 +168,242 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from added_up(held)
 
 
-def _contexts(nodes: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
-    """The node that ends just before each token. A text's first word follows an end token and nothing more."""
-    contexts = np.roll(nodes, 1)
-    if depth:
-        contexts[bounds[:-1]] = -1
-    return contexts
-
-
-def _walk(
-    codes: np.ndarray, bounds: np.ndarray, n_words: int, levels: Sequence[pd.Index]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level and token, its context and the phrase that it ends, each as a position or -1."""
-    nodes = codes
-    for depth, keys in enumerate(levels):
-        contexts = _contexts(nodes, bounds, depth)
-        at = np.flatnonzero((contexts >= 0) & (codes >= 0))
-        nodes = np.full(len(codes), -1)
-        nodes[at] = keys.get_indexer(contexts[at] * n_words + codes[at])
-        yield contexts, nodes
-
-
-def _keys_of(phrases: np.ndarray, n_words: int, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """The keys of phrases given as rows of words, from the keys of the levels above."""
-    keys = phrases[:, 0] * n_words + phrases[:, 1]
-    for level, word in zip(levels, phrases[:, 2:].T):
-        keys = pd.Index(level).get_indexer(keys) * n_words + word
+def _hot_rows(words: DataFrame) -> pa.Table:
+    return words.orderBy(F.desc("count"), "word").limit(_HOT_WORDS).toArrow()
+
+
+def _word_ids(words: pa.Array, codes: np.ndarray) -> np.ndarray:
+    """A hot word's rank from 1, which packs tightly, and any other word's hash."""
+    ids, others = codes + 1, words.filter(codes < 0).cast(pa.large_binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    ids[codes < 0] = hashes.view(np.int64)[others.indices.to_numpy()]
+    return ids
+
+
+def _windows(ids: np.ndarray, bounds: np.ndarray, max_context: int) -> np.ndarray:
+    """Row k has the word k places before each token. A text's first word follows an end token and nothing more."""
+    place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return np.stack([np.where(back <= place + 1, np.roll(ids, back), _NO_WORD) for back in range(max_context + 1)])
+
+
+def _keys(windows: np.ndarray) -> list[np.ndarray]:
+    """The keys of the windows' last word, last two words, and so on."""
+    keys = list(windows[:1])
+    for word in windows[1:]:
+        keys.append(pd.util.hash_array(keys[-1]).view(np.int64) + word)
     return keys
 
 
-def _candidate_phrases(
-    texts: DataFrame, words: pa.Array, max_context: int, least: float, ignored_share: float
-) -> list[np.ndarray]:
-    """Per length, the phrases reported `least` times by slices that pass over those with `ignored_share` or less.
+def _to_block(rows: np.ndarray) -> bytes:
+    """A matrix of 64-bit integers, compressed by byte planes, since the high ones are nearly empty."""
+    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(*rows.shape, 8).transpose(2, 0, 1)
+    return np.array(rows.shape, np.int32).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    A total then falls short by at most that share of all tokens, so no common phrase is missed (lossy counting,
-    Manku and Motwani, 2002), while the great mass of chance phrases is never shuffled.
-    """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            tokens, bounds = _tokens(batch)
-            nodes = codes = codes_in(tokens, words)
-            for depth in range(max_context):
-                contexts = _contexts(nodes, bounds, depth)
-                at = np.flatnonzero((contexts >= 0) & (codes >= 0))
-                phrase = pd.factorize(contexts[at] * len(words) + codes[at])[0]
-                counts = np.bincount(phrase)
-                reported = counts > ignored_share * len(codes)
-                ends = np.empty(len(counts), np.int64)
-                ends[phrase] = at
-                spelt = codes[ends[reported, None] + np.arange(-depth - 1, 1)].astype("<i4")
-                packed = pack(spelt.ravel().view(np.uint8), np.arange(len(spelt) + 1) * 4 * (depth + 2), pa.binary())
-                yield pa.record_batch({"phrase": packed, "count": counts[reported]})
-                nodes = np.full(len(codes), -1)
-                nodes[at] = np.where(reported[phrase], phrase, -1)
-
-    totals = texts.mapInArrow(report, "phrase binary, count long").groupBy("phrase").agg(F.sum("count").alias("count"))
-    found = totals.where(F.col("count") >= least).select("phrase").toArrow()["phrase"].combine_chunks().sort()
-    by_length = {n: found.filter(pc.equal(pc.binary_length(found), 4 * n)) for n in range(2, max_context + 2)}
-    return [unpack(phrases)[0].view("<i4").reshape(-1, n).astype(np.int64) for n, phrases in by_length.items()]
-
-
-def _common_phrases(
-    texts: DataFrame, words: pa.Array, candidates: Sequence[np.ndarray], least: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Count the candidates exactly. Per length, those with `least` occurrences, and their counts."""
-    levels: list[np.ndarray] = []
-    for phrases in candidates:
-        levels.append(_keys_of(phrases, len(words), levels))
-    firsts = offsets_of([len(level) for level in levels])
-
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, indexes = np.zeros(firsts[-1], np.int64), [pd.Index(level) for level in levels]
+def _from_block(block: bytes) -> np.ndarray:
+    height, width = np.frombuffer(block, np.int32, 2).tolist()
+    planes = np.frombuffer(pa.decompress(block[8:], 8 * height * width, "zstd"), np.uint8)
+    return np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(height, width)
+
+
+def _shard_of(windows: np.ndarray, shards: int) -> np.ndarray:
+    return (pd.util.hash_array(_keys(windows[:2])[-1]) % shards).astype(np.min_scalar_type(shards))
+
+
+def _blocks_by_shard(windows: np.ndarray, payload: np.ndarray, shards: int) -> tuple[list[int], list[bytes]]:
+    """The windows of each shard that has any, with `payload` as a last row."""
+    shard = _shard_of(windows, shards)
+    order = np.argsort(shard, kind="stable")
+    starts = run_starts(shard[order])
+    parts = (order[start:stop] for start, stop in pairwise([*starts, len(order)]))
+    return shard[order[starts]].tolist(), [_to_block(np.vstack([windows.take(at, 1), payload[at]])) for at in parts]
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    for batch in batches:
+        yield from zip(*batch.columns)
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct key, one of its positions and the sum of its counts."""
+    group, distinct = pd.factorize(keys)
+    at = np.empty(len(distinct), np.int64)
+    at[group] = np.arange(len(group))
+    return at, np.bincount(group, counts).astype(np.int64)
+
+
+def _merge_windows(blocks: Iterable[bytes]) -> np.ndarray:
+    """The counted windows of all blocks. Equal ones are added up as they come if the shard is crowded."""
+    held, size, room = [], 0, 2 * _TOKENS_PER_SHARD
+    for block in blocks:
+        held.append(_from_block(block))
+        size += held[-1].shape[1]
+        if size > room:
+            merged = np.hstack(held)
+            at, counts = _totals(_keys(merged[:-1])[-1], merged[-1])
+            held, size, room = [np.vstack([merged[:-1, at], counts])], len(at), max(room, 2 * len(at))
+    return np.hstack(held)
+
+
+def _common_phrases(texts: DataFrame, hot_words: pa.Array, max_context: int, min_count: int, shards: int) -> DataFrame:
+    """The phrases with `min_count` occurrences. `context` is one without its last word, `suffix` without its first."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             tokens, bounds = _tokens(batch)
-            for first, (_, nodes) in zip(firsts, _walk(codes_in(tokens, words), bounds, len(words), indexes)):
-                counts += np.bincount(first + nodes[nodes >= 0], minlength=len(counts))
-        yield pa.record_batch({"candidate": np.flatnonzero(counts), "count": counts[counts > 0]})
+            windows = _windows(_word_ids(tokens, codes_in(tokens, hot_words)), bounds, max_context)
+            at, counts = _totals(_keys(windows)[-1])
+            shard, blocks = _blocks_by_shard(windows.take(at, 1), counts, shards)
+            yield pa.record_batch({"shard": shard, "block": blocks})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(_rows_of(batches), itemgetter(0)):
+            merged = _merge_windows(block.as_py() for _, block in rows)
+            for length, (suffixes, keys) in enumerate(pairwise(_keys(merged[:-1])), 2):
+                at, counts = _totals(keys, merged[-1])
+                common = (counts >= min_count) & (merged[length - 1, at] != _NO_WORD)
+                at, counts = at[common], counts[common]
+                labels = [np.full(len(at), label) for label in (shard.as_py(), length)]
+                yield pa.record_batch([*labels, keys[at], _keys(merged[1:length, at])[-1], suffixes[at], counts], names)
 
-    partial = texts.mapInArrow(recount, "candidate long, count long")
-    totals = partial.groupBy("candidate").agg(F.sum("count").alias("count")).where(F.col("count") >= least).toArrow()
-    counts = np.zeros(firsts[-1], np.int64)
-    counts[totals["candidate"].to_numpy()] = totals["count"].to_numpy()
-    return [(phrases[own > 0], own[own > 0]) for phrases, own in zip(candidates, np.split(counts, firsts[1:-1]))]
+    names = ["shard", "length", "key", "context", "suffix", "count"]
+    dealt = spread(texts.mapInArrow(deal, "shard long, block binary"), "shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(count, ", ".join(f"{name} long" for name in names))
 
 
-def _grow_levels(
-    common: Sequence[tuple[np.ndarray, np.ndarray]], word_counts: np.ndarray, at_root: np.ndarray, tokens: int
-) -> tuple[Level, ...]:
-    """Test and smooth each context, shortest first.
+def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
+    """Test and smooth the contexts of one length: the retained ones, and the phrases with their `chance`.
 
     A context is retained if its count times its Kullback-Leibler divergence from its suffix exceeds the Bayesian
     information criterion's price for its phrases. Those then get their discounted shares, and the other words what
     is left, in the suffix's proportions. A context that fails hands on its suffix's distribution unchanged.
+
+    To the suffix's log10 probability a retained context adds its `backoff`, and each of its phrases a `gain` on top.
     """
-    levels: list[Level] = []
-    n_words, context_counts, above = len(word_counts), word_counts, at_root
-    for phrases, counts in common:
-        upper_keys = [level.keys for level in levels]
-        keys = _keys_of(phrases, n_words, upper_keys)
-        context, word = np.divmod(keys, max(n_words, 1))
-        suffix = pd.Index(upper_keys[-1]).get_indexer(_keys_of(phrases[:, 1:], n_words, upper_keys)) if levels else word
-        inherited, occurrences = above[suffix], context_counts[context]
-
-        per_context = partial(np.bincount, context, minlength=len(context_counts))
-        followers, other_counts = per_context(np.ones(len(keys))), context_counts - per_context(counts)
-        other_mass = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        divergence = per_context(counts * np.log(counts / (occurrences * inherited)))
-        divergence = divergence + other_counts * np.log(np.maximum(other_counts, 1) / (context_counts * other_mass))
-        retained = (followers > 0) & (divergence > followers * math.log(max(tokens, 1)) / 2)
-
-        own = (counts - _DISCOUNT + _DISCOUNT * followers[context] * inherited) / occurrences
-        backoffs = np.where(retained, (other_counts / other_mass + _DISCOUNT * followers) / context_counts, 1)
-        context_counts, above = counts, np.where(retained[context], own, inherited)
-        levels.append(Level(keys, np.log10(above / at_root[word]), np.log10(backoffs), retained))
-    return tuple(levels)
+    count, inherited, occurrences, followers = map(F.col, ("count", "inherited", "occurrences", "followers"))
+    suffixes = above.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited"))
+    phrases = store_columns(phrases.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix", "length"))
+    contexts = phrases.groupBy("context").agg(
+        F.count("*").alias("followers"),
+        F.sum(count).alias("own_count"),
+        F.sum(inherited).alias("own_mass"),
+        F.sum(count * F.log(count / inherited)).alias("own_fit"),
+    )
+    totals = above.withColumnRenamed("count", "occurrences").drop("chance", "gain")
+
+    other_count = occurrences - F.col("own_count")
+    other_mass = F.greatest(1 - F.col("own_mass"), F.lit(math.ulp(1.0)))
+    divergence = F.col("own_fit") - F.col("own_count") * F.log(occurrences)
+    divergence += other_count * F.log(F.greatest(other_count, F.lit(1)) / (occurrences * other_mass))
+    backoff = F.log10((other_count / other_mass + _DISCOUNT * followers) / occurrences)
+    retained = store_columns(
+        totals.join(contexts.hint("shuffle_hash"), F.col("key") == F.col("context"))
+        .where(divergence > followers * math.log(max(tokens, 1)) / 2)
+        .select(*totals.columns, "followers", backoff.alias("backoff"))
+    )
+
+    own = (count - _DISCOUNT + _DISCOUNT * followers * inherited) / occurrences
+    smoothing = retained.select(F.col("key").alias("context"), "occurrences", "followers", "backoff")
+    level = phrases.join(smoothing.hint("shuffle_hash"), "context", "left").select(
+        *("shard", "key", "count"),
+        F.coalesce(own, inherited).alias("chance"),
+        (F.log10(own / inherited) - F.col("backoff")).alias("gain"),
+    )
+    return retained, store_columns(level)
+
+
+def _filter_bits(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's byte in a filter of `width` bytes, and the mask of its bit there."""
+    hashes = pd.util.hash_array(keys)
+    return ((hashes >> 3) % width).view(np.int64), np.uint8(1) << (hashes.astype(np.uint8) & 7)
+
+
+def _filters(phrases: DataFrame, shards: int, width: int) -> np.ndarray:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, entries in _rows_of(batches):
+            bits = np.zeros(width, np.uint8)
+            np.bitwise_or.at(bits, *_filter_bits(entries.values.field("key").to_numpy(), width))
+            yield pa.record_batch({"shard": [shard.as_py()], "bits": [bits.tobytes()]})
+
+    filters = np.zeros((shards, width), np.uint8)
+    for shard, bits in phrases.mapInArrow(fill, "shard long, bits binary").collect():
+        filters[shard] = np.frombuffer(bits, np.uint8)
+    return filters
+
+
+def _worth_asking(windows: np.ndarray, filters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the windows that may end in a phrase of the tree, and the longest such phrase of each."""
+    shard, longest = _shard_of(windows, len(filters)), np.zeros(windows.shape[1], np.int64)
+    for length, keys in enumerate(_keys(windows)[1:], 2):
+        byte, mask = _filter_bits(keys, filters.shape[1])
+        longest[(filters[shard, byte] & mask) > 0] = length
+    at = np.flatnonzero(longest)
+    return at, np.where(np.arange(len(windows))[:, None] < longest[at], windows.take(at, 1), _NO_WORD)
 
 
 def _walk_texts(
-    batches: Iterator[pa.RecordBatch], words: pa.Array, counts: np.ndarray, levels: Sequence[Level]
+    batches: Iterator[pa.RecordBatch], hot: pa.Table, max_context: int, filters: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, its sums with each rare word taken as unseen, and those words."""
-    indexes, log_counts = [pd.Index(level.keys) for level in levels], np.log10(np.append(counts, 0) + 0.5)
-    for batch in text_slices(batches, _SLICE_BYTES):
+    """Per slice, a `block` of windows for each shard, and one row of `sums`.
+
+    That holds per text its sums with each rare word taken as unseen, and those words.
+    """
+    words, weights = hot["word"].combine_chunks(), np.append(hot["weight"].to_numpy(), 0)
+    log_counts = np.log10(np.append(hot["count"].to_numpy(), 0) + 0.5)
+    for number, batch in enumerate(text_slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
         tokens, bounds = _tokens(batch)
         codes = codes_in(tokens, words)
-        lifts = np.zeros(len(codes))
-        for level, (contexts, nodes) in zip(levels, _walk(codes, bounds, len(words), indexes)):
-            lifts += np.append(level.backoffs, 0)[contexts]
-            known = np.flatnonzero(nodes >= 0)
-            lifts[known] = level.lifts[nodes[known]]
         rare = pa.ListArray.from_arrays(offsets_of(codes < 0)[bounds].astype(np.int32), tokens.filter(codes < 0))
-        sums = [np.add.reduceat(values, bounds[:-1]) for values in (log_counts[codes], lifts)]
+        added = [np.add.reduceat(values[codes], bounds[:-1]) for values in (log_counts, weights)]
+        sums = pa.record_batch(
+            [batch["doc_id"], np.diff(bounds), *added, rare], ["doc_id", "n_tokens", "log_counts", "lift", "rare"]
+        )
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, sums.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(sums)
+
+        owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        at, windows = _worth_asking(_windows(_word_ids(tokens, codes), bounds, max_context), filters)
+        shard, blocks = _blocks_by_shard(windows, owners[at], len(filters))
         yield pa.record_batch(
-            [batch["doc_id"], np.diff(bounds), *sums, rare], ["doc_id", "n_tokens", "log_counts", "lift", "rare"]
+            {
+                # The sums need no lookup, and pass through a shard of their own.
+                "shard": [*shard, -1 - number],
+                "slice": [number] * (len(shard) + 1),
+                "block": pa.array([*blocks, None], pa.binary()),
+                "sums": [*[None] * len(shard), stream.getvalue().to_pybytes()],
+            }
         )
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block of windows with its texts and their phrases' weights. A shard's entries come first."""
+    schema = pa.schema({"slice": pa.int64(), "block": pa.binary(), "sums": pa.binary()})
+    loaded = None
+    for batch in batches:
+        answers = []
+        for shard, number, block, sums, entries in _rows_of([batch]):
+            if entries.is_valid:
+                keys, weights = (field.to_numpy() for field in entries.values.flatten())
+                phrase, keys = pd.factorize(keys)
+                loaded, index, weights = shard.as_py(), pd.Index(keys), np.append(np.bincount(phrase, weights), 0)
+            elif sums.is_valid:
+                answers.append({"slice": number.as_py(), "sums": sums.as_py()})
+            elif shard.as_py() == loaded:
+                asked = _from_block(block.as_py())
+                lifts = np.bincount(asked[-1], sum(weights[index.get_indexer(key)] for key in _keys(asked[:-1])[1:]))
+                owners = np.flatnonzero(lifts)
+                answer = np.stack([np.diff(owners, prepend=0), lifts[owners].view(np.int64)])
+                answers.append({"slice": number.as_py(), "block": _to_block(answer)})
+        yield pa.RecordBatch.from_pylist(answers, schema)
+
+
+def _add_lifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's sums, with the answers of all shards added to `lift`."""
+    for _, rows in groupby(_rows_of(batches), itemgetter(0)):
+        _, blocks, streams = zip(*rows)
+        (sums,) = (pa.ipc.open_stream(stream.as_py()).read_next_batch() for stream in streams if stream.is_valid)
+        lift = sums["lift"].to_numpy().copy()
+        for steps, lifts in (_from_block(block.as_py()) for block in blocks if block.is_valid):
+            lift[np.cumsum(steps)] += lifts.view(float)
+        yield pa.record_batch({name: lift if name == "lift" else sums[name] for name in sums.schema.names})

@@ -4,8 +4,10 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
+from stormledger.llm import suffix_tree
 from stormledger.llm.queries import language_model_scores
 from stormledger.llm.suffix_tree import SuffixTree
 from tests.compare import assert_rows
@@ -26,7 +28,7 @@ def with_idioms(seed):
 
 
 class TreeByHand:
-    def __init__(self, texts, min_share=4e-6):
+    def __init__(self, texts, min_count=3):
         self.words, self.after = Counter(), defaultdict(Counter)
         for tokens in map(tokens_of, texts):
             self.words.update(tokens)
@@ -34,7 +36,7 @@ class TreeByHand:
                 for length in range(1, len(context) + 1):
                     self.after[context[-length:]][word] += 1
         self.total = self.words.total()
-        self.least = max(3, math.ceil(min_share * self.total))
+        self.least = min_count
         self.own_words = cache(self.own_words)
 
     @staticmethod
@@ -78,13 +80,38 @@ def test_scores_equal_a_tree_built_by_hand_and_beat_the_root_on_held_out_texts(s
     assert all(row["score"] > row["base_score"] for row in found.to_pylist() if row["held_out"] and row["doc_id"] < 300)
 
 
-def test_passing_over_locally_rare_phrases_loses_no_common_one(corpus, as_if_huge):
+def test_locally_rare_phrases_add_up_to_common_ones(corpus, as_if_huge):
     rows = [(at % 90 or None, with_idioms(at % 150)) for at in range(400)]
-    by_hand = TreeByHand((text for _, text in rows), min_share=1e-3)
-    scored = SuffixTree.fit(corpus(*rows), min_share=1e-3).score(corpus(*rows))
+    least = math.ceil(1e-3 * sum(len(tokens_of(text)) for _, text in rows))
+    by_hand = TreeByHand((text for _, text in rows), min_count=least)
+    scored = SuffixTree.fit(corpus(*rows), min_count=least).score(corpus(*rows))
     assert_rows(scored.select("doc_id", "base_score", "score"), [(at, *by_hand.scores(text)) for at, text in rows])
 
 
+def test_a_phrase_seen_three_times_counts_among_a_million_tokens(corpus):
+    texts = [*["la " * 10_000] * 100, *["king of the hill"] * 3]
+    base, score = TreeByHand(texts).scores(texts[-1])
+    scored = SuffixTree.fit(corpus(*enumerate(texts))).score(corpus((1, texts[-1])))
+    assert_rows(scored.select("base_score", "score"), [(base, score)])
+    assert score > base + 15
+
+
+def test_scores_do_not_depend_on_hot_words_slices_or_shards(corpus, as_if_huge, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_HOT_WORDS", 2)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", 30)
+    monkeypatch.setattr(suffix_tree, "_SLICE_BYTES", 2000)
+    rows = list(enumerate([*map(with_idioms, range(200)), *ODD_TEXTS * 3]))
+    by_hand = TreeByHand(text for _, text in rows[20:])
+    scored = SuffixTree.fit(corpus(*rows[20:])).score(corpus(*rows).repartition(3, "doc_id"))
+    assert_rows(scored.select("doc_id", "base_score", "score"), [(at, *by_hand.scores(text)) for at, text in rows])
+
+
+def test_a_crowded_shard_adds_up_equal_windows(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", 1)
+    block = suffix_tree._to_block(np.array([[1, -(2**62)], [2, 2], [1, 4]]))
+    assert suffix_tree._merge_windows([block] * 4).tolist() == [[1, -(2**62)], [2, 2], [4, 16]]
+
+
 @pytest.mark.parametrize("context", [(), ("the",), ("of", "the"), ("king", "of", "the"), (END,)])
 def test_each_state_is_a_distribution_and_long_contexts_count(context):
     tree = TreeByHand(map(with_idioms, range(100)))
