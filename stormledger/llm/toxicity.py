@@ -76,14 +76,12 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 5000, max_entries: int = 50_000
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 5000) -> ToxicityModel:
         """Learn from the documents that `labels` marks in `toxic` as 0 or 1. Only their texts are inputs.
 
-        Up to `max_docs_per_class` ids of each class are drawn by hash. The models hold at most `max_entries` words
-        and as many pairs. Null and other labels are ignored, and an id with both labels is toxic. Unless there are
-        examples of both classes, every score is 0.
+        Up to `max_docs_per_class` ids of each class are drawn by hash. The models hold every word of those texts, and
+        every pair that tells the classes apart. Null and other labels are ignored, and an id with both labels is toxic.
+        Unless there are examples of both classes, every score is 0.
         """
         marks = labels.where(F.col("toxic").isin(*CLASSES)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
         marks = materialize(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
@@ -96,7 +94,7 @@ class ToxicityModel:
             .join(F.broadcast(drawn), "doc_id")
             .select("doc_id", F.col("label").cast("int"), whole_text())
         )
-        models = _fit_class_models(examples, max_entries)
+        models = _fit_class_models(examples)
 
         class_sizes = dict(marks.groupBy("label").count().collect())
         if len(class_sizes) < len(CLASSES):
@@ -171,7 +169,7 @@ def _evidence(totals: Sequence[float]) -> Column:
     return F.when(is_lopsided & (statistic > math.log(sum(totals))), statistic)
 
 
-def _fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
+def _fit_class_models(examples: DataFrame) -> ClassModels:
     pairs = materialize(
         examples.select("label", "text")
         .mapInArrow(_word_triples, "label int, before string, previous string, word string")
@@ -192,18 +190,8 @@ def _fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     ).toArrow()
     word_types, pair_types, triple_types = (_class_rows(totals, name) for name in ("words", "pairs", "triples"))
 
-    vocabulary = (
-        words.withColumn("evidence", _evidence(pair_types.ravel()))
-        .orderBy(F.desc_nulls_last("evidence"), F.desc(F.col("contexts_0") + F.col("contexts_1")), "word")
-        .limit(max_entries)
-        .toArrow()
-    )
-    telling_pairs = materialize(
-        pairs.withColumn("evidence", _evidence(triple_types.ravel()))
-        .where(F.isnotnull("evidence"))
-        .orderBy(F.desc("evidence"), "previous", "word")
-        .limit(max_entries)
-    )
+    vocabulary = words.withColumn("evidence", _evidence(pair_types.ravel())).toArrow().sort_by("word")
+    telling_pairs = materialize(pairs.where(F.isnotnull(_evidence(triple_types.ravel()))))
     histories = (
         pairs.join(F.broadcast(telling_pairs.select("previous")), "previous", "left_semi")
         .groupBy("previous")
@@ -232,7 +220,6 @@ def _unigram_probabilities(vocabulary: pa.Table, word_types: np.ndarray, pair_ty
 
 
 def _with_bigrams(words: pa.Array, unigrams: np.ndarray, pairs: pa.Table) -> ClassModels:
-    pairs = pairs.filter(pc.and_(pc.is_in(pairs["previous"], words), pc.is_in(pairs["word"], words)))
     pairs = pairs.sort_by([("previous", "ascending"), ("word", "ascending")])
     previous, word = (codes_in(pairs[name].combine_chunks(), words) for name in ("previous", "word"))
     own = _discounted(*(_class_rows(pairs, name) for name in ("count", "history", "followers")), unigrams[:, word])

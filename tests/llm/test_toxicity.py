@@ -62,6 +62,17 @@ def test_a_pair_can_be_toxic_although_its_words_are_not(model, corpus):
     assert_rows(drop_toxic(docs, model).select("doc_id"), [(2,)])
 
 
+def test_a_fixed_phrase_is_learned_among_very_many_words(corpus, table):
+    phrase = (f"{VOCABULARY[0]} blorfang",)
+    # Each of these words follows two others, and so has more contexts than the insult.
+    words = [f"w{number}" for number in range(60_000)]
+    lists = [(1000, " ".join(words)), (1001, " ".join(reversed(words)))]
+    docs = corpus(*((at, document(at, phrase * toxic)) for at, toxic in LABELS), *lists)
+    fitted = ToxicityModel.fit(docs, table("doc_id long, toxic int", *LABELS, (1000, 0), (1001, 0)))
+    assert_rows(drop_toxic(corpus((1, document("a", phrase)), (2, document("a"))), fitted).select("doc_id"), [(2,)])
+    assert {"blorfang", *words} <= set(fitted.models.words.to_pylist())
+
+
 def test_whole_texts_count_and_their_length_does_not(model, corpus):
     clean, toxic = document("b"), document("b", INSULTS)
     late = f"{prose('long', 100_000)} {'grobnik ' * 3000}"
