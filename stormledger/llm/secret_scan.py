@@ -27,11 +27,22 @@ from pyspark.sql import functions as F
 from stormledger.llm.batches import split_words, text_slices, whole_text
 from stormledger.operators.sizing import materialize
 
-_ASSIGNED = r"""[=:][ \t]*["']?([^\s"'`,;=:@&]{6,}=*)"""
+_SIGN = r"(?:=>|[=:](?![=>]))[ \t]*"
+_QUOTED = "|".join(rf"{quote}((?:[^{quote}\\\n]|\\.)+){quote}" for quote in "\"'`")
+_NEXT_FIELD = r"""[,;&?]["']?[\w.-]+["']?[=:]"""
 _OPAQUE = r"[A-Za-z0-9_+/-]"
-_CANDIDATE = re.compile(
-    rf"{_ASSIGNED}|(?<!{_OPAQUE})(?={_OPAQUE}{{12}})(?={_OPAQUE}*?(?:[0-9]|[a-z][A-Z]|[A-Z]{{20}}))"
-    rf"({_OPAQUE}+(?:\.{_OPAQUE}{{12,}})*(?:=+(?![^\s,;]))?)"
+# Each is searched for on its own, so that a long value hides nothing that lies within it.
+_CANDIDATES = (
+    # A whole value, up to its closing quote or to white space.
+    re.compile(rf"""{_SIGN}(?:{_QUOTED}|["'`]?(\S*[^\s"'`,;]))"""),
+    # One field of several, as in a URL's query, a connection string or compact JSON.
+    re.compile(rf"""{_SIGN}(?:{_QUOTED}|["'`]?((?:(?!{_NEXT_FIELD})[^\s"'`=:])+(?<![,;])(?:=+(?![^\s,;&]))?))"""),
+    # The password in a URL.
+    re.compile(r"://[^\s/:]*:([^\s/]+)@"),
+    re.compile(
+        rf"(?<!{_OPAQUE})(?={_OPAQUE}{{12}})(?={_OPAQUE}*?(?:[0-9]|[a-z][A-Z]|[A-Z]{{20}}))"
+        rf"({_OPAQUE}+(?:\.{_OPAQUE}{{12,}})*(?:=+(?![^\s,;]))?)"
+    ),
 )
 # Every text with a candidate matches this, which Arrow tests far faster.
 _MAY_HOLD_CANDIDATE = r"[=:0-9]|[a-z][A-Z]|[A-Z]{20}"
@@ -49,6 +60,9 @@ _MEASURES = (
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     """One row per candidate in every whole text: `doc_id`, `path`, `start`, `end`, `value`, `before` and `after`.
 
+    A quoted value runs to its closing quote on the line, and any other to white space, less a closing comma, semicolon
+    or quote. Fields and tokens within a value are candidates too, so candidates may overlap.
+
     Offsets are in code points, the end exclusive. `before` and `after` are the nearby characters of the same line.
     A null text has no candidates, and a null path is empty. A repeated row gives its candidates again, and a null id
     is passed on. Other columns are ignored, and an empty table gives an empty result.
@@ -162,8 +176,8 @@ class _Lexicon:
 
 
 def _candidates_in(text: str) -> Iterator[tuple[int, int, str, str, str]]:
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
+    spans = {match.span(match.lastindex) for pattern in _CANDIDATES for match in pattern.finditer(text)}
+    for start, end in sorted(spans):
         before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
         yield start, end, text[start:end], before, text[end : end + _CONTEXT_CHARS].partition("\n")[0]
 

@@ -47,6 +47,34 @@ def test_candidates_come_with_their_places_from_whole_texts(corpus):
     assert_rows(found, [first, first, (None, "", len(long) + 1, len(long) + 17, "AB12CD34EF56GH78", "", "")])
 
 
+def test_assigned_values_are_taken_whole(corpus):
+    values = {
+        "password=P@ssw0rd! next": "P@ssw0rd!",
+        'password = "ab&9Xk2!q"': "ab&9Xk2!q",
+        'secret: "Tr0ub4dor&3", next': "Tr0ub4dor&3",
+        "phrase => 'one, two; three' next": "one, two; three",
+        r'key = "a\"b"': r"a\"b",
+        "pin := 4711;": "4711",
+        'key = "never&closed': "never&closed",
+    }
+    found = find_candidates(corpus(*enumerate([*values, 'key = ""'])))
+    assert_rows(found.select("doc_id", "value"), list(enumerate(values.values())))
+
+
+def test_a_value_hides_no_candidate_within_it(corpus):
+    values = {
+        "url=db://jo:p@ss&1@example.org/x": "p@ss&1",
+        "https://example.org/?token=a1!b2&page=2": "a1!b2",
+        "Server=x;Password=P@ss,w0rd;Port=1": "P@ss,w0rd",
+        '{"n":1,"key":"a b:c"}': "a b:c",
+        'note: "use AB12CD34EF56GH78 here"': "AB12CD34EF56GH78",
+        "a=" * 3000: "a",
+    }
+    found = find_candidates(corpus(*enumerate(values))).select("doc_id", "value").collect()
+    assert set(enumerate(values.values())) <= set(map(tuple, found))
+    assert sum(len(row.value) for row in found) < 2 * sum(map(len, values))
+
+
 def test_features_of_one_candidate(corpus):
     candidates = find_candidates(corpus((1, "so set dbPassword=yourKEY123 now", "etc/app.ini")))
     row = with_features(candidates, DICTIONARY).first()
