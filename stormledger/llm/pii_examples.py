@@ -26,7 +26,8 @@ _PERSONAL = {
     "email": (
         "{word}@{word}.{domain}|{word}.{word}@{word}.{domain}|{word}##@{word}-{word}.{domain}|"
         "{Word}_{word}@{word}.{word}.{domain}|{word}.##@{word}#.{word}.{domain}|{word} at {word} dot {domain}|"
-        "{word} [at] {word} [dot] {domain}|{word}(at){word}(dot){domain}|{word} @ {word}.{domain}",
+        "{word} [at] {word} [dot] {domain}|{word}(at){word}(dot){domain}|{word} @ {word}.{domain}|"
+        "{word} AT {word} DOT {domain}",
         "_|_|_|write to _|email: _|contact _|<_>",
     ),
     "phone": (
@@ -36,7 +37,7 @@ _PERSONAL = {
     "ip": ("1##.1##.#.##|##.#.#.#|1##.##.1##.1##|##.1##.##.##|#.##.1##.#|1##[.]1##[.]#[.]##", "_|_|from _|IP _|host _"),
     "card": ("################|#### #### #### ####|####.####.####.####|#### ###### #####", "_|card _|Visa _"),
     "name": (
-        "{given} {Word}|{given} {Word}|{Word} {Word}|{given} ^. {Word}|{Word} {Word}-{Word}",
+        "{given} {Word}|{given} {Word}|{Word} {Word}|{given} ^. {Word}|{Word} {Word}-{Word}|^^^^ ^^^^^",
         "Mr. _|Mrs. _|Ms. _|Dr. _|Prof. _|Dear _,|my name is _|Name: _|signed by _|patient _|Herr _|Frau _|Madame _|"
         "Señor _",
     ),

@@ -5,7 +5,7 @@ words in it and the words around it. A labelling scores the sum of its segments,
 of them touch; tokens outside all segments score nothing. Dynamic programming chooses boundaries and kinds together.
 
 A candidate has at most `MAX_TOKENS` tokens of one line, cuts no word, and holds a *cue*: a digit, an at sign, the word
-"dot", or a capitalised word inside a sentence. Prose without cues thus costs one scan and no scoring.
+"dot" in any case, or a word that begins with a capital of any script.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +24,8 @@ from stormledger.llm.batches import offsets_of
 
 MAX_TOKENS = 16
 
-# Both Python and Arrow understand this pattern, so Arrow can pass over the texts without a cue.
-CUE = r"[0-9@]|\bdot\b|(?:[^.!?\s]|\b(?:Mr|Mrs|Ms|Dr|Prof)\.) [A-ZÀ-Þ][a-zß-ÿ]"
+# Every line with a cue matches this, so Arrow can pass over the others.
+CUE = r"[\p{Nd}@\p{Lu}\p{Lt}]|(?:^|\PL)(?i:dot)(?:\PL|$)"
 
 _CONTEXT_TOKENS = 3
 _TOKEN = re.compile(r"[^\W\d_]+|\d+|\S")
@@ -54,6 +55,7 @@ class _Token(NamedTuple):
     shifted_checksum: int = 0
     may_start: bool = False
     may_end: bool = False
+    is_cue: bool = False
 
 
 class Lattice:
@@ -63,22 +65,22 @@ class Lattice:
     """
 
     def __init__(self, lines: Sequence[str], places: Sequence[Sequence[tuple[int, int]]] | None = None) -> None:
-        rows = [(-1, 0, 0, False, *_Token())] * _CONTEXT_TOKENS
-        described: dict[str, _Token] = {}
-        for number, line in enumerate(lines):
-            spans = places[number] if places else token_spans(line)
-            cues = _cue_positions(line, spans)
-            for start, end in spans:
-                token = line[start:end]
-                attributes = described.get(token) or described.setdefault(token, _describe(token))
-                rows.append((number, start, end, start in cues, *attributes))
-            rows += rows[:_CONTEXT_TOKENS]
-        self.line, self.starts, self.ends, cued, *columns = np.array(rows, np.int64).T
-        tokens = _Token(*columns)
-
-        first, last = np.divmod(np.arange(len(rows) * MAX_TOKENS), MAX_TOKENS)
-        last = np.minimum(first + last, len(rows) - 1)
-        cues_before = offsets_of(cued)
+        numbers: dict[str, int] = {}
+        all_spans, codes, sizes = [(0, 0)] * _CONTEXT_TOKENS, [-1] * _CONTEXT_TOKENS, [_CONTEXT_TOKENS]
+        for line, spans in zip(lines, places or map(token_spans, lines)):
+            codes += [numbers.setdefault(line[start:end], len(numbers)) for start, end in spans]
+            codes += codes[:_CONTEXT_TOKENS]
+            all_spans += [*spans, *all_spans[:_CONTEXT_TOKENS]]
+            sizes.append(len(spans) + _CONTEXT_TOKENS)
+        code = np.array(codes)
+        self.line = np.where(code >= 0, np.repeat(np.arange(-1, len(lines)), sizes), -1)
+        self.starts, self.ends = np.fromiter(chain.from_iterable(all_spans), np.int64).reshape(-1, 2).T
+        described = np.fromiter(chain(*map(_describe, numbers), _Token()), np.int64).reshape(len(numbers) + 1, -1)
+        tokens = _Token(*described.T.take(code, 1))
+
+        first, last = np.divmod(np.arange(len(code) * MAX_TOKENS), MAX_TOKENS)
+        last = np.minimum(first + last, len(code) - 1)
+        cues_before = offsets_of(tokens.is_cue)
         possible = (self.line[first] == self.line[last]) & (cues_before[last + 1] > cues_before[first])
         glued = self.starts == np.roll(self.ends, 1)
         mid_word = glued & tokens.may_end & np.roll(tokens.may_end, 1)
@@ -90,8 +92,11 @@ class Lattice:
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per candidate and kind. The tokens after a segment's first add their own weights."""
-        inside = np.cumsum(weights[self.token_features].sum(axis=0), axis=0, dtype=float)
-        return sum(weights[feature] for feature in self.features) + inside[self.last] - inside[self.first]
+        inside = np.cumsum(weights.take(self.token_features, 0).sum(axis=0), axis=0, dtype=float)
+        own = weights.take(self.features[0], 0)
+        for feature in self.features[1:]:
+            own += weights.take(feature, 0)
+        return own + inside.take(self.last, 0) - inside.take(self.first, 0)
 
     def gradient(self, per_segment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature slots in use, and the derivative by their weights, from the derivative by `scores`."""
@@ -206,14 +211,6 @@ def _stretches(lines: Iterable[str]) -> Iterator[list[_Stretch]]:
         yield batch
 
 
-def _cue_positions(line: str, spans: Sequence[tuple[int, int]]) -> set[int]:
-    """Where the tokens start that are cues. A capitalised word is matched from the title or letter before it."""
-    if not spans:
-        return set()
-    cues = re.compile(f"(?=({CUE}))").finditer(line, max(spans[0][0] - len("Prof. "), 0), spans[-1][1])
-    return {match.end(1) - 2 if " " in match[1] else match.start() for match in cues}
-
-
 def _describe(token: str) -> _Token:
     word = shape = token
     digits = token if token.isdecimal() else ""
@@ -226,10 +223,11 @@ def _describe(token: str) -> _Token:
         word=zlib.crc32(word.encode()),
         shape=zlib.crc32(shape.encode()),
         digits=len(digits),
-        checksum=luhn_sum(digits),
-        shifted_checksum=luhn_sum(f"{digits}0"),
+        checksum=luhn_sum(digits) if digits else 0,
+        shifted_checksum=luhn_sum(f"{digits}0") if digits else 0,
         may_start=token.isalnum() or token in "(+",
         may_end=token.isalnum(),
+        is_cue=bool(digits) or word in ("@", "dot") or (token[0].isalpha() and token[0].istitle()),
     )
 
 

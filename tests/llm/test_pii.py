@@ -119,6 +119,27 @@ def test_masks_replace_personal_data_and_nothing_else(model, corpus):
     assert_rows(corpus(*enumerate(cases)).select("text", masked_text("text", model)), list(cases.items()))
 
 
+def test_capitals_and_letters_beyond_latin_1_are_masked(model, corpus):
+    docs = corpus(*enumerate(["Name: JOHN SMITH", "Dr. Łukasz Żak", "anna AT example DOT com"]))
+    assert_rows(docs.select(masked_text("text", model)), [("Name: [NAME]",), ("Dr. [NAME]",), ("[EMAIL]",)])
+
+
+def test_annotated_forms_are_found_in_any_case_and_script(corpus):
+    cases = [
+        ("Name: {}", "JOHN SMITH", "name"),
+        ("Dr. {}", "Łukasz Żak", "name"),
+        ("пациент {}", "Иван Тестов", "name"),
+        ("{} speaking", "Tolvan", "name"),
+        ("{}", "anna AT example DOT com", "email"),
+    ]
+    annotated = [
+        (form.format(value), [Span(kind, form.index("{"), form.index("{") + len(value))]) for form, value, kind in cases
+    ]
+    taught = SemiCrf.fit([*made_up_examples(500), *annotated * 20])
+    masked = corpus(*enumerate(line for line, _ in annotated)).select(masked_text("text", taught))
+    assert_rows(masked, [(form.format(f"[{kind.upper()}]"),) for form, _, kind in cases])
+
+
 def test_repeated_rows_null_ids_and_empty_tables(model, corpus):
     found = find_pii(corpus((1, "a@b.c"), (1, "a@b.c"), (None, None)), model)
     assert_rows(found.selectExpr("doc_id", "size(spans)"), [(1, 1), (1, 1), (None, 0)])
