@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.plans.tables import SCHEMAS
 
@@ -73,3 +73,21 @@ def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return type(one) is type(other) and one == other
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's figures for each stage that was started within the block."""
+
+    def completed():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    before, stages = completed(), []
+    newest = before.head().stageId() if before.nonEmpty() else -1
+    yield stages
+    newest_first = completed().iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > newest:
+        stages.append(stage)
