@@ -119,10 +119,11 @@ def _spans_by_text(texts: pa.Array, model: SemiCrf) -> dict[int, list[tuple[str,
     line_starts = offsets_of(pc.utf8_length(all_lines).to_numpy() + 1)
     offsets = line_starts[cued] - line_starts[bounds[rows]]
 
-    lines = all_lines.take(cued).to_pylist()
+    taken = all_lines.take(cued)
+    lines, may_match = taken.to_pylist(), pc.match_substring_regex(taken, "[0-9@]").to_pylist()
     found: dict[int, list[tuple[str, int, int, bool]]] = {}
-    for row, offset, line, modelled in zip(rows.tolist(), offsets.tolist(), lines, model.find(lines)):
-        matched = pattern_spans(line)
+    for at, (row, offset, modelled) in enumerate(zip(rows.tolist(), offsets.tolist(), model.find(lines))):
+        matched = pattern_spans(lines[at]) if may_match[at] else []
         for spans, by_pattern in ((matched, True), (_clear_of(modelled, matched), False)):
             for kind, start, end in spans:
                 found.setdefault(row, []).append((kind, offset + start, offset + end, by_pattern))

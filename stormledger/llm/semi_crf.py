@@ -11,11 +11,13 @@ A candidate has at most `MAX_TOKENS` tokens of one line, cuts no word, and holds
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +30,10 @@ MAX_TOKENS = 16
 CUE = r"[\p{Nd}@\p{Lu}\p{Lt}]|(?:^|\PL)(?i:dot)(?:\PL|$)"
 
 _CONTEXT_TOKENS = 3
-_TOKEN = re.compile(r"[^\W\d_]+|\d+|\S")
+_PIECE = re.compile(r"\s*(?:[^\W\d_]+|\d+|\S)")
 _TOKENS_AT_ONCE = 4096
+_CAPITALS, _CAPITALISED, _PLAIN = map(zlib.crc32, (b"XX", b"Xx", b"xx"))
+_MOST_DIGITS = 30
 _FEATURE_BITS = 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,37 +62,41 @@ class _Token(NamedTuple):
     is_cue: bool = False
 
 
+_pack = partial(struct.pack, f"{len(_Token._fields)}q")
+
+
 class Lattice:
     """The candidate segments of some lines, as `first` and `last` token, and the hashed `features` of each.
 
-    The lines' tokens lie in one sequence, parted by padding. Given `places`, only that stretch of one line is used.
+    The lines' tokens lie in one sequence, parted by padding. Given `stretches`, only those pieces of each are used.
     """
 
-    def __init__(self, lines: Sequence[str], places: Sequence[Sequence[tuple[int, int]]] | None = None) -> None:
-        numbers: dict[str, int] = {}
-        all_spans, codes, sizes = [(0, 0)] * _CONTEXT_TOKENS, [-1] * _CONTEXT_TOKENS, [_CONTEXT_TOKENS]
-        for line, spans in zip(lines, places or map(token_spans, lines)):
-            codes += [numbers.setdefault(line[start:end], len(numbers)) for start, end in spans]
-            codes += codes[:_CONTEXT_TOKENS]
-            all_spans += [*spans, *all_spans[:_CONTEXT_TOKENS]]
-            sizes.append(len(spans) + _CONTEXT_TOKENS)
-        code = np.array(codes)
-        self.line = np.where(code >= 0, np.repeat(np.arange(-1, len(lines)), sizes), -1)
-        self.starts, self.ends = np.fromiter(chain.from_iterable(all_spans), np.int64).reshape(-1, 2).T
-        described = np.fromiter(chain(*map(_describe, numbers), _Token()), np.int64).reshape(len(numbers) + 1, -1)
-        tokens = _Token(*described.T.take(code, 1))
-
-        first, last = np.divmod(np.arange(len(code) * MAX_TOKENS), MAX_TOKENS)
-        last = np.minimum(first + last, len(code) - 1)
+    def __init__(self, lines: Sequence[str], stretches: Sequence[list[str]] | None = None) -> None:
+        padding = [""] * _CONTEXT_TOKENS
+        padded = [padding, *(pieces + padding for pieces in stretches or map(_pieces, lines))]
+        numbers = dict(zip(dict.fromkeys(chain.from_iterable(padded)), count()))
+        code = np.fromiter(map(numbers.get, chain.from_iterable(padded)), np.int64)
+        spelt, sizes = list(map(str.lstrip, numbers)), list(map(len, padded))
+        self.line = np.where(code > 0, np.repeat(np.arange(-1, len(lines)), sizes), -1)
+        extents, lengths = (np.fromiter(map(len, texts), np.int64)[code] for texts in (numbers, spelt))
+        passed = offsets_of(extents)
+        self.ends = np.where(code > 0, passed[1:] - np.repeat(passed[offsets_of(sizes)[:-1]], sizes), 0)
+        self.starts = self.ends - lengths
+        described = np.frombuffer(b"".join([_pack(*_Token()), *map(_describe, spelt[1:])]), np.int64)
+        tokens = _Token(*described.reshape(len(numbers), -1).T.take(code, 1))
+
+        first = np.arange(len(code))[:, None]
+        last = np.minimum(first + np.arange(MAX_TOKENS), len(code) - 1)
         cues_before = offsets_of(tokens.is_cue)
         possible = (self.line[first] == self.line[last]) & (cues_before[last + 1] > cues_before[first])
         glued = self.starts == np.roll(self.ends, 1)
         mid_word = glued & tokens.may_end & np.roll(tokens.may_end, 1)
         possible &= (tokens.may_start > mid_word)[first] & (tokens.may_end > np.roll(mid_word, -1))[last]
-        self.first, self.last = first[possible], last[possible]
+        self.first, self.last = np.flatnonzero(possible) // MAX_TOKENS, last[possible]
         self.features = _span_features(self.first, self.last, tokens, glued)
         shapes = _hash(-1, tokens.shape, glued, np.roll(tokens.shape, 1))
-        self.token_features = _slots([shapes, _hash(-2, tokens.word * (tokens.word != np.roll(tokens.word, 1)))])
+        words = _hash(-2, tokens.word * (tokens.word != np.roll(tokens.word, 1)))
+        self.token_features = _slots(np.stack([shapes, words]))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per candidate and kind. The tokens after a segment's first add their own weights."""
@@ -96,7 +104,10 @@ class Lattice:
         own = weights.take(self.features[0], 0)
         for feature in self.features[1:]:
             own += weights.take(feature, 0)
-        return own + inside.take(self.last, 0) - inside.take(self.first, 0)
+        scores = inside.take(self.last, 0)
+        scores += own
+        scores -= inside.take(self.first, 0)
+        return scores
 
     def gradient(self, per_segment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature slots in use, and the derivative by their weights, from the derivative by `scores`."""
@@ -164,22 +175,23 @@ class SemiCrf:
         floor = -2 * max(self.transitions.max(), 0)
         promising: list[list[tuple]] = [[] for _ in lines]
         for stretches in _stretches(lines):
-            lattice = Lattice([lines[part.line] for part in stretches], [part.places for part in stretches])
+            lattice = Lattice([lines[part.line] for part in stretches], [part.pieces for part in stretches])
             scores = lattice.scores(self.weights)
-            origins = offsets_of([len(part.places) + _CONTEXT_TOKENS for part in stretches]) + _CONTEXT_TOKENS
-            for at, kind in zip(*np.nonzero(scores > floor)):
+            origins = offsets_of([len(part.pieces) + _CONTEXT_TOKENS for part in stretches]) + _CONTEXT_TOKENS
+            for at, kind in zip(*np.divmod(np.flatnonzero(scores > floor), len(self.kinds))):
                 first, last = lattice.first[at], lattice.last[at]
                 part = stretches[lattice.line[first]]
                 start = part.skipped + first - origins[lattice.line[first]]
                 if part.owned.start <= start < part.owned.stop:
-                    span = Span(self.kinds[kind], int(lattice.starts[first]), int(lattice.ends[last]))
+                    begins, ends = int(lattice.starts[first]), int(lattice.ends[last])
+                    span = Span(self.kinds[kind], part.offset + begins, part.offset + ends)
                     promising[part.line].append((start + last + 1 - first, start, kind, scores[at, kind], span))
         return [_best_labelling(segments, self.transitions) for segments in promising]
 
 
-def token_spans(line: str) -> list[tuple[int, int]]:
-    """Tokens are runs of letters, runs of digits, and single other characters."""
-    return [match.span() for match in _TOKEN.finditer(line)]
+def _pieces(line: str) -> list[str]:
+    """Each token with the space before it. Tokens are runs of letters, runs of digits, and single other characters."""
+    return _PIECE.findall(line.rstrip())
 
 
 def luhn_sum(digits: str) -> int:
@@ -188,22 +200,25 @@ def luhn_sum(digits: str) -> int:
 
 
 class _Stretch(NamedTuple):
-    """The tokens at `places`, `skipped` tokens into a line: all that the segments starting in `owned` can see."""
+    """All `pieces` that the segments starting in `owned` can see, `skipped` tokens or `offset` characters in."""
 
     line: int
     skipped: int
+    offset: int
     owned: range
-    places: list[tuple[int, int]]
+    pieces: list[str]
 
 
 def _stretches(lines: Iterable[str]) -> Iterator[list[_Stretch]]:
     batch, tokens = [], 0
     for number, line in enumerate(lines):
-        spans = token_spans(line)
-        for start in range(0, len(spans), _TOKENS_AT_ONCE):
-            skipped, owned = max(start - _CONTEXT_TOKENS, 0), range(start, start + _TOKENS_AT_ONCE)
-            batch.append(_Stretch(number, skipped, owned, spans[skipped : owned.stop + MAX_TOKENS + _CONTEXT_TOKENS]))
-            tokens += len(batch[-1].places)
+        pieces, skipped, offset = _pieces(line), 0, 0
+        for start in range(0, len(pieces), _TOKENS_AT_ONCE):
+            passed, skipped, owned = skipped, max(start - _CONTEXT_TOKENS, 0), range(start, start + _TOKENS_AT_ONCE)
+            offset += sum(map(len, pieces[passed:skipped]))
+            seen = pieces[skipped : owned.stop + MAX_TOKENS + _CONTEXT_TOKENS]
+            batch.append(_Stretch(number, skipped, offset, owned, seen))
+            tokens += len(seen)
             if tokens >= _TOKENS_AT_ONCE:
                 yield batch
                 batch, tokens = [], 0
@@ -211,69 +226,70 @@ def _stretches(lines: Iterable[str]) -> Iterator[list[_Stretch]]:
         yield batch
 
 
-def _describe(token: str) -> _Token:
-    word = shape = token
-    digits = token if token.isdecimal() else ""
-    if digits:
-        word = shape = f"{min(len(digits), 20)} digits"
-    elif token.isalnum():
-        word = token.lower()
-        shape = "XX" if token.isupper() and len(token) > 1 else "Xx" if token[0].isupper() else "xx"
-    return _Token(
-        word=zlib.crc32(word.encode()),
-        shape=zlib.crc32(shape.encode()),
-        digits=len(digits),
-        checksum=luhn_sum(digits) if digits else 0,
-        shifted_checksum=luhn_sum(f"{digits}0") if digits else 0,
-        may_start=token.isalnum() or token in "(+",
-        may_end=token.isalnum(),
-        is_cue=bool(digits) or word in ("@", "dot") or (token[0].isalpha() and token[0].istitle()),
-    )
+def _describe(token: str) -> bytes:
+    """The fields of a `_Token`, packed."""
+    if token.isdecimal():
+        word = zlib.crc32(b"%d digits" % min(len(token), 20))
+        return _pack(word, word, len(token), luhn_sum(token), luhn_sum(f"{token}0"), True, True, True)
+    if not token.isalnum():
+        word = zlib.crc32(token.encode())
+        return _pack(word, word, 0, 0, 0, token in "(+", False, token == "@")
+    lowered, initial = token.lower(), token[0]
+    shape = _CAPITALS if token.isupper() and len(token) > 1 else _CAPITALISED if initial.isupper() else _PLAIN
+    is_cue = lowered == "dot" or (initial.istitle() and initial.isalpha())
+    return _pack(zlib.crc32(lowered.encode()), shape, 0, 0, 0, True, True, is_cue)
 
 
 def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
-    mixed = np.full(len(parts[0]), template).astype(np.uint64) * _MULTIPLIER
+    mixed = np.array([template]).astype(np.uint64) * _MULTIPLIER
     for part in parts:
-        mixed = (mixed ^ (mixed >> np.uint64(32)) ^ part.astype(np.uint64)) * _MULTIPLIER
+        mixed ^= mixed >> np.uint64(32)
+        mixed = np.bitwise_xor(mixed, part, dtype=np.uint64, casting="unsafe")
+        mixed *= _MULTIPLIER
     return mixed
 
 
-def _slots(hashes: Sequence[np.ndarray]) -> np.ndarray:
-    return (np.stack(hashes) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
 
 def _span_features(first: np.ndarray, last: np.ndarray, tokens: _Token, glued: np.ndarray) -> np.ndarray:
     """`tokens` has an array in each field, and `glued` says which tokens touch the one before."""
     word, shape = tokens.word, tokens.shape
-    outlines = [_hash(0, shape)]
+    outlines, joints = [_hash(0, shape)], np.resize(2 * shape + glued, len(shape) + MAX_TOKENS)
     for step in range(1, MAX_TOKENS):
-        outlines.append(_hash(0, outlines[-1], np.roll(2 * shape + glued, -step)))
+        outlines.append(_hash(0, outlines[-1], joints[step : step + len(shape)]))
     length = last - first
     outline = np.stack(outlines)[length, first]
     digits_before = offsets_of(tokens.digits)
-    digits = np.minimum(digits_before[last + 1] - digits_before[first], 30)
+    digits = np.minimum(digits_before[last + 1] - digits_before[first], _MOST_DIGITS)
     parities = digits_before[1:] % 2
     sums = np.stack([offsets_of(np.where(parities == end, tokens.checksum, tokens.shifted_checksum)) for end in (0, 1)])
     passes_luhn = (sums[parities[last], last + 1] - sums[parities[last], first]) % 10 == 0
+    checked = 2 * digits + passes_luhn
+
+    # A template is hashed once per token, length or number of digits, and the candidates pick theirs from those.
+    at, lengths = np.arange(len(word) - 2), np.arange(MAX_TOKENS)
+    any_digits, any_luhn = np.divmod(np.arange(2 * _MOST_DIGITS + 2), 2)
     templates = [
-        (0 * length,),
-        (length,),
-        (outline,),
-        (digits,),
-        (digits, passes_luhn),
-        (digits > 12, passes_luhn),
-        (length > 0, word[first] == word[last], shape[last]),
-        (word[first],),
-        (word[last],),
-        (word[first - 1], shape[first], glued[first]),
-        (word[first - 2], word[first - 1]),
-        (word[first - 3], word[first - 2], word[first - 1]),
-        (shape[first - 2], glued[first - 1], shape[first - 1], glued[first], shape[first]),
-        (shape[last], glued[last + 1], shape[last + 1]),
-        (glued[last + 1], shape[last + 1], glued[last + 2], shape[last + 2]),
-        (word[last + 1],),
+        (length, 0 * lengths),
+        (length, lengths),
+        (..., outline),
+        (checked, any_digits),
+        (checked, any_digits, any_luhn),
+        (checked, any_digits > 12, any_luhn),
+        (..., length > 0, word[first] == word[last], shape[last]),
+        (first, word),
+        (last, word),
+        (first, word[at - 1], shape[at], glued[at]),
+        (first, word[at - 2], word[at - 1]),
+        (first, word[at - 3], word[at - 2], word[at - 1]),
+        (first, shape[at - 2], glued[at - 1], shape[at - 1], glued[at], shape[at]),
+        (last, shape[at], glued[at + 1], shape[at + 1]),
+        (last, glued[at + 1], shape[at + 1], glued[at + 2], shape[at + 2]),
+        (last, word[at + 1]),
     ]
-    return _slots([_hash(number, *parts) for number, parts in enumerate(templates, 1)])
+    return np.stack([_slots(_hash(number, *parts))[pick] for number, (pick, *parts) in enumerate(templates, 1)])
 
 
 def _annotate(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:

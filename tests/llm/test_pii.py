@@ -144,3 +144,17 @@ def test_repeated_rows_null_ids_and_empty_tables(model, corpus):
     found = find_pii(corpus((1, "a@b.c"), (1, "a@b.c"), (None, None)), model)
     assert_rows(found.selectExpr("doc_id", "size(spans)"), [(1, 1), (1, 1), (None, 0)])
     assert find_pii(corpus(), model).isEmpty()
+
+
+def test_features_of_one_token_are_not_hashed_again_for_each_segment(monkeypatch):
+    hashed, mix = [], semi_crf._hash
+    monkeypatch.setattr(semi_crf, "_hash", lambda number, *parts: hashed.append(len(parts[0])) or mix(number, *parts))
+    lattice = Lattice(["Some Words " * 200])
+    assert sum(hashed) < 5 * len(lattice.first)
+
+
+def test_tokens_keep_their_places_among_any_white_space():
+    lines = [" \tAb\u00a0\u2003 12,x  ", "", " " * 50_000, "Z\x00" + "y" * 99]
+    lattice = Lattice(lines)
+    tokens = [lines[at][start:end] for at, start, end in zip(lattice.line, lattice.starts, lattice.ends) if at >= 0]
+    assert tokens == ["Ab", "12", ",", "x", "Z", "\x00", "y" * 99]
