@@ -1,14 +1,41 @@
-"""Applying a feed of changes to a table. The table isn't shuffled when the changes prove small."""
+"""Applying a feed of changes to a table. Within `around_untouched`, only rows that may change are shuffled."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.joins import join_lookup
-from stormledger.operators.sizing import Measured, measure
+from stormledger.operators.reshape import union_all
+from stormledger.operators.sizing import Measured, materialize, measure
+from stormledger.session import broadcast_bytes
+
+_FILTER_ROW_BYTES = 16
+
+
+def around_untouched(
+    table: DataFrame, changes: Sequence[Measured], key: str, apply: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`apply(table)`, for a merge that leaves all rows alone whose key is in none of the `changes`.
+
+    Changes too large to broadcast would shuffle the whole table. A Bloom filter of their keys is broadcast instead,
+    and the rows that it rules out pass the merge by. A crowded filter spares fewer rows, and loses none.
+    """
+    if all(each.can_broadcast for each in changes):
+        return apply(table)
+    words = max(min(sum(each.rows for each in changes), broadcast_bytes(table.sparkSession) // _FILTER_ROW_BYTES), 1)
+    # The union has the type in which the keys are compared.
+    keys = union_all([table.select(key).limit(0), *(each.table.select(key) for each in changes)])
+    hashed = F.xxhash64(F.col(key).cast(keys.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), words)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    touched = materialize(table.join(bloom, is_set, "left_semi"))
+    return apply(touched).unionByName(table.join(bloom, is_set, "left_anti"))
 
 
 def upsert(table: DataFrame, changes: Measured, key: str) -> DataFrame:

@@ -38,9 +38,12 @@ def apply_delivery(applications: DataFrame, visits: DataFrame, warehouse: Wareho
     answers = measure(join_lookup(latest_applications.select("id", *PLACE, *HOUSEHOLD), mentioned, ["id"], "left_semi"))
     findings = measure(join_lookup(as_findings(latest_visits).drop("event_id"), mentioned, ["id"], "left_semi"))
 
+    def update(rows: DataFrame) -> DataFrame:
+        applied = union_all([merge.update_matching(rows, answers, "id"), merge.unmatched(answers.table, rows, "id")])
+        return merge.update_matching(applied, findings, "id").select(*rows.columns)
+
     stored = warehouse.read(RAW_TABLE)
-    applied = union_all([merge.update_matching(stored, answers, "id"), merge.unmatched(answers.table, stored, "id")])
-    raw = warehouse.replace(RAW_TABLE, merge.update_matching(applied, findings, "id").select(*stored.columns))
+    raw = warehouse.replace(RAW_TABLE, merge.around_untouched(stored, [answers, findings], "id", update))
     # A moved median changes every imputed income of its state, so the clean tables are derived anew.
     return store_entities(store_base(raw, warehouse), warehouse)
 

@@ -56,7 +56,9 @@ def apply_intake(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     def upsert() -> DataFrame:
         latest = _of_households(record_latest(messages, "submitted_at", warehouse, "latest_applications"), messages)
         changes = measure(latest.select("id", *PLACE, *HOUSEHOLD, "event_id"))
-        return warehouse.replace(APPLICATIONS, merge.upsert(warehouse.read(APPLICATIONS), changes, "id"))
+        update = partial(merge.upsert, changes=changes, key="id")
+        merged = merge.around_untouched(warehouse.read(APPLICATIONS), [changes], "id", update)
+        return warehouse.replace(APPLICATIONS, merged)
 
     keep_nameless = partial(set_aside, messages.where(F.isnull("id")), warehouse, "applications_without_id")
     return run_together(warehouse.spark, [upsert, keep_nameless])[0]
@@ -72,7 +74,8 @@ def apply_inspections(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each household's latest findings onto its stored rows. Visits to unknown ids are set aside."""
     latest = _of_households(record_latest(visits, "inspected_at", warehouse, "latest_visits"), visits)
     changes = measure(as_findings(latest))
-    merged = merge.update_matching(warehouse.read(INSPECTION_STATUS), changes, "id")
+    update = partial(merge.update_matching, changes=changes, key="id")
+    merged = merge.around_untouched(warehouse.read(INSPECTION_STATUS), [changes], "id", update)
     stored = warehouse.replace(INSPECTION_STATUS, merged)
     set_aside(merge.unmatched(visits, stored, "id"), warehouse, "visits_without_registration")
     return stored

@@ -5,13 +5,17 @@ import statistics
 
 import pytest
 
+from stormledger.plans.cleaning.refresh import apply_delivery
 from stormledger.plans.features.history import store_training_set
 from stormledger.plans.ingest import updates
+from stormledger.plans.ingest.load import RAW_TABLE
 from stormledger.plans.tables import LABEL, read_table, read_tables
 from stormledger.plans.triage.retraining import SERVING, contender, promote_better_scorer, retrain_and_promote
 from stormledger.plans.triage.scoring import ApplicationScorer
+from stormledger.session import BROADCAST_BYTES
 from stormledger.streaming.worklist import stream_inspection_worklist
-from tests.compare import assert_rows, roc_area_by_pairs
+from tests.compare import assert_rows, roc_area_by_pairs, stages_run
+from tests.conftest import configured
 from tests.invented import SMALL_MODELS, intake_messages, moment, registrations
 
 FEEDS = ("intake_events", "inspection_events")
@@ -104,3 +108,21 @@ def test_examples_know_nothing_that_arrived_after_the_visit(spark, warehouse, fo
         [("a", 0, 1, 0, None), ("b", 2, 0, 0, None), ("c", 3, 1, 2, 0.5)],
     )
     assert_rows(warehouse.read("reports/training_set_coverage"), [(4, 1)])
+
+
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_other_households(spark, warehouse, folder_of):
+    ids = [*(f"home-{number}" for number in range(10_000)), "home-0", None]
+    moved, visited = {*ids[:40], "new"}, {*ids[20:60], "new", "stranger"}
+    folder = folder_of(
+        registrations=[{"id": home, "damaged_city": "Old", "inspected": 0} for home in ids],
+        intake_events=intake_messages([{"id": home, "damaged_city": "New"} for home in moved]),
+        inspection_events=visits_to([{"id": home} for home in visited]),
+    )
+    warehouse.replace(RAW_TABLE, read_table(spark, folder, "registrations"))
+    little_room = {BROADCAST_BYTES: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, little_room), stages_run(spark) as stages:
+        apply_delivery(*read_tables(spark, folder, *FEEDS).values(), warehouse)
+
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(ids) / 10
+    expected = [(home, "New" if home in moved else "Old", int(home in visited)) for home in [*ids, "new"]]
+    assert_rows(warehouse.read(RAW_TABLE).select("id", "damaged_city", "inspected"), expected)
