@@ -73,7 +73,8 @@ def monitor_model(cases: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
                 ratio(F.sum("found"), F.sum("in_need")).alias("repairs_recall"),
             )
         )
-        warehouse.replace(MODEL_MONITOR, periods.coalesce(1))
+        # `coalesce` would make the writing task build the hash table of every shuffle partition.
+        warehouse.replace(MODEL_MONITOR, periods.repartition(1))
 
     return for_each_batch(daily, warehouse, MODEL_MONITOR, store, "complete")
 

@@ -13,7 +13,7 @@ from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming import cases, exports, inspections, intake, matching
 from stormledger.streaming.deliveries import in_batches
 from stormledger.streaming.sinks import FOLD_EVERY, BatchLog, KeyedTable, drain
-from tests.compare import assert_rows
+from tests.compare import assert_rows, stages_run
 from tests.conftest import configured
 from tests.invented import export_lines, moment, write_rows
 
@@ -182,3 +182,13 @@ def test_a_backlog_is_taken_in_batches_that_reach_back_into_folded_history(spark
     assert len(list(Path(warehouse.root.path).glob("*/*-snapshot"))) == len(jobs)
     assert matching.current_matches(warehouse).count() == 7
     assert inspections.current_repair_rates(warehouse).first()[:3] == ("AA", 11, 6)
+
+
+def test_no_task_of_the_monitor_needs_more_memory_with_more_partitions(spark, folder_of):
+    scored = [{"case_id": day, "registered_at": moment(day), "predicted_repairs": 1} for day in range(60)]
+    folder, peaks = folder_of(scored_cases=scored), []
+    for partitions in ("2", "8"):
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}), stages_run(spark) as stages:
+            assert cases.stream_model_monitor(spark, folder).count() == 66
+        peaks.append(max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages))
+    assert peaks[1] < 1.5 * peaks[0]
