@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from stormledger.llm.batches import closed_words, codes_in, offsets_of, run_starts, text_slices, whole_text
 from stormledger.operators.reshape import union_all
 from stormledger.operators.sizing import materialize, spread, store_columns
-from stormledger.session import shuffle_partitions
+from stormledger.session import new_scratch_folder, shuffle_partitions
+from stormledger.sources.files import Folder
 
 _SLICE_BYTES = 8 * 2**20
 _WORDS_HELD = 2_000_000
@@ -38,6 +39,8 @@ _HOT_WORDS = 2**19
 # The size of a Bloom filter that spares lookups of phrases not in the tree. A full one spares none, and loses none.
 _FILTER_BYTES = 2**24
 _NO_WORD = 0
+# In a block, this stands for any number that three bytes cannot hold.
+_LARGE = 2**24 - 1
 _DISCOUNT = 0.75
 _TEXT_SUMS = "doc_id long, n_tokens long, log_counts double, lift double, rare array<string>"
 
@@ -73,17 +76,18 @@ class SuffixTree:
 
         hot_words = _hot_rows(words)["word"].combine_chunks()
         shards = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / _TOKENS_PER_SHARD))
-        common = store_columns(_common_phrases(texts, hot_words, max_context, min_count, shards))
+        drafts = Folder(docs.sparkSession, new_scratch_folder(docs.sparkSession)).claim()
+        common = store_columns(_common_phrases(texts, hot_words, max_context, min_count, shards), drafts)
 
         def ids_of(spelt: pa.Array) -> pa.Array:
             return pa.array(_word_ids(spelt, codes_in(spelt, hot_words)))
 
         at_root = (F.col("count") + 0.5) / _root_mass(tokens, distinct_words)
         keyed = words.where(F.col("count") >= min_count).withColumn("key", F.arrow_udf(ids_of, "long")("word"))
-        level = store_columns(keyed.withColumn("chance", at_root))
+        level = store_columns(keyed.withColumn("chance", at_root), drafts)
         root, weights = words.withColumn("weight", F.lit(0.0)), [common.limit(0).withColumn("weight", F.lit(0.0))]
         for length in range(2, max_context + 2):
-            retained, level = _grow_level(common.where(F.col("length") == length), level, tokens)
+            retained, level = _grow_level(common.where(F.col("length") == length), level, tokens, drafts)
             backoffs = retained.withColumnRenamed("backoff", "weight")
             if length == 2:
                 root = store_columns(words.join(backoffs.select("word", "weight"), "word", "left").fillna(0.0))
@@ -94,6 +98,7 @@ class SuffixTree:
         entries = union_all(part.select("shard", "key", "weight") for part in weights)
         by_shard = spread(entries, "shard").groupBy("shard")
         phrases = materialize(by_shard.agg(F.collect_list(F.struct("key", "weight")).alias("entries")))
+        drafts.remove()
         filters = _filters(phrases, shards, max(min(_FILTER_BYTES, tokens) // shards, 1))
         return cls(root, tokens, distinct_words, _hot_rows(root), phrases, filters, max_context)
 
@@ -195,15 +200,21 @@ def _keys(windows: np.ndarray) -> list[np.ndarray]:
 
 
 def _to_block(rows: np.ndarray) -> bytes:
-    """A matrix of 64-bit integers, compressed by byte planes, since the high ones are nearly empty."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(*rows.shape, 8).transpose(2, 0, 1)
-    return np.array(rows.shape, np.int32).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """A matrix of 64-bit integers. Small ones are compressed one byte plane at a time, and hashes apart from them."""
+    is_large = (rows < 0) | (rows >= _LARGE)
+    small = np.where(is_large, _LARGE, rows).astype("<u4").ravel().view(np.uint8)
+    parts = [small[0::4], small[1::4], small[2::4], rows[is_large]]
+    frames = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts]
+    return b"".join([np.array([*rows.shape, len(parts[-1])], np.int32).tobytes(), *frames])
 
 
 def _from_block(block: bytes) -> np.ndarray:
-    height, width = np.frombuffer(block, np.int32, 2).tolist()
-    planes = np.frombuffer(pa.decompress(block[8:], 8 * height * width, "zstd"), np.uint8)
-    return np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(height, width)
+    height, width, large = np.frombuffer(block, np.int32, 3).tolist()
+    data = pa.decompress(block[12:], 3 * height * width + 8 * large, "zstd")
+    low, middle, high = np.frombuffer(data, np.uint8, 3 * height * width).reshape(3, height, width).astype(np.int32)
+    rows = (low | middle << 8 | high << 16).astype(np.int64)
+    rows[rows == _LARGE] = np.frombuffer(data, np.int64, large, 3 * height * width)
+    return rows
 
 
 def _shard_of(windows: np.ndarray, shards: int) -> np.ndarray:
@@ -253,7 +264,9 @@ def _common_phrases(texts: DataFrame, hot_words: pa.Array, max_context: int, min
             tokens, bounds = _tokens(batch)
             windows = _windows(_word_ids(tokens, codes_in(tokens, hot_words)), bounds, max_context)
             at, counts = _totals(_keys(windows)[-1])
-            shard, blocks = _blocks_by_shard(windows.take(at, 1), counts, shards)
+            # Windows that end in the same words compress better side by side.
+            alike = np.argsort(windows[0, at] * _LARGE + windows[min(max_context, 1), at])
+            shard, blocks = _blocks_by_shard(windows.take(at[alike], 1), counts[alike], shards)
             yield pa.record_batch({"shard": shard, "block": blocks})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +284,7 @@ def _common_phrases(texts: DataFrame, hot_words: pa.Array, max_context: int, min
     return dealt.mapInArrow(count, ", ".join(f"{name} long" for name in names))
 
 
-def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
+def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int, drafts: Folder) -> tuple[DataFrame, DataFrame]:
     """Test and smooth the contexts of one length: the retained ones, and the phrases with their `chance`.
 
     A context is retained if its count times its Kullback-Leibler divergence from its suffix exceeds the Bayesian
@@ -282,7 +295,7 @@ def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int) -> tuple[Data
     """
     count, inherited, occurrences, followers = map(F.col, ("count", "inherited", "occurrences", "followers"))
     suffixes = above.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited"))
-    phrases = store_columns(phrases.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix", "length"))
+    phrases = store_columns(phrases.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix", "length"), drafts)
     contexts = phrases.groupBy("context").agg(
         F.count("*").alias("followers"),
         F.sum(count).alias("own_count"),
@@ -299,7 +312,8 @@ def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int) -> tuple[Data
     retained = store_columns(
         totals.join(contexts.hint("shuffle_hash"), F.col("key") == F.col("context"))
         .where(divergence > followers * math.log(max(tokens, 1)) / 2)
-        .select(*totals.columns, "followers", backoff.alias("backoff"))
+        .select(*totals.columns, "followers", backoff.alias("backoff")),
+        drafts,
     )
 
     own = (count - _DISCOUNT + _DISCOUNT * followers * inherited) / occurrences
@@ -309,7 +323,7 @@ def _grow_level(phrases: DataFrame, above: DataFrame, tokens: int) -> tuple[Data
         F.coalesce(own, inherited).alias("chance"),
         (F.log10(own / inherited) - F.col("backoff")).alias("gain"),
     )
-    return retained, store_columns(level)
+    return retained, store_columns(level, drafts)
 
 
 def _filter_bits(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from stormledger.llm import suffix_tree
 from stormledger.llm.queries import language_model_scores
 from stormledger.llm.suffix_tree import SuffixTree
+from stormledger.session import shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, prose, words_of
 
@@ -123,3 +125,23 @@ def test_empty_tables_can_be_learned_from_and_scored(corpus):
     tree = SuffixTree.fit(corpus())
     assert tree.score(corpus()).isEmpty()
     assert_rows(tree.score(corpus((1, "some text"))), [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_a_block_holds_any_number_and_a_recurring_hash_takes_little_room():
+    extremes = np.array([[0, 1, 2**24 - 2, 2**24 - 1], [2**24, -1, -(2**63), 2**63 - 1]])
+    draw = np.random.default_rng(0)
+    mixed = draw.choice(np.append(np.arange(200), draw.integers(-(2**63), 2**63, 50)), (4, 5000))
+    for rows in (extremes, extremes.T, extremes[:1, :2], extremes[:, :0], mixed):
+        assert np.array_equal(suffix_tree._from_block(suffix_tree._to_block(rows)), rows)
+    assert len(suffix_tree._to_block(mixed)) < 2 * mixed.size
+
+
+def test_only_the_word_tables_stay_on_disk_after_fitting(spark, table):
+    def stored():
+        return set(Path(shared_folder(spark)).glob("stormledger-*/**/_SUCCESS"))
+
+    before, docs = stored(), table("doc_id long, text string", (1, "a b c " * 50))
+    tree = SuffixTree.fit(docs)
+    assert len(stored() - before) == 2
+    (scored,) = tree.score(docs).collect()
+    assert scored.score > scored.base_score
