@@ -1,10 +1,12 @@
 """Forests on more rows than MLlib should cache. All rows are made up for the tests."""
 
 import math
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stormledger.models import forest
@@ -68,3 +70,18 @@ def test_bins_are_even_beside_a_common_value_and_a_rare_flag_has_its_own(spark):
     amount, rare = bin_edges(rows, ["amount", "rare"])
     assert rare.tolist() == [0.5]
     assert amount == pytest.approx(100 * np.arange(BINS - 1), abs=60)
+
+
+def test_executors_need_no_copy_of_the_library_to_grow_trees(spark, monkeypatch, too_many_to_cache):
+    rows, shipped = spark.range(100).selectExpr("id % 2 AS x", "id % 2 AS label"), []
+    in_arrow = type(rows).mapInArrow
+
+    def noted(df, function, schema):
+        shipped.append(cloudpickle.dumps(function))
+        return in_arrow(df, function, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", noted)
+    Forest.fit(rows, ["x"], "label", replace(FEW_TREES, depth=1))
+    for name in [name for name in sys.modules if name.startswith("stormledger")]:
+        monkeypatch.setitem(sys.modules, name, None)
+    assert shipped and all(callable(cloudpickle.loads(function)) for function in shipped)
