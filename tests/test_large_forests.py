@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stormledger.models import forest
 from stormledger.models.binning import BINS, bin_edges
-from stormledger.models.forest import Forest, ForestSettings
+from stormledger.models.forest import Forest, ForestSettings, TrainingSet
 from stormledger.models.paths import contributions
+from stormledger.models.validation import Trial, cross_validate_depths, run_trials
 from tests.compare import assert_rows, rows_of, stages_run
 
 FEW_TREES = ForestSettings(trees=40, depth=3)
@@ -65,6 +66,36 @@ def test_every_copy_counts_and_every_label_weighs_the_same(spark, too_many_to_ca
     assert scored.first().probability == pytest.approx(1 / 3, abs=0.005)
 
 
+def test_more_depths_add_no_passes_over_the_training_rows(spark, tmp_path, too_many_to_cache):
+    size, path = 20_000, str(tmp_path / "rows")
+    spark.range(size).selectExpr("id", "id % 4 AS x", "CAST(id % 4 > 1 AS BIGINT) AS label").write.parquet(path)
+
+    def passes(depths):
+        with stages_run(spark) as stages:
+            found = cross_validate_depths(spark.read.parquet(path), "id", ["x"], "label", depths, 2, FEW_TREES)
+            assert_rows(found.select("max_depth", "tested_rows", "min_f1"), [(depth, size, 1.0) for depth in depths])
+        return sum(stage.inputRecords() // size for stage in stages)
+
+    one_scoring_pass_per_fold = 2
+    assert passes([1, 2]) - passes([1]) == one_scoring_pass_per_fold
+
+
+def test_trials_that_share_their_rows_score_like_forests_fitted_alone(spark, too_many_to_cache):
+    rows = spark.range(300).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "CAST(id % 7 > id % 11 AS BIGINT) AS label")
+    held_out, shallow = F.col("id") % 3 == 0, replace(FEW_TREES, depth=1)
+    variants = [(["a", "b"], shallow), (["a", "b"], replace(shallow, depth=2, seed=7)), (["b"], shallow)]
+    scored = run_trials(rows, "label", [Trial({"trial": at}, held_out, *each) for at, each in enumerate(variants)])
+    for at, (inputs, settings) in enumerate(variants):
+        alone = Forest.fit(rows.where(~held_out), inputs, "label", settings).score(rows.where(held_out))
+        assert_rows(scored.where(f"trial = {at}").select("probability"), rows_of(alone.select("probability")))
+
+
+def test_a_training_set_serves_only_its_own_inputs(table):
+    prepared = TrainingSet.of(table("a long, b long, label long", (1, 2, 1)), ["a", "b"], "label")
+    with pytest.raises(ValueError, match="other inputs"):
+        Forest.fit(prepared, ["b", "a"], "label")
+
+
 def test_bins_are_even_beside_a_common_value_and_a_rare_flag_has_its_own(spark):
     rows = spark.range(31_000).selectExpr("greatest(id - 27899, 0) AS amount", "CAST(id = 5 AS INT) AS rare")
     amount, rare = bin_edges(rows, ["amount", "rare"])
