@@ -10,32 +10,45 @@ from pyspark.sql import functions as F
 
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import union_all
-from stormledger.operators.sizing import Measured, materialize, measure
+from stormledger.operators.sizing import Measured, measure
 from stormledger.session import broadcast_bytes
+from stormledger.sources.files import Folder
+from stormledger.sources.parquet import read_parquet, write_split
+from stormledger.sources.warehouse import Warehouse
 
 _FILTER_ROW_BYTES = 16
+_TOUCHED = "may_change"
 
 
 def around_untouched(
-    table: DataFrame, changes: Sequence[Measured], key: str, apply: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    name: str,
+    changes: Sequence[Measured],
+    key: str,
+    apply: Callable[[DataFrame], DataFrame],
+    adds_rows: bool = False,
 ) -> DataFrame:
-    """`apply(table)`, for a merge that leaves all rows alone whose key is in none of the `changes`.
+    """Replace the table `name` by `apply(table)`, a merge that leaves rows alone whose key is in none of the `changes`.
 
-    Changes too large to broadcast would shuffle the whole table. A Bloom filter of their keys is broadcast instead,
-    and the rows that it rules out pass the merge by. A crowded filter spares fewer rows, and loses none.
+    The table is read once. Rows that a Bloom filter of the changed keys rules out go straight into the new version,
+    and `apply` gets only the others. Broadcast changes need no filter, unless the merge `adds_rows`: it would then
+    read the whole table again to tell which keys are new. Returns the table as stored.
     """
-    if all(each.can_broadcast for each in changes):
-        return apply(table)
-    words = max(min(sum(each.rows for each in changes), broadcast_bytes(table.sparkSession) // _FILTER_ROW_BYTES), 1)
-    # The union has the type in which the keys are compared.
-    keys = union_all([table.select(key).limit(0), *(each.table.select(key) for each in changes)])
-    hashed = F.xxhash64(F.col(key).cast(keys.schema[key].dataType))
-    word = F.pmod(F.shiftright(hashed, 6), words)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    touched = materialize(table.join(bloom, is_set, "left_semi"))
-    return apply(touched).unionByName(table.join(bloom, is_set, "left_anti"))
+    spark, stored = warehouse.spark, warehouse.read(name)
+    if not adds_rows and all(each.can_broadcast for each in changes):
+        return warehouse.replace(name, apply(stored))
+    # The union has the types of the merged rows, which the files of untouched rows must share.
+    table = union_all([stored, *(each.table.limit(0) for each in changes)]).select(*stored.columns)
+
+    def write(path: str) -> None:
+        parts = Folder(spark, f"{path}-parts").claim()
+        touched, untouched = write_split(_mark_touched(table, changes, key), _TOUCHED, parts)
+        untouched.move_to(Folder(spark, path))
+        merged = apply(read_parquet(spark, touched.path, table.schema))
+        merged.select(*table.columns).write.mode("append").parquet(path)
+        parts.remove()
+
+    return read_parquet(spark, warehouse.publish(name, write), table.schema)
 
 
 def upsert(table: DataFrame, changes: Measured, key: str) -> DataFrame:
@@ -65,8 +78,28 @@ def update_matching(table: DataFrame, changes: Measured, key: str) -> DataFrame:
     ).drop("_new")
 
 
-def unmatched(messages: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The messages whose key is null or not in the table."""
-    asked = messages.select(key).dropna().distinct()
-    found = join_lookup(table.select(key), asked, [key], "left_semi").distinct()
-    return join_lookup(messages, found, [key], "left_anti")
+def unmatched(messages: DataFrame, table: DataFrame, key: str, screened: bool = False) -> DataFrame:
+    """The messages whose key is null or not in the table.
+
+    The table is first cut down to the messages' keys, unless it is `screened` already, as within `around_untouched`.
+    """
+    found = table.select(key)
+    if not screened:
+        found = join_lookup(found, messages.select(key).dropna().distinct(), [key], "left_semi")
+    return join_lookup(messages, found.distinct(), [key], "left_anti")
+
+
+def _mark_touched(table: DataFrame, changes: Sequence[Measured], key: str) -> DataFrame:
+    """Flag all rows with a changed key, and a few others. A crowded filter spares fewer rows, and loses none."""
+    room = broadcast_bytes(table.sparkSession) // _FILTER_ROW_BYTES
+    # Empty words are left out, so few keys can have all the room, and then let hardly any other key through.
+    are_few = all(each.can_broadcast for each in changes)
+    words = max(room if are_few else min(sum(each.rows for each in changes), room), 1)
+    # The union has the type in which the keys are compared.
+    keys = union_all([table.select(key).limit(0), *(each.table.select(key) for each in changes)])
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), words)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(bloom, is_set, "left").select(*table.columns, F.isnotnull("_word").alias(_TOUCHED))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from stormledger.operators.reshape import union_all
 from stormledger.operators.sizing import measure
 from stormledger.plans.cleaning.stage import BASE_TABLE, store_base, store_entities
 from stormledger.plans.ingest.load import RAW_TABLE
-from stormledger.plans.ingest.updates import as_findings, record_latest, set_aside
+from stormledger.plans.ingest.updates import DELIVERED, as_findings, record_latest, set_aside
 from stormledger.plans.quality.checks import check_entity_tables
 from stormledger.plans.tables import HOUSEHOLD, PLACE, read_in_parallel, read_tables
 from stormledger.session import run_together
@@ -34,16 +36,17 @@ def apply_delivery(applications: DataFrame, visits: DataFrame, warehouse: Wareho
             lambda: set_aside(visits.where(F.isnull("id")), warehouse, "refresh/visits_without_id"),
         ],
     )
-    mentioned = measure(applications.select("id").union(visits.select("id")).distinct())
-    answers = measure(join_lookup(latest_applications.select("id", *PLACE, *HOUSEHOLD), mentioned, ["id"], "left_semi"))
-    findings = measure(join_lookup(as_findings(latest_visits).drop("event_id"), mentioned, ["id"], "left_semi"))
+    answers = measure(latest_applications.where(DELIVERED).select("id", *PLACE, *HOUSEHOLD))
+    applicants = replace(answers, table=answers.table.select("id", F.lit(True).alias("_applies")))
+    all_visits = join_lookup(latest_visits, applicants, ["id"], salted=False)
+    findings = measure(as_findings(all_visits.where(F.col(DELIVERED) | F.col("_applies"))).drop("event_id"))
 
     def update(rows: DataFrame) -> DataFrame:
-        applied = union_all([merge.update_matching(rows, answers, "id"), merge.unmatched(answers.table, rows, "id")])
-        return merge.update_matching(applied, findings, "id").select(*rows.columns)
+        newcomers = merge.unmatched(answers.table, rows, "id", screened=True)
+        applied = union_all([merge.update_matching(rows, answers, "id"), newcomers])
+        return merge.update_matching(applied, findings, "id")
 
-    stored = warehouse.read(RAW_TABLE)
-    raw = warehouse.replace(RAW_TABLE, merge.around_untouched(stored, [answers, findings], "id", update))
+    raw = merge.around_untouched(warehouse, RAW_TABLE, [answers, findings], "id", update, adds_rows=True)
     # A moved median changes every imputed income of its state, so the clean tables are derived anew.
     return store_entities(store_base(raw, warehouse), warehouse)
 

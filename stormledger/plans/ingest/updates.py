@@ -6,9 +6,10 @@ table, so a late, older message never replaces a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.operators import merge
@@ -20,17 +21,23 @@ from stormledger.sources.warehouse import Warehouse
 
 APPLICATIONS = "applications"
 INSPECTION_STATUS = "inspection_status"
+DELIVERED = "in_last_delivery"
 
 
-def latest_messages(feed: DataFrame, event_time: str) -> DataFrame:
+def latest_messages(feed: DataFrame, event_time: str, extras: Mapping[str, Column] | None = None) -> DataFrame:
     """Each household's newest message: by event time, a missing one being the oldest, then by event id."""
-    return latest_per_key(feed.where(F.isnotnull("id")), ["id"], [event_time, "event_id"])
+    return latest_per_key(feed.where(F.isnotnull("id")), ["id"], [event_time, "event_id"], extras)
 
 
 def record_latest(delivery: DataFrame, event_time: str, warehouse: Warehouse, name: str) -> DataFrame:
-    """Bring the stored table of `latest_messages` up to date with a delivery, and return it."""
-    known = delivery.unionByName(warehouse.read(name)) if warehouse.has(name) else delivery
-    return warehouse.replace(name, latest_messages(known, event_time))
+    """Bring the stored table of `latest_messages` up to date with a delivery, and return it.
+
+    Its column `DELIVERED` says whether the delivery had any message of the household, be it an older one.
+    """
+    known = delivery.withColumn("_is_new", F.lit(True))
+    if warehouse.has(name):
+        known = known.unionByName(warehouse.read(name).drop(DELIVERED).withColumn("_is_new", F.lit(False)))
+    return warehouse.replace(name, latest_messages(known, event_time, {DELIVERED: F.max("_is_new")}).drop("_is_new"))
 
 
 def set_aside(messages: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
@@ -57,8 +64,7 @@ def apply_intake(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
         latest = _of_households(record_latest(messages, "submitted_at", warehouse, "latest_applications"), messages)
         changes = measure(latest.select("id", *PLACE, *HOUSEHOLD, "event_id"))
         update = partial(merge.upsert, changes=changes, key="id")
-        merged = merge.around_untouched(warehouse.read(APPLICATIONS), [changes], "id", update)
-        return warehouse.replace(APPLICATIONS, merged)
+        return merge.around_untouched(warehouse, APPLICATIONS, [changes], "id", update)
 
     keep_nameless = partial(set_aside, messages.where(F.isnull("id")), warehouse, "applications_without_id")
     return run_together(warehouse.spark, [upsert, keep_nameless])[0]
@@ -75,8 +81,7 @@ def apply_inspections(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
     latest = _of_households(record_latest(visits, "inspected_at", warehouse, "latest_visits"), visits)
     changes = measure(as_findings(latest))
     update = partial(merge.update_matching, changes=changes, key="id")
-    merged = merge.around_untouched(warehouse.read(INSPECTION_STATUS), [changes], "id", update)
-    stored = warehouse.replace(INSPECTION_STATUS, merged)
+    stored = merge.around_untouched(warehouse, INSPECTION_STATUS, [changes], "id", update)
     set_aside(merge.unmatched(visits, stored, "id"), warehouse, "visits_without_registration")
     return stored
 

@@ -5,6 +5,7 @@ import statistics
 
 import pytest
 
+from stormledger.operators import merge
 from stormledger.plans.cleaning.refresh import apply_delivery
 from stormledger.plans.features.history import store_training_set
 from stormledger.plans.ingest import updates
@@ -126,3 +127,55 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_other_households
     assert max(stage.shuffleWriteRecords() for stage in stages) < len(ids) / 10
     expected = [(home, "New" if home in moved else "Old", int(home in visited)) for home in [*ids, "new"]]
     assert_rows(warehouse.read(RAW_TABLE).select("id", "damaged_city", "inspected"), expected)
+
+
+@pytest.mark.parametrize("room", ["2000", "2000000"])
+def test_a_delivery_reads_the_raw_table_once_to_merge_and_twice_to_clean(spark, warehouse, folder_of, room):
+    homes = [{**home, "inspected": int(at % 100 == 0)} for at, home in enumerate(registrations(5000))]
+    feeds = {"intake_events": intake_messages([*homes[:40], {"id": "new"}]), "inspection_events": visits_to(homes[:60])}
+    folder = folder_of(registrations=homes, **feeds)
+    warehouse.replace(RAW_TABLE, read_table(spark, folder, "registrations"))
+    with configured(spark, {BROADCAST_BYTES: room}), stages_run(spark) as stages:
+        apply_delivery(*read_tables(spark, folder, *FEEDS).values(), warehouse)
+
+    assert sum(stage.inputRecords() for stage in stages) < 3.5 * len(homes)
+    assert len((warehouse.root / RAW_TABLE).names()) == 1
+
+
+def test_deliveries_keep_null_and_repeated_ids_and_hold_early_visits(spark, warehouse, folder_of, any_size):
+    stored = [{"id": home, "damaged_city": "Old", "inspected": 0} for home in [*["a"] * 50, "b", "", None, None]]
+    warehouse.replace(RAW_TABLE, read_table(spark, folder_of(registrations=stored), "registrations"))
+    moves = [("a", "Stale"), ("a", None), (None, "Nowhere"), ("new", "New")]
+    stale, blank, nameless, new = intake_messages([{"id": home, "damaged_city": city} for home, city in moves])
+    early = visits_to([{"id": "new"}, {"id": "stranger"}, {"id": None}])
+    deliveries = [([blank, blank, nameless], early), ([], []), ([stale, new], visits_to([{"id": "b"}]))]
+    for delivery in deliveries:
+        apply_delivery(*read_tables(spark, folder_of(**dict(zip(FEEDS, delivery))), *FEEDS).values(), warehouse)
+
+    expected = [*[("a", None, 0)] * 50, ("b", "Old", 1), ("", "Old", 0), *[(None, "Old", 0)] * 2, ("new", "New", 1)]
+    assert_rows(warehouse.read(RAW_TABLE).select("id", "damaged_city", "inspected"), expected)
+
+
+def test_untouched_rows_take_on_the_wider_types_of_a_delivery(spark, warehouse, folder_of):
+    homes = [{"id": "a", "rpfvl": 1.0}, {"id": "b", "rpfvl": 2.0}]
+    folder = folder_of(registrations=homes, intake_events=[], inspection_events=visits_to([{"id": "a", "rpfvl": 0.5}]))
+    raw = read_table(spark, folder, "registrations")
+    warehouse.replace(RAW_TABLE, raw.withColumn("rpfvl", raw["rpfvl"].cast("long")))
+    apply_delivery(*read_tables(spark, folder, *FEEDS).values(), warehouse)
+    assert_rows(warehouse.read(RAW_TABLE).select("id", "rpfvl"), [("a", 0.5), ("b", 2.0)])
+
+
+def test_a_delivery_that_stops_midway_can_be_applied_again(spark, warehouse, folder_of, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder = folder_of(registrations=[{"id": "a"}], intake_events=intake_messages([{"id": "b"}]), inspection_events=[])
+    warehouse.replace(RAW_TABLE, read_table(spark, folder, "registrations"))
+    feeds = read_tables(spark, folder, *FEEDS).values()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merge, "update_matching", stop)
+        apply_delivery(*feeds, warehouse)
+    assert_rows(warehouse.read(RAW_TABLE).select("id"), [("a",)])
+
+    apply_delivery(*feeds, warehouse)
+    assert_rows(warehouse.read(RAW_TABLE).select("id"), [("a",), ("b",)])
