@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import union_all
-from stormledger.operators.sizing import Measured, measure
+from stormledger.operators.sizing import Measured
 from stormledger.session import broadcast_bytes
 from stormledger.sources.files import Folder
 from stormledger.sources.parquet import read_parquet, write_split
@@ -56,13 +56,10 @@ def upsert(table: DataFrame, changes: Measured, key: str) -> DataFrame:
 
     The table's `origin` column, 'kept' to begin with, becomes 'updated' or 'inserted'. A key that an earlier
     merge inserted stays 'inserted', so applying the same changes again changes nothing.
+    All keys of `table` are shuffled, so a large one should go through `around_untouched`.
     """
-    keys = measure(changes.table.select(key))
-    known = (
-        join_lookup(table.where(F.col("origin") != "inserted").select(key), keys, [key], "left_semi")
-        .distinct()
-        .withColumn("origin", F.lit("updated"))
-    )
+    keys = replace(changes, table=changes.table.select(key))
+    known = table.where(F.col("origin") != "inserted").select(key).distinct().withColumn("origin", F.lit("updated"))
     incoming = changes.table.join(known, key, "left").fillna({"origin": "inserted"})
     return join_lookup(table, keys, [key], "left_anti").unionByName(incoming)
 

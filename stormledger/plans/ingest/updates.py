@@ -61,10 +61,10 @@ def apply_intake(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert new and corrected applications into the stored table. Messages without an id are set aside."""
 
     def upsert() -> DataFrame:
-        latest = _of_households(record_latest(messages, "submitted_at", warehouse, "latest_applications"), messages)
+        latest = _of_households(record_latest(messages, "submitted_at", warehouse, "latest_applications"))
         changes = measure(latest.select("id", *PLACE, *HOUSEHOLD, "event_id"))
         update = partial(merge.upsert, changes=changes, key="id")
-        return merge.around_untouched(warehouse, APPLICATIONS, [changes], "id", update)
+        return merge.around_untouched(warehouse, APPLICATIONS, [changes], "id", update, adds_rows=True)
 
     keep_nameless = partial(set_aside, messages.where(F.isnull("id")), warehouse, "applications_without_id")
     return run_together(warehouse.spark, [upsert, keep_nameless])[0]
@@ -78,7 +78,7 @@ def store_inspection_status(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def apply_inspections(visits: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each household's latest findings onto its stored rows. Visits to unknown ids are set aside."""
-    latest = _of_households(record_latest(visits, "inspected_at", warehouse, "latest_visits"), visits)
+    latest = _of_households(record_latest(visits, "inspected_at", warehouse, "latest_visits"))
     changes = measure(as_findings(latest))
     update = partial(merge.update_matching, changes=changes, key="id")
     stored = merge.around_untouched(warehouse, INSPECTION_STATUS, [changes], "id", update)
@@ -104,5 +104,6 @@ def merge_inspection_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_inspections(visits, warehouse)
 
 
-def _of_households(latest: DataFrame, delivery: DataFrame) -> DataFrame:
-    return latest.join(delivery.select("id").distinct(), "id", "left_semi")
+def _of_households(latest: DataFrame) -> DataFrame:
+    """The recorded messages of the households that the last delivery mentioned."""
+    return latest.where(DELIVERED)

@@ -179,3 +179,25 @@ def test_a_delivery_that_stops_midway_can_be_applied_again(spark, warehouse, fol
 
     apply_delivery(*feeds, warehouse)
     assert_rows(warehouse.read(RAW_TABLE).select("id"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("room", ["2000", "2000000"])
+def test_an_upsert_reads_the_stored_table_once_and_the_feed_twice(spark, warehouse, folder_of, room):
+    homes = [{"id": f"home-{number}"} for number in range(5000)]
+    messages = intake_messages([*homes[:49], {"id": "new"}] * 100)
+    folder = folder_of(registrations=homes, intake_events=messages)
+    updates.store_applications(read_table(spark, folder, "registrations"), warehouse)
+    with configured(spark, {BROADCAST_BYTES: room}), stages_run(spark) as stages:
+        updates.apply_intake(read_table(spark, folder, "intake_events"), warehouse)
+    assert sum(stage.inputRecords() for stage in stages) < 1.5 * len(homes) + 2 * len(messages)
+
+
+def test_upserts_keep_null_and_repeated_ids_unless_a_message_names_them(spark, warehouse, folder_of, any_size):
+    stored = [{"id": home, "damaged_city": "Old"} for home in [*["a"] * 50, "A", "A", "", None, None]]
+    updates.store_applications(read_table(spark, folder_of(registrations=stored), "registrations"), warehouse)
+    messages = intake_messages([{"id": "a"}, {"id": "new", "damaged_city": "New"}, {"id": ""}, {"id": None}])
+    expected = [("a", None, 0, "updated"), ("new", "New", 1, "inserted"), ("", None, 2, "updated")]
+    expected += [("A", "Old", None, "kept"), (None, "Old", None, "kept")] * 2
+    for delivery in (messages * 2, [], messages):
+        merged = updates.apply_intake(read_table(spark, folder_of(intake_events=delivery), "intake_events"), warehouse)
+        assert_rows(merged.select("id", "damaged_city", "event_id", "origin"), expected)
