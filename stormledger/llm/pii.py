personal_data_spans: stop redoing work for every word and segment

Symptom: Finding or masking personal data took far more CPU than its few spans call for, nearly all of it in Python.
Evidence: On 0.10 GB the job took 946 CPU seconds a GB, 779 of them in Python. A profile showed every token cut out and described in Python, and every candidate segment scored for all kinds, though just 132 scores of 669,274 candidates were high enough to matter.
Fix: Arrow splits the lines, so Python handles each distinct word of a batch once, and an upper bound worked out per token rules out hopeless segments before they are scored. The fitted model and the spans stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 729 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5954 -> 3242 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 138 -> 67 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 358 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,6 +23,7 @@ from stormledger.llm.semi_crf import CUE, Example, SemiCrf, Span, luhn_sum
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
+_SLICE_BYTES = 2**20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -59,8 +60,8 @@ def find_pii(docs: DataFrame, model: SemiCrf) -> DataFrame:
         found = _spans_by_text(texts, model)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
-    spans = per_text(search, "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>", "text")
-    return docs.select("doc_id", spans.alias("spans"))
+    returns = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
+    return docs.select("doc_id", per_text(search, returns, "text", _SLICE_BYTES).alias("spans"))
 
 
 def masked_text(text: Column | str, model: SemiCrf) -> Column:
@@ -74,7 +75,7 @@ def masked_text(text: Column | str, model: SemiCrf) -> Column:
         masked = [_mask(texts[row].as_py(), found[row]) if row in found else None for row in range(len(texts))]
         return pa.array(masked, pa.string())
 
-    return F.coalesce(per_text(mask, "string", text), text)
+    return F.coalesce(per_text(mask, "string", text, _SLICE_BYTES), text)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -111,7 +112,7 @@ def _is_phone(match: str) -> bool:
 
 
 def _spans_by_text(texts: pa.Array, model: SemiCrf) -> dict[int, list[tuple[str, int, int, bool]]]:
-    """No span crosses a line end, and every one holds a cue, so only the lines with a cue become Python strings."""
+    """No span crosses a line end, and every one holds a cue, so only the lines with a cue are searched."""
     split = pc.split_pattern(texts, "\n")
     all_lines, bounds = split.flatten(), split.offsets.to_numpy()
     cued = np.flatnonzero(pc.match_substring_regex(all_lines, CUE).to_numpy(zero_copy_only=False))
@@ -119,11 +120,11 @@ def _spans_by_text(texts: pa.Array, model: SemiCrf) -> dict[int, list[tuple[str,
     line_starts = offsets_of(pc.utf8_length(all_lines).to_numpy() + 1)
     offsets = line_starts[cued] - line_starts[bounds[rows]]
 
-    taken = all_lines.take(cued)
-    lines, may_match = taken.to_pylist(), pc.match_substring_regex(taken, "[0-9@]").to_pylist()
+    lines = all_lines.take(cued)
+    may_match = pc.match_substring_regex(lines, "[0-9@]").to_pylist()
     found: dict[int, list[tuple[str, int, int, bool]]] = {}
     for at, (row, offset, modelled) in enumerate(zip(rows.tolist(), offsets.tolist(), model.find(lines))):
-        matched = pattern_spans(lines[at]) if may_match[at] else []
+        matched = pattern_spans(lines[at].as_py()) if may_match[at] else []
         for spans, by_pattern in ((matched, True), (_clear_of(modelled, matched), False)):
             for kind, start, end in spans:
                 found.setdefault(row, []).append((kind, offset + start, offset + end, by_pattern))

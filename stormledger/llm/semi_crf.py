@@ -6,23 +6,28 @@ of them touch; tokens outside all segments score nothing. Dynamic programming ch
 
 A candidate has at most `MAX_TOKENS` tokens of one line, cuts no word, and holds a *cue*: a digit, an at sign, the word
 "dot" in any case, or a word that begins with a capital of any script.
+
+Nearly all candidates in prose score far too low to be part of a best labelling. The search rules those out by an upper
+bound that is worked out per token, and scores only the others. That changes the cost, never the spans.
 """
 
 from __future__ import annotations
 
 import re
-import struct
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, count
+from functools import cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from stormledger.llm.batches import offsets_of
+from stormledger.llm.batches import even_slices, offsets_of, ranges
 
 MAX_TOKENS = 16
 
@@ -31,11 +36,16 @@ CUE = r"[\p{Nd}@\p{Lu}\p{Lt}]|(?:^|\PL)(?i:dot)(?:\PL|$)"
 
 _CONTEXT_TOKENS = 3
 _PIECE = re.compile(r"\s*(?:[^\W\d_]+|\d+|\S)")
+_SPACES = "".join(filter(str.isspace, map(chr, range(2**16))))
+_BYTES_AT_ONCE = 2**18
 _TOKENS_AT_ONCE = 4096
 _CAPITALS, _CAPITALISED, _PLAIN = map(zlib.crc32, (b"XX", b"Xx", b"xx"))
+_NUMBER_SHAPES = [zlib.crc32(b"%d digits" % digits) for digits in range(1, 21)]
 _MOST_DIGITS = 30
 _FEATURE_BITS = 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Far more than rounding can add to a score, as a share of the largest weight.
+_ROUNDING = 1e-3
 
 
 class Span(NamedTuple):
@@ -62,41 +72,49 @@ class _Token(NamedTuple):
     is_cue: bool = False
 
 
-_pack = partial(struct.pack, f"{len(_Token._fields)}q")
+class _Stretch(NamedTuple):
+    """Tokens in one sequence: the `line` and place of each, and its `code` in the `vocabulary`.
+
+    Lines are parted by padding, whose `line` is -1. Only the `owned` tokens start segments; the others are context.
+    """
+
+    line: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    code: np.ndarray
+    vocabulary: np.ndarray
+    owned: slice = slice(None)
 
 
 class Lattice:
     """The candidate segments of some lines, as `first` and `last` token, and the hashed `features` of each.
 
-    The lines' tokens lie in one sequence, parted by padding. Given `stretches`, only those pieces of each are used.
+    The lines' tokens lie in one sequence, parted by padding. Candidates that a `screen` rules out are left out.
     """
 
-    def __init__(self, lines: Sequence[str], stretches: Sequence[list[str]] | None = None) -> None:
-        padding = [""] * _CONTEXT_TOKENS
-        padded = [padding, *(pieces + padding for pieces in stretches or map(_pieces, lines))]
-        numbers = dict(zip(dict.fromkeys(chain.from_iterable(padded)), count()))
-        code = np.fromiter(map(numbers.get, chain.from_iterable(padded)), np.int64)
-        spelt, sizes = list(map(str.lstrip, numbers)), list(map(len, padded))
-        self.line = np.where(code > 0, np.repeat(np.arange(-1, len(lines)), sizes), -1)
-        extents, lengths = (np.fromiter(map(len, texts), np.int64)[code] for texts in (numbers, spelt))
-        passed = offsets_of(extents)
-        self.ends = np.where(code > 0, passed[1:] - np.repeat(passed[offsets_of(sizes)[:-1]], sizes), 0)
-        self.starts = self.ends - lengths
-        described = np.frombuffer(b"".join([_pack(*_Token()), *map(_describe, spelt[1:])]), np.int64)
-        tokens = _Token(*described.reshape(len(numbers), -1).T.take(code, 1))
-
-        first = np.arange(len(code))[:, None]
-        last = np.minimum(first + np.arange(MAX_TOKENS), len(code) - 1)
-        cues_before = offsets_of(tokens.is_cue)
-        possible = (self.line[first] == self.line[last]) & (cues_before[last + 1] > cues_before[first])
+    def __init__(self, lines: Sequence[str] | _Stretch, screen: _Screen | None = None) -> None:
+        stretch = lines if isinstance(lines, _Stretch) else _tokenize(pa.array(lines, pa.large_string()))
+        self.line, self.starts, self.ends = stretch.line, stretch.starts, stretch.ends
+        tokens = _Token(*stretch.vocabulary.take(stretch.code, 0).T.copy())
         glued = self.starts == np.roll(self.ends, 1)
-        mid_word = glued & tokens.may_end & np.roll(tokens.may_end, 1)
-        possible &= (tokens.may_start > mid_word)[first] & (tokens.may_end > np.roll(mid_word, -1))[last]
-        self.first, self.last = np.flatnonzero(possible) // MAX_TOKENS, last[possible]
-        self.features = _span_features(self.first, self.last, tokens, glued)
         shapes = _hash(-1, tokens.shape, glued, np.roll(tokens.shape, 1))
         words = _hash(-2, tokens.word * (tokens.word != np.roll(tokens.word, 1)))
         self.token_features = _slots(np.stack([shapes, words]))
+        as_first, as_last = _edge_features(tokens, glued)
+
+        mid_word = glued & tokens.may_end & np.roll(tokens.may_end, 1)
+        may_start = np.zeros(len(glued), bool)
+        may_start[stretch.owned] = (tokens.may_start > mid_word)[stretch.owned]
+        cues_before = offsets_of(tokens.is_cue)
+        possible = may_start & _ahead(tokens.may_end > np.roll(mid_word, -1))
+        possible &= (_ahead(self.line) == self.line) & (_ahead(cues_before[1:]) > cues_before[:-1])
+        if screen:
+            possible &= screen.passes(tokens, as_first, self.token_features, as_last)
+        self.first, length = np.divmod(np.flatnonzero(possible.T), MAX_TOKENS)
+        self.last = self.first + length
+        whole = _span_features(self.first, self.last, tokens, glued)
+        opening, closing = as_first.take(self.first, 1), as_last.take(self.last, 1)
+        self.features = np.vstack([whole, opening[0], closing[0], opening[1:], closing[1:]])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per candidate and kind. The tokens after a segment's first add their own weights."""
@@ -167,28 +185,58 @@ class SemiCrf:
         touching = ending[:, :, :, None] + self.transitions + starting[::-1, :, None, :] - total[:, None, None]
         return chances, np.exp(touching).sum(axis=(0, 1))
 
-    def find(self, lines: Sequence[str]) -> list[list[Span]]:
+    def find(self, lines: Sequence[str] | pa.Array) -> list[list[Span]]:
         """The spans of each line's best labelling. A line of any length is scored in overlapping stretches.
 
         A segment whose score is too low for any transitions to make up for it is in no best labelling.
         """
         floor = -2 * max(self.transitions.max(), 0)
-        promising: list[list[tuple]] = [[] for _ in lines]
-        for stretches in _stretches(lines):
-            lattice = Lattice([lines[part.line] for part in stretches], [part.pieces for part in stretches])
+        screen = _Screen(self.weights, floor)
+        promising: list[list[tuple]] = [[] for _ in range(len(lines))]
+        for lines_before, skipped, stretch in _stretches(pa.array(lines, pa.large_string())):
+            lattice = Lattice(stretch, screen)
             scores = lattice.scores(self.weights)
-            origins = offsets_of([len(part.pieces) + _CONTEXT_TOKENS for part in stretches]) + _CONTEXT_TOKENS
             for at, kind in zip(*np.divmod(np.flatnonzero(scores > floor), len(self.kinds))):
                 first, last = lattice.first[at], lattice.last[at]
-                part = stretches[lattice.line[first]]
-                start = part.skipped + first - origins[lattice.line[first]]
-                if part.owned.start <= start < part.owned.stop:
-                    begins, ends = int(lattice.starts[first]), int(lattice.ends[last])
-                    span = Span(self.kinds[kind], part.offset + begins, part.offset + ends)
-                    promising[part.line].append((start + last + 1 - first, start, kind, scores[at, kind], span))
+                span = Span(self.kinds[kind], int(lattice.starts[first]), int(lattice.ends[last]))
+                segment = (skipped + last + 1, skipped + first, kind, scores[at, kind], span)
+                promising[lines_before + lattice.line[first]].append(segment)
         return [_best_labelling(segments, self.transitions) for segments in promising]
 
 
+class _Screen:
+    """An upper bound on a segment's score, which tells cheaply that it cannot be above `floor` for any kind.
+
+    Features of single tokens count with their highest weight among the kinds. Those of the whole span count with the
+    most that they can add to any segment with as many tokens and digits.
+    """
+
+    def __init__(self, weights: np.ndarray, floor: float) -> None:
+        def ending_in(shapes: list[int]) -> np.ndarray:
+            return weights[_end_features(*np.meshgrid([False, True], [False, True], shapes)).ravel()].max(axis=0)
+
+        self.floor = floor - _ROUNDING * max(weights.max(), -weights.min())
+        self.highest = reduce(np.maximum, weights.T)
+        any_outline = np.array([of_kind.max() for of_kind in weights.T])
+        by_length = weights[_length_features()].sum(axis=0) + any_outline
+        by_digits = weights[_digit_features()].sum(axis=0).reshape(_MOST_DIGITS + 1, 2, -1).max(axis=1)
+        by_digits[0] += ending_in([_CAPITALS, _CAPITALISED, _PLAIN])
+        by_digits[1:] += ending_in([_CAPITALS, _CAPITALISED, _PLAIN, *_NUMBER_SHAPES])
+        self.whole = (by_length[:, None] + by_digits).max(axis=2)
+
+    def passes(self, tokens: _Token, as_first: np.ndarray, as_later: np.ndarray, as_last: np.ndarray) -> np.ndarray:
+        """By length and first token, whether a segment may be above the floor, from the tokens' feature slots."""
+        inside = np.cumsum(self.highest.take(as_later).sum(axis=0), dtype=float)
+        opening = self.highest.take(as_first).sum(axis=0) - inside
+        closing = self.highest.take(as_last).sum(axis=0) + inside
+        bound = self.whole[:, :1] + _ahead(closing)
+        digits_before = offsets_of(tokens.digits)
+        near = np.flatnonzero(_ahead(tokens.digits > 0).any(axis=0))
+        digits = np.clip(_ahead(digits_before[1:])[:, near] - digits_before[near], 0, _MOST_DIGITS)
+        bound[:, near] += np.take_along_axis(self.whole - self.whole[:, :1], digits, axis=1)
+        return bound >= self.floor - opening
+
+
 def _pieces(line: str) -> list[str]:
     """Each token with the space before it. Tokens are runs of letters, runs of digits, and single other characters."""
     return _PIECE.findall(line.rstrip())
@@ -199,45 +247,86 @@ def luhn_sum(digits: str) -> int:
     return sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
 
 
-class _Stretch(NamedTuple):
-    """All `pieces` that the segments starting in `owned` can see, `skipped` tokens or `offset` characters in."""
-
-    line: int
-    skipped: int
-    offset: int
-    owned: range
-    pieces: list[str]
-
-
-def _stretches(lines: Iterable[str]) -> Iterator[list[_Stretch]]:
-    batch, tokens = [], 0
-    for number, line in enumerate(lines):
-        pieces, skipped, offset = _pieces(line), 0, 0
-        for start in range(0, len(pieces), _TOKENS_AT_ONCE):
-            passed, skipped, owned = skipped, max(start - _CONTEXT_TOKENS, 0), range(start, start + _TOKENS_AT_ONCE)
-            offset += sum(map(len, pieces[passed:skipped]))
-            seen = pieces[skipped : owned.stop + MAX_TOKENS + _CONTEXT_TOKENS]
-            batch.append(_Stretch(number, skipped, offset, owned, seen))
-            tokens += len(seen)
-            if tokens >= _TOKENS_AT_ONCE:
-                yield batch
-                batch, tokens = [], 0
-    if batch:
-        yield batch
-
-
-def _describe(token: str) -> bytes:
-    """The fields of a `_Token`, packed."""
+def _cut(words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Lists of `_pieces`, and which of them belongs to each word. A word of letters alone is its own only piece."""
+    spelt = words.to_numpy(zero_copy_only=False)
+    is_whole = np.fromiter(map(str.isalpha, spelt), bool)
+    whole = pa.ListArray.from_arrays(np.arange(is_whole.sum() + 1), words.filter(is_whole))
+    lists = pa.concat_arrays([whole, pa.array(map(_pieces, spelt[~is_whole]), whole.type)])
+    return lists, np.where(is_whole, np.cumsum(is_whole), len(whole) + np.cumsum(~is_whole)) - 1
+
+
+def _tokenize(lines: pa.Array) -> _Stretch:
+    """Arrow cuts the lines at spaces, so Python sees each distinct word, and then each distinct token, only once."""
+    split = pc.split_pattern(lines, " ")
+    words = split.flatten().dictionary_encode()
+    lists, list_of_word = _cut(words.dictionary)
+    pieces, bounds = lists.flatten(), lists.offsets.to_numpy()
+    spelt = pc.utf8_ltrim(pieces, _SPACES)
+    tokens = spelt.dictionary_encode()
+    piece_ends = _ends_within(pc.utf8_length(pieces).to_numpy(), bounds)
+
+    word = words.indices.to_numpy()
+    extents = pc.utf8_length(words.dictionary).to_numpy().take(word) + 1
+    sizes = np.diff(bounds)[list_of_word].take(word)
+    piece = ranges(bounds[list_of_word].take(word), sizes)
+    ends = np.repeat(_ends_within(extents, split.offsets.to_numpy()) - extents, sizes) + piece_ends[piece]
+    line = np.repeat(pc.list_parent_indices(split).to_numpy(), sizes)
+    place = np.arange(len(line)) + _CONTEXT_TOKENS * (line + 1)
+
+    def padded(values: np.ndarray, padding: int = 0) -> np.ndarray:
+        sequence = np.full(len(line) + _CONTEXT_TOKENS * (len(lines) + 1), padding, np.int32)
+        sequence[place] = values
+        return sequence
+
+    starts, code = ends - pc.utf8_length(spelt).to_numpy()[piece], tokens.indices.to_numpy()[piece] + 1
+    return _Stretch(padded(line, -1), padded(starts), padded(ends), padded(code), _vocabulary(tokens.dictionary))
+
+
+def _ends_within(lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where each item ends, counted from the start of its group. The groups lie between the `bounds`."""
+    passed = offsets_of(lengths)
+    return passed[1:] - np.repeat(passed[bounds[:-1]], np.diff(bounds))
+
+
+def _stretches(lines: pa.Array) -> Iterator[tuple[int, int, _Stretch]]:
+    """Stretches that own each token once, with the lines before their batch and the batch's tokens before them."""
+    for batch in even_slices(offsets_of(pc.binary_length(lines).to_numpy()), _BYTES_AT_ONCE):
+        *columns, vocabulary, _ = _tokenize(lines[batch])
+        owned = slice(_CONTEXT_TOKENS, _CONTEXT_TOKENS + _TOKENS_AT_ONCE)
+        for skipped in range(0, len(columns[0]) - 2 * _CONTEXT_TOKENS, _TOKENS_AT_ONCE):
+            seen = slice(skipped, skipped + owned.stop + MAX_TOKENS + _CONTEXT_TOKENS)
+            yield batch.start, skipped, _Stretch(*(column[seen] for column in columns), vocabulary, owned)
+
+
+def _ahead(values: np.ndarray) -> np.ndarray:
+    """By length and first token, the value at a segment's last token."""
+    return sliding_window_view(np.append(values, np.zeros(MAX_TOKENS - 1, values.dtype)), len(values))
+
+
+def _describe(token: str) -> _Token:
     if token.isdecimal():
-        word = zlib.crc32(b"%d digits" % min(len(token), 20))
-        return _pack(word, word, len(token), luhn_sum(token), luhn_sum(f"{token}0"), True, True, True)
+        word = _NUMBER_SHAPES[min(len(token), len(_NUMBER_SHAPES)) - 1]
+        return _Token(word, word, len(token), luhn_sum(token), luhn_sum(f"{token}0"), True, True, True)
     if not token.isalnum():
         word = zlib.crc32(token.encode())
-        return _pack(word, word, 0, 0, 0, token in "(+", False, token == "@")
+        return _Token(word, word, 0, 0, 0, token in "(+", False, token == "@")
     lowered, initial = token.lower(), token[0]
     shape = _CAPITALS if token.isupper() and len(token) > 1 else _CAPITALISED if initial.isupper() else _PLAIN
     is_cue = lowered == "dot" or (initial.istitle() and initial.isalpha())
-    return _pack(zlib.crc32(lowered.encode()), shape, 0, 0, 0, True, True, is_cue)
+    return _Token(zlib.crc32(lowered.encode()), shape, 0, 0, 0, True, True, is_cue)
+
+
+def _vocabulary(tokens: pa.Array) -> np.ndarray:
+    """A row with the fields of `_Token` for the padding and for each token. Plain words differ only in `word`."""
+    spelt = tokens.to_numpy(zero_copy_only=False)
+    is_plain = np.fromiter(map(str.isalpha, spelt), bool) & np.fromiter(map(str.islower, spelt), bool)
+    is_plain &= spelt != "dot"
+    rows = np.tile(np.array(_describe("plain"), np.int64), (len(spelt) + 1, 1))
+    rows[1:][is_plain, 0] = np.fromiter(map(zlib.crc32, map(str.encode, spelt[is_plain])), np.int64)
+    others = chain.from_iterable(chain([_Token()], map(_describe, spelt[~is_plain])))
+    rows[np.append(True, ~is_plain)] = np.fromiter(others, np.int64).reshape(-1, len(_Token._fields))
+    return rows
 
 
 def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
@@ -253,43 +342,66 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
 
+@cache
+def _length_features() -> np.ndarray:
+    """The slots of two templates, by a segment's tokens after its first."""
+    lengths = np.arange(MAX_TOKENS)
+    return _slots(np.stack([_hash(1, 0 * lengths), _hash(2, lengths)]))
+
+
+@cache
+def _digit_features() -> np.ndarray:
+    """The slots of three templates, by twice a segment's number of digits, plus one if they pass the Luhn check."""
+    digits, luhn = np.divmod(np.arange(2 * _MOST_DIGITS + 2), 2)
+    return _slots(np.stack([_hash(4, digits), _hash(5, digits, luhn), _hash(6, digits > 12, luhn)]))
+
+
+def _end_features(is_long: np.ndarray, ends_as_it_starts: np.ndarray, last_shape: np.ndarray) -> np.ndarray:
+    """The slots of the template that compares a segment's two ends."""
+    return _slots(_hash(7, is_long, ends_as_it_starts, last_shape))
+
+
+def _edge_features(tokens: _Token, glued: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that each token and its neighbours give to a segment that starts there, and to one that ends there."""
+
+    def around(values: np.ndarray) -> dict[int, np.ndarray]:
+        margin = np.zeros(_CONTEXT_TOKENS, values.dtype)
+        padded = np.concatenate([margin, values, margin])
+        return {at - _CONTEXT_TOKENS: padded[at : at + len(values)] for at in range(2 * _CONTEXT_TOKENS)}
+
+    word, shape, joined = around(tokens.word), around(tokens.shape), around(glued)
+    as_first = [
+        _hash(8, word[0]),
+        _hash(10, word[-1], shape[0], joined[0]),
+        _hash(11, word[-2], word[-1]),
+        _hash(12, word[-3], word[-2], word[-1]),
+        _hash(13, shape[-2], joined[-1], shape[-1], joined[0], shape[0]),
+    ]
+    as_last = [
+        _hash(9, word[0]),
+        _hash(14, shape[0], joined[1], shape[1]),
+        _hash(15, joined[1], shape[1], joined[2], shape[2]),
+        _hash(16, word[1]),
+    ]
+    return _slots(np.stack(as_first)), _slots(np.stack(as_last))
+
+
 def _span_features(first: np.ndarray, last: np.ndarray, tokens: _Token, glued: np.ndarray) -> np.ndarray:
     """`tokens` has an array in each field, and `glued` says which tokens touch the one before."""
-    word, shape = tokens.word, tokens.shape
-    outlines, joints = [_hash(0, shape)], np.resize(2 * shape + glued, len(shape) + MAX_TOKENS)
-    for step in range(1, MAX_TOKENS):
-        outlines.append(_hash(0, outlines[-1], joints[step : step + len(shape)]))
-    length = last - first
-    outline = np.stack(outlines)[length, first]
+    word, shape, length = tokens.word, tokens.shape, last - first
+    origins, origin = np.unique(first, return_inverse=True)
+    outlines, joints = [_hash(0, shape[origins])], _ahead(2 * shape + glued)
+    for step in range(1, length.max(initial=0) + 1):
+        outlines.append(_hash(0, outlines[-1], joints[step, origins]))
+    outline = _slots(_hash(3, np.stack(outlines)[length, origin]))
     digits_before = offsets_of(tokens.digits)
     digits = np.minimum(digits_before[last + 1] - digits_before[first], _MOST_DIGITS)
     parities = digits_before[1:] % 2
     sums = np.stack([offsets_of(np.where(parities == end, tokens.checksum, tokens.shifted_checksum)) for end in (0, 1)])
     passes_luhn = (sums[parities[last], last + 1] - sums[parities[last], first]) % 10 == 0
-    checked = 2 * digits + passes_luhn
-
-    # A template is hashed once per token, length or number of digits, and the candidates pick theirs from those.
-    at, lengths = np.arange(len(word) - 2), np.arange(MAX_TOKENS)
-    any_digits, any_luhn = np.divmod(np.arange(2 * _MOST_DIGITS + 2), 2)
-    templates = [
-        (length, 0 * lengths),
-        (length, lengths),
-        (..., outline),
-        (checked, any_digits),
-        (checked, any_digits, any_luhn),
-        (checked, any_digits > 12, any_luhn),
-        (..., length > 0, word[first] == word[last], shape[last]),
-        (first, word),
-        (last, word),
-        (first, word[at - 1], shape[at], glued[at]),
-        (first, word[at - 2], word[at - 1]),
-        (first, word[at - 3], word[at - 2], word[at - 1]),
-        (first, shape[at - 2], glued[at - 1], shape[at - 1], glued[at], shape[at]),
-        (last, shape[at], glued[at + 1], shape[at + 1]),
-        (last, glued[at + 1], shape[at + 1], glued[at + 2], shape[at + 2]),
-        (last, word[at + 1]),
-    ]
-    return np.stack([_slots(_hash(number, *parts))[pick] for number, (pick, *parts) in enumerate(templates, 1)])
+    ending = _end_features(length > 0, word[first] == word[last], shape[last])
+    checked = _digit_features().take(2 * digits + passes_luhn, 1)
+    return np.vstack([_length_features().take(length, 1), outline, checked, ending])
 
 
 def _annotate(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:

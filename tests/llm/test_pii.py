@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stormledger.llm import semi_crf
@@ -158,3 +159,41 @@ def test_tokens_keep_their_places_among_any_white_space():
     lattice = Lattice(lines)
     tokens = [lines[at][start:end] for at, start, end in zip(lattice.line, lattice.starts, lattice.ends) if at >= 0]
     assert tokens == ["Ab", "12", ",", "x", "Z", "\x00", "y" * 99]
+
+
+def test_most_candidates_in_prose_are_never_scored(model, monkeypatch):
+    lines = [" ".join(f"{prose(20 * line + at, 12).capitalize()}." for at in range(20)) for line in range(20)]
+    scored, score = [], Lattice.scores
+    monkeypatch.setattr(Lattice, "scores", lambda self, weights: scored.append(len(self.first)) or score(self, weights))
+    model.find(lines)
+    assert sum(scored) < len(Lattice(lines).first) / 4
+
+
+@pytest.mark.parametrize("noise, floor", [(0, 0), (0, -6), (0.3, 0), (0.3, -6)])
+def test_the_screen_keeps_every_segment_above_the_floor(model, noise, floor):
+    weights = model.weights + np.random.default_rng(0).normal(0, noise, model.weights.shape).astype(np.float32)
+    lines = [*(line for line, _ in made_up_examples(300, seed=3)), *map(jumble, range(100))]
+
+    def above_floor(lattice):
+        high = (lattice.scores(weights) > floor).any(axis=1)
+        return list(zip(lattice.first[high], lattice.last[high]))
+
+    assert above_floor(Lattice(lines, semi_crf._Screen(weights, floor))) == above_floor(Lattice(lines)) != []
+
+
+def test_words_that_are_cut_once_give_the_tokens_of_whole_lines():
+    parts = [*"   \t\r\u00a0\u3000\x1f_.@(²½٣7İßǅΣ漢😀\u0301ª", "dot", "Dot", "ab", "AB", "12"]
+    lines = ["", " ", *("".join(random.Random(seed).choices(parts, k=20)) for seed in range(500))]
+    stretch = semi_crf._tokenize(pa.array(lines))
+    tokens = [(at, piece.lstrip()) for at, line in enumerate(lines) for piece in semi_crf._pieces(line)]
+    assert [(at, lines[at][start:end]) for at, start, end in zip(*stretch[:3]) if at >= 0] == tokens
+    described = stretch.vocabulary[stretch.code[stretch.line >= 0]]
+    assert described.tolist() == [list(semi_crf._describe(token)) for _, token in tokens]
+
+
+def test_lines_keep_their_spans_in_any_batch_and_beside_empty_ones(model, monkeypatch):
+    lines = ["", *(line for line, _ in made_up_examples(40, seed=4)), " ", ""] * 2
+    alone = [model.find([line])[0] for line in lines]
+    monkeypatch.setattr(semi_crf, "_BYTES_AT_ONCE", 300)
+    assert model.find(lines) == alone and any(alone)
+    assert model.find([]) == []
