@@ -5,15 +5,16 @@ from textwrap import dedent
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stormledger.operators.joins import join_on_key
 from stormledger.plans.ingest.publishing import PUBLISHED_TABLES, publish_exports
 from stormledger.session import CHECKPOINT_DIR, build_session, run_together, shared_folder
 from stormledger.sources.files import Folder
-from stormledger.sources.parquet import Buckets
+from stormledger.sources.parquet import Buckets, write_split
 from stormledger.sources.releases import RETIRED, Release
 from stormledger.sources.warehouse import Warehouse
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, physical_plan, stages_run
 from tests.conftest import configured
 
 
@@ -156,3 +157,15 @@ def test_one_failing_action_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_a_split_write_neither_sorts_nor_changes_the_settings_of_other_writes(spark, warehouse, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(spark.conf.getAll) or write(*args))
+    with stages_run(spark) as stages:
+        odd, even = write_split(spark.range(0, 4, 1, 1).selectExpr("id", "id % 2 = 1 AS odd"), "odd", warehouse.root)
+
+    assert seen == [spark.conf.getAll]
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+    assert_rows(spark.read.parquet(odd.path), [(1,), (3,)])
+    assert_rows(spark.read.parquet(even.path), [(0,), (2,)])
